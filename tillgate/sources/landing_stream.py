@@ -1,0 +1,64 @@
+"""The landing folder as a stream of arrivals.
+
+Spark's own file source would miss empty files, names starting with ``_`` or ``.``, and every file sent again
+under a name that it has seen. This source reports whatever lies in the folder, and relies on the consumer to
+move each batch's files away before the batch ends.
+"""
+
+import heapq
+from datetime import datetime
+from operator import attrgetter
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+
+from tillgate import zones
+from tillgate.schemas import LISTING_SCHEMA
+from tillgate.sources.objects import ObjectStore
+from tillgate.sources.submissions import files_in
+
+
+class _LandingReader(DataSourceStreamReader):
+    """An offset is the listing of one poll, so the checkpoint replays an unfinished batch with the same files."""
+
+    def __init__(self, store: ObjectStore, files_per_poll: int):
+        self._store = store
+        self._files_per_poll = files_per_poll
+        self._last_poll = self.initialOffset()
+
+    def initialOffset(self) -> dict:
+        return {"files": []}
+
+    def latestOffset(self) -> dict:
+        entries = self._store.entries(zones.LANDING, recursive=True)
+        files = (entry for entry in entries if not entry.object_key.endswith("/"))
+        if newest := heapq.nlargest(self._files_per_poll, files, attrgetter("modified_at", "object_key")):
+            self._last_poll = {"files": [[key, time.isoformat(), size] for key, time, size in newest]}
+        return self._last_poll
+
+    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
+        return [InputPartition(end["files"])]
+
+    def read(self, partition: InputPartition):
+        return ((key, datetime.fromisoformat(time), size) for key, time, size in partition.value)
+
+
+class _LandingSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "tillgate_landing"
+
+    def schema(self) -> str:
+        return LISTING_SCHEMA
+
+    def streamReader(self, schema) -> _LandingReader:
+        return _LandingReader(ObjectStore(self.options["root"]), int(self.options["files_per_poll"]))
+
+
+def stream_arrivals(spark: SparkSession, store: ObjectStore, files_per_poll: int) -> DataFrame:
+    """The files in the landing folder, newest first and at most ``files_per_poll`` to a batch."""
+    if files_per_poll < 1:
+        raise ValueError("files_per_poll must be at least 1")
+    spark.dataSource.register(_LandingSource)
+    source = spark.readStream.format(_LandingSource.name())
+    return files_in(source.load(root=store.root, files_per_poll=files_per_poll))
