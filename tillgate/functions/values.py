@@ -1,5 +1,6 @@
 """Small tests and measures on single values."""
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,11 @@ def column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def computed_once(value: Column) -> Column:
+    """Keep the optimizer from pasting a costly expression into every later filter that uses its column."""
+    return F.explode(F.array(value))
+
+
 def has_text(text: Column | str) -> Column:
     """True unless the value is empty or only spaces; null for null."""
     return F.trim(text) != ""
@@ -37,7 +43,7 @@ def whole_quotient(dividend: Column | str, divisor: Column | int) -> Column:
 
 def shape(text: Column | str) -> Column:
     """The layout of a value: ``9`` for each ASCII digit and ``A`` for each ASCII letter."""
-    return F.regexp_replace(F.regexp_replace(text, "[0-8]", "9"), "[B-Za-z]", "A")
+    return F.translate(text, string.digits + string.ascii_letters, "9" * 10 + "A" * 52)
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

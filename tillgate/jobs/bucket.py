@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillgate import zones
 from tillgate.operators.ledger import JOB_COUNTERS, REPORT_CONTENT, claimed_status
+from tillgate.plans.workspace import stage
 from tillgate.schemas import TABLE_SCHEMAS, declare
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.objects import open_store
 from tillgate.sources.submissions import Submissions, read_files
 from tillgate.sources.transactions import TransactionTable
+from tillgate.statuses import CLAIMED_AS
 
 _COUNTS = dict.fromkeys(("job_id", "size_bytes", "loaded_rows", *JOB_COUNTERS), "bigint")
 
@@ -41,10 +43,16 @@ class Bucket:
         return self.ledger.read().where(F.col("status").isin(*statuses))
 
     def claim(self, jobs: DataFrame) -> DataFrame:
-        """Mark jobs as being worked on, and return them as the ledger now has them."""
-        return self.ledger.merge(jobs.withColumn("status", claimed_status()))
+        """Mark jobs as being worked on, unless they are already, and return them as the ledger now has them."""
+        waiting = F.col("status").isin(*CLAIMED_AS)
+        claimed = self.ledger.merge(jobs.where(waiting).withColumn("status", claimed_status()))
+        held = jobs.where(~waiting)
+        return claimed if held.isEmpty() else claimed.unionByName(stage(held))
 
     def submissions(self, jobs: DataFrame) -> Submissions:
-        """The readable files of these jobs, with their rows. A file that several jobs share is read once."""
+        """The readable files of these jobs, with their rows. CSV is parsed once, however many steps use the rows."""
         files = jobs.select("file_id").distinct()
-        return self._parsed.only(files) if self._parsed else read_files(self.store, files, zones.INPUT)
+        if self._parsed:
+            return self._parsed.only(files)
+        readable, rows = read_files(self.store, files, zones.INPUT)
+        return Submissions(readable, stage(rows))

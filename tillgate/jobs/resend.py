@@ -10,6 +10,7 @@ from tillgate.operators.summary import quality_counts
 from tillgate.operators.validation import validate
 from tillgate.plans.groups import last_per_key
 from tillgate.plans.joins import with_key_in, without_key_in
+from tillgate.plans.parallel import side_by_side
 from tillgate.plans.workspace import stage
 from tillgate.sources.keyed_table import KeyedTable
 
@@ -52,14 +53,17 @@ def _versions(bucket: Bucket) -> KeyedTable:
 def _apply(bucket: Bucket, rows: DataFrame) -> None:
     table = _versions(bucket)
     seen = table.read()
-    tagged = stage(validate(without_key_in(rows, seen, *_VERSION)))
-    counts = stage(quality_counts(tagged, _VERSION))
+    tagged = validate(rows)
+    counts = stage(without_key_in(quality_counts(tagged, _VERSION), seen, *_VERSION))
     every = seen.unionByName(counts.select(*seen.columns))
 
     def unseen_newest(versions: DataFrame) -> DataFrame:
         return with_key_in(counts, last_per_key(versions.select(*_VERSION), ["file_id"], ["resent_at"]), *_VERSION)
 
     shown, stored = unseen_newest(every), unseen_newest(every.where("unloadable_rows = 0"))
-    write_outputs(bucket.store, with_key_in(tagged, shown, *_VERSION), shown)
-    load_files(bucket.transactions, with_key_in(tagged, stored, *_VERSION), stored)
+    side_by_side(
+        bucket.spark,
+        lambda: write_outputs(bucket.store, with_key_in(tagged, shown, *_VERSION), shown),
+        lambda: load_files(bucket.transactions, with_key_in(tagged, stored, *_VERSION), stored),
+    )
     table.merge(counts)

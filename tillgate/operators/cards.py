@@ -30,46 +30,46 @@ def velocity_alerts(stored: DataFrame, span: int = HOUR, min_uses: int = 5) -> D
     Time is cut into slots as long as the span. A use enters the span at its own time and leaves it one slot later,
     so the span at an instant holds what has entered in this slot so far plus what is yet to leave in it. That is
     two running sums per slot: linear in the rows however busy a card is, and free of subtraction, so that one huge
-    amount cannot blur the sums after it. A merchant enters with its first use of the slot, and its uses of the slot
-    before stop counting by then, which makes the same sums count distinct merchants.
+    amount cannot blur the sums after it.
     """
-    uses = distinct_rows(with_card(stored)).withColumn("enters", F.explode(F.lit([True, False])))
-    enters, instant = F.col("enters"), F.col("date")
-    marks = uses.select(
-        "card_id",
-        "merchant_id",
-        "enters",
-        F.when(enters, instant).otherwise(instant + seconds(span)).alias("date"),
-        F.lit(1).alias("uses"),
-        positive_part("amount").alias("span_amount"),
-    )
-    slot = time_slot("date", span)
-    visits = marks.where(F.isnotnull("merchant_id")).groupBy("card_id", slot, "merchant_id")
-    visits = visits.agg(F.min(F.when(enters, instant)).alias("entry"), F.max(F.when(~enters, instant)).alias("exit"))
-    exit_at = F.when(F.col("exit") >= F.col("entry"), F.col("entry") - seconds(MICROSECOND)).otherwise(F.col("exit"))
-    merchant_marks = visits.withColumn("exit", exit_at).selectExpr(
-        "card_id", "stack(2, true, entry, false, exit) AS (enters, date)", "1 AS merchants"
+    enters = F.col("enters")
+    use_marks = (
+        distinct_rows(with_card(stored))
+        .select("card_id", "merchant_id", "date", F.lit(1).alias("uses"), positive_part("amount").alias("span_amount"))
+        .withColumn("enters", F.explode(F.lit([True, False])))
+        .withColumn("date", F.when(enters, F.col("date")).otherwise(F.col("date") + seconds(span)))
     )
+    marks = use_marks.unionByName(_merchant_marks(use_marks, span), allowMissingColumns=True).fillna(0)
 
     measures = ("uses", "merchants", "span_amount")
-    instants = (
-        marks.unionByName(merchant_marks.dropna(), allowMissingColumns=True)
-        .fillna(0)
-        .groupBy("card_id", "date")
-        .agg(
-            *[F.sum(F.when(enters, F.col(name)).otherwise(0)).alias(f"{name}_in") for name in measures],
-            *[F.sum(F.when(~enters, F.col(name)).otherwise(0)).alias(f"{name}_out") for name in measures],
-        )
-        .withColumn("slot", slot)
+    instants = marks.groupBy("card_id", "date").agg(
+        *[F.sum(F.when(enters, F.col(name)).otherwise(0)).alias(f"{name}_in") for name in measures],
+        *[F.sum(F.when(~enters, F.col(name)).otherwise(0)).alias(f"{name}_out") for name in measures],
     )
     in_slot = Window.partitionBy("card_id", "slot").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     so_far, to_come = in_slot.orderBy("date"), in_slot.orderBy(F.desc("date"))
-    spans = instants.withColumns(
+    spans = instants.withColumn("slot", time_slot("date", span)).withColumns(
         {name: F.sum(f"{name}_in").over(so_far) + F.sum(f"{name}_out").over(to_come) for name in measures}
     )
     return spans.where((F.col("uses_in") > 0) & (F.col("uses") >= min_uses)).select("card_id", "date", *measures)
 
 
+def _merchant_marks(use_marks: DataFrame, span: int) -> DataFrame:
+    """Marks that make the same running sums count each merchant once.
+
+    A merchant enters with its first use of the slot. It leaves with its last use from the slot before, but at the
+    latest just before it enters again.
+    """
+    slot = time_slot("date", span)
+    merchants = use_marks.where(F.isnotnull("merchant_id")).groupBy("card_id", slot.alias("slot"), "merchant_id")
+    stays = merchants.agg(
+        F.expr("min(date) FILTER (WHERE enters)").alias("entry"), F.expr("max(date) FILTER (WHERE NOT enters)").alias("exit")
+    )
+    exit_at = F.when(F.col("exit") >= F.col("entry"), F.col("entry") - seconds(MICROSECOND)).otherwise(F.col("exit"))
+    marks = stays.withColumn("exit", exit_at).selectExpr("*", "stack(2, true, entry, false, exit) AS (enters, date)")
+    return marks.where(slot == F.col("slot")).select("card_id", "date", "enters", F.lit(1).alias("merchants"))
+
+
 def repeated_charges(stored: DataFrame, within: int = 120) -> DataFrame:
     """Charges that follow an equal one with another id by at most ``within`` seconds."""
     charges = _charges(stored).where(F.isnotnull("id")).groupBy(*_SAME_CHARGE, "id").agg(F.min("date").alias("date"))

@@ -39,9 +39,8 @@ def newest_jobs(ledger: DataFrame, queues: Sequence[str], n: int) -> DataFrame:
 
 
 def claimed_status() -> Column:
-    """The status that a job has while a worker holds it. A job that is already held keeps its status."""
-    status = F.col("status")
-    return F.coalesce(*[F.when(status == waiting, held) for waiting, held in statuses.CLAIMED_AS.items()], status)
+    """The status that a waiting job takes when it is claimed."""
+    return F.coalesce(*[F.when(F.col("status") == waiting, held) for waiting, held in statuses.CLAIMED_AS.items()])
 
 
 def with_counts(jobs: DataFrame, counts: DataFrame, *more: str) -> DataFrame:

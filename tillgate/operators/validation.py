@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.cleaning import clean_amount, clean_zip, repair_amount, repair_date
 from tillgate.functions.conversion import as_bigint, as_calendar_time, load_error
-from tillgate.functions.rules import RULES, Rule, is_accepted, reject_reason
+from tillgate.functions.rules import ACCEPTED, RULES, Rule, is_accepted, reject_reason
+from tillgate.functions.values import computed_once
 
 
 def clean(rows: DataFrame) -> DataFrame:
     """Turn ``amount`` into a double and cut the decimals off ``zip``."""
-    return rows.withColumns({"amount": clean_amount("amount"), "zip": clean_zip("zip")})
+    return rows.withColumns({"amount": computed_once(clean_amount("amount")), "zip": clean_zip("zip")})
 
 
 def validate(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
@@ -21,7 +22,8 @@ def validate(rows: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
 
 def accepted(tagged: DataFrame) -> DataFrame:
-    return tagged.where(is_accepted())
+    """The rows that pass. Their reason is restated as a constant, which saves evaluating the rules again."""
+    return tagged.where(is_accepted()).withColumn("reject_reason", F.lit(ACCEPTED))
 
 
 def rejected(tagged: DataFrame) -> DataFrame:

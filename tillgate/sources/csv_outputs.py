@@ -17,7 +17,7 @@ from tillgate.functions.names import output_folder
 from tillgate.functions.rules import is_accepted
 from tillgate.functions.values import whole_quotient
 from tillgate.schemas import STORED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, TAGGED_SCHEMA
-from tillgate.sources.objects import ObjectStore, list_folders, write_objects
+from tillgate.sources.objects import ObjectStore, list_folders, open_store, write_objects
 
 PIECE_LINES = 100_000
 
@@ -51,8 +51,12 @@ def read_output(spark: SparkSession, root: str, zone: str, file_id: str) -> Data
 
 
 def read_outputs(spark: SparkSession, root: str, zone: str) -> DataFrame:
-    """The outputs of all files in a zone, with the name of each one's folder as ``file_id``."""
-    pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(f"{root}/{zone}")
+    """The outputs of all files in a zone, with the name of each one's folder as ``file_id``.
+
+    Spark's listing passes over folders whose names start with ``_`` or ``.``; use ``read_output`` for those.
+    """
+    folders = [f"{root}/{zone}"] if open_store(spark, root).has_folder(zone) else []
+    pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(folders)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     return pieces.select(F.regexp_extract(path, f"(?s)/{zone}(.*)/", 1).alias("file_id"), "*")
 

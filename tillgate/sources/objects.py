@@ -11,12 +11,13 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +82,8 @@ class ObjectStore:
 
     def write(self, key: str, parts: Iterable[bytes]) -> None:
         with self._publishing(key) as draft, self._files.open_output_stream(draft, compression=None) as stream:
-            remaining = iter(parts)
-            while some := list(islice(remaining, 1024)):
-                stream.write(b"".join(some))
+            for part in parts:
+                stream.write(part)
 
     def copy(self, key: str, new_key: str) -> None:
         with self._publishing(new_key) as draft:
@@ -131,9 +131,9 @@ def flat_map(
     return rows.mapInArrow(run, declared)
 
 
-def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[tuple]], None]) -> None:
+def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
     def run(batches):
-        consume(_tuples(batches))
+        consume(batches)
         return iter(())
 
     rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
@@ -142,8 +142,8 @@ def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[tuple]], None])
 def for_each(rows: DataFrame, act: Callable[..., None]) -> None:
     """Call ``act`` with the values of each row, inside tasks. Tasks may be retried, so it must be repeatable."""
 
-    def consume(tuples):
-        for values in tuples:
+    def consume(batches):
+        for values in _tuples(batches):
             act(*values)
 
     _for_each_task(spread(rows, *rows.columns), consume)
@@ -172,14 +172,20 @@ def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> N
     ``position`` can be left out when every object has one part. Parts are streamed, never gathered in memory.
     """
     order = [name for name in ("object_key", "position") if name in parts.columns]
-    ordered = spread(parts.select(*order, "content"), "object_key").sortWithinPartitions(*order)
+    # Keys share long prefixes, which makes their hashes much quicker to sort by.
+    ordered = spread(parts, "object_key").sortWithinPartitions(F.xxhash64("object_key"), *order)
 
-    def contents(run):
-        yield preamble.encode()
-        yield from map(itemgetter(1), run)
-
-    def consume(tuples):
-        for key, run in groupby(tuples, itemgetter(0)):
-            store.write(key, contents(run))
+    def consume(batches):
+        for key, run in groupby(_joined_parts(batches), itemgetter(0)):
+            store.write(key, chain([preamble.encode()], map(itemgetter(1), run)))
 
     _for_each_task(ordered.select("object_key", F.col("content").cast("binary")), consume)
+
+
+def _joined_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """Each batch's keys with their contents joined, so that Python handles a value per object and not per line."""
+    for batch in batches:
+        runs, contents = pc.run_end_encode(batch["object_key"]), batch["content"]
+        grouped = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], contents)
+        joined = pc.binary_join(grouped, pa.scalar(b"", contents.type))
+        yield from zip(runs.values.to_pylist(), joined.to_pylist(), strict=True)
