@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta
 from random import Random
 
 from tests.builders import HEADER, csv_file, csv_line
-from tillgate import statuses
+from tillgate import statuses, zones
 from tillgate.schemas import FIELDS
 
 # The night on which clocks in New York skip an hour: results must not depend on the session's time zone.
@@ -113,7 +113,7 @@ def _stored(random: Random) -> list[dict]:
     rows = [
         {name: random.choice(values) for name, values in TEXT.items()}
         | {
-            "id": random.choice([None, random.randint(1, 900), random.randint(1, 900), random.randint(-(2**40), 2**40)]),
+            "id": random.choice([None, *random.sample(range(900), 2), random.randint(-(2**40), 2**40)]),
             "date": _moment(random) - timedelta(random.choice([0, 0, 0, 0, 27, 60, 93, 127, 153, 180, 210])),
             "amount": random.choice(amounts) if n % 60 else random.choice([250.0, 1e6, 1e18]),
             "zip": random.choice(ZIPS),
@@ -121,7 +121,7 @@ def _stored(random: Random) -> list[dict]:
         }
         for n in range(900)
     ]
-    chain = [rows[0] | {"client_id": f"c{(n + step) * 7 % 41}", "card_id": f"k{n}"} for n in range(30) for step in (0, 1)]
+    chain = [rows[0] | {"client_id": f"c{(n + 1) // 2 * 7 % 41}", "card_id": f"k{n // 2}"} for n in range(60)]
     return rows + chain + random.choices(rows, k=60)
 
 
@@ -142,6 +142,8 @@ def _landing(random: Random) -> list[dict]:
         "_7_1.csv": csv_file(*lines(0)),
         ".7_1.csv": csv_file(*lines(0)),
         "7_a:b.csv.gz": csv_file(*lines(0)),
+        "../7_1.csv": csv_file(*lines(0)),
+        "7_" + "\U0001f600" * 94 + ".csv": csv_file(*lines(0)),
         "drop/": "",
         "drop/deep/7_1.csv": csv_file(*lines(0)),
         "7_" + "1" * 95 + ".csv": csv_file(*lines(0)),
@@ -155,11 +157,11 @@ def _landing(random: Random) -> list[dict]:
 
 def _bucket(random: Random) -> list[dict]:
     pieces = ["a.csv", "b.csv", ".csv", "c.CSV", "_SUCCESS", ".a.csv.crc", "_temporary/a.csv", ""]
-    keys = [f"{zone}Files/{name}/{piece}" for zone in ("valid", "reject", "summary") for name in NAMES for piece in pieces]
+    keys = [f"{zone}{name}/{piece}" for zone in zones.OUTPUTS for name in NAMES for piece in pieces]
     keys += [f"processedFiles/{name}" for name in [*NAMES, "", "stray.csv", "drop/", "drop/stray.csv"]]
     keys += [f"reportPdfs/{name.removesuffix('.csv')}.pdf" for name in NAMES]
     return [
-        {"object_key": key, "modified_at": MIDNIGHT + timedelta(random.randint(0, 1)), "size_bytes": random.randint(0, 3)}
+        {"object_key": key, "modified_at": MIDNIGHT + timedelta(random.randrange(2)), "size_bytes": random.randrange(4)}
         for key in keys
         if random.random() < 0.6
     ]
@@ -202,4 +204,5 @@ def _directory() -> list[dict]:
         ("plain.csv", "Plain", "Bakers", "QB"),
         (None, "Nobody", "Bakers", "QA"),
     ]
-    return [dict(zip(("merchant_id", "merchant_name", "business_type", "merchant_state"), row, strict=True)) for row in rows]
+    columns = ("merchant_id", "merchant_name", "business_type", "merchant_state")
+    return [dict(zip(columns, row, strict=True)) for row in rows]

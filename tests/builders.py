@@ -60,9 +60,12 @@ def merchant(merchant_id: str, name: str = "Corner Shop") -> dict:
     return {"merchant_id": merchant_id, "merchant_name": name, "business_type": "Dry Goods", "merchant_state": "QA"}
 
 
+def csv_cell(text: str, quoted: bool = False) -> str:
+    return '"' + text.replace('"', '""') + '"' if quoted or set(text) & set('",') else text
+
+
 def csv_line(**changes) -> str:
-    cells = [value or "" for value in (_VALID_FIELDS | changes).values()]
-    return ",".join('"' + cell.replace('"', '""') + '"' if set(cell) & set('",') else cell for cell in cells)
+    return ",".join(csv_cell(value or "") for value in (_VALID_FIELDS | changes).values())
 
 
 def csv_file(*lines: str) -> str:

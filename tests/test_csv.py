@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import HEADER, csv_file, csv_line, frame, submitted, upload
+from tests.builders import HEADER, csv_cell, csv_file, csv_line, frame, submitted, upload
 from tillgate import zones
 from tillgate.operators.validation import validate
 from tillgate.schemas import STORED_COLUMNS
@@ -20,7 +20,7 @@ RECORDS = st.lists(st.lists(st.tuples(CELLS, st.booleans()), min_size=2, max_siz
 
 
 def as_line(record) -> str:
-    return ",".join('"' + cell.replace('"', '""') + '"' if quote or set(cell) & set('",') else cell for cell, quote in record)
+    return ",".join(csv_cell(cell, quoted) for cell, quoted in record)
 
 
 def landed(spark, root: Path, **options):
@@ -62,8 +62,8 @@ def test_reading_in_ranges_gives_every_line_once_and_in_order(spark, tmp_path, r
 
 
 def test_unreadable_files_do_not_disturb_the_others(spark, tmp_path):
-    bad = {"empty": "", "binary": bytes(range(255, 10, -1)) * 40, "no header": csv_line(), "blank first": f" \n{HEADER}"}
-    good = {"header only": HEADER, "_hidden": csv_file(csv_line()), "latin": csv_file(csv_line(zip="é")).encode("latin-1")}
+    bad = {"empty": "", "binary": bytes(range(255, 10, -1)) * 40, "headless": csv_line(), "blank": f" \n{HEADER}"}
+    good = {"bare": HEADER, "_hidden": csv_file(csv_line()), "latin": csv_file(csv_line(zip="é")).encode("latin-1")}
     upload(tmp_path, bad | good)
     files, rows = landed(spark, tmp_path)
     assert {row.file_id for row in files.collect()} == set(good)
@@ -86,6 +86,12 @@ def test_a_long_file_is_written_in_pieces_and_a_rewrite_leaves_none_of_their_row
     assert pieces(rejects) == [[], [], []]
 
 
-def test_a_key_cannot_leave_the_root(spark, tmp_path):
-    with pytest.raises(ValueError, match="would leave"):
-        open_store(spark, str(tmp_path / "root")).write("rawFiles/../../outside", [b"x"])
+def test_keys_that_are_no_paths_are_kept_apart_and_inside_the_root(spark, tmp_path):
+    store = open_store(spark, str(tmp_path / "root"))
+    keys = ["in/../../x", "in//x", "in/./x", "in/x", "in/" + "\U0001f600" * 120 + ".", f"in/{'y' * 300}/x"]
+    for key in keys:
+        store.write(key, [key.encode()])
+    assert [path.name for path in tmp_path.iterdir()] == ["root"]
+    listed = files_in(list_objects(spark, store, "in/"), "in/").collect()
+    assert sorted(row.object_key for row in listed) == sorted(keys)
+    assert [store.open(key).read().decode() for key in keys] == keys

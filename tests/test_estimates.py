@@ -118,7 +118,7 @@ def test_the_sample_takes_five_rows_of_every_stratum(spark, data_dir):
 
 
 def test_the_sample_is_even_and_depends_on_the_seed_alone(spark):
-    rows = spark.range(20_000).selectExpr("(id div 20) || '_1' AS file_id", "id % 20 AS line_no", "'-' AS reject_reason")
+    rows = spark.range(20_000).selectExpr("string(id div 20) AS file_id", "id % 20 AS line_no", "'-' AS reject_reason")
     sample = spark_rows(stratified_sample(rows, seed=1))
     assert list(Counter(row["line_no"] for row in sample).values()) == [pytest.approx(250, abs=55)] * 20
     assert_same_rows(spark_rows(stratified_sample(rows.orderBy(F.desc("line_no")), seed=1)), sample)

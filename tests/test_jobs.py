@@ -159,8 +159,8 @@ def test_versions_may_be_applied_twice_and_out_of_order(spark, tmp_path):
         job(spark, root, frame(spark, "resent_transactions", [row for rows in versions for row in rows]))
         return sorted(row.id for row in Bucket(spark, root).transactions.read().collect())
 
-    untouched = version("b", at(0), {"id": "9"})
-    assert apply(resend.apply_first_submissions, version("a", at(9), {"id": "1"}, {"amount": None}), untouched) == [1, 9]
+    faulty, untouched = version("a", at(9), {"id": "1"}, {"amount": None}), version("b", at(0), {"id": "9"})
+    assert apply(resend.apply_first_submissions, faulty, untouched) == [1, 9]
     written_at = (tmp_path / "validFiles/b/part-00000.csv").stat().st_mtime_ns
     mended, broken = version("a", at(1), {"id": "2"}, {"id": "3"}), version("a", at(2), {"id": "TX-4"})
     assert apply(resend.apply_resends, broken) == [1, 9]
@@ -193,8 +193,8 @@ def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory):
 
 
 def ledger_of(spark, *statuses: str):
-    jobs = [{"job_id": n, "status": status, "time_updated": date(2024, 1, 1), "file_id": "7_1.csv"} for n, status in enumerate(statuses)]
-    return frame(spark, "job_info", jobs)
+    job = {"time_updated": date(2024, 1, 1), "file_id": "7_1.csv"}
+    return frame(spark, "job_info", [job | {"job_id": n, "status": status} for n, status in enumerate(statuses)])
 
 
 def test_claims_and_status_reports_change_only_their_own_jobs(spark, tmp_path):

@@ -31,7 +31,8 @@ def test_frauds_outscore_honest_payments_whatever_the_held_out_verdicts_say(spar
     scored = learning.fraud_scores(spark, sample_dir)
     scores = spark_rows(scored)
     verdicts = {row["id"]: row["is_fraud"] for row in sql_rows(sample_dir, "FROM fraud_labels WHERE id % 5 = 0")}
-    frauds, honest = (sorted(row["score"] for row in scores if verdicts.get(row["id"]) is kind) for kind in (True, False))
+    frauds = [row["score"] for row in scores if verdicts.get(row["id"]) is True]
+    honest = sorted(row["score"] for row in scores if verdicts.get(row["id"]) is False)
     area = sum(bisect_left(honest, x) + bisect_right(honest, x) for x in frauds) / (2 * len(frauds) * len(honest))
     assert area > 0.85
     measured = fraud.ranking_quality(scored.where("held_out"), read_table(spark, sample_dir, "fraud_labels"))
@@ -106,8 +107,12 @@ def test_the_forecast_beats_repeating_last_week_without_seeing_its_days(spark, s
     days = forecast.forecast_last_days(history, codes)
     statement = """
         WITH daily AS (
-            SELECT mcc, CAST(date AS DATE) AS day, count(*) AS n FROM (SELECT DISTINCT * FROM stored_transactions) GROUP BY ALL
-        ), grid AS (SELECT mcc_code, (SELECT max(day) - 27 FROM daily) AS start, CAST(unnest(range(28)) AS INT) AS ahead FROM mcc_codes)
+            SELECT mcc, CAST(date AS DATE) AS day, count(*) AS n
+            FROM (SELECT DISTINCT * FROM stored_transactions) GROUP BY ALL
+        ), grid AS (
+            SELECT mcc_code, (SELECT max(day) - 27 FROM daily) AS start, CAST(unnest(range(28)) AS INT) AS ahead
+            FROM mcc_codes
+        )
         SELECT mcc_code AS mcc, start + ahead AS forecast_day,
             coalesce((SELECT n FROM daily WHERE mcc = mcc_code AND day = start + ahead), 0) AS actual_rows,
             coalesce((SELECT n FROM daily WHERE mcc = mcc_code AND day = start - 7 + ahead % 7), 0) AS last_week_rows
@@ -134,7 +139,8 @@ def test_a_category_that_changed_for_good_repeats_its_last_week(spark):
 def test_a_file_sent_in_cents_stands_out_and_few_others_do(spark, sample_dir):
     rows, history = read_tables(spark, sample_dir, "raw_transactions", "stored_transactions")
     largest = rows.groupBy("file_id").count().orderBy(F.desc("count")).first().file_id
-    in_cents = validate(rows).withColumn("amount", F.col("amount") * F.when(F.col("file_id") == largest, 100).otherwise(1))
+    unit = F.when(F.col("file_id") == largest, 100).otherwise(1)
+    in_cents = validate(rows).withColumn("amount", F.col("amount") * unit)
     scores = anomalies.score_files(in_cents, anomalies.merchant_profiles(history)).orderBy(F.desc("score")).collect()
     assert (scores[0].file_id, scores[0].suspicious) == (largest, True)
     assert scores[0].signal in ("log_amount", "whole_amounts")

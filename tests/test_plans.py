@@ -13,7 +13,7 @@ from tillgate.plans import components, workspace
 from tillgate.plans.joins import lookup
 from tillgate.plans.ordered import with_next, with_position, with_previous, with_running_totals
 from tillgate.plans.parallel import side_by_side
-from tillgate.plans.quantiles import distribution, median, quantile
+from tillgate.plans.quantiles import medians, rank_at, values_at
 
 MANY_TASKS = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -21,7 +21,8 @@ MANY_TASKS = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.coalesceP
 @pytest.fixture(scope="module")
 def numbers(spark):
     random = Random(1)
-    rows = [(random.choice(["hot", "hot", "a", None]), n, random.randint(-9, 9)) for n in random.sample(range(-500, 500), 200)]
+    places = random.sample(range(-500, 500), 200)
+    rows = [(random.choice(["hot", "hot", "a", None]), place, random.randint(-9, 9)) for place in places]
     return spark.createDataFrame(rows, "key string, place bigint, value bigint")
 
 
@@ -50,13 +51,15 @@ def test_positions_run_on_across_tasks(numbers, configure):
 
 def test_quantiles_are_exact(spark):
     random = Random(2)
-    groups = {size: [random.choice([-1e300, -2.5, 0.0, 1e-9, random.random()]) for _ in range(size)] for size in range(1, 42)}
+    odd = [-1e300, -2.5, 0.0, 1e-9]
+    groups = {size: [random.choice([*odd, random.random()]) for _ in range(size)] for size in range(1, 42)}
     rows = spark.createDataFrame([(size, x) for size, values in groups.items() for x in values], "size int, x double")
-    found = distribution(rows, ["size"], "x").groupBy("size").agg(median("x"), quantile("x", 50), quantile("x", 95))
-    for size, middle, lower, high in found.collect():
-        values = sorted(groups[size])
-        assert (middle, lower) == (statistics.median(values), statistics.median_low(values))
-        assert high == values[-(-size * 95 // 100) - 1]
+    assert dict(medians(rows, ["size"], "x").collect()) == {size: statistics.median(xs) for size, xs in groups.items()}
+    ranks = {"lower": rank_at(50), "high": rank_at(95)}
+    found = values_at(rows, ["size"], "x", ranks)
+    assert sorted(map(tuple, found.collect())) == [
+        (size, size, statistics.median_low(xs), sorted(xs)[-(-size * 95 // 100) - 1]) for size, xs in groups.items()
+    ]
 
 
 @pytest.mark.parametrize("shortened_in_tasks", [True, False])

@@ -20,7 +20,12 @@ def contents(rows) -> list[tuple]:
 @pytest.mark.parametrize("snapshot_every", [2, 100])
 def test_merges_insert_replace_and_remove(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
-    steps = [({"a": 1, "b": 1, None: 1}, []), ({"b": 2, None: 2}, ["a", "b"]), ({"c": 3}, ["x"]), ({"a": 4}, ["c", None])]
+    steps = [
+        ({"a": 1, "b": 1, None: 1}, []),
+        ({"b": 2, None: 2}, ["a", "b"]),
+        ({"c": 3}, ["x"]),
+        ({"a": 4}, ["c", None]),
+    ]
     expected = {}
     assert contents(table.read()) == []
     for number, (rows, removed) in enumerate(steps):
@@ -28,6 +33,8 @@ def test_merges_insert_replace_and_remove(spark, tmp_path, snapshot_every):
         table.merge(spark.createDataFrame(list(rows.items()), SCHEMA), removals)
         expected = {key: value for key, value in expected.items() if key not in removed} | rows
         assert contents(table.read()) == sorted(expected.items(), key=repr)
+        wanted = spark.createDataFrame([("a",), ("c",), ("c",)], "key string")
+        assert contents(table.rows_for(wanted)) == [(key, expected[key]) for key in "ac" if key in expected]
         assert contents(table.batch(number)) == sorted(rows.items(), key=repr)
     assert table.history().count() == sum(len(rows) for rows, _ in steps)
 
@@ -35,8 +42,9 @@ def test_merges_insert_replace_and_remove(spark, tmp_path, snapshot_every):
 def test_a_merge_that_fails_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(spark.createDataFrame([("a", 1)], SCHEMA))
+    half_failing = "if(id = 0, 2, raise_error('stopped')) AS value"
     with pytest.raises(Exception, match="stopped"):
-        table.merge(spark.range(0, 2, numPartitions=2).selectExpr("'a' AS key", "if(id = 0, 2, raise_error('stopped')) AS value"))
+        table.merge(spark.range(0, 2, numPartitions=2).selectExpr("'a' AS key", half_failing))
     assert contents(table.read()) == [("a", 1)]
     assert not table.has_batch(1)
 
@@ -47,7 +55,8 @@ def test_a_load_replaces_its_file_wholly_or_not_at_all(spark, tmp_path):
     def load(*rows):
         tagged = validate(frame(spark, "raw_transactions", rows))
         load_files(table, tagged, quality_counts(tagged))
-        return sorted(row.id for row in table.read().collect()), [row.file_id for row in table.refused_files().collect()]
+        refused = [row.file_id for row in table.refused_files().collect()]
+        return sorted(row.id for row in table.read().collect()), refused
 
     assert table.read().count() == 0
     table.import_history(frame(spark, "stored_transactions", [stored(id=0)]))

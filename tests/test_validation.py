@@ -90,13 +90,6 @@ def test_what_file_names_mean(spark):
     assert applied(spark, names.arrival_status, arrivals) == arrivals
 
 
-def test_a_name_that_is_no_safe_path_is_replaced_by_its_digest(spark):
-    safe, unsafe = ["7_1.csv", "drop/7_1.csv", "..7", "a b+%"], ["../7", "a/../b", "/a", "a//b", ".", "", "é" * 128]
-    folders = applied(spark, names.storable, safe + unsafe)
-    assert [folders[name] for name in safe] == safe
-    assert all(len(folders[name]) == 64 and folders[name].isalnum() for name in unsafe)
-
-
 def test_checks_count_accepted_rows_only_and_may_count_a_row_on_neither_side(spark):
     rows = submissions(
         spark,

@@ -11,7 +11,9 @@ MAIL_TEXT = "Please find the attached report."
 # What fits on an A4 page in 10-point Courier.
 _LINE_WIDTH = 80
 _PAGE_LINES = 52
-_PAGE = b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 595 842] /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
+_PAGE = (
+    b"<< /Type /Page /Parent 2 0 R /MediaBox [0 0 595 842] /Resources << /Font << /F1 3 0 R >> >> /Contents %d 0 R >>"
+)
 
 
 def text_pdf(lines: Sequence[str]) -> bytes:
@@ -40,7 +42,8 @@ def _assemble(objects: Sequence[bytes]) -> bytes:
     for number, content in enumerate(objects, start=1):
         index += b"%010d 00000 n \n" % len(body)
         body += b"%d 0 obj\n%s\nendobj\n" % (number, content)
-    return body + index + b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(objects) + 1, len(body))
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(objects) + 1, len(body))
+    return body + index + trailer
 
 
 def report_mail(sender: str, recipient: str, report_name: str, document: bytes) -> bytes:

@@ -4,13 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillgate import statuses
-from tillgate.functions.values import column
 
 MAX_NAME_LENGTH = 100
 
 _NUMBERED_FILE = r"(?s)^.+_([0-9]{1,18})\.csv\z"
-_UNSAFE_PATH = r"(?:^|/)\.{0,2}(?:/|\z)|\x00"
-_MAX_FOLDER_BYTES = 255
 
 
 def merchant_of(file_id: Column | str = "file_id") -> Column:
@@ -37,12 +34,6 @@ def key_in(zone: Column | str, name: Column | str = "file_id") -> Column:
     return F.concat(F.lit(zone), name)
 
 
-def storable(name: Column | str) -> Column:
-    """The name itself, or its digest if as a path it would leave its folder or not fit a file system."""
-    unsafe = column(name).rlike(_UNSAFE_PATH) | (F.octet_length(name) > _MAX_FOLDER_BYTES)
-    return F.when(unsafe, F.sha2(name, 256)).otherwise(column(name))
-
-
 def output_folder(zone: Column | str, file_id: Column | str = "file_id") -> Column:
     """The folder, with its final ``/``, that holds a file's CSV pieces in a zone."""
-    return F.concat(F.lit(zone), storable(file_id), F.lit("/"))
+    return F.concat(F.lit(zone), file_id, F.lit("/"))

@@ -26,11 +26,6 @@ def time_slot(time: Column | str, width: float) -> Column:
     return whole_quotient(column(time) - F.expr(_ORIGIN), seconds(width))
 
 
-def slot_start(slot: Column | str, width: float) -> Column:
-    """The inverse of ``time_slot``: the first instant of a slot."""
-    return F.expr(_ORIGIN) + seconds(width) * column(slot)
-
-
 def day_of(time: Column | str) -> Column:
     return column(time).cast("date")
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillgate import zones
 from tillgate.functions.documents import MAIL_SUBJECT, report_mail, text_pdf
-from tillgate.functions.names import key_in, storable
+from tillgate.functions.names import key_in
 from tillgate.functions.rules import RULES
 from tillgate.jobs.bucket import Bucket
 from tillgate.plans.joins import lookup, without_key_in
+from tillgate.plans.tasks import flat_map, spread
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.sources.objects import ObjectStore, flat_map, spread
+from tillgate.sources.objects import ObjectStore
 
 # The directory holds no addresses. These defaults lie in a domain that is reserved for examples.
 DEFAULT_SENDER = "data-quality@tillgate.example"
@@ -25,9 +26,7 @@ _DELIVERIES_SCHEMA = (
 )
 
 
-def deliver_reports(
-    bucket: Bucket, sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT
-) -> DataFrame:
+def deliver_reports(bucket: Bucket, sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
     """Write the PDF and the mail of every report that has none yet, and return the table of all deliveries.
 
     ``{merchant_id}`` in ``recipient`` stands for the report's merchant. Every job gets its own mail; where jobs
@@ -42,7 +41,7 @@ def deliver_reports(
         "merchant_id",
         F.replace(F.lit(recipient), F.lit("{merchant_id}"), F.url_encode("merchant_id")).alias("recipient"),
         "report_name",
-        key_in(zones.REPORTS, storable("report_name")).alias("document_key"),
+        key_in(zones.REPORTS, "report_name").alias("document_key"),
         F.expr("job_id = newest_job").alias("is_newest"),
         _report_text().alias("text"),
     )

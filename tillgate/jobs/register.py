@@ -9,8 +9,8 @@ from tillgate import zones
 from tillgate.jobs.bucket import Bucket
 from tillgate.operators.ledger import new_jobs
 from tillgate.plans.joins import without_key_in
-from tillgate.plans.workspace import stage
-from tillgate.sources.objects import ObjectStore, for_each, list_objects
+from tillgate.plans.tasks import for_each
+from tillgate.sources.objects import ObjectStore, list_objects
 from tillgate.sources.submissions import files_in
 
 # What tells one upload from another: a file sent again has the same name but another time.
@@ -29,7 +29,7 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
     The order makes a stop harmless. A file leaves the landing folder only once it has a job, and one that is
     found there with a job already is archived without getting another.
     """
-    uploads = stage(arrivals.select(*UPLOAD))
+    uploads = arrivals.select(*UPLOAD)
     ledger = bucket.ledger.read()
     entries = new_jobs(without_key_in(uploads, ledger, *UPLOAD), ledger, run_date or date.today())
     for_each(entries.select("file_id"), partial(_copy_to_input, bucket.store))

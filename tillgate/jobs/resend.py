@@ -38,8 +38,8 @@ def apply_resends(spark: SparkSession, root: str, rows: DataFrame) -> None:
 def file_standing(spark: SparkSession, root: str) -> DataFrame:
     """Per file: how often it was resent, the counts of its newest version, and the rows now in the table."""
     bucket = Bucket(spark, root)
-    newest = F.max(F.struct("resent_at", "accepted_rows", "rejected_rows"))
-    files = _versions(bucket).read().groupBy("file_id").agg(F.count("resent_at").alias("resends"), newest.alias("newest"))
+    newest = F.max(F.struct("resent_at", "accepted_rows", "rejected_rows")).alias("newest")
+    files = _versions(bucket).read().groupBy("file_id").agg(F.count("resent_at").alias("resends"), newest)
     stored = bucket.transactions.read().groupBy("file_id").count()
     return files.join(stored, "file_id", "left").select(
         "file_id", "resends", "newest.accepted_rows", "newest.rejected_rows", F.zeroifnull("count").alias("stored_rows")

@@ -25,7 +25,7 @@ def forecast_last_days(stored: DataFrame, codes: DataFrame, days: int = 28) -> D
     One row per ``mcc`` and ``forecast_day``, with ``actual_rows``, ``forecast_rows`` and, for comparison,
     ``last_week_rows``: the count on the same weekday of the last week before those days.
     """
-    daily = stage(distinct_rows(stored).groupBy("mcc", day_of("date").alias("day")).count())
+    daily = stage(distinct_rows(stored, "mcc", day_of("date").alias("day")).groupBy("mcc", "day").count())
     first_day, last_day = (F.lit(day).cast("date") for day in daily.agg(F.min("day"), F.max("day")).first())
 
     # Each trial forecasts `days` days from its start. Trial 1 is the backtest that ends where trial 0 begins.

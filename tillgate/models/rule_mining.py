@@ -41,8 +41,8 @@ class Candidate(NamedTuple):
 def learn_rules(stored: DataFrame, tolerance: float = 0.01) -> list[Candidate]:
     """Rules of completeness, range, value set and layout that about ``tolerance`` of the history fails at most."""
     tails = F.percentile_approx(F.when(is_finite("amount"), F.col("amount")), [tolerance / 4, 1 - tolerance / 4])
-    filled = stored.agg(F.count("*").alias("rows"), tails.alias("tails"), *[F.count(name).alias(name) for name in FIELDS])
-    filled = filled.first()
+    not_null = [F.count(name).alias(name) for name in FIELDS]
+    filled = stored.agg(F.count("*").alias("rows"), tails.alias("tails"), *not_null).first()
     if not filled.rows:
         return []
     candidates = [Candidate(name, "completeness", f"{name} IS NULL", 1 - filled[name] / filled.rows) for name in FIELDS]

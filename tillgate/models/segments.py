@@ -53,8 +53,9 @@ def _fit(points: DataFrame, segments: int, seed: int) -> list[list[float]]:
 
 def _nearest(centres: list[list[float]]) -> Column:
     """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
-    distances = [
-        " + ".join(f"pow({name} - {rate!r}D, 2)" for name, rate in zip(FAULTS, centre, strict=True)) for centre in centres
-    ]
-    options = [F.expr(f"struct({distance} AS distance, {n} AS segment)") for n, distance in enumerate(distances)]
+
+    def distance(centre: list[float]) -> str:
+        return " + ".join(f"pow({name} - {rate!r}D, 2)" for name, rate in zip(FAULTS, centre, strict=True))
+
+    options = [F.expr(f"struct({distance(centre)} AS distance, {n} AS segment)") for n, centre in enumerate(centres)]
     return F.array_min(F.array(*options))

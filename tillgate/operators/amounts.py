@@ -1,11 +1,11 @@
 """What amounts are plausible for a merchant or a category, judged by statistics that outliers cannot bend."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.operators.spend import sales
 from tillgate.plans.joins import lookup
-from tillgate.plans.quantiles import distribution, quantile
+from tillgate.plans.quantiles import rank_at, values_at
 from tillgate.plans.workspace import stage
 
 # A value that lies exactly on a limit must not be dropped for an error in the last digit.
@@ -14,20 +14,13 @@ _SLACK = 1e-12
 
 def outliers(stored: DataFrame, deviations: int = 20, min_sales: int = 20) -> DataFrame:
     """Sales more than ``deviations`` median absolute deviations above their merchant's median, in whole cents."""
-
-    def lower_median(counted: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
-        values = distribution(counted, keys, value, {"n": F.sum("count")}).where(F.col("n_total") >= min_sales)
-        return values.groupBy(*keys).agg(quantile(value, 50).alias(name))
-
-    named = stored.where(F.isnotnull("merchant_id"))
-    sold = sales(named).select("id", "date", "merchant_id", "amount", F.round(F.col("amount") * 100).alias("cents"))
-    sold = stage(sold)
-    prices = sold.groupBy("merchant_id", "cents").count()
-    medians = stage(lower_median(prices, ["merchant_id"], "cents", "middle"))
-    distances = lookup(prices, medians, "merchant_id", "inner").withColumn("distance", F.expr("abs(cents - middle)"))
-    usual = lower_median(distances, ["merchant_id", "middle"], "distance", "spread").where("spread > 0")
+    sold = sales(stored.where(F.isnotnull("merchant_id")), "id", "date", "merchant_id")
+    sold = stage(sold.withColumn("cents", F.round(F.col("amount") * 100)))
+    middles = stage(values_at(sold, ["merchant_id"], "cents", {"middle": rank_at(50)}).where(F.col("n") >= min_sales))
+    distances = lookup(sold, middles, "merchant_id", "inner").withColumn("distance", F.expr("abs(cents - middle)"))
+    usual = stage(values_at(distances, ["merchant_id", "middle"], "distance", {"spread": rank_at(50)}))
     return (
-        lookup(sold, usual, "merchant_id", "inner")
+        lookup(sold, usual.where("spread > 0"), "merchant_id", "inner")
         .where(F.col("cents") - F.col("middle") > F.col("spread") * deviations)
         .selectExpr("id", "date", "merchant_id", "amount", "middle / 100 AS median_amount", "spread / 100 AS deviation")
     )
@@ -39,7 +32,7 @@ def clipped_limits(stored: DataFrame, deviations: float = 3.0) -> DataFrame:
     The table is read once, into a count per category and amount. What is left of a category is always a range of
     amounts, so a pass only needs that range, and it only revisits the categories that are still shrinking.
     """
-    prices = stage(sales(stored.where(F.isnotnull("mcc"))).groupBy("mcc", "amount").count())
+    prices = stage(sales(stored.where(F.isnotnull("mcc")), "mcc").groupBy("mcc", "amount").count())
     whole = prices.groupBy("mcc").agg(F.sum("count").alias("sale_count"), F.log(F.min("amount")).alias("mean"))
     categories = stage(_moments(lookup(prices, whole, "mcc", "inner"), deviations))
 
@@ -58,7 +51,7 @@ def clipped_limits(stored: DataFrame, deviations: float = 3.0) -> DataFrame:
     )
 
 
-def _within_limits(amount: str):
+def _within_limits(amount: str) -> Column:
     return F.abs(F.log(amount) - F.col("mean")) <= F.col("reach") + _SLACK
 
 

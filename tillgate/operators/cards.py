@@ -10,7 +10,9 @@ from tillgate.functions.times import HOUR, MICROSECOND, day_of, seconds, seconds
 from tillgate.functions.values import has_text, positive_part
 from tillgate.operators.groups import linked_groups
 from tillgate.operators.spend import channel, distinct_rows, is_sale, state
+from tillgate.plans.joins import with_key_in
 from tillgate.plans.ordered import in_time_slices, integer_block, with_previous
+from tillgate.plans.workspace import stage
 
 _SAME_CHARGE = ("card_id", "merchant_id", "amount")
 
@@ -34,8 +36,8 @@ def velocity_alerts(stored: DataFrame, span: int = HOUR, min_uses: int = 5) -> D
     """
     enters = F.col("enters")
     use_marks = (
-        distinct_rows(with_card(stored))
-        .select("card_id", "merchant_id", "date", F.lit(1).alias("uses"), positive_part("amount").alias("span_amount"))
+        stage(distinct_rows(_near_busy_slots(stored, span, min_uses), "card_id", "merchant_id", "date", "amount"))
+        .withColumns({"uses": F.lit(1), "span_amount": positive_part("amount")})
         .withColumn("enters", F.explode(F.lit([True, False])))
         .withColumn("date", F.when(enters, F.col("date")).otherwise(F.col("date") + seconds(span)))
     )
@@ -54,6 +56,14 @@ def velocity_alerts(stored: DataFrame, span: int = HOUR, min_uses: int = 5) -> D
     return spans.where((F.col("uses_in") > 0) & (F.col("uses") >= min_uses)).select("card_id", "date", *measures)
 
 
+def _near_busy_slots(stored: DataFrame, span: int, min_uses: int) -> DataFrame:
+    """The rows that can be part of an alert: its span covers two slots, and one of them holds half its uses."""
+    rows = with_card(stored).withColumn("slot", time_slot("date", span))
+    busy = rows.groupBy("card_id", "slot").count().where(F.col("count") * 2 >= min_uses)
+    near = busy.select("card_id", F.explode(F.expr("sequence(slot - 1, slot + 1)")).alias("slot"))
+    return with_key_in(rows, stage(near), "card_id", "slot")
+
+
 def _merchant_marks(use_marks: DataFrame, span: int) -> DataFrame:
     """Marks that make the same running sums count each merchant once.
 
@@ -63,7 +73,8 @@ def _merchant_marks(use_marks: DataFrame, span: int) -> DataFrame:
     slot = time_slot("date", span)
     merchants = use_marks.where(F.isnotnull("merchant_id")).groupBy("card_id", slot.alias("slot"), "merchant_id")
     stays = merchants.agg(
-        F.expr("min(date) FILTER (WHERE enters)").alias("entry"), F.expr("max(date) FILTER (WHERE NOT enters)").alias("exit")
+        F.expr("min(date) FILTER (WHERE enters)").alias("entry"),
+        F.expr("max(date) FILTER (WHERE NOT enters)").alias("exit"),
     )
     exit_at = F.when(F.col("exit") >= F.col("entry"), F.col("entry") - seconds(MICROSECOND)).otherwise(F.col("exit"))
     marks = stays.withColumn("exit", exit_at).selectExpr("*", "stack(2, true, entry, false, exit) AS (enters, date)")
@@ -72,7 +83,10 @@ def _merchant_marks(use_marks: DataFrame, span: int) -> DataFrame:
 
 def repeated_charges(stored: DataFrame, within: int = 120) -> DataFrame:
     """Charges that follow an equal one with another id by at most ``within`` seconds."""
-    charges = _charges(stored).where(F.isnotnull("id")).groupBy(*_SAME_CHARGE, "id").agg(F.min("date").alias("date"))
+    rows = _charges(stored).where(F.isnotnull("id")).withColumn("kind", F.xxhash64(*_SAME_CHARGE))
+    # Most charges have no equal at all, which a shuffle of hashes is enough to show.
+    recurring = stage(rows.groupBy("kind").count().where("count > 1"))
+    charges = with_key_in(rows, recurring, "kind").groupBy(*_SAME_CHARGE, "id").agg(F.min("date").alias("date"))
     sliced = in_time_slices(charges, "date", within)
     # A till that replays one sale under ever new ids puts them all in the same instant, so ids split the block.
     block = F.struct("date", integer_block("id"))

@@ -1,12 +1,13 @@
 """Transactions and files that were submitted more than once. Rows are compared by fingerprint, never shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.values import fingerprint, has_text
 from tillgate.operators.groups import linked_groups
 from tillgate.plans.joins import lookup, with_key_in
-from tillgate.plans.ordered import with_position
+from tillgate.plans.ordered import with_running_totals
+from tillgate.plans.tasks import spread
 from tillgate.plans.workspace import stage
 from tillgate.schemas import FIELDS
 
@@ -14,25 +15,21 @@ from tillgate.schemas import FIELDS
 _PAIR_SALTS = 32
 
 
-def _content_digest(row: str = "row"):
+def _content_digest() -> Column:
     """An aggregate that is equal for equal bags of fingerprints, whatever their order and partitioning."""
-    halves = [F.sum(F.col(row)[half].cast("decimal(28,0)")).alias(half) for half in ("high", "low")]
+    halves = [F.sum(F.col("row")[half].cast("decimal(28,0)")).alias(half) for half in ("high", "low")]
     return F.struct(F.count("*").alias("size"), *halves)
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
     """Ids found on several rows. One variant means plain repeats; more mean conflicting versions."""
-    versions = (
-        rows.where(F.isnotnull("id"))
-        .groupBy("id", "file_id", fingerprint(FIELDS).alias("row"), "arrived_at")
-        .agg(F.count("*").alias("copies"), F.min("line_no").alias("line_no"))
-    )
-    repeats = rows.groupBy("id").count().where("count > 1")
+    repeats = stage(rows.where(F.isnotnull("id")).groupBy("id").count().where("count > 1"))
+    versions = rows.select("id", "arrived_at", "file_id", "line_no", fingerprint(FIELDS).alias("row"))
     return (
         with_key_in(versions, repeats, "id")
         .groupBy("id")
         .agg(
-            F.sum("copies").alias("occurrences"),
+            F.count("*").alias("occurrences"),
             F.count_distinct("file_id").alias("files"),
             F.count_distinct("row").alias("variants"),
             F.min(F.struct("arrived_at", "file_id", "line_no")).alias("first"),
@@ -75,39 +72,52 @@ def similar_files(rows: DataFrame, threshold: float = 0.85) -> DataFrame:
     leaders = contents.groupBy("content").agg(F.min("file_id").alias("leader"))
     files = stage(lookup(contents, leaders, "content").select("file_id", "leader", "content.size"))
 
-    different = _similar_sets(members, files.where("file_id = leader").drop("leader"), threshold)
+    bundles = stage(_shared_bundles(members, files.where("file_id = leader").drop("leader")))
+    different = _similar_sets(bundles, threshold)
     equal = files.where("file_id <> leader").selectExpr("leader AS a", "leader AS b", "1D AS similarity").distinct()
     return _pairs_of_members(different.unionByName(equal), files)
 
 
-def _similar_sets(members: DataFrame, sizes: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``a < b`` among the files of ``sizes`` that reach the threshold."""
+def _shared_bundles(members: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each file's rows that some other file has too, with those that the very same files hold counted as one bundle.
+
+    Two near copies thus come down to a single bundle, however long they are. Bundles sort from rare to common.
+    """
     members = with_key_in(members, sizes, "file_id")
-    holders = members.groupBy("row").agg(F.count("*").alias("holders")).where("holders > 1")
-    shared = with_position(lookup(members, holders, "row", "inner"), ["file_id", "holders", "row"])
-
-    # A file's partner holds at least `needed` of its rows, so in rarest-first order the two must meet before the
-    # last `needed - 1`. Rows that many files hold, such as boilerplate, come last and so make no candidates.
-    needed = F.ceil(F.col("size") * threshold - 1e-9)
-    ends = shared.groupBy("file_id").agg(F.max("position").alias("last")).join(sizes, "file_id")
-    cuts = ends.select("file_id", "size", (F.col("last") - needed + 1).alias("cut"))
-    prefixes = lookup(shared, cuts, "file_id", "inner").where("position <= cut")
-
-    left = prefixes.selectExpr("row", "file_id AS a", "size AS size_a")
-    right = prefixes.selectExpr("row", "file_id AS b", "size AS size_b")
+    file = fingerprint(["file_id"])
+    bundle = F.struct(
+        F.floor(F.log2(F.count("*"))).alias("spread"),
+        F.bit_xor(file["high"]).alias("high"),
+        F.bit_xor(file["low"]).alias("low"),
+    )
+    bundles = members.groupBy("row").agg(bundle.alias("bundle")).where("bundle.spread > 0")
+    held = lookup(members, bundles, "row", "inner").groupBy("file_id", "bundle").agg(F.count("*").alias("n"))
+    return lookup(held, sizes, "file_id")
+
+
+def _similar_sets(bundles: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of files ``a < b`` that reach the threshold.
+
+    From the first bundle that two such files share, each still has ``threshold`` of its rows to come. Only bundles
+    that early can make candidates, which rules out boilerplate that a great many files hold.
+    """
+    block = F.struct("bundle.spread", F.shiftright("bundle.high", 58))
+    placed = with_running_totals(bundles, ["file_id"], "bundle", block, ["n"])
+    prefixes = stage(placed.where(F.expr("(n_total - n_so_far + n) / size") >= threshold))
+    left = prefixes.selectExpr("bundle", "file_id AS a", "size AS size_a")
+    right = prefixes.selectExpr("bundle", "file_id AS b", "size AS size_b")
     sizes_fit = F.least("size_a", "size_b") / F.greatest("size_a", "size_b") >= threshold
-    candidates = _salted_pairs(left, right, "row", "a").where(F.expr("a < b") & sizes_fit).drop("row").distinct()
+    candidates = _salted_pairs(left, right, "bundle", "a").where(F.expr("a < b") & sizes_fit).drop("bundle").distinct()
 
-    rows_of_a = shared.selectExpr("file_id AS a", "row")
-    in_both = with_key_in(lookup(rows_of_a, candidates, "a", "inner"), shared.selectExpr("file_id AS b", "row"), "b", "row")
-    overlaps = in_both.groupBy("a", "b", "size_a", "size_b").count()
-    scored = overlaps.selectExpr("a", "b", "count / (size_a + size_b - count) AS similarity")
-    return scored.where(F.col("similarity") >= threshold)
+    of_a = bundles.selectExpr("file_id AS a", "bundle", "n").join(candidates, "a")
+    of_both = with_key_in(of_a, bundles.withColumnRenamed("file_id", "b"), "b", "bundle")
+    similarity = F.expr("sum(n) / (max(size_a) + max(size_b) - sum(n))").alias("similarity")
+    return of_both.groupBy("a", "b").agg(similarity).where(F.col("similarity") >= threshold)
 
 
 def _pairs_of_members(pairs: DataFrame, files: DataFrame) -> DataFrame:
     """Turn pairs of leaders into the pairs of the files that they stand for."""
-    halves = lookup(files.selectExpr("leader AS a", "file_id AS x"), pairs, "a", "inner")
+    halves = files.selectExpr("leader AS a", "file_id AS x").join(pairs, "a")
     whole = _salted_pairs(halves, files.selectExpr("leader AS b", "file_id AS y"), "b", "x").where("a <> b OR x < y")
     return whole.selectExpr("least(x, y) AS file_a", "greatest(x, y) AS file_b", "similarity")
 
@@ -116,4 +126,4 @@ def _salted_pairs(left: DataFrame, right: DataFrame, on: str, spread_by: str) ->
     """A many-to-many join. Its output can be large where its input is not, which adaptive execution cannot see."""
     salted = left.withColumn("salt", F.pmod(F.hash(spread_by), F.lit(_PAIR_SALTS)))
     copied = right.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_PAIR_SALTS - 1))))
-    return salted.join(copied, [on, "salt"]).drop("salt")
+    return spread(salted, on, "salt").join(copied.hint("merge"), [on, "salt"]).drop("salt")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillgate import statuses, zones
 from tillgate.functions import csv_text
-from tillgate.functions.names import key_in, merchant_of, report_name_of, sequence_of
+from tillgate.functions.names import key_in, merchant_of, output_folder, report_name_of, sequence_of
 from tillgate.plans.groups import last_per_key
 from tillgate.plans.ordered import integer_block, with_previous
 from tillgate.sources.submissions import files_in
@@ -93,11 +93,11 @@ def ledger_mismatches(ledger: DataFrame, objects: DataFrame) -> DataFrame:
     def expect(problem: str, key: Column) -> Column:
         return F.struct(F.lit(problem).alias("problem"), key.alias("object_key"))
 
-    status, folder = F.col("status"), F.concat("file_id", F.lit("/"))
+    status = F.col("status")
     processed = status.isin(statuses.PROCESSED, statuses.REPORTING, statuses.COMPLETE)
     expectations = F.array(
         expect("no archive", key_in(zones.ARCHIVE)),
-        *[F.when(processed, expect(f"no {zone.rstrip('/')}", key_in(zone, folder))) for zone in zones.OUTPUTS],
+        *[F.when(processed, expect(f"no {zone.rstrip('/')}", output_folder(zone))) for zone in zones.OUTPUTS],
         F.when(status == statuses.COMPLETE, expect("no report", key_in(zones.REPORTS, report_name_of()))),
     )
     jobs = last_per_key(ledger.select("file_id", "job_id", "status"), ["file_id"], ["job_id"])
@@ -105,7 +105,7 @@ def ledger_mismatches(ledger: DataFrame, objects: DataFrame) -> DataFrame:
 
     key = F.col("object_key")
     single_objects = objects.where(key.startswith(zones.ARCHIVE) | key.startswith(zones.REPORTS)).select(key)
-    filled_folders = _output_pieces(objects).select(F.concat("zone", F.lit("/"), folder)).distinct()
+    filled_folders = _output_pieces(objects).select(output_folder(F.concat("zone", F.lit("/")))).distinct()
     missing = expected.join(single_objects.union(filled_folders), "object_key", "left_anti").drop("object_key")
 
     strays = files_in(objects, zones.ARCHIVE).join(jobs, "file_id", "left_anti")

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.times import month_of
+from tillgate.functions.values import fingerprint
 from tillgate.operators.validation import loadable
 from tillgate.plans.groups import last_per_key
 from tillgate.plans.joins import lookup, with_key_in, without_key_in
+from tillgate.plans.workspace import stage
 from tillgate.schemas import FIELDS, STORED_COLUMNS
 
 # A submitted row and a stored one with the same id are the same transaction if these agree too.
@@ -68,7 +70,9 @@ def latest_submissions(typed: DataFrame) -> DataFrame:
 def without_copies(stored: DataFrame) -> DataFrame:
     """Each different stored row once, with its ``month``, its ``copies`` and whether its id has other versions."""
     rows = stored.groupBy(*STORED_COLUMNS).agg(F.count("*").alias("copies"))
-    conflicts = rows.groupBy("id").agg(F.count("id").alias("versions")).where("versions > 1")
+    versions = stored.where(F.isnotnull("id")).select("id", fingerprint(STORED_COLUMNS).alias("row"))
+    differ = F.expr("min(row.high) < max(row.high) OR min(row.low) < max(row.low)")
+    conflicts = stage(versions.groupBy("id").agg(differ.alias("differ")).where("differ"))
     return lookup(rows, conflicts, "id").select(
-        *STORED_COLUMNS, month_of("date").alias("month"), "copies", F.isnotnull("versions").alias("id_conflict")
+        *STORED_COLUMNS, month_of("date").alias("month"), "copies", F.isnotnull("differ").alias("id_conflict")
     )

@@ -11,7 +11,8 @@ from tillgate.functions.times import HOUR, day_of, seconds_between, time_slot
 from tillgate.plans.groups import last_per_key
 from tillgate.plans.joins import lookup
 from tillgate.plans.ordered import integer_block, with_next, with_previous, with_running_totals
-from tillgate.plans.quantiles import distribution, quantile
+from tillgate.plans.quantiles import rank_at, values_at
+from tillgate.plans.workspace import stage
 
 
 def _with_previous_event(events: DataFrame) -> DataFrame:
@@ -49,17 +50,11 @@ def stage_durations(events: DataFrame) -> DataFrame:
         F.trunc(day_of("changed_at"), "week").alias("week_start"),
         seconds_between("changed_at", "ended_at").alias("length"),
     )
-    keys = ["status", "week_start"]
-    return (
-        distribution(stays.where("length >= 0"), keys, "length")
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("stays"),
-            F.expr("sum(length * n) / sum(n)").alias("mean_seconds"),
-            quantile("length", 50).alias("median_seconds"),
-            quantile("length", 95).alias("p95_seconds"),
-            F.max("length").alias("max_seconds"),
-        )
+    keys, stays = ["status", "week_start"], stage(stays.where("length >= 0"))
+    totals = stays.groupBy(*keys).agg(F.avg("length").alias("mean_seconds"), F.max("length").alias("max_seconds"))
+    quantiles = values_at(stays, keys, "length", {"median_seconds": rank_at(50), "p95_seconds": rank_at(95)})
+    return totals.join(quantiles, keys).selectExpr(
+        *keys, "n AS stays", "mean_seconds", "median_seconds", "p95_seconds", "max_seconds"
     )
 
 
@@ -101,7 +96,7 @@ def daily_concurrency(events: DataFrame, limit: int = 5) -> DataFrame:
     A sweep over time: each run adds one at its start and takes it away at its end. It also leaves a mark at the
     midnight before its start, so that the runs still open from earlier days are seen.
     """
-    runs = _with_end(events.distinct()).where((F.col("status") == statuses.PROCESSING) & F.expr("ended_at > changed_at"))
+    runs = _with_end(events.distinct()).where(F.col("status") == statuses.PROCESSING).where("ended_at > changed_at")
     marks = runs.selectExpr(
         "stack(3, changed_at, 1, ended_at, -1, CAST(CAST(changed_at AS date) AS timestamp_ntz), 0) AS (instant, open)"
     )

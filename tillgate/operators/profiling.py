@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.cleaning import clean_zip
@@ -11,7 +11,8 @@ from tillgate.functions.values import has_text, is_finite, shape
 from tillgate.operators.validation import accepted
 from tillgate.plans.groups import commonest
 from tillgate.plans.joins import lookup
-from tillgate.plans.quantiles import distribution, median
+from tillgate.plans.ordered import with_running_totals
+from tillgate.plans.quantiles import magnitude
 from tillgate.schemas import FIELDS
 
 
@@ -66,16 +67,23 @@ def amount_distances(tagged: DataFrame, stored: DataFrame) -> DataFrame:
     new = accepted(tagged).select("mcc", "amount", F.lit(True).alias("is_new"))
     old = stored.select("mcc", "amount", F.lit(False).alias("is_new"))
     amounts = new.unionByName(old).where(F.isnotnull("mcc") & is_finite("amount"))
-    sides = {"new": F.count_if("is_new"), "old": F.count_if(~F.col("is_new"))}
+    histogram = amounts.groupBy("mcc", "amount").agg(
+        F.count_if("is_new").alias("new"), F.count_if(~F.col("is_new")).alias("old")
+    )
+
+    def median(side: str) -> Column:
+        twice, total, amount = F.col(f"{side}_so_far") * 2, F.col(f"{side}_total"), F.col("amount")
+        return F.min(F.when(twice >= total, amount)) / 2 + F.min(F.when(twice > total, amount)) / 2
+
     gap = F.abs(F.try_divide("new_so_far", "new_total") - F.try_divide("old_so_far", "old_total"))
     return (
-        distribution(amounts, ["mcc"], "amount", sides)
+        with_running_totals(histogram, ["mcc"], "amount", magnitude("amount"), ["new", "old"])
         .groupBy("mcc")
         .agg(
             F.sum("new").alias("new_rows"),
             F.sum("old").alias("old_rows"),
-            median("amount", "new").alias("new_median"),
-            median("amount", "old").alias("old_median"),
+            median("new").alias("new_median"),
+            median("old").alias("old_median"),
             F.max(gap).alias("distance"),
         )
     )

@@ -5,27 +5,27 @@ Each report first reduces rows to counts per file, so everything after the scan
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.conversion import as_calendar_time
 from tillgate.functions.names import merchant_of
 from tillgate.functions.rules import RULES, Rule
 from tillgate.functions.times import day_of
+from tillgate.functions.values import computed_once
 from tillgate.operators.directory import with_merchant
 from tillgate.operators.summary import REASON_COUNTERS, reject_rate, row_counters
 from tillgate.operators.validation import accepted, clean
 from tillgate.plans.groups import top_per_key
 from tillgate.plans.joins import lookup
 from tillgate.plans.ordered import with_position, with_running_totals
-from tillgate.plans.quantiles import distribution, quantile
 from tillgate.plans.workspace import stage
 
 _RATE_BLOCKS = 4096
 _VOLUME = ("total_rows", "rejected_rows")
 
 
-def _sums(*names: str) -> list:
+def _sums(*names: str) -> list[Column]:
     return [F.sum(name).alias(name) for name in names]
 
 
@@ -84,7 +84,9 @@ def reject_rate_cube(counts: DataFrame, directory: DataFrame) -> DataFrame:
     level = F.elt(F.grouping_id().cast("int") + 1, *map(F.lit, ("type_state", "type", "state", "total")))
     merchants = with_merchant(_per_merchant(counts, *_VOLUME), directory)
     cube = merchants.cube("business_type", "merchant_state").agg(level.alias("level"), *_sums("files", *_VOLUME))
-    return cube.select("level", "business_type", "merchant_state", "files", *_VOLUME, reject_rate().alias("reject_rate"))
+    return cube.select(
+        "level", "business_type", "merchant_state", "files", *_VOLUME, reject_rate().alias("reject_rate")
+    )
 
 
 def daily_trend(tagged: DataFrame, trailing_days: int = 7) -> DataFrame:
@@ -126,14 +128,18 @@ def spikes(tagged: DataFrame, recent_files: int = 5, factor: float = 2.0, min_re
 def lags(tagged: DataFrame) -> DataFrame:
     """Per merchant, the calendar days from its accepted transactions to the arrival of their files."""
     lag = F.date_diff(day_of("arrived_at"), day_of(as_calendar_time("date")))
-    rows = accepted(tagged).select(merchant_of().alias("merchant_id"), lag.alias("lag")).dropna()
+    days = accepted(tagged).select(merchant_of().alias("merchant_id"), computed_once(lag).alias("lag")).dropna()
+    histogram = days.groupBy("merchant_id", "lag").agg(F.count("*").alias("n"))
+    # The window runs over distinct numbers of days, however many rows a merchant has.
+    merchant = Window.partitionBy("merchant_id")
+    past_middle = F.sum("n").over(merchant.orderBy("lag")) * 2 >= F.sum("n").over(merchant)
     classes = {"future": "lag < 0", "week": "lag BETWEEN 0 AND 7", "month": "lag BETWEEN 8 AND 30", "later": "lag > 30"}
     return (
-        distribution(rows, ["merchant_id"], "lag")
+        histogram.withColumn("past_middle", past_middle)
         .groupBy("merchant_id")
         .agg(
             *[F.expr(f"sum(if({condition}, n, 0))").alias(f"{name}_rows") for name, condition in classes.items()],
-            quantile("lag", 50).alias("median_lag"),
+            F.min(F.when(F.col("past_middle"), F.col("lag"))).alias("median_lag"),
             F.max("lag").alias("max_lag"),
         )
     )

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.times import day_of, month_of
-from tillgate.functions.values import is_positive
+from tillgate.functions.values import fingerprint, is_positive
 from tillgate.operators.directory import with_category, with_merchant
 from tillgate.plans.groups import commonest, top_per_key
 from tillgate.plans.joins import lookup
-from tillgate.plans.quantiles import distribution, median
+from tillgate.plans.quantiles import medians
 from tillgate.plans.workspace import stage
 from tillgate.schemas import STORED_COLUMNS
 
@@ -33,27 +33,32 @@ def state() -> Column:
     return F.nullif(F.upper(F.trim("merchant_state")), F.lit(""))
 
 
-def distinct_rows(stored: DataFrame) -> DataFrame:
-    return stored.select(*STORED_COLUMNS).distinct()
+def distinct_rows(stored: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns of each different row. The rest of a row is shuffled as a fingerprint only."""
+    return stored.select(*columns, fingerprint(STORED_COLUMNS).alias("_row")).distinct().drop("_row")
 
 
-def sales(stored: DataFrame) -> DataFrame:
-    return distinct_rows(stored.where(is_sale()))
+def sales(stored: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns and the ``amount`` of each different sale."""
+    return distinct_rows(stored.where(is_sale()), *columns, "amount")
 
 
 def daily_totals(stored: DataFrame) -> DataFrame:
     """Rows, errors and sales per merchant and day, by payment channel, with a month-to-date sum."""
-
-    def amount_where(condition: Column) -> Column:
-        return F.sum(F.when(is_sale() & condition, F.col("amount")).otherwise(0.0))
-
-    rows = distinct_rows(stored).withColumn("channel", F.when(channel().isin(*CHANNELS), channel()).otherwise("other"))
-    days = rows.groupBy("merchant_id", day_of("date").alias("sale_day")).agg(
+    rows = distinct_rows(
+        stored,
+        "merchant_id",
+        day_of("date").alias("sale_day"),
+        F.isnotnull("errors").alias("failed"),
+        F.when(is_sale(), F.col("amount")).otherwise(0.0).alias("sale"),
+        F.when(channel().isin(*CHANNELS), channel()).otherwise("other").alias("channel"),
+    )
+    days = rows.groupBy("merchant_id", "sale_day").agg(
         F.count("*").alias("row_count"),
-        F.count("errors").alias("error_rows"),
-        F.count_if(is_sale()).alias("sale_count"),
-        amount_where(F.lit(True)).alias("sale_amount"),
-        *[amount_where(F.col("channel") == name).alias(f"{name}_amount") for name in (*CHANNELS, "other")],
+        F.count_if("failed").alias("error_rows"),
+        F.count_if(F.col("sale") > 0).alias("sale_count"),
+        F.sum("sale").alias("sale_amount"),
+        *[F.expr(f"sum(if(channel = '{name}', sale, 0))").alias(f"{name}_amount") for name in (*CHANNELS, "other")],
     )
     month = Window.partitionBy("merchant_id", month_of("sale_day")).orderBy("sale_day")
     return days.withColumn("month_to_date", F.sum("sale_amount").over(month))
@@ -61,8 +66,8 @@ def daily_totals(stored: DataFrame) -> DataFrame:
 
 def monthly_category_spend(stored: DataFrame, codes: DataFrame) -> DataFrame:
     """Sales per category and month. Sales without a listed code form one category, with null ``mcc``."""
-    categorised = with_category(sales(stored), codes).withColumn("mcc", F.when(F.col("listed"), F.col("mcc")))
-    months = categorised.groupBy("mcc", month_of("date").alias("month"), "description").agg(
+    sold = with_category(sales(stored, "mcc", month_of("date").alias("month"), "client_id"), codes)
+    months = sold.groupBy(F.when(F.col("listed"), F.col("mcc")).alias("mcc"), "month", "description").agg(
         F.count("*").alias("sale_count"),
         F.sum("amount").alias("sale_amount"),
         F.count_distinct("client_id").alias("clients"),
@@ -80,7 +85,7 @@ def monthly_category_spend(stored: DataFrame, codes: DataFrame) -> DataFrame:
 def top_merchants(stored: DataFrame, directory: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` merchants with the highest sales in each state, with ``ONLINE`` as a state of its own."""
     place = F.coalesce(state(), F.when(F.col("merchant_city") == "ONLINE", "ONLINE"))
-    placed = sales(stored).withColumn("state", place).dropna(subset=["state", "merchant_id"])
+    placed = sales(stored, place.alias("state"), "merchant_id").dropna()
     totals = placed.groupBy("state", "merchant_id").agg(
         F.count("*").alias("sale_count"), F.round(F.sum("amount"), 2).alias("sale_amount")
     )
@@ -93,39 +98,39 @@ def top_merchants(stored: DataFrame, directory: DataFrame, n: int = 10) -> DataF
 def errors_by_merchant(stored: DataFrame) -> DataFrame:
     """How often each error of the comma-separated lists strikes at each merchant."""
     names = F.array_remove(F.array_distinct(F.split(F.trim(F.lower("errors")), " *, *")), "")
-    failed = distinct_rows(stored.where(F.isnotnull("errors"))).select("merchant_id", "card_id", names.alias("names"))
+    failed = distinct_rows(stored.where(F.isnotnull("errors")), "merchant_id", "card_id", names.alias("names"))
     strikes = failed.withColumn("sole", F.size("names") == 1).withColumn("error_name", F.explode("names"))
     errors = strikes.groupBy("merchant_id", "error_name").agg(
         F.count("*").alias("error_rows"),
         F.count_if("sole").alias("sole_rows"),
         F.count_distinct("card_id").alias("cards"),
     )
-    rated = lookup(errors, distinct_rows(stored).groupBy("merchant_id").count(), "merchant_id")
+    rated = lookup(errors, distinct_rows(stored, "merchant_id").groupBy("merchant_id").count(), "merchant_id")
     return rated.withColumn("error_rate", F.col("error_rows") / F.col("count")).drop("count")
 
 
 def client_profiles(stored: DataFrame) -> DataFrame:
     """How recently, how often, how much and on what each client spends."""
-    bought = stage(sales(stored).select("client_id", "date", "amount", "card_id", "merchant_id", "mcc"))
+    bought = stage(sales(stored, "client_id", "date", "card_id", "merchant_id", "mcc"))
     totals = bought.groupBy("client_id").agg(
         F.count("*").alias("sale_count"),
         F.sum("amount").alias("sale_amount"),
         F.min("date").alias("first_sale"),
         F.max("date").alias("last_sale"),
         F.count_distinct("card_id").alias("cards"),
-        F.count_distinct("merchant_id").alias("merchants"),
     )
-    amounts = distribution(bought, ["client_id"], "amount")
-    medians = amounts.groupBy("client_id").agg(median("amount").alias("median_amount"))
+    # Counted apart: a second distinct count in one aggregation would triple the rows that it shuffles.
+    merchants = bought.groupBy("client_id").agg(F.count_distinct("merchant_id").alias("merchants"))
     latest_day = stored.agg(day_of(F.max("date"))).scalar()
     return (
-        totals.join(medians, "client_id")
+        totals.join(merchants, "client_id")
+        .join(medians(bought, ["client_id"], "amount"), "client_id")
         .join(commonest(bought, ["client_id"], "mcc"), "client_id", "left")
         .select(
             "client_id",
             "sale_count",
             "sale_amount",
-            "median_amount",
+            F.col("median").alias("median_amount"),
             "first_sale",
             "last_sale",
             F.date_diff(latest_day, day_of("last_sale")).alias("idle_days"),

@@ -1,42 +1,58 @@
-"""Exact quantiles per group. Spark's own ``percentile`` keeps all of a group's values in one task's memory.
-
-Build a ``distribution``, group it by the same keys, and aggregate with ``quantile`` or ``median``.
-"""
+"""Exact quantiles per group. Spark's own ``percentile`` keeps all of a group's values in one task's memory."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillgate.plans.ordered import with_running_totals
+from tillgate.plans.joins import lookup
 
-_BLOCKS_PER_E_FOLD = 8
+_BLOCKS_PER_E_FOLD = 4
 
 
-def _magnitude(value: str) -> Column:
-    """A block on a logarithmic scale: about 11,000 of them cover every double."""
+def magnitude(value: str) -> Column:
+    """A block on a logarithmic scale: fewer than 6,000 of them cover every double."""
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BLOCKS_PER_E_FOLD)
 
 
-def distribution(
-    rows: DataFrame, keys: Sequence[str], value: str, counts: dict[str, Column] | None = None
-) -> DataFrame:
-    """One row per key and distinct value, with ``n``, ``n_so_far`` (values up to it) and ``n_total``.
-
-    ``counts`` replaces ``n`` by other aggregates, to weigh rows or to lay several samples over the same values.
-    """
-    counts = counts or {"n": F.count("*")}
-    histogram = rows.groupBy(*keys, value).agg(*[count.alias(name) for name, count in counts.items()])
-    return with_running_totals(histogram, keys, value, _magnitude(value), list(counts))
+def rank_at(percent: int) -> Column:
+    """The rank of the least value that ``percent`` of a group's ``n`` values do not exceed; 50 is the lower median."""
+    return F.expr(f"(n * {percent} + 99) div 100")
 
 
-def quantile(value: str, percent: int, count: str = "n") -> Column:
-    """The least value that at least ``percent`` of the values do not exceed. 50 gives the lower median."""
-    reached = F.col(f"{count}_so_far") * 100 >= F.col(f"{count}_total") * percent
-    return F.min(F.when(reached & (F.col(count) > 0), F.col(value)))
+def values_at(rows: DataFrame, keys: Sequence[str], value: str, ranks: dict[str, Column]) -> DataFrame:
+    """Per key, its number of values ``n`` and the value at each of ``ranks``, which count from 1 and may use ``n``.
 
-
-def median(value: str, count: str = "n") -> Column:
-    """The middle value, or the mean of the middle two; null without values."""
-    upper = F.min(F.when(F.col(f"{count}_so_far") * 2 > F.col(f"{count}_total"), F.col(value)))
-    return quantile(value, 50, count) / 2 + upper / 2
+    Counting the values by magnitude shows which block holds each rank, and only the distinct values of those blocks
+    are sorted. ``rows`` is read twice.
+    """
+    blocked = rows.select(*keys, value, magnitude(value).alias("_block"))
+    group = Window.partitionBy(*keys).orderBy("_block")
+    blocks = (
+        blocked.groupBy(*keys, "_block")
+        .agg(F.count("*").alias("_size"))
+        .withColumns(
+            {
+                "_below": F.sum("_size").over(group) - F.col("_size"),
+                "n": F.sum("_size").over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            }
+        )
+        .where(reduce(or_, [(rank - F.col("_below")).between(1, F.col("_size")) for rank in ranks.values()]))
+    )
+    in_block = Window.partitionBy(*keys, "_block").orderBy(value)
+    return (
+        lookup(blocked, blocks, [*keys, "_block"], "inner")
+        .groupBy(*keys, "_block", "_below", "n", value)
+        .agg(F.count("*").alias("_count"))
+        .withColumn("_reached", F.col("_below") + F.sum("_count").over(in_block))
+        .groupBy(*keys, "n")
+        .agg(*[F.min(F.when(F.col("_reached") >= rank, F.col(value))).alias(name) for name, rank in ranks.items()])
+    )
+
+
+def medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each key's ``median``: its middle value, or the mean of the middle two."""
+    middles = values_at(rows, keys, value, {"lower": rank_at(50), "upper": F.expr("n div 2 + 1")})
+    return middles.selectExpr(*keys, "lower / 2 + upper / 2 AS median")

@@ -65,7 +65,8 @@ FROM (
     WHERE errors IS NOT NULL AND merchant_id IS NOT NULL AND {sql.HAS_CARD}
 ) d
 LEFT JOIN {sql.SALES} s
-    ON s.card_id = d.card_id AND s.merchant_id = d.merchant_id AND s.date > d.date AND s.date <= d.date + INTERVAL 1 HOUR
+    ON s.card_id = d.card_id AND s.merchant_id = d.merchant_id
+    AND s.date > d.date AND s.date <= d.date + INTERVAL 1 HOUR
 QUALIFY row_number() OVER (PARTITION BY d.card_id, d.merchant_id, d.date ORDER BY s.date, s.amount) = 1
 """
 

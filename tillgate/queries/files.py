@@ -69,7 +69,8 @@ SELECT file_id,
     len(list_filter(data, lambda cells: len(cells) < len(names))) AS short_records,
     len(list_filter(data, lambda cells: len(cells) > len(names))) AS long_records
 FROM (
-    SELECT file_id, coalesce(names, []) AS names, records[2:] AS data, {sql.EXPECTED_NAMES} AS expected FROM {sql.LANDED}
+    SELECT file_id, coalesce(names, []) AS names, records[2:] AS data, {sql.EXPECTED_NAMES} AS expected
+    FROM {sql.LANDED}
 )
 """
 

@@ -17,7 +17,8 @@ def merchant_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 MERCHANT_QUALITY_SCORECARD_SQL = f"""
 WITH totals AS (
     SELECT merchant_id, count(*) AS files, CAST(sum(total_rows) AS BIGINT) AS total_rows,
-        CAST(sum(rejected_rows) AS BIGINT) AS rejected_rows, sum(rejected_rows) / nullif(sum(total_rows), 0) AS reject_rate
+        CAST(sum(rejected_rows) AS BIGINT) AS rejected_rows,
+        sum(rejected_rows) / nullif(sum(total_rows), 0) AS reject_rate
     FROM {sql.ALL_FILES} GROUP BY merchant_id
 ), reasons AS (
     SELECT merchant AS merchant_id, reject_reason AS top_reason

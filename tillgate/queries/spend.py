@@ -57,7 +57,8 @@ TOP_MERCHANTS_BY_STATE_SQL = f"""
 SELECT state, CAST(row_number() OVER (PARTITION BY state ORDER BY sale_amount DESC, merchant_id) AS INT) AS state_rank,
     merchant_id, merchant_name, sale_count, sale_amount
 FROM (
-    SELECT coalesce(nullif(upper(trim(merchant_state, ' ')), ''), if(merchant_city = 'ONLINE', 'ONLINE', NULL)) AS state,
+    SELECT CASE WHEN trim(merchant_state, ' ') <> '' THEN upper(trim(merchant_state, ' '))
+                WHEN merchant_city = 'ONLINE' THEN 'ONLINE' END AS state,
         merchant_id, count(*) AS sale_count, round(sum(amount), 2) AS sale_amount
     FROM {sql.SALES} WHERE merchant_id IS NOT NULL GROUP BY 1, 2
 )

@@ -63,7 +63,8 @@ def file_counts(tagged_rows: str, files: str) -> str:
         count(*) FILTER (reject_reason = '-' AND use_chip IS NULL) AS no_chip,
         count(*) FILTER (reject_reason = '-' AND fails_zip) AS bad_zip,
         count(*) FILTER (reject_reason = '-' AND fails_state) AS no_state,
-        count(*) FILTER (reject_reason = '-' AND (merchant_state IS NOT NULL OR merchant_city = 'ONLINE')) AS with_state,
+        count(*) FILTER (reject_reason = '-' AND (merchant_state IS NOT NULL OR merchant_city = 'ONLINE'))
+            AS with_state,
         count(load_error) FILTER (reject_reason = '-') = 0 AS loads
     FROM {tagged_rows} FULL JOIN (SELECT DISTINCT file_id FROM {files}) USING (file_id)
     GROUP BY file_id

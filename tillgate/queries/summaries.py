@@ -28,7 +28,8 @@ def summary_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_sql(label: str, valid: str, invalid: str) -> str:
-    return f"SELECT file_id, '{label}' AS label, {valid} AS valid_count, {invalid} AS invalid_count FROM {sql.ALL_FILES}"
+    line = f"'{label}' AS label, {valid} AS valid_count, {invalid} AS invalid_count"
+    return f"SELECT file_id, {line} FROM {sql.ALL_FILES}"
 
 
 SUMMARY_RECORDS_SQL = _line_sql(

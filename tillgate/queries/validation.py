@@ -193,7 +193,8 @@ SELECT file_id, CAST(n AS INTEGER) AS rule_no,
     count(*) FILTER (NOT list_contains(fails[:n], true)) AS remaining_rows
 FROM (
     SELECT file_id, unnest(range(1, 8)) AS n,
-        [fails_amount, client_id IS NULL, fails_date, card_id IS NULL, fails_state, fails_zip, use_chip IS NULL] AS fails
+        [fails_amount, client_id IS NULL, fails_date, card_id IS NULL,
+         fails_state, fails_zip, use_chip IS NULL] AS fails
     FROM {sql.TAGGED}
 )
 GROUP BY file_id, n

@@ -17,7 +17,7 @@ from tillgate.functions.names import output_folder
 from tillgate.functions.rules import is_accepted
 from tillgate.functions.values import whole_quotient
 from tillgate.schemas import STORED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, TAGGED_SCHEMA
-from tillgate.sources.objects import ObjectStore, list_folders, open_store, write_objects
+from tillgate.sources.objects import LITERAL_NAME, NAME_GOES_ON, ObjectStore, list_folders, open_store, write_objects
 
 PIECE_LINES = 100_000
 
@@ -45,9 +45,9 @@ def write_summary_outputs(store: ObjectStore, summary: DataFrame, files: DataFra
 
 def read_output(spark: SparkSession, root: str, zone: str, file_id: str) -> DataFrame:
     """One file's output in a zone. No other file's folder is listed or read."""
-    folder = spark.range(1).select(output_folder(zone, F.lit(file_id))).first()[0]
+    folder = open_store(spark, root).relative_path(f"{zone}{file_id}/")
     literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    return _reader(spark, zone).csv(f"{root}/{literal}").select(F.lit(file_id).alias("file_id"), "*")
+    return _reader(spark, zone).csv(root + literal).select(F.lit(file_id).alias("file_id"), "*")
 
 
 def read_outputs(spark: SparkSession, root: str, zone: str) -> DataFrame:
@@ -58,7 +58,8 @@ def read_outputs(spark: SparkSession, root: str, zone: str) -> DataFrame:
     folders = [f"{root}/{zone}"] if open_store(spark, root).has_folder(zone) else []
     pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(folders)
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    return pieces.select(F.regexp_extract(path, f"(?s)/{zone}(.*)/", 1).alias("file_id"), "*")
+    key = F.regexp_replace(path, f"{NAME_GOES_ON}|{LITERAL_NAME}", "")
+    return pieces.select(F.regexp_extract(key, f"(?s)/{zone}(.*)/", 1).alias("file_id"), "*")
 
 
 def _reader(spark: SparkSession, zone: str):

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tillgate.functions.values import column
 
+_LINE_BITS = 17
+
 
 class FileTable:
     """Rows are filed in ``shards`` folders by a hash of ``file_id`` and sorted by it within each.
@@ -23,8 +25,9 @@ class FileTable:
         return F.pmod(F.xxhash64(column(file_id)), F.lit(self.shards))
 
     def write(self, rows: DataFrame) -> None:
-        """Write a new table. Rebalancing splits a shard that a huge file has made too large for one task."""
-        sharded = rows.withColumn("shard", self._shard("file_id")).hint("rebalance", "shard")
+        """Write a new table. A huge file is shared among tasks by blocks of lines."""
+        placed = rows.withColumns({"shard": self._shard("file_id"), "lines": F.shiftright("line_no", _LINE_BITS)})
+        sharded = placed.hint("rebalance", "shard", "lines").drop("lines")
         sharded.sortWithinPartitions("shard", "file_id", "line_no").write.partitionBy("shard").parquet(self.path)
 
     def fetch(self, file_id: str | None) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillgate.plans.groups import last_per_key
-from tillgate.plans.joins import without_key_in
+from tillgate.plans.joins import with_key_in, without_key_in
+from tillgate.plans.workspace import stage
 from tillgate.sources.objects import open_store
 from tillgate.sources.tables import empty_table
 
 _CHANGES, _SNAPSHOT = "changes", "snapshot"
+# Within one batch, a row beats the removal of its key.
+_RECENCY = ("batch_no", "present")
 
 
 class _Batch(NamedTuple):
@@ -29,10 +32,18 @@ class KeyedTable:
     A merge costs as much as its changes, not as the table. Each goes to a new folder, which counts only once
     Spark has marked it with ``_SUCCESS``, so it takes effect wholly or not at all. Nothing written is altered
     later: a DataFrame from ``read`` keeps showing the table as it was. There must be one writer at a time.
+
+    A new snapshot is taken after ``snapshot_every`` merges. Pass None for a large table whose rows are hardly ever
+    replaced, which a snapshot would only copy.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        snapshot_every: int | None = 32,
     ):
         self.spark = spark
         self.keys = list(keys)
@@ -46,10 +57,26 @@ class KeyedTable:
         rows = self._scan(batches[:1])
         if len(batches) > 1:
             changes = self._scan(batches[1:])
-            latest = last_per_key(changes, self.keys, ["batch_no", "present"]) if len(batches) > 2 else changes
+            latest = last_per_key(changes, self.keys, _RECENCY) if len(batches) > 2 else changes
             rows = without_key_in(rows, changes, *self.keys).unionByName(latest)
         return self._visible(rows)
 
+    def rows_for(self, wanted: DataFrame, *columns: str) -> DataFrame:
+        """The current rows whose first key is among the non-null ones of ``wanted``, with the given or all columns.
+
+        Cheaper than joining ``read``: Parquet's statistics skip what lies outside the wanted range, and only the
+        rows that match are set against their later versions.
+        """
+        key, batches = self.keys[0], self._current_batches()
+        rows = self._scan(batches)
+        if columns:
+            rows = rows.select(*self.keys, *columns, "batch_no", "present")
+        if batches:
+            wanted = stage(wanted.select(key).distinct())
+            in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
+            rows = last_per_key(with_key_in(rows.where(in_range), wanted, key), self.keys, _RECENCY)
+        return self._visible(rows)
+
     def history(self) -> DataFrame:
         """Every row ever merged, with the ``batch_no`` of its merge."""
         merges = {batch.number: batch for batch in self._batches_newest_first()}
@@ -69,14 +96,14 @@ class KeyedTable:
         Columns that ``rows`` lacks are null. Streams pass their batch id as ``number`` and ask ``has_batch``
         first, so that a replayed batch is not applied twice.
         """
-        earlier = self._current_batches()
-        number = self._next_number() if number is None else number
+        earlier = self._next_number()
+        number = earlier if number is None else number
         changes = rows.withColumn("present", F.lit(True))
         if removals is not None and earlier:
             gone = removals.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
         written = self._write(changes, number, _CHANGES if earlier else _SNAPSHOT)
-        if len(earlier) >= self._snapshot_every:
+        if self._snapshot_every and len(self._current_batches()) > self._snapshot_every:
             self.compact()
         return self._visible(self._scan([written]))
 

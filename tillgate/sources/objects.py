@@ -8,10 +8,10 @@ import io
 import os
 import posixpath
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from itertools import chain, groupby, islice
+from itertools import chain, groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -21,13 +21,18 @@ import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
+from tillgate.plans.tasks import flat_map, for_each_task, spread
+from tillgate.plans.workspace import stage
 from tillgate.schemas import LISTING_SCHEMA
 
 _BUFFER_BYTES = 1 << 16
 
+# Keys can be what paths cannot. These control characters mark, in a path, a name that would otherwise be empty,
+# "." or "..", and a name that is too long for a file system and goes on in the next folder.
+LITERAL_NAME, NAME_GOES_ON = "\x1e", "\x1f/"
+_LONGEST_NAME_BYTES = 255
+
 
 class Listed(NamedTuple):
     """One row of a listing. The key of a folder ends with ``/``; times are UTC."""
@@ -47,14 +52,24 @@ class ObjectStore:
         else:
             self._files, self._base = fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
 
+    def relative_path(self, key: str) -> str:
+        """Where under the root a key is kept: at the key itself, unless that would be no path or leave the root."""
+        return "".join(f"/{self._storable(name)}" for name in key.removesuffix("/").split("/")) if key else ""
+
+    def _storable(self, name: str) -> str:
+        if name in ("", ".", ".."):
+            return name + LITERAL_NAME
+        if len(name.encode()) > _LONGEST_NAME_BYTES and self._files.type_name in ("local", "hdfs"):
+            return NAME_GOES_ON.join(self._storable(name[start : start + 60]) for start in range(0, len(name), 60))
+        return name
+
     def _path(self, key: str) -> str:
-        if ".." in key.split("/"):
-            raise ValueError(f"The key {key!r} would leave its folder")
-        return f"{self._base}/{key}".rstrip("/")
+        return self._base + self.relative_path(key)
 
     def _listed(self, info: fs.FileInfo) -> Listed:
-        key = info.path[len(self._base) + 1 :] + ("" if info.is_file else "/")
-        return Listed(key, info.mtime and info.mtime.replace(tzinfo=None), info.size or 0)
+        key = info.path[len(self._base) + 1 :].replace(NAME_GOES_ON, "").replace(LITERAL_NAME, "")
+        modified_at = info.mtime and info.mtime.replace(tzinfo=None)
+        return Listed(key if info.is_file else f"{key}/", modified_at, info.size or 0)
 
     def find(self, key: str) -> Listed | None:
         """The object with this key, if there is one."""
@@ -104,58 +119,13 @@ def open_store(spark: SparkSession, root: str) -> ObjectStore:
     return ObjectStore(f"{default.rstrip('/')}/{root.lstrip('/')}")
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows among all cores. Left alone, Spark would size tasks by the rows and not by the I/O they cause."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
-
-
-def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*(values.to_numpy(zero_copy_only=False).tolist() for values in batch.columns), strict=True)
-
-
-def flat_map(
-    rows: DataFrame, produce: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = 10_000
-) -> DataFrame:
-    """Call ``produce`` with the values of each row, inside tasks, and gather the tuples that it yields."""
-    declared = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(declared)
-
-    def run(batches):
-        produced = (result for values in _tuples(batches) for result in produce(*values))
-        while some := list(islice(produced, batch_rows)):
-            yield pa.record_batch(list(zip(*some, strict=True)), schema=arrow_schema)
-
-    return rows.mapInArrow(run, declared)
-
-
-def _for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
-    def run(batches):
-        consume(batches)
-        return iter(())
-
-    rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
-
-
-def for_each(rows: DataFrame, act: Callable[..., None]) -> None:
-    """Call ``act`` with the values of each row, inside tasks. Tasks may be retried, so it must be repeatable."""
-
-    def consume(batches):
-        for values in _tuples(batches):
-            act(*values)
-
-    _for_each_task(spread(rows, *rows.columns), consume)
-
-
 def list_folders(store: ObjectStore, folders: DataFrame, recursive: bool = False) -> DataFrame:
     """List each folder named in the only column of ``folders``."""
     return flat_map(spread(folders, *folders.columns), lambda folder: store.entries(folder, recursive), LISTING_SCHEMA)
 
 
 def list_objects(spark: SparkSession, store: ObjectStore, folder: str = "") -> DataFrame:
-    """Every key under a folder, folders included. Its subfolders are listed in parallel."""
+    """Every key that is now under a folder, folders included. Its subfolders are listed in parallel."""
 
     def with_contents(key, modified_at, size_bytes):
         yield key, modified_at, size_bytes
@@ -163,7 +133,7 @@ def list_objects(spark: SparkSession, store: ObjectStore, folder: str = "") -> D
             yield from store.entries(key, recursive=True)
 
     top = flat_map(spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")), store.entries, LISTING_SCHEMA)
-    return flat_map(spread(top, "object_key"), with_contents, LISTING_SCHEMA)
+    return stage(flat_map(spread(top, "object_key"), with_contents, LISTING_SCHEMA))
 
 
 def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> None:
@@ -179,7 +149,7 @@ def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> N
         for key, run in groupby(_joined_parts(batches), itemgetter(0)):
             store.write(key, chain([preamble.encode()], map(itemgetter(1), run)))
 
-    _for_each_task(ordered.select("object_key", F.col("content").cast("binary")), consume)
+    for_each_task(ordered.select("object_key", F.col("content").cast("binary")), consume)
 
 
 def _joined_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

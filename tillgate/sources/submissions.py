@@ -15,8 +15,9 @@ from tillgate import zones
 from tillgate.functions import csv_text
 from tillgate.functions.names import key_in
 from tillgate.plans.joins import with_key_in
+from tillgate.plans.tasks import flat_map, spread
 from tillgate.plans.workspace import stage
-from tillgate.sources.objects import ObjectStore, flat_map, spread
+from tillgate.sources.objects import ObjectStore
 
 RANGE_BYTES = 8 << 20
 

@@ -1,21 +1,22 @@
 """Live views over the status changes that workers report, which come late, twice and out of order."""
 
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections.abc import Iterable, Iterator
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillgate import statuses
-from tillgate.functions.times import MICROSECOND, slot_start, time_slot
+from tillgate.functions.times import time_slot
 from tillgate.operators.monitoring import with_file_id
 from tillgate.plans.joins import with_key_in
-from tillgate.schemas import declare
+from tillgate.plans.tasks import map_tasks
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, keep_current, merge_once, start
+from tillgate.streaming.live import Live, merge_once, start
 
 TIMED_OUT = "TIMED OUT"
 
@@ -23,8 +24,7 @@ _STATUS_SCHEMA = (
     "job_id bigint, file_id string, status string, last_seq bigint, changed_at timestamp_ntz, "
     "event_count bigint, failures bigint"
 )
-_EVENT_FIELDS = ("seq", "micros", "status")
-_MATCH_TYPES = {"job_id": "bigint", "seq": "bigint", "started": "bigint", "outcome": "string", "ended": "bigint"}
+_OUTCOMES_SCHEMA = "job_id bigint, seq bigint, started_at timestamp_ntz, outcome string, ended_at timestamp_ntz"
 
 
 def track_job_status(events: DataFrame, ledger: DataFrame, folder: str, every: str | None = None) -> Live:
@@ -45,7 +45,7 @@ def track_job_status(events: DataFrame, ledger: DataFrame, folder: str, every: s
     def apply(batch: DataFrame, number: int) -> None:
         merge_once(seen, batch, number)
         if not table.has_batch(number):
-            touched = with_key_in(seen.read(), seen.batch(number).select("job_id").distinct(), "job_id")
+            touched = seen.rows_for(seen.batch(number))
             table.merge(with_file_id(_per_job(touched), ledger), number=number)
 
     return Live(start(words, apply, f"{folder}/checkpoint", every), table.read)
@@ -64,56 +64,47 @@ def track_processing_outcomes(events: DataFrame, folder: str, limit: int = 1800,
     """Keep a table of every start of processing with the outcome that followed within ``limit`` seconds.
 
     A start counts as timed out for as long as no such outcome is known, and is corrected whenever one arrives.
-    State is kept per job and slot of ``limit`` seconds, never per job alone: a start belongs to its own slot, and
-    an outcome to the two slots whose starts it can answer.
+    A batch revisits only the slots of time that it touches, and each slot of a job can go to another task.
     """
-    status, slot = F.col("status"), time_slot("changed_at", limit)
-    placed = events.where(status.isin(statuses.PROCESSING, statuses.PROCESSED, statuses.FAILED)).select(
-        "job_id",
-        F.explode(F.sequence(F.when(status == statuses.PROCESSING, slot).otherwise(slot - 1), slot)).alias("slot"),
-        "seq",
-        time_slot("changed_at", MICROSECOND).alias("micros"),
-        "status",
-    )
-    matched = placed.groupBy("job_id", "slot").applyInPandasWithState(
-        partial(_update_slot, limit * 1_000_000),
-        outputStructType=declare(tuple(_MATCH_TYPES), _MATCH_TYPES),
-        stateStructType="seq array<bigint>, micros array<bigint>, status array<string>",
-        outputMode="update",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-    outcomes = matched.select(
-        "job_id",
-        "seq",
-        slot_start("started", MICROSECOND).alias("started_at"),
-        "outcome",
-        F.when(F.col("outcome") != TIMED_OUT, slot_start("ended", MICROSECOND)).alias("ended_at"),
-    )
-    return keep_current(outcomes, ["job_id", "seq"], folder, every)
-
-
-def _update_slot(limit: int, key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a batch's events to a slot's state, and emit the starts whose outcome is new."""
-    known = set(zip(*state.get, strict=True)) if state.exists else set()
-    events = set(known)
-    for frame in frames:
-        events.update(zip(*(frame[name].tolist() for name in _EVENT_FIELDS), strict=True))
-    state.update(tuple(map(list, zip(*events, strict=True))))
-    if news := set(match_starts(events, limit)) - set(match_starts(known, limit)):
-        yield pd.DataFrame([(key[0], *match) for match in news], columns=list(_MATCH_TYPES))
+    seen = KeyedTable(events.sparkSession, f"{folder}/seen", events.schema, ["job_id", "seq"])
+    table = KeyedTable(events.sparkSession, f"{folder}/table", _OUTCOMES_SCHEMA, ["job_id", "seq"])
+    slot = ["job_id", "slot"]
 
-
-def match_starts(events: Iterable[tuple[int, int, str]], limit: int) -> Iterator[tuple[int, int, str, int]]:
-    """Pair each start with the first later event, by ``seq``, whose time lies within ``limit`` after its own.
-
-    Takes ``(seq, time, status)`` and yields ``(seq, time, outcome, outcome's time)``.
-    """
-    waiting: list[tuple[int, int]] = []
-    for seq, time, status in sorted(events):
-        if status == statuses.PROCESSING:
-            insort(waiting, (time, seq))
-            continue
-        answered = slice(bisect_left(waiting, (time - limit,)), bisect_left(waiting, (time + 1,)))
-        yield from ((start_seq, started, status, time) for started, start_seq in waiting[answered])
-        del waiting[answered]
-    yield from ((start_seq, started, TIMED_OUT, started + limit) for started, start_seq in waiting)
+    def apply(batch: DataFrame, number: int) -> None:
+        merge_once(seen, batch.distinct(), number)
+        if not table.has_batch(number):
+            arrived = seen.batch(number)
+            slots = _in_slots(arrived, limit).select(*slot).distinct()
+            touched = with_key_in(_in_slots(seen.rows_for(arrived), limit), slots, *slot)
+            ordered = touched.repartition(*slot).sortWithinPartitions(*slot, "seq")
+            match = partial(_match_slots, timedelta(seconds=limit))
+            table.merge(map_tasks(ordered, match, _OUTCOMES_SCHEMA), number=number)
+
+    relevant = events.where(F.col("status").isin(statuses.PROCESSING, statuses.PROCESSED, statuses.FAILED))
+    return Live(start(relevant, apply, f"{folder}/checkpoint", every), table.read)
+
+
+def _in_slots(events: DataFrame, limit: int) -> DataFrame:
+    """Put a start in its slot of ``limit`` seconds, and an outcome in the two slots whose starts it can answer."""
+    slot = time_slot("changed_at", limit)
+    first = F.when(F.col("status") == statuses.PROCESSING, slot).otherwise(slot - 1)
+    return events.select("job_id", F.explode(F.sequence(first, slot)).alias("slot"), "seq", "status", "changed_at")
+
+
+def _match_slots(limit: timedelta, events: Iterable[tuple]) -> Iterator[tuple]:
+    """Walk each slot's events by ``seq``; an outcome answers the waiting starts of the ``limit`` before it."""
+    for (job_id, _), slot in groupby(events, itemgetter(0, 1)):
+        waiting: list[tuple[datetime, int]] = []
+        for *_, seq, status, time in slot:
+            if status == statuses.PROCESSING:
+                insort(waiting, (time, seq))
+                continue
+            answered = _started_within(waiting, limit, time)
+            yield from ((job_id, start_seq, started, status, time) for started, start_seq in waiting[answered])
+            del waiting[answered]
+        yield from ((job_id, start_seq, started, TIMED_OUT, None) for started, start_seq in waiting)
+
+
+def _started_within(waiting: list[tuple[datetime, int]], limit: timedelta, time: datetime) -> slice:
+    first = bisect_left(waiting, -limit, key=lambda entry: entry[0] - time)
+    return slice(first, bisect_right(waiting, time, key=itemgetter(0)))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillgate import statuses, zones
 from tillgate.functions.names import arrival_status, key_in
@@ -13,7 +14,7 @@ from tillgate.schemas import SUBMISSION_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.landing_stream import stream_arrivals
 from tillgate.sources.submissions import read_files
-from tillgate.streaming.live import Live, start
+from tillgate.streaming.live import ApplyBatch, Live, start
 
 FILES_PER_POLL = 5000
 
@@ -23,7 +24,8 @@ _UPLOAD_SCHEMA = "file_id string, modified_at timestamp_ntz"
 def ingested_rows(bucket: Bucket) -> KeyedTable:
     """The table to which ``watch_and_ingest`` appends the rows of each upload."""
     schema = f"{_UPLOAD_SCHEMA}, line_no bigint, {SUBMISSION_SCHEMA}"
-    return KeyedTable(bucket.spark, bucket.table_path("ingested_rows"), schema, ["file_id", "modified_at", "line_no"])
+    keys = ["file_id", "modified_at", "line_no"]
+    return KeyedTable(bucket.spark, bucket.table_path("ingested_rows"), schema, keys, snapshot_every=None)
 
 
 def watch_and_ingest(
@@ -63,12 +65,12 @@ def watch_and_report(
     bucket = Bucket(spark, root)
 
     def apply(batch: DataFrame, _: int) -> None:
-        admit(bucket, batch)
+        admit(bucket, stage(batch))
         finish_uploads(bucket, directory)
 
     return Live(_watch(bucket, apply, "report", files_per_poll, every), lambda: upload_jobs(bucket))
 
 
-def _watch(bucket: Bucket, apply, name: str, files_per_poll: int, every: str | None):
+def _watch(bucket: Bucket, apply: ApplyBatch, name: str, files_per_poll: int, every: str | None) -> StreamingQuery:
     arrivals = stream_arrivals(bucket.spark, bucket.store, files_per_poll)
     return start(arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}{name}", every)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.sources.keyed_table import KeyedTable
 
+ApplyBatch = Callable[[DataFrame, int], None]
+
 
 class Live(NamedTuple):
     """A started stream, and ``read``, which gives its result as it stands."""
@@ -24,9 +26,7 @@ class Live(NamedTuple):
         return self.read()
 
 
-def start(
-    stream: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+def start(stream: DataFrame, apply: ApplyBatch, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Hand each batch to ``apply``, at intervals of ``every`` (such as ``"1 minute"``) or else without pause."""
     writer = stream.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
     return writer.trigger(processingTime=every or "0 seconds").start()

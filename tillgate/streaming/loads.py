@@ -20,8 +20,8 @@ def load_each_id_once(rows: DataFrame, folder: str, every: str | None = None) ->
     """
     spark, tagged = rows.sparkSession, validate(rows)
     judged = tagged.withColumn("obstacle", merge_obstacle())
-    table = KeyedTable(spark, f"{folder}/table", typed(tagged).schema, ["id"])
-    set_aside = KeyedTable(spark, f"{folder}/set_aside", judged.schema, ["file_id", "line_no"])
+    table = KeyedTable(spark, f"{folder}/table", typed(tagged).schema, ["id"], snapshot_every=None)
+    set_aside = KeyedTable(spark, f"{folder}/set_aside", judged.schema, ["file_id", "line_no"], snapshot_every=None)
 
     def apply(batch: DataFrame, number: int) -> None:
         if table.has_batch(number):
@@ -30,7 +30,7 @@ def load_each_id_once(rows: DataFrame, folder: str, every: str | None = None) ->
             set_aside.merge(batch.where("obstacle IS NOT NULL"), number=number)
         usable = typed(batch.where("obstacle IS NULL")).drop("obstacle")
         firsts = first_per_key(usable, ["id"], _SUBMISSION_ORDER)
-        held = table.read().select("id", F.struct(*_SUBMISSION_ORDER).alias("held"))
+        held = table.rows_for(usable, *_SUBMISSION_ORDER).select("id", F.struct(*_SUBMISSION_ORDER).alias("held"))
         earlier = F.isnull("held") | (F.struct(*_SUBMISSION_ORDER) < F.col("held"))
         table.merge(firsts.join(held, "id", "left").where(earlier), number=number)
 
@@ -50,7 +50,7 @@ def keep_newest_versions(rows: DataFrame, folder: str, every: str | None = None)
         if table.has_batch(number):
             return
         arriving = batch.groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at"))
-        held = with_key_in(table.read(), arriving, "file_id")
+        held = table.rows_for(batch, "arrived_at")
         versions = arriving.unionByName(held.select(*version))
         newest = stage(versions.groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at")))
         superseded = without_key_in(held, newest, *version)

@@ -29,7 +29,7 @@ def track_card_sessions(stored: DataFrame, folder: str, gap: int = 1800, every:
         if table.has_batch(number):
             return
         fragments = stage(_fragments(batch, gap))
-        touched = _within_reach(table.read(), fragments, gap)
+        touched = _within_reach(table.rows_for(fragments), fragments, gap)
         table.merge(_join_up(fragments.unionByName(touched), gap), removals=touched, number=number)
 
     return Live(start(with_card(stored), apply, f"{folder}/checkpoint", every), table.read)
