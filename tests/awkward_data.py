@@ -15,7 +15,7 @@ NAMES = [
     *[f"7_{n}.csv" for n in (1, 2, 3, 5, 9, 10, 11, 12, 16383, 16385, 99999)],
     *["7_007.csv", "7_1.csv.bak", "7_4.CSV", "a_b_2.csv", "a_b_7.csv", "plain.csv", "8_1 (1)+x.csv", "8_%41.csv"],
     *["8_[1].csv", "é_1.csv", "\U0001f600_1.csv", "～_1.csv", "7 _1.csv", "9_1.csv", f"9_{'9' * 18}.csv"],
-    "9_" + "é" * 94 + ".csv",
+    *["9_" + "é" * 94 + ".csv", "sub/7_1.csv"],
 ]
 STATUSES = [*statuses.UNFINISHED * 3, statuses.COMPLETE, statuses.FAILED, statuses.PENDING, "RECEIVED ", "processed"]
 

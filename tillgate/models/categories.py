@@ -12,6 +12,11 @@ from tillgate.operators.directory import with_category
 from tillgate.operators.spend import channel
 from tillgate.plans.groups import commonest
 from tillgate.plans.joins import lookup
+from tillgate.plans.workspace import stage
+
+# What is tried, in order, and the clue of the model that answers it. A row with no merchant, or with one never
+# seen, most likely belongs to the sender of its file.
+_ATTEMPTS = {"merchant": "merchant", "sender": "merchant", "zip": "zip", "channel": "channel", "nothing": "nothing"}
 
 
 def _clues() -> dict[str, Column]:
@@ -28,15 +33,18 @@ def train(stored: DataFrame, codes: DataFrame) -> DataFrame:
 
 def predict(cleaned: DataFrame, model: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``predicted_mcc``, which never looks at the row's own code, and ``needs_fill`` where that is unlisted."""
-    attempts = list(_clues().items())
-    # A row with no merchant, or with one never seen, most likely belongs to the merchant who sent the file.
-    attempts.insert(1, ("merchant", merchant_of()))
-    rows = cleaned.withColumn("predicted_mcc", F.lit(None).cast("string"))
-    for clue, value in attempts:
-        answers = model.where(F.col("clue") == clue).select("value", F.col("mcc").alias("answer"))
-        rows = lookup(rows.withColumn("value", value), answers, "value")
-        rows = rows.withColumn("predicted_mcc", F.coalesce("predicted_mcc", "answer")).drop("value", "answer")
-    return with_category(rows, codes).withColumn("needs_fill", ~F.col("listed")).drop("listed", "description")
+    clues = _clues() | {"sender": merchant_of()}
+    rows = cleaned.withColumns({f"by_{name}": value for name, value in clues.items()})
+    keys = [f"by_{name}" for name in clues]
+
+    cases = rows.select(*keys).distinct().withColumn("predicted_mcc", F.lit(None).cast("string"))
+    for name, clue in _ATTEMPTS.items():
+        answers = model.where(F.col("clue") == clue).selectExpr(f"value AS by_{name}", "mcc AS answer")
+        cases = lookup(cases, answers, f"by_{name}")
+        cases = cases.withColumn("predicted_mcc", F.coalesce("predicted_mcc", "answer")).drop("answer")
+
+    predicted = lookup(with_category(rows, codes), stage(cases), keys)
+    return predicted.withColumn("needs_fill", ~F.col("listed")).drop(*keys, "listed", "description")
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:

@@ -57,18 +57,21 @@ def sequence_gaps(files: DataFrame) -> DataFrame:
 
 
 def _output_pieces(objects: DataFrame) -> DataFrame:
-    """The keys ``zone/file_id/name.csv`` of the three output zones, leaving out markers and unfinished writes."""
-    piece = f"^(?:{'|'.join(zones.OUTPUTS)})" + r"[^/]*/[^/]*\.csv\z"
-    parts = F.split("object_key", "/")
-    return objects.where(F.col("object_key").rlike(piece)).withColumns(
-        {"zone": F.get(parts, 0), "file_id": F.get(parts, 1)}
-    )
+    """The keys ``zone/file_id/name.csv`` of the three output zones. A ``file_id`` may itself hold ``/``."""
+    key, piece = F.col("object_key"), r"(?s)^[^/]*/(.*)/[^/]*\.csv\z"
+    zoned = objects.withColumn("zone", F.substring_index(key, "/", 1))
+    pieces = zoned.where(F.concat("zone", F.lit("/")).isin(*zones.OUTPUTS) & key.rlike(piece))
+    return pieces.withColumn("file_id", F.regexp_extract(key, piece, 1))
 
 
 def latest_outputs(objects: DataFrame) -> DataFrame:
-    """The most recently written CSV of each output folder, with the number and size of the others."""
+    """The most recently written CSV of each output folder, with the number and size of the others.
+
+    Deeper keys, such as unfinished writes under ``_temporary/``, do not count.
+    """
     folders = (
         _output_pieces(objects)
+        .where(~F.col("file_id").contains("/"))
         .groupBy("zone", "file_id")
         .agg(
             F.max(F.struct("modified_at", "object_key", "size_bytes")).alias("latest"),

@@ -1,5 +1,6 @@
 """A join for keys that can be hot."""
 
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -7,16 +8,18 @@ from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join many ``rows`` to a ``table`` with one row per key. A null key matches a null key.
+    """Join many ``rows`` to a ``table`` with one row per key. Keys must agree in type; null matches null.
 
     There is no broadcast hint: Spark broadcasts the table only while its size is under the session's threshold,
     and otherwise shuffles and splits the hot partitions of ``rows`` over many tasks. Adaptive execution declines
-    to split a join that shares its partitioning with an aggregation before or after it. Null-safe keys are hashed
-    differently from plain ones, so this join always has shuffles of its own and can always be split.
+    to split a join that shares its partitioning with the aggregation or join before or after it. A seeded hash of
+    the key is therefore joined on as well, which gives this join shuffles of its own.
     """
     aliases = {key: f"_lookup_{key}" for key in ([on] if isinstance(on, str) else on)}
-    matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    seed = zlib.crc32(repr((rows.columns, table.columns, how)).encode())
+    same_hash = f"xxhash64({seed}L, {', '.join(aliases)}) = xxhash64({seed}L, {', '.join(aliases.values())})"
+    matches = " AND ".join([same_hash, *[f"{key} <=> {alias}" for key, alias in aliases.items()]])
+    return rows.join(table.withColumnsRenamed(aliases), F.expr(matches), how).drop(*aliases.values())
 
 
 def with_key_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:

@@ -118,8 +118,8 @@ WHERE 'processedFiles/' || file_id NOT IN (SELECT object_key FROM bucket_objects
 UNION ALL
 SELECT file_id, 'no ' || zone, job_id, status
 FROM (SELECT *, unnest(['validFiles', 'rejectFiles', 'summaryFiles']) AS zone FROM jobs)
-ANTI JOIN ({LATEST_OUTPUT_FILE_SQL}) USING (zone, file_id)
-WHERE status IN ('PROCESSED', 'GENERATING REPORT', 'INGESTION COMPLETE')
+WHERE status IN ('PROCESSED', 'GENERATING REPORT', 'INGESTION COMPLETE') AND zone || '/' || file_id NOT IN (
+    SELECT regexp_replace(object_key, '/[^/]*$', '') FROM bucket_objects WHERE ends_with(object_key, '.csv'))
 UNION ALL
 SELECT file_id, 'no report', job_id, status FROM jobs
 WHERE status = 'INGESTION COMPLETE'

@@ -5,15 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tillgate import zones
 from tillgate.functions import cleaning, rules
 from tillgate.jobs.load import release_repaired
-from tillgate.jobs.process import count_files
+from tillgate.jobs.process import write_split
 from tillgate.operators.quality import failure_overlap, rule_funnel
 from tillgate.operators.validation import accepted, clean, rejected, validate
 from tillgate.plans.workspace import new_folder
 from tillgate.queries import sql_parts as sql
 from tillgate.queries.inputs import trial_bucket
 from tillgate.schemas import STORED_COLUMNS, TAGGED_SCHEMA
-from tillgate.sources.csv_outputs import read_outputs, write_row_outputs
+from tillgate.sources.csv_outputs import read_outputs
 from tillgate.sources.file_table import FileTable
+from tillgate.sources.submissions import Submissions
 from tillgate.sources.tables import read_table
 
 _ROW = ("file_id", "line_no")
@@ -99,17 +100,16 @@ def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 REJECTED_RECORDS_SQL = f"{TAG_REJECT_REASON_SQL} WHERE reject_reason <> '-'"
 
 
-def _write_split(spark: SparkSession, data_dir: str, tagged: DataFrame) -> str:
-    bucket = trial_bucket(spark, data_dir)
-    write_row_outputs(bucket.store, tagged, count_files(tagged))
+def _write_split(spark: SparkSession, data_dir: str) -> str:
+    bucket, rows = trial_bucket(spark, data_dir), _submitted(spark, data_dir)
+    write_split(bucket.store, Submissions(rows.select("file_id").distinct(), rows))
     return bucket.root
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every row, write each file's accepted and rejected rows as CSV, and return the tagged rows."""
-    tagged = tag_reject_reason(spark, data_dir)
-    _write_split(spark, data_dir, tagged)
-    return tagged
+    _write_split(spark, data_dir)
+    return tag_reject_reason(spark, data_dir)
 
 
 VALIDATE_TRANSACTIONS_SQL = TAG_REJECT_REASON_SQL
@@ -117,7 +117,7 @@ VALIDATE_TRANSACTIONS_SQL = TAG_REJECT_REASON_SQL
 
 def sink_accepted_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted rows as a reader of the CSV outputs finds them. Empty text comes back as null."""
-    return read_outputs(spark, _write_split(spark, data_dir, tag_reject_reason(spark, data_dir)), zones.VALID)
+    return read_outputs(spark, _write_split(spark, data_dir), zones.VALID)
 
 
 _AS_READ_BACK = "file_id, amount, nullif(COLUMNS(* EXCLUDE (file_id, line_no, amount)), '')"
@@ -126,7 +126,7 @@ SINK_ACCEPTED_CSV_SQL = f"SELECT {_AS_READ_BACK} FROM ({ACCEPTED_RECORDS_SQL})"
 
 def sink_rejected_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rejected rows as a reader of the CSV outputs finds them. Empty text comes back as null."""
-    return read_outputs(spark, _write_split(spark, data_dir, tag_reject_reason(spark, data_dir)), zones.REJECT)
+    return read_outputs(spark, _write_split(spark, data_dir), zones.REJECT)
 
 
 SINK_REJECTED_CSV_SQL = f"SELECT {_AS_READ_BACK} FROM ({REJECTED_RECORDS_SQL})"

@@ -120,7 +120,8 @@ class KeyedTable:
             f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
             for field in self.schema
         ]
-        rows.selectExpr(*columns, f"{number}L AS batch_no", "present").write.parquet(self._location(batch))
+        writer = rows.selectExpr(*columns, f"{number}L AS batch_no", "present").write
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._location(batch))
         return batch
 
     def _location(self, batch: _Batch) -> str:

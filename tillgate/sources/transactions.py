@@ -10,7 +10,7 @@ from tillgate.schemas import STORED_COLUMNS, STORED_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.tables import empty_table
 
-_ROWS_SCHEMA = f"{STORED_SCHEMA}, file_id string"
+_ROWS_SCHEMA = f"{STORED_SCHEMA}, file_id string, load_id string"
 _LOADS_SCHEMA = "file_id string, loaded boolean, load_id string, accepted_rows bigint, unloadable_rows bigint"
 
 
@@ -27,11 +27,18 @@ class TransactionTable:
         self._loads = KeyedTable(spark, f"{path}/loads", _LOADS_SCHEMA, ["file_id", "loaded"])
 
     def read(self) -> DataFrame:
-        """The thirteen stored columns and ``file_id``."""
-        if not self._loads.has_batch(0):
-            return empty_table(self.spark, _ROWS_SCHEMA)
-        rows = self.spark.read.schema(f"{_ROWS_SCHEMA}, load_id string").parquet(self._rows_path)
-        return with_key_in(rows, self._loads.read().where("loaded"), "file_id", "load_id").drop("load_id")
+        """The thirteen stored columns and ``file_id``.
+
+        A load whose files are all still current is read as it is. Only the others are set against the control table.
+        """
+        current = self._loads.read().where("loaded")
+        held = current.groupBy("load_id").agg(F.count("*").alias("held"))
+        written = self._loads.history().where("loaded").groupBy("load_id").agg(F.count("*").alias("written"))
+        # One row per run of a load, whatever its number of files.
+        loads = held.join(written, "load_id").collect()
+        whole = self._scan([load.load_id for load in loads if load.held == load.written])
+        partly_replaced = self._scan([load.load_id for load in loads if load.held < load.written])
+        return whole.unionByName(with_key_in(partly_replaced, current, "file_id", "load_id")).drop("load_id")
 
     def refused_files(self) -> DataFrame:
         """The files whose latest load was refused, with the number of rows that did not convert."""
@@ -40,7 +47,7 @@ class TransactionTable:
     def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
         """Make ``rows`` the content of the ``files`` marked ``loaded``; record the others, whose rows stay."""
         load_id = uuid.uuid4().hex
-        rows.select(*STORED_COLUMNS, "file_id").write.parquet(f"{self._rows_path}/load_id={load_id}")
+        rows.select(*STORED_COLUMNS, "file_id").write.parquet(self._folder(load_id))
         lifted_refusals = files.where("loaded").withColumn("loaded", F.lit(False))
         self._loads.merge(files.withColumn("load_id", F.lit(load_id)), removals=lifted_refusals)
 
@@ -48,3 +55,12 @@ class TransactionTable:
         """Take over rows that were loaded before files were tracked. Their ``file_id`` is null."""
         untracked = {"file_id": F.lit(None).cast("string"), "loaded": F.lit(True)}
         self.replace_files(stored.withColumns(untracked), self.spark.range(1, numPartitions=1).withColumns(untracked))
+
+    def _scan(self, load_ids: list[str]) -> DataFrame:
+        if not load_ids:
+            return empty_table(self.spark, _ROWS_SCHEMA)
+        reader = self.spark.read.schema(_ROWS_SCHEMA).option("basePath", self._rows_path)
+        return reader.parquet(*map(self._folder, load_ids))
+
+    def _folder(self, load_id: str) -> str:
+        return f"{self._rows_path}/load_id={load_id}"

@@ -14,7 +14,7 @@ from tillgate import statuses
 from tillgate.functions.times import time_slot
 from tillgate.operators.monitoring import with_file_id
 from tillgate.plans.joins import with_key_in
-from tillgate.plans.tasks import map_tasks
+from tillgate.plans.tasks import map_tasks, spread
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.streaming.live import Live, merge_once, start
 
@@ -76,7 +76,7 @@ def track_processing_outcomes(events: DataFrame, folder: str, limit: int = 1800,
             arrived = seen.batch(number)
             slots = _in_slots(arrived, limit).select(*slot).distinct()
             touched = with_key_in(_in_slots(seen.rows_for(arrived), limit), slots, *slot)
-            ordered = touched.repartition(*slot).sortWithinPartitions(*slot, "seq")
+            ordered = spread(touched, *slot).sortWithinPartitions(*slot, "seq")
             match = partial(_match_slots, timedelta(seconds=limit))
             table.merge(map_tasks(ordered, match, _OUTCOMES_SCHEMA), number=number)
 
