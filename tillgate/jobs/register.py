@@ -9,7 +9,7 @@ from tillgate import zones
 from tillgate.jobs.bucket import Bucket
 from tillgate.operators.ledger import new_jobs
 from tillgate.plans.joins import without_key_in
-from tillgate.plans.tasks import for_each
+from tillgate.plans.tasks import flat_map, for_each, spread
 from tillgate.sources.objects import ObjectStore, list_objects
 from tillgate.sources.submissions import files_in
 
@@ -43,6 +43,19 @@ def archive(store: ObjectStore, uploads: DataFrame) -> None:
     for_each(uploads.select(*UPLOAD), partial(_move_to_archive, store))
 
 
+def still_landed(store: ObjectStore, uploads: DataFrame) -> DataFrame:
+    """The ``file_id`` of those uploads that have been neither moved nor overwritten since they were listed."""
+
+    def check(file_id, modified_at, size_bytes):
+        return [(file_id,)] if _is_landed(store, file_id, modified_at, size_bytes) else []
+
+    return flat_map(spread(uploads.select(*UPLOAD), "file_id"), check, "file_id string")
+
+
+def _is_landed(store: ObjectStore, file_id: str, modified_at: datetime, size_bytes: int) -> bool:
+    return store.find(zones.LANDING + file_id) == (zones.LANDING + file_id, modified_at, size_bytes)
+
+
 def _copy_to_input(store: ObjectStore, file_id: str) -> None:
     if store.find(zones.LANDING + file_id):
         store.copy(zones.LANDING + file_id, zones.INPUT + file_id)
@@ -50,9 +63,8 @@ def _copy_to_input(store: ObjectStore, file_id: str) -> None:
 
 def _move_to_archive(store: ObjectStore, file_id: str, modified_at: datetime, size_bytes: int) -> None:
     """A file uploaded anew since it was listed stays for the next run. An archived namesake is kept too."""
-    key = zones.LANDING + file_id
-    if store.find(key) != (key, modified_at, size_bytes):
+    if not _is_landed(store, file_id, modified_at, size_bytes):
         return
     if earlier := store.find(zones.ARCHIVE + file_id):
         store.copy(earlier.object_key, f"{zones.EARLIER_UPLOADS}{earlier.modified_at:%Y%m%dT%H%M%S%f}/{file_id}")
-    store.move(key, zones.ARCHIVE + file_id)
+    store.move(zones.LANDING + file_id, zones.ARCHIVE + file_id)

@@ -115,9 +115,9 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> _Batch:
         batch = _Batch(number, kind, f"{number:012d}-{kind}-{uuid.uuid4().hex}/")
-        given = set(rows.columns)
+        given = {name: f"`{name}`" for name in rows.columns}
         columns = [
-            f"CAST({field.name if field.name in given else 'NULL'} AS {field.dataType.simpleString()}) AS {field.name}"
+            f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
             for field in self.schema
         ]
         writer = rows.selectExpr(*columns, f"{number}L AS batch_no", "present").write

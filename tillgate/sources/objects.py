@@ -119,9 +119,9 @@ def open_store(spark: SparkSession, root: str) -> ObjectStore:
     return ObjectStore(f"{default.rstrip('/')}/{root.lstrip('/')}")
 
 
-def list_folders(store: ObjectStore, folders: DataFrame, recursive: bool = False) -> DataFrame:
+def list_folders(store: ObjectStore, folders: DataFrame) -> DataFrame:
     """List each folder named in the only column of ``folders``."""
-    return flat_map(spread(folders, *folders.columns), lambda folder: store.entries(folder, recursive), LISTING_SCHEMA)
+    return flat_map(spread(folders, *folders.columns), store.entries, LISTING_SCHEMA)
 
 
 def list_objects(spark: SparkSession, store: ObjectStore, folder: str = "") -> DataFrame:

@@ -8,7 +8,7 @@ from tillgate import statuses, zones
 from tillgate.functions.names import arrival_status, key_in
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.flow import finish_uploads, upload_jobs
-from tillgate.jobs.register import UPLOAD, admit, archive
+from tillgate.jobs.register import UPLOAD, admit, archive, still_landed
 from tillgate.plans.workspace import stage
 from tillgate.schemas import SUBMISSION_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
@@ -43,7 +43,8 @@ def watch_and_ingest(
     def apply(batch: DataFrame, number: int) -> None:
         uploads = stage(batch.select(*UPLOAD, arrival_status().alias("status")))
         if not rows.has_batch(number):
-            parsed = read_files(bucket.store, uploads.where(F.col("status") == statuses.RECEIVED), zones.LANDING)
+            received = still_landed(bucket.store, uploads.where(F.col("status") == statuses.RECEIVED))
+            parsed = read_files(bucket.store, received, zones.LANDING)
             # A batch has at most files_per_poll uploads.
             rows.merge(parsed.rows.join(F.broadcast(uploads), "file_id"), number=number)
         if not files.has_batch(number):
