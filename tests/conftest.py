@@ -13,14 +13,16 @@ from tillgate.session import build_session
 def spark(tmp_path_factory) -> SparkSession:
     """A session for tiny inputs, where compiling plans would take longer than running them.
 
-    Its time zone has daylight saving time on purpose: no result may depend on it.
+    Its time zone has daylight saving time on purpose: no result may depend on it. A failed task is tried once
+    more, and an accidental cross join is an error.
     """
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[6,2]",
         "spark.driver.memory": "3g",
         "spark.default.parallelism": "2",
         "spark.sql.shuffle.partitions": "2",
         "spark.sql.codegen.wholeStage": "false",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",

@@ -5,10 +5,12 @@ import email.policy
 import logging
 import re
 from datetime import date
+from functools import partial
 from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.builders import HEADER, at, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
 from tests.comparison import assert_same_rows, spark_rows
@@ -24,7 +26,7 @@ from tillgate.operators.files import ledger_mismatches
 from tillgate.operators.validation import validate
 from tillgate.sources.database import embedded_database
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.sources.objects import list_objects
+from tillgate.sources.objects import ObjectStore, list_objects
 
 LONG_NAME = "7_" + "1" * 95 + ".csv"
 UPLOADS = {
@@ -58,14 +60,14 @@ def files_under(folder: Path) -> dict[str, str]:
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
 
 
-def stop_at_merge(monkeypatch, n: int) -> None:
-    """Make the ``n``-th write to any table, counted from 0, fail before it has any effect."""
+def stop_at_merge(monkeypatch, root: Path, n: int) -> None:
+    """Make the ``n``-th write to any table of a bucket, counted from 0, fail before it has any effect."""
     merge, calls = KeyedTable.merge, count()
 
-    def merge_or_stop(*args, **options):
-        if next(calls) == n:
+    def merge_or_stop(table, *args, **options):
+        if f"{root}/" in table.path and next(calls) == n:
             raise Stopped
-        return merge(*args, **options)
+        return merge(table, *args, **options)
 
     monkeypatch.setattr(KeyedTable, "merge", merge_or_stop)
 
@@ -111,20 +113,45 @@ def test_the_stages_one_by_one_leave_nothing_for_a_second_run(spark, tmp_path, d
     ]
 
 
-@pytest.mark.parametrize("write", range(7))
-def test_a_run_stopped_at_any_write_is_finished_by_the_next(spark, tmp_path, directory, monkeypatch, write):
+def test_a_run_stopped_at_any_of_its_seven_writes_is_finished_by_the_next(spark, tmp_path, directory, monkeypatch):
+    def stop_and_finish(root: Path) -> None:
+        upload(root, UPLOADS)
+        with pytest.raises(Stopped):
+            ingest(spark, str(root), directory)
+        ingest(spark, str(root), directory)
+        assert_finished(spark, root)
+
+    roots = [tmp_path / f"stopped at {write}" for write in range(7)]
+    for write, root in enumerate(roots):
+        stop_at_merge(monkeypatch, root, write)
+    side_by_side(spark, *[partial(stop_and_finish, root) for root in roots])
+
+
+def test_tasks_lost_after_they_changed_the_bucket_are_simply_run_again(spark, tmp_path, directory, monkeypatch):
+    def lost_on_first_attempt(action):
+        def act(*args):
+            action(*args)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("task lost on purpose")
+
+        return act
+
+    for name in ("write", "copy", "move"):
+        monkeypatch.setattr(ObjectStore, name, lost_on_first_attempt(getattr(ObjectStore, name)))
     upload(tmp_path, UPLOADS)
-    stop_at_merge(monkeypatch, write)
-    with pytest.raises(Stopped):
-        ingest(spark, str(tmp_path), directory)
+    spark.sparkContext.setJobGroup("lossy", "tasks fail once")
     ingest(spark, str(tmp_path), directory)
     assert_finished(spark, tmp_path)
 
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup("lossy") for stage in tracker.getJobInfo(job).stageIds]
+    assert sum(info.numFailedTasks for info in map(tracker.getStageInfo, stages) if info) >= 4
+
 
 def test_resuming_finishes_a_half_loaded_run_and_then_finds_nothing(spark, tmp_path, directory, monkeypatch):
     upload(tmp_path, UPLOADS)
     register.register_landed_files(spark, str(tmp_path))
-    stop_at_merge(monkeypatch, 2)
+    stop_at_merge(monkeypatch, tmp_path, 2)
     with pytest.raises(Stopped):
         process_received(spark, str(tmp_path))
     assert [resume(spark, str(tmp_path), directory).count() for _ in range(2)] == [5, 0]

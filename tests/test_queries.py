@@ -1,19 +1,23 @@
 """Every query against its SQL, on typical data, on awkward data and on no data."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparison import assert_matches_sql, spark_rows
+from tillgate.plans.parallel import side_by_side
 from tillgate.queries.catalog import QUERIES, equivalent_sql
 
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(spark, request, name, folder):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(QUERIES[name]))
+def test_query_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    def compare(data_dir: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, equivalent_sql(QUERIES[name]))
+
+    side_by_side(spark, *[partial(compare, data_dir) for data_dir in (sample_dir, awkward_dir, empty_dir)])
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)

@@ -102,3 +102,14 @@ def test_the_continuous_flow_survives_a_stop_and_takes_a_file_sent_again(spark,
     assert [row.status for row in jobs.collect()] == ["INGESTION COMPLETE"] * 4
     assert sorted(row.id for row in bucket.transactions.read().collect()) == [0, 1, 9]
     assert (bucket.reports.history().count(), bucket.ledger.history().count()) == (4, 4 * 5)
+
+
+def test_an_upload_overwritten_during_a_stop_is_ingested_once(spark, tmp_path, monkeypatch):
+    upload_in_order(tmp_path, "7_1.csv")
+    with monkeypatch.context() as patch:
+        patch.setattr(KeyedTable, "merge", lambda *_, **__: 1 / 0)
+        with pytest.raises(StreamingQueryException, match="division by zero"):
+            watch_and_ingest(spark, str(tmp_path)).drain()
+    upload(tmp_path, {"7_1.csv": csv_file(csv_line(id="9"))})
+    watch_and_ingest(spark, str(tmp_path)).drain()
+    assert [row.id for row in ingested_rows(Bucket(spark, str(tmp_path))).read().collect()] == ["9"]

@@ -16,16 +16,17 @@ from tillgate.plans.workspace import stage
 
 # What is tried, in order, and the clue of the model that answers it. A row with no merchant, or with one never
 # seen, most likely belongs to the sender of its file.
-_ATTEMPTS = {"merchant": "merchant", "sender": "merchant", "zip": "zip", "channel": "channel", "nothing": "nothing"}
+_ATTEMPTS = {"merchant": "merchant", "sender": "merchant", "zip": "zip", "channel": "channel"}
+_NO_CLUE = "nothing"
 
 
 def _clues() -> dict[str, Column]:
-    return {"merchant": F.col("merchant_id"), "zip": F.col("zip"), "channel": channel(), "nothing": F.lit("")}
+    return {"merchant": F.col("merchant_id"), "zip": F.col("zip"), "channel": channel()}
 
 
 def train(stored: DataFrame, codes: DataFrame) -> DataFrame:
     """The model, as rows of ``clue``, ``value``, its commonest listed ``mcc`` and that code's ``share``."""
-    clues = _clues()
+    clues = _clues() | {_NO_CLUE: F.lit("")}
     examples = with_category(stored, codes).where("listed")
     examples = examples.select("mcc", *[value.alias(name) for name, value in clues.items()])
     return commonest(examples.unpivot("mcc", list(clues), "clue", "value").dropna(), ["clue", "value"], "mcc")
@@ -42,6 +43,8 @@ def predict(cleaned: DataFrame, model: DataFrame, codes: DataFrame) -> DataFrame
         answers = model.where(F.col("clue") == clue).selectExpr(f"value AS by_{name}", "mcc AS answer")
         cases = lookup(cases, answers, f"by_{name}")
         cases = cases.withColumn("predicted_mcc", F.coalesce("predicted_mcc", "answer")).drop("answer")
+    commonest_of_all = model.where(F.col("clue") == _NO_CLUE).select("mcc").scalar()
+    cases = cases.withColumn("predicted_mcc", F.coalesce("predicted_mcc", commonest_of_all))
 
     predicted = lookup(with_category(rows, codes), stage(cases), keys)
     return predicted.withColumn("needs_fill", ~F.col("listed")).drop(*keys, "listed", "description")

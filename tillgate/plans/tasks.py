@@ -9,11 +9,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share rows among all cores. Left alone, Spark would size tasks by the rows and not by the I/O they cause."""
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
+    """Share rows among all cores. Left alone, Spark would size tasks by the rows and not by the work they cause."""
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *keys)
 
 
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -46,6 +46,7 @@ class KeyedTable:
         snapshot_every: int | None = 32,
     ):
         self.spark = spark
+        self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._store = open_store(spark, path)

@@ -142,8 +142,9 @@ def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> N
     ``position`` can be left out when every object has one part. Parts are streamed, never gathered in memory.
     """
     order = [name for name in ("object_key", "position") if name in parts.columns]
+    tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Keys share long prefixes, which makes their hashes much quicker to sort by.
-    ordered = spread(parts, "object_key").sortWithinPartitions(F.xxhash64("object_key"), *order)
+    ordered = spread(parts, "object_key", min_tasks=tasks).sortWithinPartitions(F.xxhash64("object_key"), *order)
 
     def consume(batches):
         for key, run in groupby(_joined_parts(batches), itemgetter(0)):

@@ -20,6 +20,7 @@ from tillgate.plans.workspace import stage
 from tillgate.sources.objects import ObjectStore
 
 RANGE_BYTES = 8 << 20
+_TASK_BYTES = 128 << 20
 
 # A good header is about a hundred bytes, so a first line is wrong long before it has this many.
 _LONGEST_HEADER = 4096
@@ -64,8 +65,9 @@ def read_files(store: ObjectStore, files: DataFrame, zone: str, range_bytes: int
     good = stage(heads.where(csv_text.is_good_header("header")).drop("header"))
     offsets = F.sequence(F.lit(0).cast("bigint"), F.col("data_bytes") - 1, F.lit(range_bytes))
     ranges = good.where("data_bytes > 0").select("file_id", "key", "data_start", F.explode(offsets).alias("offset"))
+    total_bytes = good.agg(F.zeroifnull(F.sum("data_bytes"))).first()[0]
     texts = flat_map(
-        spread(ranges, "file_id", "offset"),
+        spread(ranges, "file_id", "offset", min_tasks=total_bytes // _TASK_BYTES),
         partial(_read_range, store, range_bytes),
         "file_id string, offset bigint, text string",
         batch_rows=8,
