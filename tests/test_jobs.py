@@ -24,6 +24,7 @@ from tillgate.jobs.process import process_received
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
 from tillgate.operators.validation import validate
+from tillgate.plans.parallel import side_by_side
 from tillgate.sources.database import embedded_database
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.objects import ObjectStore, list_objects
@@ -102,6 +103,7 @@ def test_the_stages_one_by_one_leave_nothing_for_a_second_run(spark, tmp_path, d
         processed = process_received(spark, root).count()
         assert (registered, processed, report_processed(spark, root, directory).count()) == expected
     assert_finished(spark, tmp_path)
+    assert not Bucket(spark, root).ledger.has_batch(5)
     assert "Validated 4 files: 6 rows, 5 accepted, 1 rejected" in caplog.text
     assert files_under(tmp_path / "summaryFiles")["7_1.csv/part-00000.csv"].splitlines() == [
         "label,valid_count,invalid_count",

@@ -11,7 +11,6 @@ from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.objects import open_store
 from tillgate.sources.submissions import Submissions, read_files
 from tillgate.sources.transactions import TransactionTable
-from tillgate.statuses import CLAIMED_AS
 
 _COUNTS = dict.fromkeys(("job_id", "size_bytes", "loaded_rows", *JOB_COUNTERS), "bigint")
 
@@ -44,10 +43,11 @@ class Bucket:
 
     def claim(self, jobs: DataFrame) -> DataFrame:
         """Mark jobs as being worked on, unless they are already, and return them as the ledger now has them."""
-        waiting = F.col("status").isin(*CLAIMED_AS)
-        claimed = self.ledger.merge(jobs.where(waiting).withColumn("status", claimed_status()))
-        held = jobs.where(~waiting)
-        return claimed if held.isEmpty() else claimed.unionByName(stage(held))
+        jobs = stage(jobs)
+        waiting = jobs.where(claimed_status().isNotNull())
+        if not waiting.isEmpty():
+            self.ledger.merge(waiting.withColumn("status", claimed_status()))
+        return jobs.withColumn("status", F.coalesce(claimed_status(), "status"))
 
     def submissions(self, jobs: DataFrame) -> Submissions:
         """The readable files of these jobs, with their rows. CSV is parsed once, however many steps use the rows."""

@@ -14,6 +14,7 @@ from tillgate.operators.validation import (
     with_load_error,
 )
 from tillgate.plans.joins import without_key_in
+from tillgate.plans.parallel import side_by_side
 from tillgate.plans.workspace import save, stage
 from tillgate.sources.transactions import TransactionTable
 
@@ -30,8 +31,12 @@ def load_rows(tagged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     A row that does not convert is quarantined with its id and date as submitted, instead of failing its file.
     """
     rows = with_load_error(accepted(tagged))
-    stored = save(typed(rows.where("load_error IS NULL")).drop("load_error"), f"{folder}/transactions")
-    return stored, save(rows.where("load_error IS NOT NULL"), f"{folder}/quarantine")
+    stored, quarantined = side_by_side(
+        tagged.sparkSession,
+        lambda: save(typed(rows.where("load_error IS NULL")).drop("load_error"), f"{folder}/transactions"),
+        lambda: save(rows.where("load_error IS NOT NULL"), f"{folder}/quarantine"),
+    )
+    return stored, quarantined
 
 
 def release_repaired(rows: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -47,8 +52,11 @@ def upsert(stored: DataFrame, first: DataFrame, resent: DataFrame, folder: str)
     """
     submitted = first.withColumn("resent", F.lit(False)).unionByName(resent.withColumn("resent", F.lit(True)))
     rows = accepted(validate(submitted)).withColumn("obstacle", merge_obstacle())
-    save(rows.where("obstacle IS NOT NULL"), f"{folder}/set_aside")
-    winners = stage(latest_submissions(typed(rows.where("obstacle IS NULL")).drop("obstacle")))
+    winners, _ = side_by_side(
+        stored.sparkSession,
+        lambda: stage(latest_submissions(typed(rows.where("obstacle IS NULL")).drop("obstacle"))),
+        lambda: save(rows.where("obstacle IS NOT NULL"), f"{folder}/set_aside"),
+    )
     return save(merged_by_id(stored, winners), f"{folder}/transactions")
 
 

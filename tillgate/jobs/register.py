@@ -31,6 +31,8 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
     """
     uploads = arrivals.select(*UPLOAD)
     ledger = bucket.ledger.read()
+    if uploads.isEmpty():
+        return ledger.limit(0)
     entries = new_jobs(without_key_in(uploads, ledger, *UPLOAD), ledger, run_date or date.today())
     for_each(entries.select("file_id"), partial(_copy_to_input, bucket.store))
     entries = bucket.ledger.merge(entries)

@@ -24,6 +24,8 @@ def report_processed(
 def report_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame) -> DataFrame:
     """Write the missing reports of claimed jobs, and only then their final statuses."""
     outcomes = stage(report_outcomes(_counted(bucket, jobs), directory))
+    if outcomes.isEmpty():
+        return outcomes
     complete = outcomes.where(F.col("status") == statuses.COMPLETE)
     bucket.reports.merge(without_key_in(complete, bucket.reports.read(), "job_id"))
     verdict = ["status", "failed_step"]

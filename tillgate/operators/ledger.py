@@ -39,7 +39,7 @@ def newest_jobs(ledger: DataFrame, queues: Sequence[str], n: int) -> DataFrame:
 
 
 def claimed_status() -> Column:
-    """The status that a waiting job takes when it is claimed."""
+    """The status that a waiting job takes when it is claimed; null for any other job."""
     return F.coalesce(*[F.when(F.col("status") == waiting, held) for waiting, held in statuses.CLAIMED_AS.items()])
 
 

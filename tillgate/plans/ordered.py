@@ -60,7 +60,10 @@ def with_next(
 def with_running_totals(
     rows: DataFrame, keys: Sequence[str], order: str, block: Column, columns: Sequence[str]
 ) -> DataFrame:
-    """For each of ``columns`` add ``<name>_so_far``, its sum through this row, and the key's ``<name>_total``."""
+    """For each of ``columns`` add ``<name>_so_far``, its sum through this row, and the key's ``<name>_total``.
+
+    With no ``keys`` the totals run over the whole table. Even then, only one row per block meets in one task.
+    """
     blocked = rows.withColumn("_block", block)
     blocks = Window.partitionBy(*keys).orderBy("_block")
     earlier = blocks.rowsBetween(Window.unboundedPreceding, -1)
@@ -91,8 +94,8 @@ def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = stage(ranges.withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}))
+    # The window and the broadcast have one row per shuffle partition, however many rows are numbered.
     through = F.sum(F.count("*")).over(Window.orderBy("_range"))
-    # One row per shuffle partition, however many rows are numbered.
     shifts = numbered.groupBy("_range").agg((through - F.max("_index")).alias("_shift"))
     shifted = numbered.join(F.broadcast(shifts), "_range")
     return shifted.select(*rows.columns, (F.col("_index") + F.col("_shift")).alias("position"))
