@@ -133,12 +133,12 @@ def _landing(random: Random) -> list[dict]:
     bodies = {name: csv_file(*lines(n % 3 / 10)) for n, name in enumerate(NAMES)} | {
         "7_20.csv": "",
         "7_21.csv": HEADER,
-        "7_22.csv": "﻿\r\n\n" + "\r\n\r\n".join([quoted_header, *lines(0), "1,2", csv_line() + ",x,", '"",""']),
+        "7_22.csv": "\ufeff\r\n\n" + "\r\n\r\n".join([quoted_header, *lines(0), "1,2", csv_line() + ",x,", '"",""']),
         "7_23.csv": csv_file(*lines(0)).replace("id,date", "date,id", 1),
         "7_24.csv": csv_file(*lines(0)).replace(",", ";"),
         "7_25.csv": csv_file(*lines(0)).replace("errors", "errors,", 1),
         "7_26.csv": csv_file(*lines(0)).replace("errors", "id", 1),
-        "7_27.csv": "﻿\n\r\n",
+        "7_27.csv": "\ufeff\n\r\n",
         "_7_1.csv": csv_file(*lines(0)),
         ".7_1.csv": csv_file(*lines(0)),
         "7_a:b.csv.gz": csv_file(*lines(0)),

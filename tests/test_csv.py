@@ -15,7 +15,7 @@ from tillgate.sources.csv_outputs import read_output, write_row_outputs
 from tillgate.sources.objects import list_objects, open_store
 from tillgate.sources.submissions import files_in, parse_bodies, read_files
 
-CELLS = st.text('ab ,"\\\t#;é\U0001f600', max_size=5)
+CELLS = st.text('ab ,"\\\t#;é\uffff\ufeff\U0001f600', max_size=5)
 RECORDS = st.lists(st.lists(st.tuples(CELLS, st.booleans()), min_size=2, max_size=14), min_size=10, max_size=25)
 
 
@@ -55,7 +55,7 @@ def test_any_well_quoted_record_is_parsed_cell_for_cell(spark, records, line_end
 @pytest.mark.parametrize("range_bytes", [1, 61, 64, 1000])
 def test_reading_in_ranges_gives_every_line_once_and_in_order(spark, tmp_path, range_bytes):
     lines = [csv_line(id=str(n), merchant_city="é" * (n % 7)) for n in range(25)]
-    upload(tmp_path, {"7_1.csv": "﻿\n" + "\r\n".join([HEADER, *lines[:9], "", *lines[9:]])})
+    upload(tmp_path, {"7_1.csv": "\ufeff\n" + "\r\n".join([HEADER, *lines[:9], "", *lines[9:]])})
     rows = landed(spark, tmp_path, range_bytes=range_bytes).rows.orderBy("line_no").collect()
     assert [(row.id, row.merchant_city or "") for row in rows] == [(str(n), "é" * (n % 7)) for n in range(25)]
     assert len({row.line_no for row in rows}) == 25
@@ -70,6 +70,11 @@ def test_unreadable_files_do_not_disturb_the_others(spark, tmp_path):
     assert {row.file_id: row.zip for row in rows.collect()} == {"_hidden": "12345.0", "latin": "�"}
 
 
+def test_a_record_with_thousands_of_fields_keeps_its_first_twelve(spark, tmp_path):
+    upload(tmp_path, {"7_1.csv": csv_file(csv_line(id="1") + "," * 30_000, csv_line(id="2"))})
+    assert sorted((row.id, row.mcc) for row in landed(spark, tmp_path).rows.collect()) == [("1", "5000"), ("2", "5000")]
+
+
 def test_commas_quotes_and_spaces_survive_the_outputs(spark, tmp_path):
     city, name = ' Port "Big", \\East ', "_7_[1] 100%.csv"
     write(spark, tmp_path, [submitted(name, merchant_city=city), submitted(name + ".bak", merchant_city="Other")])

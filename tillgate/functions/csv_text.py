@@ -27,13 +27,19 @@ def records_of(text: Column | str) -> Column:
     return F.array_remove(F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def raw_fields(record: Column | str) -> Column:
-    """However many fields a record has, with their quotes still on."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
+def fields_of(record: Column | str) -> Column:
+    """However many fields a record has, without their quotes. A field whose quoting is broken stays as it is."""
+    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_FIELD))
+    return F.when(F.contains(record, F.lit('"')), F.transform(quoted_fields, _unquote)).otherwise(F.split(record, ","))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def header_names(header: Column | str) -> Column:
-    return F.transform(raw_fields(F.lower(header)), lambda name: F.regexp_replace(name, r'^"(.*)"\z', "$1"))
+    return fields_of(F.lower(header))
 
 
 def expected_names() -> Column:
@@ -45,9 +51,14 @@ def is_good_header(header: Column | str) -> Column:
     return header_names(header) == expected_names()
 
 
-def parse_record(record: Column | str) -> Column:
-    """A struct of the twelve text fields. Empty and missing fields are null; extra ones are dropped."""
-    return F.from_csv(record, SUBMISSION_SCHEMA, DIALECT)
+def as_submitted_row(fields: Column | str) -> Column:
+    """A record's fields under the declared schema. Empty and missing ones are null; extra ones are dropped.
+
+    ``from_csv`` is not safe for uploads: a record with too many fields fails the whole job, and one that holds
+    U+FFFF spills into the next record, whichever file that belongs to.
+    """
+    values = [F.nullif(F.get(fields, index), F.lit("")) for index in range(len(FIELDS))]
+    return F.struct(*values).cast(f"struct<{SUBMISSION_SCHEMA}>")
 
 
 def format_line(columns: Sequence[str]) -> Column:

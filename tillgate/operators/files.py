@@ -18,7 +18,7 @@ def structure_findings(files: DataFrame) -> DataFrame:
     measured = files.select(
         "file_id",
         F.when(header == "", F.array()).otherwise(csv_text.header_names(header)).alias("names"),
-        F.transform(records, lambda record: F.size(csv_text.raw_fields(record))).alias("widths"),
+        F.transform(records, lambda record: F.size(csv_text.fields_of(record))).alias("widths"),
     )
     names, expected = F.col("names"), csv_text.expected_names()
     verdict = (

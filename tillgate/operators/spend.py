@@ -97,7 +97,7 @@ def top_merchants(stored: DataFrame, directory: DataFrame, n: int = 10) -> DataF
 
 def errors_by_merchant(stored: DataFrame) -> DataFrame:
     """How often each error of the comma-separated lists strikes at each merchant."""
-    names = F.array_remove(F.array_distinct(F.split(F.trim(F.lower("errors")), " *, *")), "")
+    names = F.expr("array_remove(array_distinct(transform(split(lower(errors), ','), name -> trim(name))), '')")
     failed = distinct_rows(stored.where(F.isnotnull("errors")), "merchant_id", "card_id", names.alias("names"))
     strikes = failed.withColumn("sole", F.size("names") == 1).withColumn("error_name", F.explode("names"))
     errors = strikes.groupBy("merchant_id", "error_name").agg(

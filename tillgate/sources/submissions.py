@@ -78,8 +78,8 @@ def read_files(store: ObjectStore, files: DataFrame, zone: str, range_bytes: int
 def _parse(texts: DataFrame) -> DataFrame:
     records = texts.select("file_id", "offset", F.posexplode(csv_text.records_of("text")).alias("index", "record"))
     line_no = F.col("offset").cast("bigint") + F.col("index") + 1
-    parsed = records.select("file_id", line_no.alias("line_no"), csv_text.parse_record("record").alias("fields"))
-    return parsed.select("file_id", "line_no", "fields.*")
+    split = records.select("file_id", line_no.alias("line_no"), csv_text.fields_of("record").alias("fields"))
+    return split.withColumn("row", csv_text.as_submitted_row("fields")).select("file_id", "line_no", "row.*")
 
 
 def _read_head(store: ObjectStore, file_id: str, key: str) -> Iterator[tuple]:
