@@ -13,14 +13,17 @@ def restored_log_level(caplog):
     caplog.set_level(logging.INFO, "tillgate")
 
 
-def test_ingest_then_deliver(spark, tmp_path, capsys):
+def test_the_audit_misses_the_document_until_it_is_delivered(spark, tmp_path, capsys):
     root = tmp_path / "bucket"
     upload(root, {"7_1.csv": csv_file(csv_line())})
     write_tables(tmp_path, {"merchant_info": [merchant("7")]})
     main(["ingest", str(root), "--merchants", str(tmp_path / "merchant_info.parquet"), "--run-date", "2024-04-16"])
+    assert capsys.readouterr().out.strip() == "1 INGESTION COMPLETE"
+    main(["audit", str(root)])
+    assert "no report" in capsys.readouterr().out
     main(["deliver", str(root)])
-    assert capsys.readouterr().out.split("\n")[0].strip() == "1 INGESTION COMPLETE"
-    assert (root / "reportPdfs" / "7_1.pdf").exists()
+    main(["audit", str(root)])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0", "0", "0"]
 
 
 def test_queries_can_be_listed_and_written(spark, awkward_dir, tmp_path, capsys):

@@ -79,7 +79,7 @@ def assert_finished(spark, root: Path) -> None:
     assert sorted(map(tuple, jobs.collect())) == OUTCOMES
     assert sorted(row.id for row in bucket.transactions.read().collect()) == [1, 2, 6]
     assert sorted(row.job_id for row in bucket.reports.history().collect()) == [1, 5]
-    changes = bucket.ledger.history().where("job_id = 1").orderBy("batch_no").collect()
+    changes = bucket.job_events().where("job_id = 1").orderBy("seq").collect()
     assert [row.status for row in changes] == [
         "RECEIVED",
         "PROCESSING",

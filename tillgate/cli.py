@@ -13,9 +13,12 @@ from tillgate.jobs.flow import ingest, resume
 from tillgate.jobs.process import process_received
 from tillgate.jobs.register import register_landed_files
 from tillgate.jobs.report import report_processed
+from tillgate.operators.files import ledger_mismatches
+from tillgate.operators.monitoring import forbidden_changes, idle_jobs
 from tillgate.queries.catalog import QUERIES
 from tillgate.schemas import TABLE_SCHEMAS
 from tillgate.session import build_session
+from tillgate.sources.objects import list_objects
 from tillgate.streaming.landing import FILES_PER_POLL, watch_and_report
 
 
@@ -50,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     job("ingest", _ingest, merchants=True, dated=True)
     job("resume", _resume, merchants=True)
     job("status", _status)
+    job("audit", _audit)
 
     deliver = job("deliver", _deliver)
     deliver.add_argument("--sender", default=DEFAULT_SENDER)
@@ -107,6 +111,22 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_statuses(Bucket(spark, args.root).ledger.read())
 
 
+def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Look for stuck jobs, forbidden status changes and objects that the bucket lacks."""
+    bucket = Bucket(spark, args.root)
+    ledger, events = bucket.ledger.read(), bucket.job_events()
+    findings = {
+        "stuck jobs": idle_jobs(events, ledger),
+        "forbidden status changes": forbidden_changes(events),
+        "mismatches between ledger and bucket": ledger_mismatches(ledger, list_objects(spark, bucket.store)),
+    }
+    for name, found in findings.items():
+        count = found.count()
+        print(f"{count:>10} {name}")
+        if count:
+            found.show(truncate=40)
+
+
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the PDF and the mail of every report that has none."""
     deliveries = deliver_reports(Bucket(spark, args.root), args.sender, args.recipient)

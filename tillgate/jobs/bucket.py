@@ -1,6 +1,8 @@
 """Everything that the jobs keep under one root folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillgate import zones
@@ -13,10 +15,11 @@ from tillgate.sources.submissions import Submissions, read_files
 from tillgate.sources.transactions import TransactionTable
 
 _COUNTS = dict.fromkeys(("job_id", "size_bytes", "loaded_rows", *JOB_COUNTERS), "bigint")
+_TIMES = dict.fromkeys(("changed_at", "modified_at"), "timestamp_ntz")
 
-# Beside its status, a job records which upload it stands for, where it failed, and what was counted.
-_JOB_DETAILS = ("modified_at", "size_bytes", "failed_step", *JOB_COUNTERS, "loaded_rows")
-LEDGER_SCHEMA = f"{TABLE_SCHEMAS['job_info']}, {declare(_JOB_DETAILS, _COUNTS | {'modified_at': 'timestamp_ntz'})}"
+# A job also records when its status changed, which upload it stands for, where it failed, and what was counted.
+_JOB_DETAILS = ("changed_at", "modified_at", "size_bytes", "failed_step", *JOB_COUNTERS, "loaded_rows")
+LEDGER_SCHEMA = f"{TABLE_SCHEMAS['job_info']}, {declare(_JOB_DETAILS, _COUNTS | _TIMES)}"
 REPORTS_SCHEMA = declare(("job_id", "file_id", "merchant_id", *REPORT_CONTENT), _COUNTS)
 
 
@@ -41,12 +44,22 @@ class Bucket:
     def jobs_in(self, *statuses: str) -> DataFrame:
         return self.ledger.read().where(F.col("status").isin(*statuses))
 
+    def job_events(self) -> DataFrame:
+        """Every status change that the ledger has recorded, in the form that ``operators.monitoring`` takes."""
+        seq = F.row_number().over(Window.partitionBy("job_id").orderBy("batch_no")).cast("bigint") - 1
+        return self.ledger.history().select("job_id", seq.alias("seq"), "status", "changed_at")
+
+    def record(self, jobs: DataFrame) -> DataFrame:
+        """Write jobs to the ledger with their new status and the present time in UTC; returns them as written."""
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        return self.ledger.merge(jobs.withColumn("changed_at", F.lit(now).cast("timestamp_ntz")))
+
     def claim(self, jobs: DataFrame) -> DataFrame:
         """Mark jobs as being worked on, unless they are already, and return them as the ledger now has them."""
         jobs = stage(jobs)
         waiting = jobs.where(claimed_status().isNotNull())
         if not waiting.isEmpty():
-            self.ledger.merge(waiting.withColumn("status", claimed_status()))
+            self.record(waiting.withColumn("status", claimed_status()))
         return jobs.withColumn("status", F.coalesce(claimed_status(), "status"))
 
     def submissions(self, jobs: DataFrame) -> Submissions:

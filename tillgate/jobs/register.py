@@ -35,7 +35,7 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
         return ledger.limit(0)
     entries = new_jobs(without_key_in(uploads, ledger, *UPLOAD), ledger, run_date or date.today())
     for_each(entries.select("file_id"), partial(_copy_to_input, bucket.store))
-    entries = bucket.ledger.merge(entries)
+    entries = bucket.record(entries)
     archive(bucket.store, uploads)
     return entries
 

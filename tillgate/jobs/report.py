@@ -29,7 +29,7 @@ def report_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame) -> DataFr
     complete = outcomes.where(F.col("status") == statuses.COMPLETE)
     bucket.reports.merge(without_key_in(complete, bucket.reports.read(), "job_id"))
     verdict = ["status", "failed_step"]
-    bucket.ledger.merge(jobs.drop(*verdict).join(outcomes.select("job_id", *verdict), "job_id"))
+    bucket.record(jobs.drop(*verdict).join(outcomes.select("job_id", *verdict), "job_id"))
     return outcomes
 
 

@@ -16,7 +16,7 @@ def trial_bucket(spark: SparkSession, data_dir: str, *, ledger: bool = False, la
     """A new bucket, on request with an unchanged copy of the ledger and of the landing folder's files."""
     bucket = Bucket(spark, new_folder(spark, "bucket"))
     if ledger:
-        bucket.ledger.merge(read_table(spark, data_dir, "job_info"))
+        bucket.record(read_table(spark, data_dir, "job_info"))
     if landing:
         uploads = files_in(read_table(spark, data_dir, "landing_objects"))
         write_objects(bucket.store, uploads.select("object_key", F.col("body").alias("content")))
