@@ -6,6 +6,7 @@ move each batch's files away before the batch ends.
 """
 
 import heapq
+import uuid
 from datetime import datetime
 from operator import attrgetter
 
@@ -43,22 +44,23 @@ class _LandingReader(DataSourceStreamReader):
         return ((key, datetime.fromisoformat(time), size) for key, time, size in partition.value)
 
 
-class _LandingSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "tillgate_landing"
-
-    def schema(self) -> str:
-        return LISTING_SCHEMA
-
-    def streamReader(self, schema) -> _LandingReader:
-        return _LandingReader(ObjectStore(self.options["root"]), int(self.options["files_per_poll"]))
-
-
 def stream_arrivals(spark: SparkSession, store: ObjectStore, files_per_poll: int) -> DataFrame:
     """The files in the landing folder, newest first and at most ``files_per_poll`` to a batch."""
     if files_per_poll < 1:
         raise ValueError("files_per_poll must be at least 1")
-    spark.dataSource.register(_LandingSource)
-    source = spark.readStream.format(_LandingSource.name())
-    return files_in(source.load(root=store.root, files_per_poll=files_per_poll))
+    # A registered source is not safe to share between streams that start at the same time, so each gets its own.
+    source_name = f"tillgate_landing_{uuid.uuid4().hex}"
+
+    class LandingSource(DataSource):
+        @classmethod
+        def name(cls) -> str:
+            return source_name
+
+        def schema(self) -> str:
+            return LISTING_SCHEMA
+
+        def streamReader(self, schema) -> _LandingReader:
+            return _LandingReader(store, files_per_poll)
+
+    spark.dataSource.register(LandingSource)
+    return files_in(spark.readStream.format(source_name).load())
