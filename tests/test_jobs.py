@@ -181,6 +181,20 @@ def test_a_file_uploaded_again_gets_a_new_job_and_replaces_its_rows(spark, tmp_p
     assert list(files_under(tmp_path / "earlierUploads").values()) == [first]
 
 
+def test_a_name_used_for_both_a_file_and_a_folder_fails_only_its_own_job(spark, tmp_path):
+    body = csv_file(csv_line())
+    upload(tmp_path, {"a": body, "b/7_1.csv": body})
+    register.register_landed_files(spark, str(tmp_path))
+    (tmp_path / "rawFiles" / "b").rmdir()
+    upload(tmp_path, {"a/7_1.csv": body, "a/deep/7_1.csv": body, "b": body, "c": body})
+    register.register_landed_files(spark, str(tmp_path))
+
+    unread = process_received(spark, str(tmp_path)).where("failed_step IS NOT NULL").collect()
+    assert sorted(row.file_id for row in unread) == ["a/7_1.csv", "a/deep/7_1.csv", "b"]
+    assert files_under(tmp_path / "rawFiles") == {}
+    assert len(files_under(tmp_path / "earlierUploads")) == 3
+
+
 def test_versions_may_be_applied_twice_and_out_of_order(spark, tmp_path):
     root = str(tmp_path)
 

@@ -65,6 +65,12 @@ def test_shuffled_batches_and_a_replay_do_not_change_the_result(spark, awkward_d
     assert_same_rows(spark_rows(run().select(*expected[0])), expected)
 
 
+def test_a_stream_refuses_to_go_on_with_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
+    KeyedTable(spark, str(tmp_path / "table"), "id bigint", ["id"]).merge(spark.range(1))
+    with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
+        load_each_id_once(stream_table(spark, awkward_dir, "raw_transactions"), str(tmp_path))
+
+
 def upload_in_order(root: Path, *names: str) -> None:
     for n, name in enumerate(names):
         upload(root, {name: csv_file(csv_line(id=str(n)))})

@@ -1,5 +1,6 @@
 """The first stage: take uploads out of the landing folder and enter them in the ledger."""
 
+from contextlib import suppress
 from datetime import date, datetime
 from functools import partial
 
@@ -16,6 +17,9 @@ from tillgate.sources.submissions import files_in
 # What tells one upload from another: a file sent again has the same name but another time.
 UPLOAD = ("file_id", "modified_at", "size_bytes")
 
+# What a file system raises when a name is wanted for a file but is a folder's, or the other way about.
+_NAME_CLASHES = (FileExistsError, IsADirectoryError, NotADirectoryError)
+
 
 def register_landed_files(spark: SparkSession, root: str, run_date: date | None = None) -> DataFrame:
     """Register every file in the landing folder of ``root``, and return the new ledger entries."""
@@ -59,8 +63,10 @@ def _is_landed(store: ObjectStore, file_id: str, modified_at: datetime, size_byt
 
 
 def _copy_to_input(store: ObjectStore, file_id: str) -> None:
+    """A file whose name clashes is left uncopied, so that its own job fails and no other."""
     if store.find(zones.LANDING + file_id):
-        store.copy(zones.LANDING + file_id, zones.INPUT + file_id)
+        with suppress(*_NAME_CLASHES):
+            store.copy(zones.LANDING + file_id, zones.INPUT + file_id)
 
 
 def _move_to_archive(store: ObjectStore, file_id: str, modified_at: datetime, size_bytes: int) -> None:
@@ -68,5 +74,12 @@ def _move_to_archive(store: ObjectStore, file_id: str, modified_at: datetime, si
     if not _is_landed(store, file_id, modified_at, size_bytes):
         return
     if earlier := store.find(zones.ARCHIVE + file_id):
-        store.copy(earlier.object_key, f"{zones.EARLIER_UPLOADS}{earlier.modified_at:%Y%m%dT%H%M%S%f}/{file_id}")
-    store.move(zones.LANDING + file_id, zones.ARCHIVE + file_id)
+        store.copy(earlier.object_key, _dated_key(file_id, earlier.modified_at))
+    try:
+        store.move(zones.LANDING + file_id, zones.ARCHIVE + file_id)
+    except _NAME_CLASHES:
+        store.move(zones.LANDING + file_id, _dated_key(file_id, modified_at))
+
+
+def _dated_key(file_id: str, modified_at: datetime) -> str:
+    return f"{zones.EARLIER_UPLOADS}{modified_at:%Y%m%dT%H%M%S%f}/{file_id}"

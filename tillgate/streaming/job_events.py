@@ -16,7 +16,7 @@ from tillgate.operators.monitoring import with_file_id
 from tillgate.plans.joins import with_key_in
 from tillgate.plans.tasks import map_tasks, spread
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, merge_once, start
+from tillgate.streaming.live import Live, merge_once, start_into
 
 TIMED_OUT = "TIMED OUT"
 
@@ -48,7 +48,7 @@ def track_job_status(events: DataFrame, ledger: DataFrame, folder: str, every: s
             touched = seen.rows_for(seen.batch(number))
             table.merge(with_file_id(_per_job(touched), ledger), number=number)
 
-    return Live(start(words, apply, f"{folder}/checkpoint", every), table.read)
+    return start_into(table, words, apply, f"{folder}/checkpoint", every)
 
 
 def _per_job(words: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def track_processing_outcomes(events: DataFrame, folder: str, limit: int = 1800,
             table.merge(map_tasks(ordered, match, _OUTCOMES_SCHEMA), number=number)
 
     relevant = events.where(F.col("status").isin(statuses.PROCESSING, statuses.PROCESSED, statuses.FAILED))
-    return Live(start(relevant, apply, f"{folder}/checkpoint", every), table.read)
+    return start_into(table, relevant, apply, f"{folder}/checkpoint", every)
 
 
 def _in_slots(events: DataFrame, limit: int) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillgate import statuses, zones
 from tillgate.functions.names import arrival_status, key_in
@@ -14,7 +13,7 @@ from tillgate.schemas import SUBMISSION_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.landing_stream import stream_arrivals
 from tillgate.sources.submissions import read_files
-from tillgate.streaming.live import ApplyBatch, Live, start
+from tillgate.streaming.live import Live, start, start_into
 
 FILES_PER_POLL = 5000
 
@@ -53,7 +52,8 @@ def watch_and_ingest(
             files.merge(counted.withColumn("archive_key", key_in(zones.ARCHIVE)), number=number)
         archive(bucket.store, uploads)
 
-    return Live(_watch(bucket, apply, "ingest", files_per_poll, every), files.read)
+    arrivals = stream_arrivals(spark, bucket.store, files_per_poll)
+    return start_into(files, arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}ingest", every)
 
 
 def watch_and_report(
@@ -69,9 +69,5 @@ def watch_and_report(
         admit(bucket, stage(batch))
         finish_uploads(bucket, directory)
 
-    return Live(_watch(bucket, apply, "report", files_per_poll, every), lambda: upload_jobs(bucket))
-
-
-def _watch(bucket: Bucket, apply: ApplyBatch, name: str, files_per_poll: int, every: str | None) -> StreamingQuery:
-    arrivals = stream_arrivals(bucket.spark, bucket.store, files_per_poll)
-    return start(arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}{name}", every)
+    arrivals = stream_arrivals(spark, bucket.store, files_per_poll)
+    return Live(start(arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}report", every), lambda: upload_jobs(bucket))

@@ -1,12 +1,14 @@
 """Running a stream into a table that it keeps current."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tillgate.sources.keyed_table import KeyedTable
+from tillgate.sources.objects import open_store
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
@@ -32,6 +34,18 @@ def start(stream: DataFrame, apply: ApplyBatch, checkpoint: str, every: str | No
     return writer.trigger(processingTime=every or "0 seconds").start()
 
 
+def start_into(
+    table: KeyedTable, stream: DataFrame, apply: ApplyBatch, checkpoint: str, every: str | None = None
+) -> Live:
+    """Start a stream whose batches ``apply`` merges into ``table`` under their batch ids.
+
+    Without its checkpoint a stream would count from 0 again, and its new batches would be taken for replays.
+    """
+    if table.has_batch(0) and not open_store(table.spark, checkpoint).has_folder(""):
+        raise RuntimeError(f"The table at {table.path} was written by a stream whose checkpoint {checkpoint} is gone")
+    return Live(start(stream, apply, checkpoint, every), table.read)
+
+
 def merge_once(table: KeyedTable, batch: DataFrame, number: int) -> None:
     """Merge a batch unless the table has it already. Even then it is evaluated, for that commits its state."""
     if table.has_batch(number):
@@ -43,5 +57,4 @@ def merge_once(table: KeyedTable, batch: DataFrame, number: int) -> None:
 def keep_current(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> Live:
     """Upsert a stream of changed rows into ``folder/table``."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    query = start(updates, lambda batch, number: merge_once(table, batch, number), f"{folder}/checkpoint", every)
-    return Live(query, table.read)
+    return start_into(table, updates, partial(merge_once, table), f"{folder}/checkpoint", every)

@@ -8,7 +8,7 @@ from tillgate.plans.groups import first_per_key
 from tillgate.plans.joins import with_key_in, without_key_in
 from tillgate.plans.workspace import stage
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, start
+from tillgate.streaming.live import Live, start_into
 
 _SUBMISSION_ORDER = ("arrived_at", "file_id", "line_no")
 
@@ -34,7 +34,7 @@ def load_each_id_once(rows: DataFrame, folder: str, every: str | None = None) ->
         earlier = F.isnull("held") | (F.struct(*_SUBMISSION_ORDER) < F.col("held"))
         table.merge(firsts.join(held, "id", "left").where(earlier), number=number)
 
-    return Live(start(judged, apply, f"{folder}/checkpoint", every), table.read)
+    return start_into(table, judged, apply, f"{folder}/checkpoint", every)
 
 
 def keep_newest_versions(rows: DataFrame, folder: str, every: str | None = None) -> Live:
@@ -56,4 +56,4 @@ def keep_newest_versions(rows: DataFrame, folder: str, every: str | None = None)
         superseded = without_key_in(held, newest, *version)
         table.merge(with_key_in(batch, newest, *version), removals=superseded, number=number)
 
-    return Live(start(tagged, apply, f"{folder}/checkpoint", every), table.read)
+    return start_into(table, tagged, apply, f"{folder}/checkpoint", every)

@@ -13,7 +13,7 @@ from tillgate.operators.cards import with_card
 from tillgate.plans.joins import lookup
 from tillgate.plans.workspace import stage
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, start
+from tillgate.streaming.live import Live, start_into
 
 _SESSIONS_SCHEMA = (
     "card_id string, first_date timestamp_ntz, last_date timestamp_ntz, "
@@ -32,7 +32,7 @@ def track_card_sessions(stored: DataFrame, folder: str, gap: int = 1800, every:
         touched = _within_reach(table.rows_for(fragments), fragments, gap)
         table.merge(_join_up(fragments.unionByName(touched), gap), removals=touched, number=number)
 
-    return Live(start(with_card(stored), apply, f"{folder}/checkpoint", every), table.read)
+    return start_into(table, with_card(stored), apply, f"{folder}/checkpoint", every)
 
 
 def _fragments(rows: DataFrame, gap: int) -> DataFrame:
