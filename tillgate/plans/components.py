@@ -59,12 +59,12 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         links = pa.Table.from_batches(held)
         names = pc.unique(pa.chunked_array(links["node"].chunks + links["parent"].chunks)).sort()
         nodes, parents = (pc.index_in(links[end], names).to_numpy() for end in ("node", "parent"))
-        roots = _roots(len(names), nodes, parents)
+        roots = least_connected(len(names), nodes, parents)
         children = np.flatnonzero(roots != np.arange(len(names)))
         yield pa.record_batch({"node": names.take(children), "parent": names.take(roots[children])})
 
 
-def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each index below ``size``, the least index that the pairs connect it to."""
     roots = np.arange(size)
     while (roots[left] != roots[right]).any():
