@@ -173,6 +173,16 @@ def test_learned_rules_accept_the_history_and_catch_what_departs_from_it(spark):
     assert {row.failing_rows for row in on_history} == {0}
 
 
+def test_a_value_set_may_be_long_but_must_cover_held_out_history(spark):
+    history = [stored(id=n, mcc=str(1000 + n % 1000), errors=f"free text {n}") for n in range(20_000)]
+    rules = rule_mining.learn_rules(frame(spark, "stored_transactions", history), tolerance=0.001)
+    value_sets = {row.column_name: row.allowed_values for row in rules.lists.where("kind = 'value_set'").collect()}
+    assert value_sets == {"use_chip": 1, "merchant_state": 1, "mcc": 1000}
+    rows = validate(frame(spark, "raw_transactions", [submitted(mcc=code) for code in ("1999", "2000", None)]))
+    trial = rule_mining.try_rules(rows, rules).where("column_name = 'mcc' AND kind = 'value_set'").first()
+    assert (trial.tested_rows, trial.failing_rows) == (3, 1)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_learned_rules_fail_as_often_on_the_history_as_they_claim(spark, request, folder):
     history = read_table(spark, request.getfixturevalue(folder), "stored_transactions")

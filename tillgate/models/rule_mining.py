@@ -1,26 +1,26 @@
 """Learning candidate validation rules from the stored history, and trying them on new submissions.
 
-A candidate is an ordinary ``Rule``, so one that proves useful can be passed straight to ``validate``.
+Rules of completeness and range are predicates. Value sets and layouts stay a table of any size and are tested by a
+join. Whether a column has such a list at all is decided by how well it covers history that it was not learned from.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate.functions.rules import Rule, is_accepted
 from tillgate.functions.values import is_finite, shape
-from tillgate.plans.groups import top_per_key
+from tillgate.plans.joins import lookup
+from tillgate.plans.workspace import stage
 from tillgate.schemas import FIELDS
 from tillgate.sources.tables import empty_table
 
 _VALUE_SET_COLUMNS = ("use_chip", "merchant_state", "mcc", "errors")
 _LAYOUT_COLUMNS = ("id", "client_id", "card_id", "merchant_id", "merchant_state", "zip", "mcc")
-
-# The most values that a rule of each kind may list. A column that needs more gets no such rule.
-_LONGEST_LIST = {"value_set": 200, "layout": 5}
+_SUBJECT = ["column_name", "kind"]
+_FOLDS = 5
 
 _TRIALS_SCHEMA = (
     "column_name string, kind string, fails_when string, history_failure_rate double, "
@@ -28,88 +28,115 @@ _TRIALS_SCHEMA = (
 )
 
 
-class Candidate(NamedTuple):
+class Predicate(NamedTuple):
     column_name: str
     kind: str
     fails_when: str
     history_failure_rate: float
 
     def as_rule(self) -> Rule:
+        """The form that ``validate`` takes."""
         return Rule(f"{self.column_name} {self.kind}", self.fails_when)
 
 
-def learn_rules(stored: DataFrame, tolerance: float = 0.01) -> list[Candidate]:
+class LearnedRules(NamedTuple):
+    """``lists`` describes each value set and list of layouts; ``allowed`` has a row for each ``value`` in them."""
+
+    predicates: list[Predicate]
+    lists: DataFrame
+    allowed: DataFrame
+
+
+def learn_rules(stored: DataFrame, tolerance: float = 0.01) -> LearnedRules:
     """Rules of completeness, range, value set and layout that about ``tolerance`` of the history fails at most."""
+    return LearnedRules(_learn_predicates(stored, tolerance), *_learn_lists(stored, tolerance))
+
+
+def _learn_predicates(stored: DataFrame, tolerance: float) -> list[Predicate]:
     tails = F.percentile_approx(F.when(is_finite("amount"), F.col("amount")), [tolerance / 4, 1 - tolerance / 4])
     not_null = [F.count(name).alias(name) for name in FIELDS]
     filled = stored.agg(F.count("*").alias("rows"), tails.alias("tails"), *not_null).first()
     if not filled.rows:
         return []
-    candidates = [Candidate(name, "completeness", f"{name} IS NULL", 1 - filled[name] / filled.rows) for name in FIELDS]
+    candidates = [Predicate(name, "completeness", f"{name} IS NULL", 1 - filled[name] / filled.rows) for name in FIELDS]
     if filled.tails:
         outside = "amount NOT BETWEEN {!r}D AND {!r}D".format(*filled.tails)
-        candidates.append(Candidate("amount", "range", outside, stored.where(outside).count() / filled.rows))
-    candidates += _list_rules(stored, filled.asDict(), tolerance)
+        candidates.append(Predicate("amount", "range", outside, stored.where(outside).count() / filled.rows))
     return [candidate for candidate in candidates if candidate.history_failure_rate <= tolerance]
 
 
-def _list_rules(stored: DataFrame, filled: dict[str, int], tolerance: float) -> Iterator[Candidate]:
-    """Allow the shortest list of commonest values, or layouts, that covers nearly all of a column."""
+def _value_counts(rows: DataFrame, marked: Column) -> DataFrame:
+    """For each value and layout of the listed columns, null included: its ``rows``, and how many are ``marked``."""
     observed = {(name, "value_set"): F.col(name) for name in _VALUE_SET_COLUMNS}
     observed |= {(name, "layout"): shape(F.col(name).cast("string")) for name in _LAYOUT_COLUMNS}
-    counts = stored.select(F.posexplode(F.array(*observed.values())).alias("subject", "value")).dropna()
-    counts = counts.groupBy("subject", "value").agg(F.count("*").alias("n"))
-    # A fixed number of rows per subject, whatever the size of the table.
-    top = top_per_key(counts, ["subject"], [F.desc("n"), "value"], max(_LONGEST_LIST.values()), "rank").collect()
-
-    for subject, (name, kind) in enumerate(observed):
-        ranked = sorted((row.rank, row.value, row.n) for row in top if row.subject == subject)
-        allowed, uncovered = [], filled[name]
-        for _, value, n in ranked[: _LONGEST_LIST[kind]]:
-            allowed.append(value)
-            uncovered -= n
-            if uncovered <= tolerance * filled[name]:
-                yield Candidate(name, kind, _outside_list(name, kind, sorted(allowed)), uncovered / filled["rows"])
-                break
-
-
-def _outside_list(name: str, kind: str, allowed: Sequence[str]) -> str:
-    if kind == "value_set":
-        return f"{name} NOT IN ({', '.join(map(_sql_text, allowed))})"
-    layouts = "|".join(re.sub(r"9+|A+|[^9A]", _run_pattern, layout) for layout in allowed)
-    return f"{name} NOT RLIKE " + _sql_text(f"^(?:{layouts})\\z")
-
-
-def _run_pattern(run: re.Match) -> str:
-    characters = {"9": "[0-9]", "A": "[A-Za-z]"}.get(run[0][0])
-    return f"{characters}{{{len(run[0])}}}" if characters else re.escape(run[0])
-
-
-def _sql_text(value: str) -> str:
-    """A SQL literal. ``$`` is escaped too, or Spark would take ``${...}`` in the data for a variable."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
-
+    entries = [F.struct(F.lit(name), F.lit(kind), value.alias("value")) for (name, kind), value in observed.items()]
+    values = rows.select(marked.alias("marked"), F.inline(F.array(*entries)).alias(*_SUBJECT, "value"))
+    return values.groupBy(*_SUBJECT, "value").agg(F.count("*").alias("rows"), F.count_if("marked").alias("marked"))
+
+
+def _learn_lists(stored: DataFrame, tolerance: float) -> tuple[DataFrame, DataFrame]:
+    """Allow all values of four fifths of the history but the rarest, and keep the lists that cover the last fifth."""
+    held_out = F.pmod(F.xxhash64(*FIELDS), F.lit(_FOLDS)) == 0
+    counts = stage(_value_counts(stored, held_out).dropna().selectExpr("*", "rows - marked AS seen"))
+    # One row per different count, of which n values have fewer than the root of 2n.
+    sizes = counts.where("seen > 0").groupBy(*_SUBJECT, "seen").agg(F.sum("seen").alias("mass"))
+    subject = Window.partitionBy(*_SUBJECT)
+    rarer_share = F.sum("mass").over(subject.orderBy("seen")) / F.sum("mass").over(subject)
+    common = sizes.withColumn("share", rarer_share).where(F.col("share") > tolerance / 2)
+    floors = common.groupBy(*_SUBJECT).agg(F.min("seen").alias("floor"))
+    judged = lookup(counts, floors, _SUBJECT, "inner").withColumn("allowed", F.expr("seen >= floor"))
+    lists = stage(
+        judged.groupBy(*_SUBJECT)
+        .agg(
+            F.count_if("allowed").alias("allowed_values"),
+            F.expr(f"try_divide(sum(if(allowed, 0, rows)), {stored.count()}) AS history_failure_rate"),
+            F.expr("try_divide(sum(if(allowed, 0, marked)), sum(marked)) AS held_out_failure_rate"),
+        )
+        .where(F.col("held_out_failure_rate") <= tolerance)
+    )
+    return lists, stage(lookup(judged.where("allowed"), lists, _SUBJECT, "left_semi").select(*_SUBJECT, "value"))
 
-def try_rules(tagged: DataFrame, candidates: Sequence[Candidate], tolerance: float = 0.02) -> DataFrame:
-    """Test every candidate in one pass over validated rows.
 
-    ``newly_rejected_rows`` are accepted today and would not be under the candidate. It is ``recommended`` if that
-    costs at most ``tolerance`` of the rows.
-    """
+def _try_predicates(tagged: DataFrame, predicates: Sequence[Predicate]) -> DataFrame:
+    if not predicates:
+        return empty_table(tagged.sparkSession, _TRIALS_SCHEMA)
     trials = [
         F.struct(
-            *[F.lit(value).alias(name) for name, value in candidate._asdict().items()],
+            *[F.lit(value).alias(name) for name, value in predicate._asdict().items()],
             F.count("*").alias("tested_rows"),
-            F.count_if(candidate.as_rule().fails()).alias("failing_rows"),
-            F.count_if(candidate.as_rule().fails() & is_accepted()).alias("newly_rejected_rows"),
+            F.count_if(predicate.as_rule().fails()).alias("failing_rows"),
+            F.count_if(predicate.as_rule().fails() & is_accepted()).alias("newly_rejected_rows"),
         )
-        for candidate in candidates
+        for predicate in predicates
     ]
-    if trials:
-        results = tagged.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
-    else:
-        results = empty_table(tagged.sparkSession, _TRIALS_SCHEMA)
-    return results.withColumns(
+    return tagged.agg(F.array(*trials).alias("trials")).select(F.inline("trials"))
+
+
+def _try_lists(tagged: DataFrame, lists: DataFrame, allowed: DataFrame) -> DataFrame:
+    listed = allowed.withColumn("listed", F.lit(True))
+    fails = "value IS NOT NULL AND listed IS NULL"
+    trials = (
+        _value_counts(tagged, is_accepted())
+        .join(listed, [*_SUBJECT, "value"], "left")
+        .groupBy(*_SUBJECT)
+        .agg(
+            F.sum("rows").alias("tested_rows"),
+            F.expr(f"sum(if({fails}, rows, 0)) AS failing_rows"),
+            F.expr(f"sum(if({fails}, marked, 0)) AS newly_rejected_rows"),
+        )
+    )
+    wording = F.format_string("%s is outside its %s list of %d", "column_name", "kind", "allowed_values")
+    return lists.join(trials, _SUBJECT, "left").fillna(0).withColumn("fails_when", wording)
+
+
+def try_rules(tagged: DataFrame, rules: LearnedRules, tolerance: float = 0.02) -> DataFrame:
+    """Test every rule on validated rows.
+
+    ``newly_rejected_rows`` are accepted today and would not be under the rule. It is ``recommended`` if that costs
+    at most ``tolerance`` of the rows.
+    """
+    lists = _try_lists(tagged, rules.lists, rules.allowed)
+    return _try_predicates(tagged, rules.predicates).unionByName(lists, allowMissingColumns=True).withColumns(
         {
             "failure_rate": F.try_divide("failing_rows", "tested_rows"),
             "recommended": F.col("newly_rejected_rows") <= F.col("tested_rows") * tolerance,

@@ -64,4 +64,6 @@ def file_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def suggest_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rules learned from the stored history, each with what it would do to the new submissions."""
     rows, stored = read_tables(spark, data_dir, "raw_transactions", "stored_transactions")
-    return rule_mining.try_rules(validate(rows), rule_mining.learn_rules(stored))
+    rules = rule_mining.learn_rules(stored)
+    written = rules._replace(allowed=save(rules.allowed, new_folder(spark, "allowed-values")))
+    return rule_mining.try_rules(validate(rows), written)
