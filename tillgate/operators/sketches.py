@@ -1,7 +1,6 @@
 """Estimates from small, mergeable summaries, for questions whose exact answer would shuffle every value."""
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,8 @@ _REGISTER_BITS = 13
 _SKETCHED = {"cards": "card_id", "clients": "client_id"}
 
 # A Bloom filter with 16 bits per id, of which each id sets 6 in one word, errs on about 0.4% of new ids.
-_IDS_PER_WORD = 4
+# A shard is one of Spark's bitmaps, of 512 words.
+_IDS_PER_SHARD = 2048
 _BITS_SET = 6
 
 
@@ -72,27 +72,33 @@ def frequent_invalids(rows: DataFrame, share: float = 0.01) -> DataFrame:
     return counted.where(F.col("estimated_rows") >= F.col("invalid_rows") * share * 0.75)
 
 
-def _word_of_id(words: int) -> Column:
-    return F.pmod(F.xxhash64("id"), F.lit(words)).alias("word")
+def _shard_of_id(shards: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(shards)).alias("shard")
 
 
-def _bits_of_id() -> Column:
-    bits = [F.expr(f"shiftleft(1L, int(shiftright(xxhash64(id, 1), {6 * n}) & 63))") for n in range(_BITS_SET)]
-    return reduce(lambda these, those: these.bitwiseOR(those), bits)
+_WORD_OF_ID = "int(shiftrightunsigned(xxhash64(id, 1), 55))"
+_BITS_OF_ID = [f"int(shiftright(xxhash64(id, 1), {6 * n}) & 63)" for n in range(_BITS_SET)]
 
 
 def id_filter(stored: DataFrame) -> DataFrame:
-    """A Bloom filter of the stored ids, as a table of 64-bit words so that it need not fit on one machine."""
-    words = stored.count() // _IDS_PER_WORD + 1
-    filled = stored.where(F.isnotnull("id")).groupBy(_word_of_id(words)).agg(F.bit_or(_bits_of_id()).alias("bits"))
-    return filled.withColumn("words", F.lit(words).cast("bigint"))
+    """A Bloom filter of the stored ids at two bytes each, as a table of shards that need not fit on one machine."""
+    shards = stored.count() // _IDS_PER_SHARD + 1
+    # Shuffling first keeps every task from sending a nearly empty bitmap for every shard.
+    ids = stored.select("id").dropna().distinct().select("id", _shard_of_id(shards)).repartition("shard")
+    places = F.explode(F.array(*[F.expr(f"{_WORD_OF_ID} * 64L + {bit}") for bit in _BITS_OF_ID])).alias("place")
+    filled = ids.select("shard", places).groupBy("shard").agg(F.bitmap_construct_agg("place").alias("bits"))
+    return filled.withColumn("shards", F.lit(shards).cast("bigint"))
 
 
 def screen_ids(rows: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Look up each submitted integer id in an ``id_filter``. ``maybe_stored`` is never wrongly false."""
-    sample = stored_ids.select("words").first()
-    ids = rows.groupBy(as_bigint("id").alias("id")).agg(F.count("*").alias("occurrences")).dropna()
-    probes = ids.select("*", _word_of_id(sample.words if sample else 1), _bits_of_id().alias("wanted"))
-    return probes.join(stored_ids, "word", "left").selectExpr(
-        "id", "occurrences", "(bits & wanted) <=> wanted AS maybe_stored"
-    )
+    """Look up each submitted integer id in an ``id_filter``. ``maybe_stored`` is never wrongly false.
+
+    The ids are shuffled once: by shard to probe and count, or only to count if the filter is small enough to send.
+    """
+    sample = stored_ids.select("shards").first()
+    ids = rows.select(as_bigint("id").alias("id")).dropna().select("id", _shard_of_id(sample.shards if sample else 1))
+    word = F.expr(f"bigint(conv(hex(substr(bits, {_WORD_OF_ID} * 8 + 1, 8)), 16, -10))")
+    # A bitmap's first byte holds its lowest bits, whereas the number read from it starts with its highest.
+    all_set = " AND ".join(f"getbit(word, {bit} ^ 56) <=> 1" for bit in _BITS_OF_ID)
+    probed = ids.join(stored_ids, "shard", "left").withColumn("word", word).groupBy("shard", "id")
+    return probed.agg(F.count("*").alias("occurrences"), F.max(F.expr(all_set)).alias("maybe_stored")).drop("shard")
