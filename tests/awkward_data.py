@@ -4,7 +4,7 @@ import math
 from datetime import date, datetime, timedelta
 from random import Random
 
-from tests.builders import HEADER, csv_file, csv_line
+from tests.builders import HEADER, contact, csv_file, csv_line
 from tillgate import statuses, zones
 from tillgate.schemas import FIELDS
 
@@ -16,9 +16,15 @@ NAMES = [
     *["7_007.csv", "7_1.csv.bak", "7_4.CSV", "a_b_2.csv", "a_b_7.csv", "plain.csv", "8_1 (1)+x.csv", "8_%41.csv"],
     *["8_[1].csv", "é_1.csv", "\U0001f600_1.csv", "～_1.csv", "7 _1.csv", "9_1.csv", f"9_{'9' * 18}.csv"],
     *["9_" + "é" * 94 + ".csv", "sub/7_1.csv"],
+    *["_3.csv", ".7_1.csv", "sub/_x.csv", "_metadata_1.csv", "7_1.csv/part-00000.csv", "sub", "7:1.csv", "7_6.gz"],
 ]
 STATUSES = [*statuses.UNFINISHED * 3, statuses.COMPLETE, statuses.FAILED, statuses.PENDING, "RECEIVED ", "processed"]
 
+EMAILS = {
+    "7": [" b@shop.example ", "b@shop.example", "B@shop.example", "é+x@shop.example", "@", "a@b\nBcc: c@d", "", None],
+    "7 ": ["no address"],
+    None: ["nobody@shop.example"],
+}
 TEXT = {
     "client_id": ["1", "1", "1", "2", "3", "4", "5", "6", "10", " ", ""],
     "card_id": ["1", "1", "1", "1", "1", "1", "2", "3", " ", ""],
@@ -55,6 +61,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "job_info": _jobs(random),
         "job_events": _events(random),
         "merchant_info": _directory(),
+        "merchant_contacts": [contact(merchant, email) for merchant, emails in EMAILS.items() for email in emails],
         "mcc_codes": [{"mcc_code": code, "description": text} for code, text in [("5000", "Shops"), ("0742", None)]],
         "fraud_labels": [{"id": n, "is_fraud": random.random() < 0.2} for n in range(-5, 700, 2)],
     }

@@ -60,6 +60,10 @@ def merchant(merchant_id: str, name: str = "Corner Shop") -> dict:
     return {"merchant_id": merchant_id, "merchant_name": name, "business_type": "Dry Goods", "merchant_state": "QA"}
 
 
+def contact(merchant_id: str | None, email: str | None) -> dict:
+    return {"merchant_id": merchant_id, "email": email}
+
+
 def csv_cell(text: str, quoted: bool = False) -> str:
     return '"' + text.replace('"', '""') + '"' if quoted or set(text) & set('",') else text
 

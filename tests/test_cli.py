@@ -4,7 +4,7 @@ import logging
 
 import pytest
 
-from tests.builders import csv_file, csv_line, merchant, upload, write_tables
+from tests.builders import contact, csv_file, csv_line, merchant, upload, write_tables
 from tillgate.cli import main
 
 
@@ -21,11 +21,22 @@ def test_the_audit_misses_the_document_until_it_is_delivered(spark, tmp_path, ca
     assert capsys.readouterr().out.strip() == "1 INGESTION COMPLETE"
     main(["audit", str(root)])
     assert "no report" in capsys.readouterr().out
-    main(["deliver", str(root)])
+    main(["deliver", str(root), "--contacts", str(tmp_path / "merchant_contacts.parquet")])
     main(["audit", str(root)])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0", "0", "0"]
 
 
+def test_one_run_with_contacts_leaves_nothing_for_the_audit(spark, tmp_path, capsys):
+    root = tmp_path / "bucket"
+    upload(root, {"7_1.csv": csv_file(csv_line())})
+    write_tables(tmp_path, {"merchant_info": [merchant("7")], "merchant_contacts": [contact("7", "a@shop.example")]})
+    tables = ["--merchants", f"{tmp_path}/merchant_info.parquet", "--contacts", f"{tmp_path}/merchant_contacts.parquet"]
+    main(["ingest", str(root), *tables, "--backlog"])
+    main(["audit", str(root)])
+    assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0", "0", "0"]
+    assert (root / "outbox" / "1.eml").exists()
+
+
 def test_queries_can_be_listed_and_written(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "job_status_counts" in capsys.readouterr().out

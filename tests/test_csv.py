@@ -23,9 +23,9 @@ def as_line(record) -> str:
     return ",".join(csv_cell(cell, quoted) for cell, quoted in record)
 
 
-def landed(spark, root: Path, **options):
+def landed(spark, root: Path):
     store = open_store(spark, str(root))
-    return read_files(store, files_in(list_objects(spark, store, zones.LANDING)), zones.LANDING, **options)
+    return read_files(store, files_in(list_objects(spark, store, zones.LANDING)), zones.LANDING)
 
 
 def pieces(folder: Path) -> list[list[dict]]:
@@ -52,12 +52,13 @@ def test_any_well_quoted_record_is_parsed_cell_for_cell(spark, records, line_end
     assert [list(row)[2:] for row in rows.orderBy("line_no").collect()] == expected
 
 
-@pytest.mark.parametrize("range_bytes", [1, 61, 64, 1000])
-def test_reading_in_ranges_gives_every_line_once_and_in_order(spark, tmp_path, range_bytes):
-    lines = [csv_line(id=str(n), merchant_city="é" * (n % 7)) for n in range(25)]
+@pytest.mark.parametrize("split_bytes", [4099, 16_384, 1_000_000])
+def test_reading_in_splits_gives_every_line_once_and_in_order(spark, configure, tmp_path, split_bytes):
+    configure({"spark.sql.files.maxPartitionBytes": str(split_bytes)})
+    lines = [csv_line(id=str(n), merchant_city="é" * (n % 7 * 800)) for n in range(25)]
     upload(tmp_path, {"7_1.csv": "\ufeff\n" + "\r\n".join([HEADER, *lines[:9], "", *lines[9:]])})
-    rows = landed(spark, tmp_path, range_bytes=range_bytes).rows.orderBy("line_no").collect()
-    assert [(row.id, row.merchant_city or "") for row in rows] == [(str(n), "é" * (n % 7)) for n in range(25)]
+    rows = landed(spark, tmp_path).rows.orderBy("line_no").collect()
+    assert [(row.id, row.merchant_city or "") for row in rows] == [(str(n), "é" * (n % 7 * 800)) for n in range(25)]
     assert len({row.line_no for row in rows}) == 25
 
 
@@ -94,6 +95,7 @@ def test_a_long_file_is_written_in_pieces_and_a_rewrite_leaves_none_of_their_row
 def test_keys_that_are_no_paths_are_kept_apart_and_inside_the_root(spark, tmp_path):
     store = open_store(spark, str(tmp_path / "root"))
     keys = ["in/../../x", "in//x", "in/./x", "in/x", "in/" + "\U0001f600" * 120 + ".", f"in/{'y' * 300}/x"]
+    keys += ["in/x/inside", "in/z/inside", "in/z"]
     for key in keys:
         store.write(key, [key.encode()])
     assert [path.name for path in tmp_path.iterdir()] == ["root"]

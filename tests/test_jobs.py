@@ -12,15 +12,16 @@ from pathlib import Path
 import pytest
 from pyspark import TaskContext
 
-from tests.builders import HEADER, at, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
+from tests.builders import HEADER, at, contact, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
 from tests.comparison import assert_same_rows, spark_rows
 from tillgate.jobs import queues, register, resend
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.database import publish_ledger, waiting_jobs
-from tillgate.jobs.deliver import deliver_reports
+from tillgate.jobs.deliver import Mailing, deliver_reports
 from tillgate.jobs.flow import ingest, resume
 from tillgate.jobs.load import load_rows, upsert
 from tillgate.jobs.process import process_received
+from tillgate.jobs.rebuild import rebuild_outputs
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
 from tillgate.operators.validation import validate
@@ -28,6 +29,7 @@ from tillgate.plans.parallel import side_by_side
 from tillgate.sources.database import embedded_database
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.objects import ObjectStore, list_objects
+from tillgate.sources.submissions import files_in
 
 LONG_NAME = "7_" + "1" * 95 + ".csv"
 UPLOADS = {
@@ -57,6 +59,25 @@ def directory(spark):
     return frame(spark, "merchant_info", [merchant("7", "Café (Nord) 北")])
 
 
+@pytest.fixture
+def mailing(spark):
+    addresses = [" b@shop.example ", "a@shop.example", "b@shop.example", "no address", None]
+    return Mailing(frame(spark, "merchant_contacts", [contact("7", address) for address in addresses]))
+
+
+def fail_on(monkeypatch, method: str, prefix: str, times: float = float("inf")) -> None:
+    """Make the first ``times`` calls of each task to a store's method fail, for the keys with this prefix."""
+    action, failed = getattr(ObjectStore, method), []
+
+    def act(store, key, *args):
+        if key.startswith(prefix) and TaskContext.get() and len(failed) < times:
+            failed.append(key)
+            raise OSError("failing on purpose")
+        return action(store, key, *args)
+
+    monkeypatch.setattr(ObjectStore, method, act)
+
+
 def files_under(folder: Path) -> dict[str, str]:
     return {str(path.relative_to(folder)): path.read_bytes().decode() for path in folder.rglob("*") if path.is_file()}
 
@@ -133,8 +154,8 @@ def test_tasks_lost_after_they_changed_the_bucket_are_simply_run_again(spark, tm
     def lost_on_first_attempt(action):
         def act(*args):
             action(*args)
-            if TaskContext.get().attemptNumber() == 0:
-                raise OSError("task lost on purpose")
+            if TaskContext.get() and TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("task lost on purpose")
 
         return act
 
@@ -181,7 +202,46 @@ def test_a_file_uploaded_again_gets_a_new_job_and_replaces_its_rows(spark, tmp_p
     assert list(files_under(tmp_path / "earlierUploads").values()) == [first]
 
 
-def test_a_name_used_for_both_a_file_and_a_folder_fails_only_its_own_job(spark, tmp_path):
+def test_a_lasting_error_on_one_object_fails_only_its_job(spark, tmp_path, directory, mailing, monkeypatch):
+    upload(tmp_path, {f"7_{n}.csv": csv_file(csv_line(id=str(n))) for n in range(5)})
+    fail_on(monkeypatch, "copy", "rawFiles/7_1.csv")
+    # A made-up checksum file makes Spark's reader fail on the file, and the store fails on it too.
+    (tmp_path / "inputFiles").mkdir()
+    (tmp_path / "inputFiles" / ".7_2.csv.crc").write_bytes(b"crc\0\0\0\2\0" + b"1234")
+    fail_on(monkeypatch, "export", "inputFiles/7_2.csv")
+    fail_on(monkeypatch, "write", "rejectFiles/7_3.csv")
+    fail_on(monkeypatch, "write", "reportPdfs/7_4")
+    jobs = ingest(spark, str(tmp_path), directory, mailing=mailing).orderBy("job_id").collect()
+
+    assert [job.failed_step for job in jobs] == [None, "copy", "read", "write", "deliver"]
+    assert [job.status for job in jobs] == ["INGESTION COMPLETE", *["FAILED DUE TO ERROR"] * 4]
+    assert sorted(row.id for row in Bucket(spark, str(tmp_path)).transactions.read().collect()) == [0, 4]
+    assert list(files_under(tmp_path / "outbox")) == ["1.eml"]
+    assert resume(spark, str(tmp_path), directory).count() == 0
+
+
+def test_passing_errors_are_retried_and_an_outage_fails_no_job(spark, tmp_path, directory, monkeypatch):
+    upload(tmp_path, UPLOADS)
+    for method in ("copy", "move", "write"):
+        fail_on(monkeypatch, method, "", times=2)
+    with monkeypatch.context() as outage:
+        fail_on(outage, "write", "")
+        with pytest.raises(Exception, match="failing on purpose"):
+            ingest(spark, str(tmp_path), directory)
+    resume(spark, str(tmp_path), directory)
+    assert_finished(spark, tmp_path)
+
+
+def test_an_upload_replaced_since_its_listing_gets_no_job(spark, tmp_path):
+    upload(tmp_path, {"7_1.csv": HEADER})
+    bucket = Bucket(spark, str(tmp_path))
+    stale = files_in(list_objects(spark, bucket.store, "rawFiles/"))
+    upload(tmp_path, {"7_1.csv": csv_file(csv_line())})
+    assert register.admit(bucket, stale).count() == 0
+    assert list(files_under(tmp_path)) == ["rawFiles/7_1.csv"]
+
+
+def test_a_name_may_be_used_for_both_a_file_and_a_folder(spark, tmp_path):
     body = csv_file(csv_line())
     upload(tmp_path, {"a": body, "b/7_1.csv": body})
     register.register_landed_files(spark, str(tmp_path))
@@ -189,10 +249,10 @@ def test_a_name_used_for_both_a_file_and_a_folder_fails_only_its_own_job(spark,
     upload(tmp_path, {"a/7_1.csv": body, "a/deep/7_1.csv": body, "b": body, "c": body})
     register.register_landed_files(spark, str(tmp_path))
 
-    unread = process_received(spark, str(tmp_path)).where("failed_step IS NOT NULL").collect()
-    assert sorted(row.file_id for row in unread) == ["a/7_1.csv", "a/deep/7_1.csv", "b"]
+    assert [row.loaded_rows for row in process_received(spark, str(tmp_path)).collect()] == [1] * 6
     assert files_under(tmp_path / "rawFiles") == {}
-    assert len(files_under(tmp_path / "earlierUploads")) == 3
+    bucket = Bucket(spark, str(tmp_path))
+    assert ledger_mismatches(bucket.ledger.read(), list_objects(spark, bucket.store)).collect() == []
 
 
 def test_versions_may_be_applied_twice_and_out_of_order(spark, tmp_path):
@@ -214,13 +274,13 @@ def test_versions_may_be_applied_twice_and_out_of_order(spark, tmp_path):
     assert (tmp_path / "validFiles/b/part-00000.csv").stat().st_mtime_ns == written_at
 
 
-def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory):
+def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory, mailing):
     upload(tmp_path, UPLOADS)
     ingest(spark, str(tmp_path), directory)
     bucket = Bucket(spark, str(tmp_path))
-    assert deliver_reports(bucket).count() == 2
+    assert deliver_reports(bucket, mailing).count() == 2
     mails = files_under(tmp_path / "outbox")
-    assert deliver_reports(bucket).count() == 2
+    assert deliver_reports(bucket, mailing).count() == 2
     assert files_under(tmp_path / "outbox") == mails
 
     document = (tmp_path / "reportPdfs" / "7_1.pdf").read_bytes()
@@ -230,11 +290,28 @@ def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory):
     assert [document[int(offset) :].split(b" 0 obj")[0] for offset in offsets] == [b"1", b"2", b"3", b"4", b"5"]
 
     mail = email.message_from_string(mails["1.eml"], policy=email.policy.default)
-    assert (mail["To"], mail["Subject"]) == ("merchant-7@merchants.example", "Data Submission Report")
+    assert (mail["To"], mail["Subject"]) == ("a@shop.example, b@shop.example", "Data Submission Report")
     assert [(part.get_filename(), part.get_content()) for part in mail.iter_attachments()] == [("7_1.pdf", document)]
     assert ledger_mismatches(bucket.ledger.read(), list_objects(spark, bucket.store)).collect() == []
 
 
+def test_a_backfill_restores_what_is_missing_and_touches_nothing_else(spark, tmp_path, directory, mailing):
+    upload(tmp_path, UPLOADS)
+    ingest(spark, str(tmp_path), directory, mailing=mailing)
+    keys = ["rejectFiles/7_1.csv/part-00000.csv", "summaryFiles/7_4.csv/part-00000.csv", "reportPdfs/7_1.pdf"]
+    lost = {tmp_path / key: (tmp_path / key).read_bytes() for key in keys}
+    for path in lost:
+        path.unlink()
+    others = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*") if path.is_file()}
+
+    bucket = Bucket(spark, str(tmp_path))
+    for expected in (["rebuilt"] * 3, []):
+        outcomes = rebuild_outputs(bucket, list_objects(spark, bucket.store), directory)
+        assert [row.outcome for row in outcomes.collect()] == expected
+    assert {path: path.read_bytes() for path in lost} == lost
+    assert {path: path.stat().st_mtime_ns for path in others} == others
+
+
 def ledger_of(spark, *statuses: str):
     job = {"time_updated": date(2024, 1, 1), "file_id": "7_1.csv"}
     return frame(spark, "job_info", [job | {"job_id": n, "status": status} for n, status in enumerate(statuses)])

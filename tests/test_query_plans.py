@@ -1,15 +1,18 @@
 """What the plans of the main operators must look like to stay cheap on large tables."""
 
+import logging
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparison import spark_rows
+from tests.measuring import plans_run
 from tillgate.operators import cards, duplicates
 from tillgate.operators.ledger import newest_jobs
 from tillgate.operators.quality import stratified_sample
 from tillgate.operators.summary import quality_counts, summary_lines
+from tillgate.queries.catalog import QUERIES
 from tillgate.queries.inputs import tagged_rows
 from tillgate.schemas import FIELDS
 from tillgate.sources.tables import read_table
@@ -32,6 +35,17 @@ def test_the_summary_takes_one_scan_one_shuffle_and_no_python(spark, sample_dir,
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["validate_transactions", "process_received_files"])
+def test_jobs_scan_the_submitted_rows_once_even_with_logging_on(spark, sample_dir, configure, caplog, name):
+    configure({"spark.sql.ui.explainMode": "simple", "spark.sql.maxMetadataStringLength": "1000"})
+    caplog.set_level(logging.INFO, "tillgate")
+    plans = []
+    with plans_run(spark, plans):
+        spark_rows(QUERIES[name](spark, sample_dir))
+    assert sum(plan.count("raw_transactions.parquet") for plan in plans) == 1
+    assert "accepted" in caplog.text
+
+
 def test_counting_accepted_rows_reads_only_what_the_rules_need(spark, sample_dir, plan_of):
     plan = plan_of(quality_counts(tagged_rows(spark, sample_dir)).select("file_id", "accepted_rows"))
     read = re.findall(r"(\w+):string", plan.split("ReadSchema")[1])

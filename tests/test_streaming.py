@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import csv_file, csv_line, frame, merchant, upload
+from tests.builders import arrow_table, at, csv_file, csv_line, frame, merchant, stored, submitted, upload
 from tests.comparison import assert_same_rows, spark_rows, sql_rows
+from tests.measuring import records_read
 from tillgate.jobs.bucket import Bucket
+from tillgate.plans.workspace import scratch_folder
 from tillgate.queries import streams
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.tables import read_table, stream_table
@@ -65,6 +67,36 @@ def test_shuffled_batches_and_a_replay_do_not_change_the_result(spark, awkward_d
     assert_same_rows(spark_rows(run().select(*expected[0])), expected)
 
 
+def fresh_rows(table: str, numbers: range) -> list[dict]:
+    """Rows that share no file, id, card or job."""
+    if table == "job_events":
+        return [{"job_id": n, "seq": 0, "status": "PROCESSING", "changed_at": at(n)} for n in numbers]
+    if table == "stored_transactions":
+        return [stored(id=n, card_id=str(n)) for n in numbers]
+    return [submitted(f"{n}_1.csv", id=str(n)) for n in numbers]
+
+
+@pytest.mark.parametrize("job", list(STREAMS)[2:], ids=lambda job: job.__name__)
+def test_a_small_batch_reads_no_more_after_the_table_has_grown(spark, empty_dir, tmp_path, job):
+    table, read = STREAMS[job][0], []
+    (tmp_path / f"{table}.parquet").mkdir()
+    ledger = [read_table(spark, empty_dir, "job_info")] if job is track_job_status else []
+    for n, numbers in enumerate([range(1, 40_000, 2000), range(0, 40_000, 10), range(2, 40_000, 2000)]):
+        pq.write_table(arrow_table(table, fresh_rows(table, numbers)), tmp_path / f"{table}.parquet" / f"{n}.parquet")
+        with records_read(spark, read):
+            job(stream_table(spark, str(tmp_path), table), *ledger, str(tmp_path / "out")).drain()
+    assert 20 <= read[2] <= read[0] + 10 < 200
+
+
+def test_a_job_with_a_flood_of_events_is_not_matched_pair_by_pair(spark, tmp_path):
+    """All pairs of starts and outcomes in these few minutes would be a hundred million."""
+    events = [{"job_id": 1, "seq": n, "status": "PROCESSING", "changed_at": at(n / 100)} for n in range(20_000)]
+    events[1::2] = [event | {"status": "PROCESSED"} for event in events[1::2]]
+    pq.write_table(arrow_table("job_events", events), tmp_path / "job_events.parquet")
+    outcomes = streams.stream_processing_timeouts(spark, str(tmp_path))
+    assert outcomes.where("ended_at = started_at + INTERVAL '0.01' SECOND").count() == 10_000
+
+
 def test_a_stream_refuses_to_go_on_with_a_table_whose_checkpoint_is_gone(spark, awkward_dir, tmp_path):
     KeyedTable(spark, str(tmp_path / "table"), "id bigint", ["id"]).merge(spark.range(1))
     with pytest.raises(RuntimeError, match="checkpoint .* is gone"):
@@ -110,12 +142,30 @@ def test_the_continuous_flow_survives_a_stop_and_takes_a_file_sent_again(spark,
     assert (bucket.reports.history().count(), bucket.ledger.history().count()) == (4, 4 * 5)
 
 
-def test_an_upload_overwritten_during_a_stop_is_ingested_once(spark, tmp_path, monkeypatch):
-    upload_in_order(tmp_path, "7_1.csv")
+def overwrite_during_a_stop(root: Path, monkeypatch, run, stop_in: str):
+    """Stop a watcher just before it writes to a table, send its file again, and return the next run's result."""
+    upload_in_order(root, "7_1.csv")
+    merge = KeyedTable.merge
     with monkeypatch.context() as patch:
-        patch.setattr(KeyedTable, "merge", lambda *_, **__: 1 / 0)
+        patch.setattr(KeyedTable, "merge", lambda t, *a, **k: 1 / 0 if t.path.endswith(stop_in) else merge(t, *a, **k))
         with pytest.raises(StreamingQueryException, match="division by zero"):
-            watch_and_ingest(spark, str(tmp_path)).drain()
-    upload(tmp_path, {"7_1.csv": csv_file(csv_line(id="9"))})
-    watch_and_ingest(spark, str(tmp_path)).drain()
-    assert [row.id for row in ingested_rows(Bucket(spark, str(tmp_path))).read().collect()] == ["9"]
+            run().drain()
+    upload(root, {"7_1.csv": csv_file(csv_line(id="8"), csv_line(id="9"))})
+    return run().drain().collect()
+
+
+@pytest.mark.parametrize("stop_in", ["ingested_rows", "ingested_files"])
+def test_an_upload_overwritten_during_a_stop_is_ingested_once(spark, tmp_path, monkeypatch, stop_in):
+    files = overwrite_during_a_stop(tmp_path, monkeypatch, lambda: watch_and_ingest(spark, str(tmp_path)), stop_in)
+    assert [(row.file_id, row.ingested_rows) for row in files] == [("7_1.csv", 2)]
+    assert sorted(row.id for row in ingested_rows(Bucket(spark, str(tmp_path))).read().collect()) == ["8", "9"]
+
+
+def test_an_upload_overwritten_during_a_stop_gets_one_job_and_one_report(spark, tmp_path, monkeypatch):
+    bucket, directory = Bucket(spark, str(tmp_path)), frame(spark, "merchant_info", [merchant("7")])
+    workspace = Path(scratch_folder(spark).removeprefix("file:")).parent
+    staged = set(workspace.glob("stage-*"))
+    jobs = overwrite_during_a_stop(tmp_path, monkeypatch, lambda: watch_and_report(spark, bucket.root, directory), "ledger")
+    assert [(job.status, job.loaded_rows) for job in jobs] == [("INGESTION COMPLETE", 2)]
+    assert (bucket.ledger.read().count(), bucket.reports.history().count()) == (1, 1)
+    assert set(workspace.glob("stage-*")) == staged

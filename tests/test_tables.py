@@ -8,6 +8,7 @@ from tillgate.operators.summary import quality_counts
 from tillgate.operators.validation import validate
 from tillgate.sources.file_table import FileTable
 from tillgate.sources.keyed_table import KeyedTable
+from tillgate.sources.objects import ObjectStore
 from tillgate.sources.transactions import TransactionTable
 
 SCHEMA = "key string, value int"
@@ -17,14 +18,17 @@ def contents(rows) -> list[tuple]:
     return sorted(map(tuple, rows.collect()), key=repr)
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 100])
-def test_merges_insert_replace_and_remove(spark, tmp_path, snapshot_every):
-    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every)
+@pytest.mark.parametrize("fan_in", [2, 100])
+def test_merges_insert_replace_and_remove(spark, tmp_path, fan_in):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], fan_in)
     steps = [
         ({"a": 1, "b": 1, None: 1}, []),
         ({"b": 2, None: 2}, ["a", "b"]),
         ({"c": 3}, ["x"]),
         ({"a": 4}, ["c", None]),
+        ({"d": 5}, []),
+        ({}, ["b"]),
+        ({"c": 7}, []),
     ]
     expected = {}
     assert contents(table.read()) == []
@@ -33,12 +37,33 @@ def test_merges_insert_replace_and_remove(spark, tmp_path, snapshot_every):
         table.merge(spark.createDataFrame(list(rows.items()), SCHEMA), removals)
         expected = {key: value for key, value in expected.items() if key not in removed} | rows
         assert contents(table.read()) == sorted(expected.items(), key=repr)
-        wanted = spark.createDataFrame([("a",), ("c",), ("c",)], "key string")
-        assert contents(table.rows_for(wanted)) == [(key, expected[key]) for key in "ac" if key in expected]
-        assert contents(table.batch(number)) == sorted(rows.items(), key=repr)
+        assert contents(table.last_batch()) == sorted(rows.items(), key=repr)
     assert table.history().count() == sum(len(rows) for rows, _ in steps)
 
 
+def test_a_replayed_merge_takes_the_place_of_its_first_attempt(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for number, first in [(0, 0), (1, 10), (1, 20), (2, 30)]:
+        table.merge(spark.range(first, first + 1), number=number)
+    assert contents(table.read()) == contents(table.history().select("id")) == [(0,), (20,), (30,)]
+    with pytest.raises(ValueError, match="past batch 1"):
+        table.merge(spark.range(1), number=1)
+
+
+def test_calls_to_the_store_do_not_grow_with_past_merges(spark, tmp_path, monkeypatch):
+    table, calls, counts = KeyedTable(spark, str(tmp_path), "id bigint", ["id"], fan_in=3), [], []
+    locate = ObjectStore.relative_path
+    monkeypatch.setattr(ObjectStore, "relative_path", lambda store, key: calls.append(key) or locate(store, key))
+    for number in range(20):
+        calls.clear()
+        table.merge(spark.range(number, number + 1, numPartitions=1))
+        table.history()
+        assert len(table.read().inputFiles()) <= 6
+        counts.append(len(calls))
+    assert counts[1:] == counts[1:2] * 19
+    assert table.read().count() == 20
+
+
 def test_a_merge_that_fails_changes_nothing(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
     table.merge(spark.createDataFrame([("a", 1)], SCHEMA))
@@ -62,6 +87,9 @@ def test_a_load_replaces_its_file_wholly_or_not_at_all(spark, tmp_path):
     table.import_history(frame(spark, "stored_transactions", [stored(id=0)]))
     assert load(submitted("a", 1, id="1"), submitted("a", 2, id="1"), submitted("b", id="2")) == ([0, 1, 1, 2], [])
     assert load(submitted("a", 1, id="3"), submitted("a", 2, id="TX-4")) == ([0, 1, 1, 2], ["a"])
+    table.merge_loads()
+    assert len({path.rsplit("/", 1)[0] for path in table.read().inputFiles() if "load_id=" in path}) == 1
+    assert load() == ([0, 1, 1, 2], ["a"])
     assert load(submitted("a", 1, id="3"), submitted("a", 2, id="TX-4", amount=None)) == ([0, 2, 3], [])
     assert load(submitted("b", amount=None)) == ([0, 3], [])
 

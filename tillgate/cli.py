@@ -8,9 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.jobs.bucket import Bucket
-from tillgate.jobs.deliver import DEFAULT_RECIPIENT, DEFAULT_SENDER, deliver_reports
+from tillgate.jobs.deliver import DEFAULT_SENDER, Mailing, deliver_reports
 from tillgate.jobs.flow import ingest, resume
 from tillgate.jobs.process import process_received
+from tillgate.jobs.rebuild import rebuild_outputs
 from tillgate.jobs.register import register_landed_files
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
@@ -49,17 +50,22 @@ def _parser() -> argparse.ArgumentParser:
 
     job("register", _register, dated=True)
     job("process", _process)
-    job("report", _report, merchants=True)
-    job("ingest", _ingest, merchants=True, dated=True)
-    job("resume", _resume, merchants=True)
-    job("status", _status)
-    job("audit", _audit)
-
+    report = job("report", _report, merchants=True)
+    whole_run = job("ingest", _ingest, merchants=True, dated=True)
+    recovery = job("resume", _resume, merchants=True)
     deliver = job("deliver", _deliver)
-    deliver.add_argument("--sender", default=DEFAULT_SENDER)
-    deliver.add_argument("--recipient", default=DEFAULT_RECIPIENT, help="may contain {merchant_id}")
-
     watch = job("watch", _watch, merchants=True)
+    job("status", _status)
+    job("audit", _audit)
+    job("rebuild", _rebuild, merchants=True)
+    job("merge-loads", _merge_loads)
+
+    for command in (report, whole_run, recovery, deliver, watch):
+        purpose = "merchants' mail addresses, as a Parquet table; with it, PDFs and mails are written"
+        command.add_argument("--contacts", required=command is deliver, help=purpose)
+        command.add_argument("--sender", default=DEFAULT_SENDER)
+    for command in (whole_run, watch):
+        command.add_argument("--backlog", action="store_true", help="also work off jobs taken over from another ledger")
     watch.add_argument("--every", default="1 minute", help="the time between polls")
     watch.add_argument("--files-per-poll", type=int, default=FILES_PER_POLL)
 
@@ -76,6 +82,12 @@ def _directory(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS["merchant_info"]).parquet(args.merchants)
 
 
+def _mailing(spark: SparkSession, args: argparse.Namespace) -> Mailing | None:
+    if not args.contacts:
+        return None
+    return Mailing(spark.read.schema(TABLE_SCHEMAS["merchant_contacts"]).parquet(args.contacts), args.sender)
+
+
 def _print_statuses(jobs: DataFrame) -> None:
     counts = sorted(jobs.groupBy("status").count().collect())
     print("\n".join(f"{count:>10} {status}" for status, count in counts) or "No jobs")
@@ -93,17 +105,18 @@ def _process(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the reports of processed jobs and close them."""
-    _print_statuses(report_processed(spark, args.root, _directory(spark, args)))
+    _print_statuses(report_processed(spark, args.root, _directory(spark, args), mailing=_mailing(spark, args)))
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register, process and report in one run."""
-    _print_statuses(ingest(spark, args.root, _directory(spark, args), args.run_date))
+    options = {"mailing": _mailing(spark, args), "backlog": args.backlog}
+    _print_statuses(ingest(spark, args.root, _directory(spark, args), args.run_date, **options))
 
 
 def _resume(spark: SparkSession, args: argparse.Namespace) -> None:
     """Finish the jobs that a stop left half done."""
-    _print_statuses(resume(spark, args.root, _directory(spark, args)))
+    _print_statuses(resume(spark, args.root, _directory(spark, args), mailing=_mailing(spark, args)))
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -129,13 +142,26 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the PDF and the mail of every report that has none."""
-    deliveries = deliver_reports(Bucket(spark, args.root), args.sender, args.recipient)
-    print(f"{deliveries.count()} reports have a document and a mail")
+    deliveries = deliver_reports(Bucket(spark, args.root), _mailing(spark, args))
+    print(f"{deliveries.count()} reports have been delivered")
+
+
+def _rebuild(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the outputs and PDFs that the ledger implies but the bucket lacks."""
+    bucket = Bucket(spark, args.root)
+    outcomes = rebuild_outputs(bucket, list_objects(spark, bucket.store), _directory(spark, args))
+    _print_statuses(outcomes.withColumnRenamed("outcome", "status"))
+
+
+def _merge_loads(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the many small loads of the transactions table as one."""
+    Bucket(spark, args.root).transactions.merge_loads()
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Ingest files as they land, until stopped."""
-    live = watch_and_report(spark, args.root, _directory(spark, args), args.files_per_poll, args.every)
+    options = {"mailing": _mailing(spark, args), "backlog": args.backlog}
+    live = watch_and_report(spark, args.root, _directory(spark, args), args.files_per_poll, args.every, **options)
     live.query.awaitTermination()
 
 

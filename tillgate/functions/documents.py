@@ -3,8 +3,9 @@
 import textwrap
 from collections.abc import Sequence
 from email.message import EmailMessage
-from email.policy import SMTP
+from email.policy import SMTPUTF8
 
+# The subject and text by which merchants know the mail.
 MAIL_SUBJECT = "Data Submission Report"
 MAIL_TEXT = "Please find the attached report."
 
@@ -48,8 +49,10 @@ def _assemble(objects: Sequence[bytes]) -> bytes:
 
 def report_mail(sender: str, recipient: str, report_name: str, document: bytes) -> bytes:
     """A message with the report attached, ready to be handed to a mail relay."""
-    message = EmailMessage(SMTP)
-    message["From"], message["To"], message["Subject"] = sender, recipient, MAIL_SUBJECT
+    message = EmailMessage(SMTPUTF8.clone(refold_source="none"))
+    message["From"], message["Subject"] = sender, MAIL_SUBJECT
+    # Addresses go in as the merchant gave them, for the relay to judge, but may not start a header of their own.
+    message.set_raw("To", " ".join(recipient.splitlines()))
     message.set_content(MAIL_TEXT)
     message.add_attachment(document, "application", "pdf", filename=" ".join(report_name.splitlines()))
     return message.as_bytes()

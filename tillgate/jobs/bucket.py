@@ -14,13 +14,15 @@ from tillgate.sources.objects import open_store
 from tillgate.sources.submissions import Submissions, read_files
 from tillgate.sources.transactions import TransactionTable
 
-_COUNTS = dict.fromkeys(("job_id", "size_bytes", "loaded_rows", *JOB_COUNTERS), "bigint")
+_COUNTS = dict.fromkeys(("job_id", "document_job_id", "size_bytes", "loaded_rows", *JOB_COUNTERS), "bigint")
 _TIMES = dict.fromkeys(("changed_at", "modified_at"), "timestamp_ntz")
 
-# A job also records when its status changed, which upload it stands for, where it failed, and what was counted.
-_JOB_DETAILS = ("changed_at", "modified_at", "size_bytes", "failed_step", *JOB_COUNTERS, "loaded_rows")
+# A job also records when its status changed, how it came here and for which upload, where it failed, and its counts.
+_JOB_DETAILS = ("changed_at", "origin", "modified_at", "size_bytes", "failed_step", *JOB_COUNTERS, "loaded_rows")
 LEDGER_SCHEMA = f"{TABLE_SCHEMAS['job_info']}, {declare(_JOB_DETAILS, _COUNTS | _TIMES)}"
 REPORTS_SCHEMA = declare(("job_id", "file_id", "merchant_id", *REPORT_CONTENT), _COUNTS)
+DELIVERY_DETAILS = ("document_key", "document_job_id", "recipient", "mail_key", "subject")
+DELIVERIES_SCHEMA = declare(("job_id", *DELIVERY_DETAILS), _COUNTS)
 
 
 class Bucket:
@@ -35,6 +37,7 @@ class Bucket:
         self.root = self.store.root
         self.ledger = KeyedTable(spark, self.table_path("ledger"), LEDGER_SCHEMA, ["job_id"])
         self.reports = KeyedTable(spark, self.table_path("reports"), REPORTS_SCHEMA, ["job_id"])
+        self.deliveries = KeyedTable(spark, self.table_path("deliveries"), DELIVERIES_SCHEMA, ["job_id"])
         self.transactions = TransactionTable(spark, self.table_path("transactions"))
         self._parsed = parsed
 
@@ -42,7 +45,8 @@ class Bucket:
         return f"{self.root}/{zones.TABLES}{name}"
 
     def jobs_in(self, *statuses: str) -> DataFrame:
-        return self.ledger.read().where(F.col("status").isin(*statuses))
+        """The jobs that now have one of the statuses, read from the ledger once."""
+        return stage(self.ledger.read().where(F.col("status").isin(*statuses)))
 
     def job_events(self) -> DataFrame:
         """Every status change that the ledger has recorded, in the form that ``operators.monitoring`` takes."""
@@ -55,17 +59,12 @@ class Bucket:
         return self.ledger.merge(jobs.withColumn("changed_at", F.lit(now).cast("timestamp_ntz")))
 
     def claim(self, jobs: DataFrame) -> DataFrame:
-        """Mark jobs as being worked on, unless they are already, and return them as the ledger now has them."""
-        jobs = stage(jobs)
+        """Mark written jobs as being worked on, unless they are already; returns them as the ledger now has them."""
         waiting = jobs.where(claimed_status().isNotNull())
         if not waiting.isEmpty():
             self.record(waiting.withColumn("status", claimed_status()))
         return jobs.withColumn("status", F.coalesce(claimed_status(), "status"))
 
     def submissions(self, jobs: DataFrame) -> Submissions:
-        """The readable files of these jobs, with their rows. CSV is parsed once, however many steps use the rows."""
-        files = jobs.select("file_id").distinct()
-        if self._parsed:
-            return self._parsed.only(files)
-        readable, rows = read_files(self.store, files, zones.INPUT)
-        return Submissions(readable, stage(rows))
+        """The readable files of these jobs, with their rows."""
+        return self._parsed.only(jobs) if self._parsed else read_files(self.store, jobs, zones.INPUT)

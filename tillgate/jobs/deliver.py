@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,42 +12,60 @@ from tillgate.functions.documents import MAIL_SUBJECT, report_mail, text_pdf
 from tillgate.functions.names import key_in
 from tillgate.functions.rules import RULES
 from tillgate.jobs.bucket import Bucket
+from tillgate.operators.directory import recipients
 from tillgate.plans.joins import lookup, without_key_in
 from tillgate.plans.tasks import flat_map, spread
-from tillgate.sources.keyed_table import KeyedTable
+from tillgate.plans.workspace import stage
 from tillgate.sources.objects import ObjectStore
 
-# The directory holds no addresses. These defaults lie in a domain that is reserved for examples.
+# This default lies in a domain that is reserved for examples.
 DEFAULT_SENDER = "data-quality@tillgate.example"
-DEFAULT_RECIPIENT = "merchant-{merchant_id}@merchants.example"
 
-_DELIVERIES_SCHEMA = (
-    "job_id bigint, file_id string, merchant_id string, recipient string, "
-    "document_key string, document_bytes bigint, mail_key string"
-)
 
+class Mailing(NamedTuple):
+    """Who gets the reports: ``contacts`` has any number of ``email`` rows per ``merchant_id``."""
 
-def deliver_reports(bucket: Bucket, sender: str = DEFAULT_SENDER, recipient: str = DEFAULT_RECIPIENT) -> DataFrame:
-    """Write the PDF and the mail of every report that has none yet, and return the table of all deliveries.
+    contacts: DataFrame
+    sender: str = DEFAULT_SENDER
 
-    ``{merchant_id}`` in ``recipient`` stands for the report's merchant. Every job gets its own mail; where jobs
-    share a report name, the PDF in the reports zone is that of the newest.
+
+def deliver_reports(bucket: Bucket, mailing: Mailing) -> DataFrame:
+    """Deliver every written report that has not been yet, and return the table of all deliveries."""
+    deliver(bucket, bucket.reports.read(), mailing)
+    return bucket.deliveries.read()
+
+
+def deliver(bucket: Bucket, reports: DataFrame, mailing: Mailing) -> DataFrame:
+    """Write and record the PDF and mail of those ``reports`` that have none. Returns the ``job_id`` of failures.
+
+    Every job whose merchant has an address gets a mail with its own PDF. Where jobs share a report name, the PDF in
+    the reports zone is that of the newest, ``document_job_id``.
     """
-    deliveries = KeyedTable(bucket.spark, bucket.table_path("deliveries"), _DELIVERIES_SCHEMA, ["job_id"])
-    reports = bucket.reports.read()
-    newest = reports.groupBy("report_name").agg(F.max("job_id").alias("newest_job"))
-    due = lookup(without_key_in(reports, deliveries.read(), "job_id"), newest, "report_name").select(
-        "job_id",
-        "file_id",
-        "merchant_id",
-        F.replace(F.lit(recipient), F.lit("{merchant_id}"), F.url_encode("merchant_id")).alias("recipient"),
-        "report_name",
-        key_in(zones.REPORTS, "report_name").alias("document_key"),
-        F.expr("job_id = newest_job").alias("is_newest"),
-        _report_text().alias("text"),
+    newest = reports.groupBy("report_name").agg(F.max("job_id").alias("document_job_id"))
+    due = lookup(without_key_in(reports, bucket.deliveries.read(), "job_id"), newest, "report_name")
+    mailed = F.isnotnull("recipient")
+    planned = stage(
+        lookup(due, recipients(mailing.contacts), "merchant_id").withColumns(
+            {
+                "document_key": key_in(zones.REPORTS, "report_name"),
+                "mail_key": F.when(mailed, F.format_string(f"{zones.OUTBOX}%d.eml", "job_id")),
+                "subject": F.when(mailed, MAIL_SUBJECT),
+            }
+        )
     )
-    deliveries.merge(flat_map(spread(due, "job_id"), partial(_deliver, bucket.store, sender), _DELIVERIES_SCHEMA))
-    return deliveries.read()
+    own_document = F.when(F.col("job_id") == F.col("document_job_id"), F.col("document_key"))
+    failed = write_documents(bucket.store, planned.withColumn("document_key", own_document), mailing.sender)
+    bucket.deliveries.merge(without_key_in(planned, failed, "job_id"))
+    return failed
+
+
+def write_documents(store: ObjectStore, reports: DataFrame, sender: str = DEFAULT_SENDER) -> DataFrame:
+    """Write each report's PDF at its ``document_key`` and its mail at its ``mail_key``, unless that key is null.
+
+    Returns the ``job_id`` of the reports for which this lastingly failed.
+    """
+    orders = reports.select("job_id", "document_key", "mail_key", "recipient", "report_name", _report_text())
+    return stage(flat_map(spread(orders, "job_id"), partial(_write_report, store, sender), "job_id bigint"))
 
 
 def _report_text() -> Column:
@@ -70,13 +89,18 @@ def _report_text() -> Column:
         figure("Accepted", "accepted_rows"),
         figure("Rejected", "rejected_rows"),
         *[figure(f"  {rule.reason}", rule.counter) for rule in RULES],
-    )
+    ).alias("text")
+
+
+def _write_report(store: ObjectStore, sender: str, *order) -> Iterator[tuple]:
+    job_id, document_key, mail_key, recipient, report_name, text = order
+    document = text_pdf(text.splitlines())
 
+    def write() -> None:
+        if document_key:
+            store.write(document_key, [document])
+        if mail_key:
+            store.write(mail_key, [report_mail(sender, recipient, report_name, document)])
 
-def _deliver(store: ObjectStore, sender: str, *report) -> Iterator[tuple]:
-    job_id, file_id, merchant_id, recipient, report_name, document_key, is_newest, text = report
-    document, mail_key = text_pdf(text.splitlines()), f"{zones.OUTBOX}{job_id}.eml"
-    if is_newest:
-        store.write(document_key, [document])
-    store.write(mail_key, [report_mail(sender, recipient, report_name, document)])
-    yield job_id, file_id, merchant_id, recipient, document_key, len(document), mail_key
+    if store.lasting_error(write):
+        yield (job_id,)

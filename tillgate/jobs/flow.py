@@ -7,45 +7,83 @@ from pyspark.sql import functions as F
 
 from tillgate import statuses
 from tillgate.jobs.bucket import Bucket
+from tillgate.jobs.deliver import Mailing
 from tillgate.jobs.process import process_jobs
-from tillgate.jobs.register import register_landed_files
+from tillgate.jobs.register import LANDED, register_landed_files
 from tillgate.jobs.report import report_jobs
 from tillgate.operators.ledger import JOB_COUNTERS
-from tillgate.plans.workspace import stage
+from tillgate.plans.workspace import stage_counted
 from tillgate.sources.submissions import Submissions
 
 
-def ingest(spark: SparkSession, root: str, directory: DataFrame, run_date: date | None = None) -> DataFrame:
-    """Take every file in the landing folder of ``root`` through all three stages; returns ``upload_jobs``."""
-    register_landed_files(spark, root, run_date)
+def ingest(
+    spark: SparkSession,
+    root: str,
+    directory: DataFrame,
+    run_date: date | None = None,
+    *,
+    mailing: Mailing | None = None,
+    backlog: bool = False,
+    parsed: Submissions | None = None,
+) -> DataFrame:
+    """Take every file in the landing folder of ``root`` through all three stages; returns ``own_jobs``.
+
+    With a ``mailing``, a job is complete only once its PDF and mail are written. With ``backlog``, the waiting jobs
+    taken over from another ledger are worked off first, from ``parsed`` if their files are not in the input zone.
+    Half-done jobs are finished before any upload is admitted, since an upload may replace their file.
+    """
     bucket = Bucket(spark, root)
-    finish_uploads(bucket, directory)
-    return upload_jobs(bucket)
+    if backlog:
+        finish_backlog(Bucket(spark, root, parsed), directory, mailing)
+    finish_uploads(bucket, directory, mailing)
+    finish_jobs(bucket, register_landed_files(spark, root, run_date), directory, mailing)
+    return own_jobs(bucket)
 
 
-def upload_jobs(bucket: Bucket) -> DataFrame:
-    """The jobs of the files that landed in this bucket, with zeros for what was never counted."""
-    return _of_uploads(bucket.ledger.read()).fillna(0, [*JOB_COUNTERS, "loaded_rows"])
+def own_jobs(bucket: Bucket) -> DataFrame:
+    """The jobs that landed in this bucket or were worked off as its backlog, with zeros for what was never counted."""
+    return bucket.ledger.read().where(F.isnotnull("origin")).fillna(0, [*JOB_COUNTERS, "loaded_rows"])
 
 
-def finish_uploads(bucket: Bucket, directory: DataFrame) -> None:
-    """Bring every upload's job to its end, including those that an earlier run left half done."""
-    process_jobs(bucket, bucket.claim(_of_uploads(bucket.jobs_in(statuses.RECEIVED, statuses.PROCESSING))))
-    report_jobs(bucket, bucket.claim(_of_uploads(bucket.jobs_in(statuses.PROCESSED, statuses.REPORTING))), directory)
+def finish_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame, mailing: Mailing | None = None) -> None:
+    """Bring written ledger entries to their end. They go from stage to stage without the ledger being read."""
+    status = F.col("status")
+    processed = process_jobs(bucket, bucket.claim(jobs.where(status.isin(statuses.RECEIVED, statuses.PROCESSING))))
+    to_report = processed.unionByName(jobs).where(status.isin(statuses.PROCESSED, statuses.REPORTING))
+    report_jobs(bucket, bucket.claim(to_report), directory, mailing)
 
 
-def resume(spark: SparkSession, root: str, directory: DataFrame, parsed: Submissions | None = None) -> DataFrame:
-    """Finish the jobs that the ledger shows as being worked on, and return them with ``resumed_from``."""
-    bucket = Bucket(spark, root, parsed)
-    interrupted = stage(bucket.jobs_in(statuses.PROCESSING, statuses.REPORTING))
+def finish_uploads(bucket: Bucket, directory: DataFrame, mailing: Mailing | None = None) -> None:
+    """Finish the uploads that an earlier run registered or left half done."""
+    unfinished = F.col("status").isin(*statuses.UNFINISHED) & (F.col("origin") == LANDED)
+    jobs, count = stage_counted(bucket.ledger.read().where(unfinished))
+    if count:
+        finish_jobs(bucket, jobs, directory, mailing)
+
+
+def finish_backlog(bucket: Bucket, directory: DataFrame, mailing: Mailing | None = None) -> None:
+    """Finish the waiting jobs taken over from another ledger, whose status then becomes their ``origin``.
+
+    Such a job that is being worked on and has no origin is another worker's, and is left alone.
+    """
     status = F.col("status")
-    processed = process_jobs(bucket, interrupted.where(status == statuses.PROCESSING))
-    to_report = processed.unionByName(interrupted).where(status.isin(statuses.PROCESSED, statuses.REPORTING))
-    report_jobs(bucket, bucket.claim(to_report), directory)
-    finished = bucket.ledger.read().join(interrupted.select("job_id", status.alias("resumed_from")), "job_id")
-    return finished.fillna({"loaded_rows": 0})
+    origin = F.coalesce("origin", F.when(status.isin(statuses.RECEIVED, statuses.PROCESSED), status))
+    taken_over = bucket.ledger.read().withColumn("origin", origin).where(F.col("origin") != LANDED)
+    jobs, count = stage_counted(taken_over.where(status.isin(*statuses.UNFINISHED)))
+    if count:
+        finish_jobs(bucket, jobs, directory, mailing)
 
 
-def _of_uploads(jobs: DataFrame) -> DataFrame:
-    """Leave out jobs taken over from another ledger, whose files never landed here."""
-    return jobs.where(F.isnotnull("modified_at"))
+def resume(
+    spark: SparkSession,
+    root: str,
+    directory: DataFrame,
+    parsed: Submissions | None = None,
+    mailing: Mailing | None = None,
+) -> DataFrame:
+    """Finish the jobs that the ledger shows as being worked on, and return them with ``resumed_from``."""
+    bucket = Bucket(spark, root, parsed)
+    interrupted = bucket.jobs_in(statuses.PROCESSING, statuses.REPORTING)
+    finish_jobs(bucket, interrupted, directory, mailing)
+    finished = bucket.ledger.read().join(interrupted.selectExpr("job_id", "status AS resumed_from"), "job_id")
+    return finished.fillna({"loaded_rows": 0})

@@ -1,24 +1,27 @@
 """The first stage: take uploads out of the landing folder and enter them in the ledger."""
 
-from contextlib import suppress
+from collections.abc import Iterator
 from datetime import date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillgate import zones
 from tillgate.jobs.bucket import Bucket
 from tillgate.operators.ledger import new_jobs
 from tillgate.plans.joins import without_key_in
 from tillgate.plans.tasks import flat_map, for_each, spread
+from tillgate.plans.workspace import stage_counted
 from tillgate.sources.objects import ObjectStore, list_objects
 from tillgate.sources.submissions import files_in
 
 # What tells one upload from another: a file sent again has the same name but another time.
 UPLOAD = ("file_id", "modified_at", "size_bytes")
+UPLOAD_SCHEMA = "file_id string, modified_at timestamp_ntz, size_bytes bigint"
 
-# What a file system raises when a name is wanted for a file but is a folder's, or the other way about.
-_NAME_CLASHES = (FileExistsError, IsADirectoryError, NotADirectoryError)
+# The origin of a job whose file came through the landing folder.
+LANDED = "LANDED"
 
 
 def register_landed_files(spark: SparkSession, root: str, run_date: date | None = None) -> DataFrame:
@@ -31,42 +34,47 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
     """Copy arrivals to the input zone, give each a job, and move them to the archive.
 
     The order makes a stop harmless. A file leaves the landing folder only once it has a job, and one that is
-    found there with a job already is archived without getting another.
+    found there with a job already is archived without getting another. An upload that was replaced since it was
+    listed gets no job; its successor does, in the next run.
     """
     uploads = arrivals.select(*UPLOAD)
     ledger = bucket.ledger.read()
-    if uploads.isEmpty():
-        return ledger.limit(0)
-    entries = new_jobs(without_key_in(uploads, ledger, *UPLOAD), ledger, run_date or date.today())
-    for_each(entries.select("file_id"), partial(_copy_to_input, bucket.store))
-    entries = bucket.record(entries)
+    unknown = spread(without_key_in(uploads, ledger.where(F.col("origin") == LANDED), *UPLOAD), "file_id")
+    copies = flat_map(unknown, partial(_copy_to_input, bucket.store), f"{UPLOAD_SCHEMA}, copied boolean")
+    admitted, count = stage_counted(copies.withColumn("origin", F.lit(LANDED)))
+    entries = ledger.limit(0)
+    if count:
+        failed_step = F.coalesce("failed_step", F.when(~F.col("copied"), "copy"))
+        jobs = new_jobs(admitted, ledger, run_date or date.today())
+        entries = bucket.record(jobs.withColumn("failed_step", failed_step))
     archive(bucket.store, uploads)
     return entries
 
 
 def archive(store: ObjectStore, uploads: DataFrame) -> None:
-    """Move uploads from the landing folder to the archive. Repeating this does nothing."""
-    for_each(uploads.select(*UPLOAD), partial(_move_to_archive, store))
+    """Move uploads from the landing folder to the archive. One that cannot be moved stays for the next run."""
+    for_each(uploads.select(*UPLOAD), partial(store.lasting_error, _move_to_archive, store))
 
 
 def still_landed(store: ObjectStore, uploads: DataFrame) -> DataFrame:
-    """The ``file_id`` of those uploads that have been neither moved nor overwritten since they were listed."""
+    """Those uploads that have been neither moved nor overwritten since they were listed."""
 
-    def check(file_id, modified_at, size_bytes):
-        return [(file_id,)] if _is_landed(store, file_id, modified_at, size_bytes) else []
+    def check(*upload):
+        return [upload] if _is_landed(store, *upload) else []
 
-    return flat_map(spread(uploads.select(*UPLOAD), "file_id"), check, "file_id string")
+    return flat_map(spread(uploads.select(*UPLOAD), "file_id"), check, UPLOAD_SCHEMA)
 
 
 def _is_landed(store: ObjectStore, file_id: str, modified_at: datetime, size_bytes: int) -> bool:
     return store.find(zones.LANDING + file_id) == (zones.LANDING + file_id, modified_at, size_bytes)
 
 
-def _copy_to_input(store: ObjectStore, file_id: str) -> None:
-    """A file whose name clashes is left uncopied, so that its own job fails and no other."""
-    if store.find(zones.LANDING + file_id):
-        with suppress(*_NAME_CLASHES):
-            store.copy(zones.LANDING + file_id, zones.INPUT + file_id)
+def _copy_to_input(store: ObjectStore, file_id: str, *listed) -> Iterator[tuple]:
+    """The upload and whether it could be copied, if it was as listed both before and after."""
+    if _is_landed(store, file_id, *listed):
+        error = store.lasting_error(store.copy, zones.LANDING + file_id, zones.INPUT + file_id)
+        if _is_landed(store, file_id, *listed):
+            yield file_id, *listed, error is None
 
 
 def _move_to_archive(store: ObjectStore, file_id: str, modified_at: datetime, size_bytes: int) -> None:
@@ -74,12 +82,5 @@ def _move_to_archive(store: ObjectStore, file_id: str, modified_at: datetime, si
     if not _is_landed(store, file_id, modified_at, size_bytes):
         return
     if earlier := store.find(zones.ARCHIVE + file_id):
-        store.copy(earlier.object_key, _dated_key(file_id, earlier.modified_at))
-    try:
-        store.move(zones.LANDING + file_id, zones.ARCHIVE + file_id)
-    except _NAME_CLASHES:
-        store.move(zones.LANDING + file_id, _dated_key(file_id, modified_at))
-
-
-def _dated_key(file_id: str, modified_at: datetime) -> str:
-    return f"{zones.EARLIER_UPLOADS}{modified_at:%Y%m%dT%H%M%S%f}/{file_id}"
+        store.copy(earlier.object_key, f"{zones.EARLIER_UPLOADS}{earlier.modified_at:%Y%m%dT%H%M%S%f}/{file_id}")
+    store.move(zones.LANDING + file_id, zones.ARCHIVE + file_id)

@@ -5,28 +5,39 @@ from pyspark.sql import functions as F
 
 from tillgate import statuses
 from tillgate.jobs.bucket import Bucket
-from tillgate.operators.ledger import report_outcomes, with_counts
+from tillgate.jobs.deliver import Mailing, deliver
+from tillgate.operators.ledger import REPORT_CONTENT, report_outcomes, with_counts
 from tillgate.operators.summary import quality_counts, with_empty_files
 from tillgate.operators.validation import validate
-from tillgate.plans.joins import without_key_in
-from tillgate.plans.workspace import stage
+from tillgate.plans.joins import with_key_in, without_key_in
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.sources.submissions import Submissions
 
 
 def report_processed(
-    spark: SparkSession, root: str, directory: DataFrame, parsed: Submissions | None = None
+    spark: SparkSession,
+    root: str,
+    directory: DataFrame,
+    parsed: Submissions | None = None,
+    mailing: Mailing | None = None,
 ) -> DataFrame:
     """Report on every processed job of the bucket at ``root``, and return those jobs with their reports."""
     bucket = Bucket(spark, root, parsed)
-    return report_jobs(bucket, bucket.claim(bucket.jobs_in(statuses.PROCESSED)), directory)
+    return report_jobs(bucket, bucket.claim(bucket.jobs_in(statuses.PROCESSED)), directory, mailing)
 
 
-def report_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame) -> DataFrame:
-    """Write the missing reports of claimed jobs, and only then their final statuses."""
-    outcomes = stage(report_outcomes(_counted(bucket, jobs), directory))
-    if outcomes.isEmpty():
+def report_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame, mailing: Mailing | None = None) -> DataFrame:
+    """Write the missing reports of claimed jobs, with a ``mailing`` also their documents, and last their statuses."""
+    outcomes, count = stage_counted(report_outcomes(_counted(bucket, jobs), directory))
+    if not count:
         return outcomes
-    complete = outcomes.where(F.col("status") == statuses.COMPLETE)
+    is_complete = F.col("status") == statuses.COMPLETE
+    if mailing:
+        failed = deliver(bucket, outcomes.where(is_complete), mailing)
+        undelivered = with_key_in(outcomes, failed, "job_id").drop(*REPORT_CONTENT)
+        undelivered = undelivered.withColumns({"status": F.lit(statuses.FAILED), "failed_step": F.lit("deliver")})
+        outcomes = stage(without_key_in(outcomes, failed, "job_id").unionByName(undelivered, allowMissingColumns=True))
+    complete = outcomes.where(is_complete)
     bucket.reports.merge(without_key_in(complete, bucket.reports.read(), "job_id"))
     verdict = ["status", "failed_step"]
     bucket.record(jobs.drop(*verdict).join(outcomes.select("job_id", *verdict), "job_id"))

@@ -13,6 +13,7 @@ from tillgate.plans.joins import with_key_in, without_key_in
 from tillgate.plans.parallel import side_by_side
 from tillgate.plans.workspace import stage
 from tillgate.sources.keyed_table import KeyedTable
+from tillgate.sources.objects import require_written
 
 # A version of a file. `resent_at` is null for the first submission, which makes it the oldest.
 _VERSION = ("file_id", "resent_at")
@@ -63,7 +64,7 @@ def _apply(bucket: Bucket, rows: DataFrame) -> None:
     shown, stored = unseen_newest(every), unseen_newest(every.where("unloadable_rows = 0"))
     side_by_side(
         bucket.spark,
-        lambda: write_outputs(bucket.store, with_key_in(tagged, shown, *_VERSION), shown),
+        lambda: require_written(write_outputs(bucket.store, with_key_in(tagged, shown, *_VERSION), shown)),
         lambda: load_files(bucket.transactions, with_key_in(tagged, stored, *_VERSION), stored),
     )
     table.merge(counts)

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.functions.names import merchant_of
+from tillgate.operators.validation import accepted, validate
 from tillgate.plans.groups import first_per_key
-from tillgate.plans.joins import lookup, without_key_in
+from tillgate.plans.joins import lookup, with_key_in, without_key_in
 
 MERCHANT_DETAILS = ("merchant_name", "business_type", "merchant_state")
 
@@ -26,16 +27,23 @@ def with_file_merchant(files: DataFrame, directory: DataFrame) -> DataFrame:
     return with_merchant(files.withColumn("merchant_id", merchant_of()), directory)
 
 
+def recipients(contacts: DataFrame) -> DataFrame:
+    """Each merchant's ``recipient``: its distinct addresses that hold an ``@``, trimmed, sorted and comma-joined."""
+    usable = contacts.where(F.col("email").contains("@")).groupBy("merchant_id")
+    return usable.agg(F.array_join(F.sort_array(F.collect_set(F.trim("email"))), ",").alias("recipient"))
+
+
 def with_category(rows: DataFrame, codes: DataFrame) -> DataFrame:
     """Add ``listed``, whether ``mcc`` is a known code, and the code's ``description``."""
     known = codes.select(F.col("mcc_code").alias("mcc"), F.lit(True).alias("listed"), "description")
     return lookup(rows, known, "mcc").fillna({"listed": False})
 
 
-def files_of_unknown_merchants(files: DataFrame, directory: DataFrame, counts: DataFrame) -> DataFrame:
+def files_of_unknown_merchants(files: DataFrame, directory: DataFrame, rows: DataFrame) -> DataFrame:
     """Files whose merchant has no directory row at all, with the accepted rows that would go unreported."""
     unknown = without_key_in(files.withColumn("merchant_id", merchant_of()), _merchant_ids(directory), "merchant_id")
-    counted = unknown.join(counts.select("file_id", "accepted_rows"), "file_id", "left").fillna(0)
+    theirs = accepted(validate(with_key_in(rows, unknown, "file_id"))).groupBy("file_id")
+    counted = unknown.join(theirs.agg(F.count("*").alias("accepted_rows")), "file_id", "left").fillna(0)
     return counted.select("file_id", "merchant_id", "arrived_at", "accepted_rows")
 
 

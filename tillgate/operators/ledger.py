@@ -49,16 +49,19 @@ def with_counts(jobs: DataFrame, counts: DataFrame, *more: str) -> DataFrame:
 
 
 def processing_outcomes(jobs: DataFrame, counts: DataFrame) -> DataFrame:
-    """Jobs after validation and load, given the ``counts`` of every readable file."""
-    failed_step = F.when(F.isnull("total_rows"), "read").when(F.col("unloadable_rows") > 0, "load")
-    outcomes = with_counts(jobs, counts, "unloadable_rows").withColumns(
+    """Jobs after validation and load, given the ``counts`` of every readable file and whether it was ``written``."""
+    failed_step = F.expr(
+        """CASE WHEN failed_step = 'copy' THEN 'copy' WHEN total_rows IS NULL THEN 'read'
+            WHEN NOT written THEN 'write' WHEN unloadable_rows > 0 THEN 'load' END"""
+    )
+    outcomes = with_counts(jobs, counts, "unloadable_rows", "written").withColumns(
         {
             "status": F.when(failed_step.isNull(), statuses.PROCESSED).otherwise(statuses.FAILED),
             "failed_step": failed_step,
             "loaded_rows": F.when(failed_step.isNull(), F.col("accepted_rows")).otherwise(0),
         }
     )
-    return outcomes.drop("unloadable_rows").fillna(0, list(JOB_COUNTERS))
+    return outcomes.drop("unloadable_rows", "written").fillna(0, list(JOB_COUNTERS))
 
 
 def report_outcomes(counted: DataFrame, directory: DataFrame) -> DataFrame:

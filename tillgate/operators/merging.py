@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.functions.times import month_of
-from tillgate.functions.values import fingerprint
-from tillgate.operators.validation import loadable
-from tillgate.plans.groups import last_per_key
+from tillgate.functions.names import merchant_of
+from tillgate.functions.times import day_of, month_of
+from tillgate.functions.values import fingerprint, has_text
+from tillgate.operators.validation import accepted, loadable, rejected, validate
+from tillgate.plans.groups import first_per_key, last_per_key
 from tillgate.plans.joins import lookup, with_key_in, without_key_in
 from tillgate.plans.workspace import stage
 from tillgate.schemas import FIELDS, STORED_COLUMNS
@@ -39,6 +40,33 @@ def version_differences(first: DataFrame, resent: DataFrame) -> DataFrame:
     return differences.where("change <> 'changed' OR size(changed_columns) > 0")
 
 
+def reject_follow_ups(first: DataFrame, resent: DataFrame) -> DataFrame:
+    """What became of each rejected row of the first submissions.
+
+    Its match is the earliest accepted row of the same merchant and id, in any submission. The ``outcome`` is
+    ``corrected`` if that came later, ``already accepted`` if not, ``open`` without one and ``untraceable`` without
+    an id. ``waited_days`` run to the correction, or for an open row to the latest arrival of all.
+    """
+    key, every = ["merchant_id", "id"], first.unionByName(resent)
+    usable = accepted(validate(every)).where(has_text("id")).withColumn("merchant_id", merchant_of())
+    matches = first_per_key(usable.select(*key, "file_id", "arrived_at"), key, ["arrived_at", "file_id"])
+    rejects = rejected(validate(first)).withColumn("merchant_id", merchant_of())
+    outcome = (
+        F.when(~has_text("id").eqNullSafe(True), "untraceable")
+        .when(F.isnull("match_file_id"), "open")
+        .when(F.col("match_arrived_at") > F.col("arrived_at"), "corrected")
+        .otherwise("already accepted")
+    )
+    until = F.coalesce("match_arrived_at", every.agg(F.max("arrived_at")).scalar())
+    waited = F.when(outcome.isin("open", "corrected"), F.datediff(day_of(until), day_of("arrived_at")))
+    return lookup(rejects, matches.toDF(*key, "match_file_id", "match_arrived_at"), key).select(
+        *("file_id", "line_no", "id", "merchant_id", "reject_reason"),
+        outcome.alias("outcome"),
+        *("match_file_id", "match_arrived_at"),
+        waited.alias("waited_days"),
+    )
+
+
 def novelty_by_file(tagged: DataFrame, stored: DataFrame) -> DataFrame:
     """Per file, its loadable rows without id, new to the table, already in it, or in conflict with it."""
     versions = stored.where(F.isnotnull("id")).select("id", *_ESSENTIALS).distinct()

@@ -41,21 +41,12 @@ def flat_map(
     return map_tasks(rows, lambda tuples: chain.from_iterable(starmap(produce, tuples)), schema, batch_rows)
 
 
-def for_each_task(rows: DataFrame, consume: Callable[[Iterator[pa.RecordBatch]], None]) -> None:
-    """Hand each task's batches to ``consume``. Tasks may be retried, so its effects must be repeatable."""
-
-    def run(batches):
-        consume(batches)
-        return iter(())
-
-    rows.mapInArrow(run, "unused int").write.format("noop").mode("append").save()
-
-
 def for_each(rows: DataFrame, act: Callable[..., None]) -> None:
-    """Call the repeatable ``act`` with the values of each row, on all cores."""
+    """Call ``act`` with the values of each row, on all cores. Tasks may be retried, so it must be repeatable."""
 
-    def consume(batches):
+    def run(batches):
         for values in _tuples(batches):
             act(*values)
+        return iter(())
 
-    for_each_task(spread(rows, *rows.columns), consume)
+    spread(rows, *rows.columns).mapInArrow(run, "unused int").write.format("noop").mode("append").save()

@@ -3,11 +3,17 @@
 import logging
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
 
+_to_release: ContextVar[list[str]] = ContextVar("to_release")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without the setting."""
@@ -43,4 +49,31 @@ def stage(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, a Parquet table lets later steps prune columns and tells the planner its true size.
     """
-    return save(rows, _unused_path(rows.sparkSession, "stage"))
+    return save(rows, scratch_folder(rows.sparkSession))
+
+
+def stage_counted(rows: DataFrame, *totals: Column) -> tuple:
+    """Stage ``rows``. Returns them, their number and the aggregates ``totals``, all from the one pass that writes."""
+    observation = Observation()
+    metrics = [total.alias(f"total_{place}") for place, total in enumerate([F.count("*"), *totals])]
+    return stage(rows.observe(observation, *metrics)), *observation.get.values()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path in the shared folder for something that only the present run needs."""
+    path = _unused_path(spark, "stage")
+    _to_release.get([]).append(path)
+    return path
+
+
+@contextmanager
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Delete on leaving the scratch folders that were made inside, so that a long-running job leaves none behind."""
+    made = []
+    outer = _to_release.set(made)
+    try:
+        yield
+    finally:
+        _to_release.reset(outer)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

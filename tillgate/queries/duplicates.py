@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.operators import duplicates
-from tillgate.operators.merging import version_differences
+from tillgate.operators.merging import reject_follow_ups, version_differences
 from tillgate.queries import sql_parts as sql
 from tillgate.sources.tables import read_table, read_tables
 
@@ -96,3 +96,25 @@ SELECT file_id, id,
     o.line_no AS old_line_no, n.line_no AS new_line_no
 FROM earlier o FULL JOIN later n USING (file_id, id) WHERE change <> 'changed' OR len(changed_columns) > 0
 """
+
+
+def outstanding_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every rejected row, whether the merchant ever sent it in an acceptable form, and how long that took."""
+    return reject_follow_ups(*read_tables(spark, data_dir, "raw_transactions", "resent_transactions"))
+
+
+OUTSTANDING_REJECTS_SQL = f"""
+WITH every AS {sql.tagged("(FROM raw_transactions UNION ALL FROM resent_transactions)")}, matches AS (
+    SELECT {sql.FILE_MERCHANT} AS sender, id, file_id AS match_file_id, arrived_at AS match_arrived_at
+    FROM every WHERE reject_reason = '-' AND trim(id, ' ') <> ''
+    QUALIFY row_number() OVER (PARTITION BY sender, id ORDER BY arrived_at, file_id) = 1
+)
+SELECT file_id, line_no, id, sender AS merchant_id, reject_reason,
+    CASE WHEN coalesce(trim(id, ' '), '') = '' THEN 'untraceable' WHEN match_file_id IS NULL THEN 'open'
+         WHEN match_arrived_at > arrived_at THEN 'corrected' ELSE 'already accepted' END AS outcome,
+    match_file_id, match_arrived_at,
+    date_diff('day', arrived_at, CASE outcome WHEN 'corrected' THEN match_arrived_at
+        WHEN 'open' THEN (SELECT max(arrived_at) FROM every) END)::INTEGER AS waited_days
+FROM (SELECT *, {sql.FILE_MERCHANT} AS sender FROM {sql.TAGGED} WHERE reject_reason <> '-')
+LEFT JOIN matches USING (sender, id)
+"""

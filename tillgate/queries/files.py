@@ -9,7 +9,7 @@ from tillgate.plans.workspace import new_folder, save
 from tillgate.queries import sql_parts as sql
 from tillgate.queries.inputs import trial_bucket
 from tillgate.sources.objects import list_objects
-from tillgate.sources.submissions import files_in, parse_bodies, read_files
+from tillgate.sources.submissions import files_in, has_good_header, parse_bodies, read_files
 from tillgate.sources.tables import read_table, read_tables
 
 
@@ -37,9 +37,8 @@ CHECK_FILE_NAME_SQL = f"SELECT file_id, status FROM {sql.LANDED}"
 def parse_submission_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all uploads with a good header. The files set aside are written to a list."""
     landed = _landed(spark, data_dir)
-    readable, rows = parse_bodies(landed)
-    save(landed.drop("body").join(readable, "file_id", "left_anti"), new_folder(spark, "files-set-aside"))
-    return rows.drop("line_no")
+    save(landed.where(~has_good_header()).drop("body"), new_folder(spark, "files-set-aside"))
+    return parse_bodies(landed).rows.drop("line_no")
 
 
 PARSE_SUBMISSION_CSV_SQL = f"SELECT * FROM {sql.PARSED}"

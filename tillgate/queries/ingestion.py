@@ -5,16 +5,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tillgate.jobs import resend
-from tillgate.jobs.deliver import deliver_reports
+from tillgate.jobs.bucket import DELIVERY_DETAILS, Bucket
+from tillgate.jobs.deliver import Mailing
 from tillgate.jobs.flow import ingest, resume
 from tillgate.jobs.process import process_received
+from tillgate.jobs.rebuild import rebuild_outputs
 from tillgate.jobs.register import register_landed_files
 from tillgate.jobs.report import report_processed
 from tillgate.operators.ledger import REPORT_CONTENT
 from tillgate.operators.summary import ROW_COUNTERS
 from tillgate.queries import sql_parts as sql
+from tillgate.queries.files import RECONCILE_LEDGER_WITH_BUCKET_SQL
 from tillgate.queries.inputs import input_folder, trial_bucket
-from tillgate.sources.tables import read_table
+from tillgate.sources.tables import read_table, read_tables
 
 RUN_DATE = date(2024, 4, 16)
 
@@ -44,8 +47,9 @@ FROM job_info LEFT JOIN {sql.INPUT_FILES} USING (file_id) WHERE job_info.status
 """
 
 
-def _report(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    return report_processed(spark, root, read_table(spark, data_dir, "merchant_info"), input_folder(spark, data_dir))
+def _report(spark: SparkSession, data_dir: str, root: str, mailing: Mailing | None = None) -> DataFrame:
+    directory = read_table(spark, data_dir, "merchant_info")
+    return report_processed(spark, root, directory, input_folder(spark, data_dir), mailing)
 
 
 def generate_file_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +67,42 @@ FROM job_info LEFT JOIN {sql.reports(sql.INPUT_FILES)} reports USING (file_id) W
 
 
 def deliver_report_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report on every processed job, then write each report's PDF and mail; returns where they are."""
+    """Write every processed job's PDF and mail and only then close it; returns each job with where they are."""
     bucket = trial_bucket(spark, data_dir, ledger=True)
-    _report(spark, data_dir, bucket.root)
-    return deliver_reports(bucket)
+    jobs = _report(spark, data_dir, bucket.root, Mailing(read_table(spark, data_dir, "merchant_contacts")))
+    delivered = jobs.join(bucket.deliveries.read(), "job_id", "left")
+    return delivered.select("job_id", "file_id", "merchant_id", "status", *ROW_COUNTERS, *DELIVERY_DETAILS)
+
+
+DELIVER_REPORT_DOCUMENTS_SQL = f"""
+SELECT job_id, file_id, jobs.merchant_id, status, {sql.ROW_COUNTS}, 'reportPdfs/' || report_name AS document_key,
+    CASE WHEN report_name IS NOT NULL THEN max(job_id) OVER (PARTITION BY report_name) END AS document_job_id,
+    recipient, CASE WHEN recipient IS NOT NULL THEN 'outbox/' || job_id || '.eml' END AS mail_key,
+    CASE WHEN recipient IS NOT NULL THEN 'Data Submission Report' END AS subject
+FROM ({GENERATE_FILE_REPORTS_SQL}) jobs
+LEFT JOIN {sql.RECIPIENTS} contacts ON jobs.merchant_id = contacts.merchant_id AND report_name IS NOT NULL
+"""
+
+
+def rebuild_missing_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the CSV outputs and PDFs that the ledger implies but the bucket lacks, and name those that cannot be."""
+    bucket = Bucket(spark, trial_bucket(spark, data_dir, ledger=True).root, input_folder(spark, data_dir))
+    return rebuild_outputs(bucket, *read_tables(spark, data_dir, "bucket_objects", "merchant_info"))
+
+
+REBUILD_MISSING_OUTPUTS_SQL = f"""
+SELECT file_id, problem, job_id,
+    CASE WHEN total_rows IS NULL THEN 'input gone'
+         WHEN problem = 'no report' AND merchant_name IS NULL THEN 'no merchant' ELSE 'rebuilt' END AS outcome,
+    CASE WHEN outcome <> 'rebuilt' THEN NULL WHEN problem = 'no report' THEN 'reportPdfs/' || {sql.REPORT_NAME}
+         ELSE problem[4:] || '/' || file_id || '/' END AS target,
+    CASE WHEN outcome <> 'rebuilt' THEN NULL WHEN problem = 'no report' THEN total_rows
+         WHEN problem = 'no validFiles' THEN accepted_rows WHEN problem = 'no rejectFiles' THEN rejected_rows
+         ELSE 4 + len(list_filter([{sql.REASON_COUNTS}], lambda n: n > 0)) END AS output_rows
+FROM ({RECONCILE_LEDGER_WITH_BUCKET_SQL})
+LEFT JOIN {sql.INPUT_FILES} USING (file_id) LEFT JOIN {sql.MERCHANTS} USING (merchant_id)
+WHERE problem NOT IN ('no archive', 'no job')
+"""
 
 
 def ingest_landing_to_report(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

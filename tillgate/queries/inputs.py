@@ -7,7 +7,7 @@ from tillgate.jobs.bucket import Bucket
 from tillgate.operators.summary import quality_counts, with_empty_files
 from tillgate.operators.validation import validate
 from tillgate.plans.workspace import new_folder
-from tillgate.sources.objects import write_objects
+from tillgate.sources.objects import require_written, write_objects
 from tillgate.sources.submissions import Submissions, files_in
 from tillgate.sources.tables import read_table, read_tables
 
@@ -19,7 +19,7 @@ def trial_bucket(spark: SparkSession, data_dir: str, *, ledger: bool = False, la
         bucket.record(read_table(spark, data_dir, "job_info"))
     if landing:
         uploads = files_in(read_table(spark, data_dir, "landing_objects"))
-        write_objects(bucket.store, uploads.select("object_key", F.col("body").alias("content")))
+        require_written(write_objects(bucket.store, uploads.select("object_key", F.col("body").alias("content"))))
     return bucket
 
 

@@ -7,8 +7,6 @@ from tillgate import statuses
 from tillgate.functions.names import merchant_of
 from tillgate.operators.directory import broken_links, files_of_unknown_merchants, with_category, with_file_merchant
 from tillgate.operators.ledger import REPORT_CONTENT, report_outcomes
-from tillgate.operators.summary import quality_counts
-from tillgate.operators.validation import validate
 from tillgate.queries import sql_parts as sql
 from tillgate.queries.inputs import file_counts
 from tillgate.sources.tables import read_table, read_tables
@@ -43,7 +41,7 @@ MERCHANT_REPORT_SQL = f"SELECT * FROM {sql.reports(sql.ALL_FILES)}"
 def unknown_merchant_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input files whose merchant is not in the directory, with the accepted rows that would go unreported."""
     files, directory, rows = read_tables(spark, data_dir, "input_files", "merchant_info", "raw_transactions")
-    return files_of_unknown_merchants(files, directory, quality_counts(validate(rows)))
+    return files_of_unknown_merchants(files, directory, rows)
 
 
 UNKNOWN_MERCHANT_FILES_SQL = f"""

@@ -24,6 +24,11 @@ MERCHANTS = """(
     QUALIFY row_number() OVER (PARTITION BY merchant_id ORDER BY merchant_name, business_type, merchant_state) = 1
 )"""
 
+RECIPIENTS = """(
+    SELECT merchant_id, array_to_string(list_sort(list(DISTINCT trim(email, ' '))), ',') AS recipient
+    FROM merchant_contacts WHERE contains(email, '@') GROUP BY merchant_id
+)"""
+
 
 def tagged(rows: str) -> str:
     """The rows cleaned and tagged, with each rule's own verdict and the typed id and date."""

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillgate.jobs.deliver import Mailing
+from tillgate.jobs.register import LANDED
 from tillgate.operators.summary import REASON_COUNTERS
-from tillgate.plans.workspace import new_folder
+from tillgate.plans.workspace import new_folder, save
 from tillgate.queries import sql_parts as sql
-from tillgate.queries.inputs import trial_bucket
+from tillgate.queries.inputs import input_folder, trial_bucket
 from tillgate.schemas import FIELDS
-from tillgate.sources.tables import read_table, stream_table
+from tillgate.sources.tables import read_table, read_tables, stream_table
 from tillgate.streaming.job_events import track_job_status, track_processing_outcomes
 from tillgate.streaming.landing import watch_and_ingest, watch_and_report
 from tillgate.streaming.loads import keep_newest_versions, load_each_id_once
@@ -47,6 +49,42 @@ LEFT JOIN (
 """
 
 
+def stream_backlog_to_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole service: the ledger's waiting jobs and every upload, through to the PDF and the mail."""
+    bucket = trial_bucket(spark, data_dir, ledger=True, landing=True)
+    directory, contacts = read_tables(spark, data_dir, "merchant_info", "merchant_contacts")
+    options = {"mailing": Mailing(contacts), "backlog": True, "parsed": input_folder(spark, data_dir)}
+    jobs = watch_and_report(spark, bucket.root, directory, **options).drain()
+    earlier_id = f"if(origin = '{LANDED}', NULL, job_id) AS ledger_job_id"
+    return (
+        jobs.selectExpr("job_id", "file_id", earlier_id, "origin", "status", "loaded_rows")
+        .join(bucket.reports.read().select("job_id", "accepted_rows", "rejected_rows"), "job_id", "left")
+        .join(bucket.deliveries.read().select("job_id", "document_key", "recipient"), "job_id", "left")
+        .drop("job_id")
+    )
+
+
+STREAM_BACKLOG_TO_DELIVERY_SQL = f"""
+WITH jobs AS (
+    SELECT file_id, job_id AS ledger_job_id, status AS origin,
+        merchant_name IS NOT NULL AND (loads OR status = 'PROCESSED') AS done,
+        CASE WHEN loads AND status = 'RECEIVED' THEN accepted_rows ELSE 0 END AS loaded_rows,
+        accepted_rows, rejected_rows, merchant_id
+    FROM job_info LEFT JOIN {sql.INPUT_FILES} USING (file_id) LEFT JOIN {sql.MERCHANTS} USING (merchant_id)
+    WHERE status IN ('RECEIVED', 'PROCESSED')
+    UNION ALL
+    SELECT file_id, NULL, 'LANDED', failed_step IS NULL, loaded_rows, accepted_rows, rejected_rows, merchant_id
+    FROM {sql.FINISHED}
+)
+SELECT file_id, ledger_job_id, origin, loaded_rows,
+    CASE WHEN done THEN 'INGESTION COMPLETE' WHEN origin = 'LANDED' AND length(file_id) > 100 THEN 'MERCHANT_ID INVALID'
+         ELSE 'FAILED DUE TO ERROR' END AS status,
+    if(done, accepted_rows, NULL) AS accepted_rows, if(done, rejected_rows, NULL) AS rejected_rows,
+    if(done, 'reportPdfs/' || {sql.REPORT_NAME}, NULL) AS document_key, if(done, recipient, NULL) AS recipient
+FROM jobs LEFT JOIN {sql.RECIPIENTS} USING (merchant_id)
+"""
+
+
 def stream_merchant_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's quality counters, kept up to date as submitted rows stream in."""
     rows = stream_table(spark, data_dir, "raw_transactions")
@@ -133,7 +171,8 @@ QUALIFY arrived_at = max(arrived_at) OVER (PARTITION BY file_id)
 def stream_card_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's bursts of activity, built up as its transactions stream in."""
     stored = stream_table(spark, data_dir, "stored_transactions")
-    return track_card_sessions(stored, new_folder(spark, "card-sessions")).drain()
+    folder = new_folder(spark, "card-sessions")
+    return save(track_card_sessions(stored, folder).drain(), f"{folder}/sessions")
 
 
 STREAM_CARD_SESSIONS_SQL = f"""

@@ -12,6 +12,7 @@ from tillgate.plans.workspace import stage
 from tillgate.queries import sql_parts as sql
 from tillgate.queries.inputs import file_counts, trial_bucket
 from tillgate.sources.csv_outputs import read_outputs, write_summary_outputs
+from tillgate.sources.objects import require_written
 
 
 def record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ PROFILE_UNION_SQL = f"{PROFILE_CHIP_SQL} UNION ALL {PROFILE_ZIP_SQL} UNION ALL {
 def _write_summaries(spark: SparkSession, data_dir: str) -> tuple[str, DataFrame]:
     bucket = trial_bucket(spark, data_dir)
     summary = stage(summary_lines(file_counts(spark, data_dir)))
-    write_summary_outputs(bucket.store, summary, summary.where(F.col("label") == RECORDS_LABEL))
+    require_written(write_summary_outputs(bucket.store, summary, summary.where(F.col("label") == RECORDS_LABEL)))
     return bucket.root, summary.drop("position")
 
 

@@ -14,7 +14,6 @@ from tillgate.queries.inputs import trial_bucket
 from tillgate.schemas import STORED_COLUMNS, TAGGED_SCHEMA
 from tillgate.sources.csv_outputs import read_outputs
 from tillgate.sources.file_table import FileTable
-from tillgate.sources.submissions import Submissions
 from tillgate.sources.tables import read_table
 
 _ROW = ("file_id", "line_no")
@@ -101,15 +100,14 @@ REJECTED_RECORDS_SQL = f"{TAG_REJECT_REASON_SQL} WHERE reject_reason <> '-'"
 
 
 def _write_split(spark: SparkSession, data_dir: str) -> str:
-    bucket, rows = trial_bucket(spark, data_dir), _submitted(spark, data_dir)
-    write_split(bucket.store, Submissions(rows.select("file_id").distinct(), rows))
+    bucket = trial_bucket(spark, data_dir)
+    write_split(bucket.store, _submitted(spark, data_dir))
     return bucket.root
 
 
 def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag every row, write each file's accepted and rejected rows as CSV, and return the tagged rows."""
-    _write_split(spark, data_dir)
-    return tag_reject_reason(spark, data_dir)
+    return write_split(trial_bucket(spark, data_dir).store, _submitted(spark, data_dir)).select(*_ROW, *STORED_COLUMNS)
 
 
 VALIDATE_TRANSACTIONS_SQL = TAG_REJECT_REASON_SQL

@@ -46,6 +46,7 @@ TABLE_SCHEMAS = {
     "job_info": "job_id bigint, status string, time_updated date, file_id string",
     "job_events": "job_id bigint, seq bigint, status string, changed_at timestamp_ntz",
     "merchant_info": "merchant_id string, merchant_name string, business_type string, merchant_state string",
+    "merchant_contacts": "contact_id bigint, merchant_id string, email string",
     "mcc_codes": "mcc_code string, description string",
     "fraud_labels": "id bigint, is_fraud boolean",
 }

@@ -6,7 +6,7 @@ without rows, and pieces that an earlier, longer version left are overwritten wi
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,49 +16,76 @@ from tillgate.functions import csv_text
 from tillgate.functions.names import output_folder
 from tillgate.functions.rules import is_accepted
 from tillgate.functions.values import whole_quotient
+from tillgate.plans.joins import with_key_in
+from tillgate.plans.tasks import flat_map
 from tillgate.schemas import STORED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, TAGGED_SCHEMA
-from tillgate.sources.objects import LITERAL_NAME, NAME_GOES_ON, ObjectStore, list_folders, open_store, write_objects
+from tillgate.sources import objects
+from tillgate.sources.objects import ObjectStore
 
 PIECE_LINES = 100_000
 
+# The last name of a path, if Spark passes over it when it lists the folder above.
+_HIDDEN_NAME = re.compile(r"/(?!_metadata|_common_metadata)(?:_[^/=]*|\.[^/]*|[^/]*\._COPYING_)\Z")
 
-def write_row_outputs(store: ObjectStore, tagged: DataFrame, files: DataFrame, piece_lines: int = PIECE_LINES) -> None:
-    """Overwrite the accepted and the rejected output of each of ``files``, in one pass over its rows."""
-    folder = output_folder(F.when(is_accepted(), zones.VALID).otherwise(zones.REJECT))
+
+def write_row_outputs(
+    store: ObjectStore,
+    tagged: DataFrame,
+    files: DataFrame,
+    piece_lines: int = PIECE_LINES,
+    only_zone: str | None = None,
+) -> DataFrame:
+    """Overwrite the accepted and the rejected output of each of ``files``, in one pass over its rows.
+
+    ``only_zone`` may name a column of ``files`` that says which output each of its rows asks for. Returns the
+    ``file_id``, ``zone``, ``object_key`` and ``error`` of the pieces that could not be written.
+    """
     lines = tagged.select(
-        _piece_key(folder, whole_quotient("line_no", piece_lines)).alias("object_key"),
+        output_folder(F.when(is_accepted(), zones.VALID).otherwise(zones.REJECT)).alias("folder"),
+        whole_quotient("line_no", piece_lines).alias("piece"),
         F.col("line_no").alias("position"),
         csv_text.format_line(STORED_COLUMNS).alias("content"),
     )
-    _overwrite(store, lines, files, [zones.VALID, zones.REJECT], STORED_COLUMNS)
+    return _overwrite(store, lines, files, [zones.VALID, zones.REJECT], STORED_COLUMNS, only_zone)
 
 
-def write_summary_outputs(store: ObjectStore, summary: DataFrame, files: DataFrame) -> None:
-    """Overwrite the summary of each of ``files`` with its rows of ``summary``, ordered by ``position``."""
+def write_summary_outputs(
+    store: ObjectStore, summary: DataFrame, files: DataFrame, only_zone: str | None = None
+) -> DataFrame:
+    """Like ``write_row_outputs``, for each file's rows of ``summary`` in the order of their ``position``."""
     lines = summary.select(
-        _piece_key(output_folder(zones.SUMMARY), F.lit(0)).alias("object_key"),
+        output_folder(zones.SUMMARY).alias("folder"),
+        F.lit(0).alias("piece"),
         "position",
         csv_text.format_line(SUMMARY_COLUMNS).alias("content"),
     )
-    _overwrite(store, lines, files, [zones.SUMMARY], SUMMARY_COLUMNS)
+    return _overwrite(store, lines, files, [zones.SUMMARY], SUMMARY_COLUMNS, only_zone)
 
 
 def read_output(spark: SparkSession, root: str, zone: str, file_id: str) -> DataFrame:
     """One file's output in a zone. No other file's folder is listed or read."""
-    folder = open_store(spark, root).relative_path(f"{zone}{file_id}/")
-    literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    return _reader(spark, zone).csv(root + literal).select(F.lit(file_id).alias("file_id"), "*")
+    folder = objects.literal_path(root + objects.open_store(spark, root).relative_path(f"{zone}{file_id}/"))
+    return _reader(spark, zone).csv(folder).select(F.lit(file_id).alias("file_id"), "*")
 
 
 def read_outputs(spark: SparkSession, root: str, zone: str) -> DataFrame:
     """The outputs of all files in a zone, with the name of each one's folder as ``file_id``.
 
-    Spark's listing passes over folders whose names start with ``_`` or ``.``; use ``read_output`` for those.
+    Folders that Spark's listing would pass over, such as those starting with ``_`` or ``.``, are named to it.
     """
-    folders = [f"{root}/{zone}"] if open_store(spark, root).has_folder(zone) else []
-    pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(folders)
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    key = F.regexp_replace(path, f"{NAME_GOES_ON}|{LITERAL_NAME}", "")
+    store = objects.open_store(spark, root)
+
+    def hidden_folders(key: str) -> Iterator[tuple]:
+        path = store.relative_path(key)
+        folders = (path[: slash.start()] for slash in re.finditer("/", path))
+        return ((folder,) for folder in folders if _HIDDEN_NAME.search(folder))
+
+    keys = objects.list_objects(spark, store, zone).select("object_key").where(F.col("object_key").endswith(".csv"))
+    folders = [row.folder for row in flat_map(keys, hidden_folders, "folder string").distinct().collect()]
+    folders += [f"/{zone}"] if store.has_folder(zone) else []
+    paths = [objects.literal_path(store.root + folder) for folder in folders]
+    pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(paths)
+    key = F.regexp_replace(objects.source_path(), f"{objects.NAME_GOES_ON}|{objects.LITERAL_NAME}", "")
     return pieces.select(F.regexp_extract(key, f"(?s)/{zone}(.*)/", 1).alias("file_id"), "*")
 
 
@@ -67,18 +94,31 @@ def _reader(spark: SparkSession, zone: str):
     return spark.read.schema(schema).options(header=True, multiLine=True, lineSep="\n", **csv_text.DIALECT)
 
 
-def _piece_key(folder: Column, piece: Column) -> Column:
+def _piece_key(piece: Column) -> Column:
     digits = piece.cast("string")
-    return F.concat(folder, F.lit("part-"), F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0"), F.lit(".csv"))
+    number = F.lpad(digits, F.greatest(F.length(digits), F.lit(5)), "0")
+    return F.concat("folder", F.lit("part-"), number, F.lit(".csv")).alias("object_key")
 
 
 def _overwrite(
-    store: ObjectStore, lines: DataFrame, files: DataFrame, in_zones: Sequence[str], header: Sequence[str]
-) -> None:
-    folders = files.select(F.explode(F.array(*[output_folder(zone) for zone in in_zones])).alias("folder"))
-    pieces = folders.select(_piece_key(F.col("folder"), F.lit(0)).alias("object_key"))
+    store: ObjectStore,
+    lines: DataFrame,
+    files: DataFrame,
+    in_zones: list[str],
+    header: Sequence[str],
+    only_zone: str | None,
+) -> DataFrame:
+    if only_zone:
+        folders = files.where(F.col(only_zone).isin(in_zones)).select(output_folder(F.col(only_zone)).alias("folder"))
+        lines = with_key_in(lines, folders, "folder")
+    else:
+        folders = files.select(F.explode(F.array(*[output_folder(zone) for zone in in_zones])).alias("folder"))
+    pieces = folders.select(_piece_key(F.lit(0)))
     if any(map(store.has_folder, in_zones)):
-        earlier = list_folders(store, folders).where(F.col("object_key").endswith(".csv"))
+        earlier = objects.list_folders(store, folders).where(F.col("object_key").endswith(".csv"))
         pieces = pieces.unionByName(earlier.select("object_key"))
-    parts = lines.unionByName(pieces.withColumn("content", F.lit("")), allowMissingColumns=True)
-    write_objects(store, parts, preamble=",".join(header) + "\n")
+    parts = lines.select(_piece_key(F.col("piece")), "position", "content")
+    parts = parts.unionByName(pieces.withColumn("content", F.lit("")), allowMissingColumns=True)
+    failures = objects.write_objects(store, parts, preamble=",".join(header) + "\n")
+    zone, file_id = (F.regexp_extract("object_key", "(?s)([^/]*/)(.*)/", group) for group in (1, 2))
+    return failures.withColumns({"file_id": file_id, "zone": zone})

@@ -1,8 +1,8 @@
 """Upserts on plain Parquet, for tables that jobs keep current: the ledger, reports and streaming results."""
 
+import json
 import uuid
-from collections.abc import Iterator, Sequence
-from itertools import takewhile
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,147 +10,122 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillgate.plans.groups import last_per_key
-from tillgate.plans.joins import with_key_in, without_key_in
-from tillgate.plans.workspace import stage
+from tillgate.plans.joins import without_key_in
 from tillgate.sources.objects import open_store
 from tillgate.sources.tables import empty_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+_HEAD = "head.json"
 # Within one batch, a row beats the removal of its key.
 _RECENCY = ("batch_no", "present")
 
 
-class _Batch(NamedTuple):
+class _Run(NamedTuple):
+    """A folder with the changes up to batch ``number``. One of ``tier`` 0 is a single merge."""
+
     number: int
-    kind: str
+    tier: int
     folder: str
 
 
 class KeyedTable:
-    """A table with one row per key, kept as a snapshot and the batches of changes written since.
-
-    A merge costs as much as its changes, not as the table. Each goes to a new folder, which counts only once
-    Spark has marked it with ``_SUCCESS``, so it takes effect wholly or not at all. Nothing written is altered
-    later: a DataFrame from ``read`` keeps showing the table as it was. There must be one writer at a time.
+    """A table with one row per key, kept as batches of changes. There must be one writer at a time.
 
-    A new snapshot is taken after ``snapshot_every`` merges. Pass None for a large table whose rows are hardly ever
-    replaced, which a snapshot would only copy.
+    A merge goes to a new folder and takes effect, wholly, when a small head file names it. Every ``fan_in`` folders
+    of one tier are folded into one of the next. The cost of a merge and the number of folders to read therefore grow
+    only with the logarithm of the table's age. Nothing written is altered later, so a DataFrame from ``read`` keeps
+    showing the table as it was.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str,
-        keys: Sequence[str],
-        snapshot_every: int | None = 32,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], fan_in: int = 16):
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._stored_schema = StructType(list(self.schema)).add("batch_no", "long").add("present", "boolean")
         self._store = open_store(spark, path)
-        self._snapshot_every = snapshot_every
+        self._fan_in = fan_in
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        batches = self._current_batches()
-        rows = self._scan(batches[:1])
-        if len(batches) > 1:
-            changes = self._scan(batches[1:])
-            latest = last_per_key(changes, self.keys, _RECENCY) if len(batches) > 2 else changes
+        """The current rows. The oldest folder, which holds most of them, is only filtered."""
+        runs = self._runs()
+        rows = self._scan(runs[:1])
+        if len(runs) > 1:
+            changes = self._scan(runs[1:])
+            latest = last_per_key(changes, self.keys, _RECENCY) if len(runs) > 2 else changes
             rows = without_key_in(rows, changes, *self.keys).unionByName(latest)
         return self._visible(rows)
 
-    def rows_for(self, wanted: DataFrame, *columns: str) -> DataFrame:
-        """The current rows whose first key is among the non-null ones of ``wanted``, with the given or all columns.
-
-        Cheaper than joining ``read``: Parquet's statistics skip what lies outside the wanted range, and only the
-        rows that match are set against their later versions.
-        """
-        key, batches = self.keys[0], self._current_batches()
-        rows = self._scan(batches)
-        if columns:
-            rows = rows.select(*self.keys, *columns, "batch_no", "present")
-        if batches:
-            wanted = stage(wanted.select(key).distinct())
-            in_range = F.col(key).between(*wanted.agg(F.min(key), F.max(key)).first())
-            rows = last_per_key(with_key_in(rows.where(in_range), wanted, key), self.keys, _RECENCY)
-        return self._visible(rows)
-
     def history(self) -> DataFrame:
         """Every row ever merged, with the ``batch_no`` of its merge."""
-        merges = {batch.number: batch for batch in self._batches_newest_first()}
-        return self._scan(list(merges.values())).where("present").drop("present")
-
-    def batch(self, number: int) -> DataFrame:
-        """The rows that one merge wrote."""
-        recent = takewhile(lambda batch: batch.number >= number, self._batches_newest_first())
-        return self._visible(self._scan([batch for batch in recent if batch.number == number][-1:]))
+        runs, root = self._runs(), self._store.root
+        rows = self._scan(runs[-1:])
+        if len(runs) > 1:
+            attempts = self.spark.read.schema(StructType(list(self._stored_schema)).add("attempt", "string"))
+            final = self.spark.read.text(f"{root}/log").select(F.substring_index("value", "=", -1).alias("attempt"))
+            earlier = attempts.parquet(f"{root}/merges").join(final, "attempt", "left_semi").drop("attempt")
+            rows = rows.unionByName(earlier.where(F.col("batch_no") < runs[-1].number))
+        return rows.where("present").drop("present")
+
+    def last_batch(self) -> DataFrame:
+        """The rows that the latest merge wrote."""
+        return self._visible(self._scan(self._runs()[-1:]))
+
+    def next_number(self) -> int:
+        return max((run.number + 1 for run in self._runs()), default=0)
 
     def has_batch(self, number: int) -> bool:
-        return number < self._next_number()
+        return number < self.next_number()
 
     def merge(self, rows: DataFrame, removals: DataFrame | None = None, number: int | None = None) -> DataFrame:
         """Remove the keys of ``removals``, then insert or replace ``rows``. Returns the rows as written.
 
-        Columns that ``rows`` lacks are null. Streams pass their batch id as ``number`` and ask ``has_batch``
-        first, so that a replayed batch is not applied twice.
+        Columns that ``rows`` lacks are null. A merge under the ``number`` of the latest one takes its place, so
+        streams pass their batch id and a replayed batch is not applied twice.
         """
-        earlier = self._next_number()
-        number = earlier if number is None else number
+        number = self.next_number() if number is None else number
+        runs = [run for run in self._runs() if run.number != number]
+        if runs and runs[-1].number > number:
+            raise ValueError(f"The table at {self.path} is already past batch {number}")
         changes = rows.withColumn("present", F.lit(True))
-        if removals is not None and earlier:
+        if removals is not None and runs:
             gone = removals.select(*self.keys, F.lit(False).alias("present"))
             changes = changes.unionByName(gone, allowMissingColumns=True)
-        written = self._write(changes, number, _CHANGES if earlier else _SNAPSHOT)
-        if self._snapshot_every and len(self._current_batches()) > self._snapshot_every:
-            self.compact()
+        written = self._write(changes.withColumn("batch_no", F.lit(number)), number, 0)
+        if runs and runs[-1].tier == 0:
+            self._store.write(f"log/{runs[-1].number}", [runs[-1].folder.encode()])
+        self._store.write(_HEAD, [json.dumps([*self._folded(runs), written]).encode()])
         return self._visible(self._scan([written]))
 
-    def compact(self) -> None:
-        """Write the current rows as a snapshot, after which ``read`` needs no earlier folder."""
-        batches = self._current_batches()
-        if len(batches) > 1:
-            self._write(self.read().withColumn("present", F.lit(True)), batches[-1].number, _SNAPSHOT)
+    def _folded(self, runs: list[_Run]) -> list[_Run]:
+        while len(runs) >= self._fan_in and runs[-self._fan_in].tier == runs[-1].tier:
+            latest = last_per_key(self._scan(runs[-self._fan_in :]), self.keys, _RECENCY)
+            runs = [*runs[: -self._fan_in], self._write(latest, runs[-1].number, runs[-1].tier + 1)]
+        return runs
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> _Batch:
-        batch = _Batch(number, kind, f"{number:012d}-{kind}-{uuid.uuid4().hex}/")
+    def _write(self, rows: DataFrame, number: int, tier: int) -> _Run:
+        run = _Run(number, tier, f"{'folded' if tier else 'merges'}/attempt={number:012d}-{uuid.uuid4().hex}")
         given = {name: f"`{name}`" for name in rows.columns}
         columns = [
             f"CAST({given.get(field.name, 'NULL')} AS {field.dataType.simpleString()}) AS `{field.name}`"
-            for field in self.schema
+            for field in self._stored_schema
         ]
-        writer = rows.selectExpr(*columns, f"{number}L AS batch_no", "present").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._location(batch))
-        return batch
-
-    def _location(self, batch: _Batch) -> str:
-        return f"{self._store.root}/{batch.folder}"
-
-    def _batches_newest_first(self) -> Iterator[_Batch]:
-        for folder in sorted((entry.object_key for entry in self._store.entries("")), reverse=True):
-            if folder.endswith("/") and self._store.find(f"{folder}_SUCCESS"):
-                number, kind, _ = folder.split("-")
-                yield _Batch(int(number), kind, folder)
-
-    def _next_number(self) -> int:
-        return next((batch.number + 1 for batch in self._batches_newest_first()), 0)
-
-    def _current_batches(self) -> list[_Batch]:
-        """The latest snapshot, followed by the changes since."""
-        batches = []
-        for batch in self._batches_newest_first():
-            batches.insert(0, batch)
-            if batch.kind == _SNAPSHOT:
-                break
-        return batches
-
-    def _scan(self, batches: Sequence[_Batch]) -> DataFrame:
-        schema = StructType(list(self.schema)).add("batch_no", "long").add("present", "boolean")
-        if not batches:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*map(self._location, batches))
+        rows.selectExpr(*columns).write.parquet(self._location(run))
+        return run
+
+    def _location(self, run: _Run) -> str:
+        return f"{self._store.root}/{run.folder}"
+
+    def _runs(self) -> list[_Run]:
+        if not self._store.find(_HEAD):
+            return []
+        with self._store.open(_HEAD) as head:
+            return [_Run(*run) for run in json.load(head)]
+
+    def _scan(self, runs: Sequence[_Run]) -> DataFrame:
+        if not runs:
+            return empty_table(self.spark, self._stored_schema)
+        reader = self.spark.read.schema(self._stored_schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._location, runs))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("present").drop("batch_no", "present")

@@ -4,14 +4,18 @@ Spark's file sources skip empty files and names starting with ``_`` or ``.``, an
 file names. A bucket that merchants upload to needs neither habit, so tasks reach it through Arrow's file systems.
 """
 
+import errno
 import io
+import logging
 import os
 import posixpath
+import re
+import time
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
-from itertools import chain, groupby
+from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
 from urllib.parse import urlsplit
@@ -19,17 +23,23 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillgate.plans.tasks import flat_map, for_each_task, spread
+from tillgate.plans.tasks import flat_map, spread
 from tillgate.plans.workspace import stage
 from tillgate.schemas import LISTING_SCHEMA
 
+log = logging.getLogger(__name__)
+
 _BUFFER_BYTES = 1 << 16
+_SECONDS_BEFORE_TRY = (0, 0.05, 0.5, 2)
+SCHEME_AND_HOST = "^[^/:]*:(//[^/]*)?"
+_PROBE_KEY = "tables/write-probe"
 
-# Keys can be what paths cannot. These control characters mark, in a path, a name that would otherwise be empty,
-# "." or "..", and a name that is too long for a file system and goes on in the next folder.
+# Keys can be what paths cannot. The first of these control characters marks, in a path, a name that would otherwise
+# be empty, "." or "..", or that both a file and a folder have. The second marks a name that is too long for a file
+# system and goes on in the next folder.
 LITERAL_NAME, NAME_GOES_ON = "\x1e", "\x1f/"
 _LONGEST_NAME_BYTES = 255
 
@@ -51,15 +61,29 @@ class ObjectStore:
             self._files, self._base = fs.LocalFileSystem(), "/" + self.root.removeprefix("file:").lstrip("/")
         else:
             self._files, self._base = fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
+        self._has_real_folders = self._files.type_name in ("local", "hdfs")
 
     def relative_path(self, key: str) -> str:
         """Where under the root a key is kept: at the key itself, unless that would be no path or leave the root."""
-        return "".join(f"/{self._storable(name)}" for name in key.removesuffix("/").split("/")) if key else ""
+        names = [self._storable(name) for name in key.removesuffix("/").split("/")] if key else []
+        plain = "".join(f"/{name}" for name in names)
+        last = fs.FileType.Directory if key.endswith("/") else fs.FileType.File
+        if len(names) < 2 or not self._has_real_folders or self._type_at(plain) == last:
+            return plain
+        path = f"/{names[0]}"
+        for depth, name in enumerate(names[1:], start=2):
+            path, wanted = f"{path}/{name}", last if depth == len(names) else fs.FileType.Directory
+            if self._type_at(path) not in (wanted, fs.FileType.NotFound) or self._type_at(path + LITERAL_NAME) == wanted:
+                path += LITERAL_NAME
+        return path
+
+    def _type_at(self, relative_path: str) -> fs.FileType:
+        return self._files.get_file_info(self._base + relative_path).type
 
     def _storable(self, name: str) -> str:
         if name in ("", ".", ".."):
             return name + LITERAL_NAME
-        if len(name.encode()) > _LONGEST_NAME_BYTES and self._files.type_name in ("local", "hdfs"):
+        if len(name.encode()) > _LONGEST_NAME_BYTES and self._has_real_folders:
             return NAME_GOES_ON.join(self._storable(name[start : start + 60]) for start in range(0, len(name), 60))
         return name
 
@@ -77,23 +101,45 @@ class ObjectStore:
         return self._listed(info) if info.is_file else None
 
     def has_folder(self, folder: str) -> bool:
-        return self._files.get_file_info(self._path(folder)).type == fs.FileType.Directory
+        return self._type_at(self.relative_path(folder and folder.removesuffix("/") + "/")) == fs.FileType.Directory
 
     def entries(self, folder: str, recursive: bool = False) -> Iterator[Listed]:
         selector = fs.FileSelector(self._path(folder), allow_not_found=True, recursive=recursive)
         return map(self._listed, self._files.get_file_info(selector))
 
+    def children(self, folder: str) -> Iterator[tuple]:
+        """The paths right under a folder, for ``walk``. A file's listing follows if the store gives it for free.
+
+        A mounted folder is streamed, so that no task holds it whole or asks about each of its files.
+        """
+        path = self._path(folder)
+        if self._files.type_name != "local":
+            for info in self._files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
+                yield info.path, *(self._listed(info) if info.is_file else (None, None, None))
+        elif self.has_folder(folder):
+            with os.scandir(path) as names:
+                yield from ((entry.path, None, None, None) for entry in names)
+
+    def walk(self, path: str, *listed) -> Iterator[Listed]:
+        """The listing of one of the ``children`` and of all that lies under it."""
+        if listed[0] is not None:
+            yield Listed(*listed)
+        elif (info := self._files.get_file_info(path)).type != fs.FileType.NotFound:
+            below = [] if info.is_file else self._files.get_file_info(fs.FileSelector(path, True, recursive=True))
+            yield from map(self._listed, [info, *below])
+
     def open(self, key: str) -> io.BufferedReader:
         return io.BufferedReader(self._files.open_input_file(self._path(key)), _BUFFER_BYTES)
 
     @contextmanager
     def _publishing(self, key: str) -> Iterator[str]:
         """A path to fill, which then takes the key's place at once: a lost task leaves no half object."""
-        folder = posixpath.dirname(self._path(key))
+        target = self._path(key)
+        folder = posixpath.dirname(target)
         self._files.create_dir(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         yield draft
-        self._files.move(draft, self._path(key))
+        self._files.move(draft, target)
 
     def write(self, key: str, parts: Iterable[bytes]) -> None:
         with self._publishing(key) as draft, self._files.open_output_stream(draft, compression=None) as stream:
@@ -104,9 +150,43 @@ class ObjectStore:
         with self._publishing(new_key) as draft:
             self._files.copy_file(self._path(key), draft)
 
+    def export(self, key: str, other: "ObjectStore", new_key: str) -> None:
+        with other._publishing(new_key) as draft:
+            fs.copy_files(self._path(key), draft, self._files, other._files)
+
     def move(self, key: str, new_key: str) -> None:
-        self._files.create_dir(posixpath.dirname(self._path(new_key)))
-        self._files.move(self._path(key), self._path(new_key))
+        target = self._path(new_key)
+        self._files.create_dir(posixpath.dirname(target))
+        self._files.move(self._path(key), target)
+
+    def lasting_error(self, action: Callable[..., None], *arguments) -> str | None:
+        """Do something repeatable with one object. Returns None, or the error if it outlasts several tries.
+
+        A full or unreachable store is no fault of the object, and raises, so that no job is failed for it.
+        """
+        for pause in _SECONDS_BEFORE_TRY:
+            time.sleep(pause)
+            try:
+                action(*arguments)
+                return None
+            except (OSError, pa.ArrowInvalid) as error:
+                if getattr(error, "errno", None) in (errno.ENOSPC, errno.EDQUOT):
+                    raise
+                reason = f"{type(error).__name__}: {error}"
+        self.write(_PROBE_KEY, [])
+        log.warning("Giving up on an object under %s. %s", self.root, reason)
+        return reason
+
+
+def literal_path(path: str) -> str:
+    """A path in the form in which Spark's readers take none of its characters for a wildcard."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def source_path(uri: str = "_metadata.file_path") -> Column:
+    """The plain path, without scheme and host, in the URI that Spark gives for the file of a row."""
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, SCHEME_AND_HOST, "")
 
 
 def open_store(spark: SparkSession, root: str) -> ObjectStore:
@@ -125,32 +205,36 @@ def list_folders(store: ObjectStore, folders: DataFrame) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, store: ObjectStore, folder: str = "") -> DataFrame:
-    """Every key that is now under a folder, folders included. Its subfolders are listed in parallel."""
-
-    def with_contents(key, modified_at, size_bytes):
-        yield key, modified_at, size_bytes
-        if key.endswith("/"):
-            yield from store.entries(key, recursive=True)
+    """Every key that is now under a folder, folders included. One task names its entries; all tasks follow them."""
+    start = spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder"))
+    children = flat_map(start, store.children, f"path string, {LISTING_SCHEMA}")
+    return stage(flat_map(spread(children, "path"), store.walk, LISTING_SCHEMA))
 
-    top = flat_map(spark.range(1, numPartitions=1).select(F.lit(folder).alias("folder")), store.entries, LISTING_SCHEMA)
-    return stage(flat_map(spread(top, "object_key"), with_contents, LISTING_SCHEMA))
 
-
-def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> None:
+def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> DataFrame:
     """Write or overwrite one object per ``object_key``: the preamble, then each ``content`` by ``position``.
 
-    ``position`` can be left out when every object has one part. Parts are streamed, never gathered in memory.
+    ``position`` can be left out when every object has one part. A task holds one object at a time, to try it again.
+    Returns the ``object_key`` and ``error`` of the objects that could not be written.
     """
     order = [name for name in ("object_key", "position") if name in parts.columns]
     tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # Keys share long prefixes, which makes their hashes much quicker to sort by.
     ordered = spread(parts, "object_key", min_tasks=tasks).sortWithinPartitions(F.xxhash64("object_key"), *order)
 
-    def consume(batches):
+    def write(batches):
         for key, run in groupby(_joined_parts(batches), itemgetter(0)):
-            store.write(key, chain([preamble.encode()], map(itemgetter(1), run)))
+            if error := store.lasting_error(store.write, key, [preamble.encode(), *map(itemgetter(1), run)]):
+                yield pa.record_batch({"object_key": [key], "error": [error]})
+
+    contents = ordered.select("object_key", F.col("content").cast("binary"))
+    return stage(contents.mapInArrow(write, "object_key string, error string"))
+
 
-    for_each_task(ordered.select("object_key", F.col("content").cast("binary")), consume)
+def require_written(failures: DataFrame) -> None:
+    """Raise if a writer reported failures. For callers that have no ledger in which to fail a single file."""
+    if failure := failures.first():
+        raise OSError(f"Could not write {failure.object_key}, and perhaps more. {failure.error}")
 
 
 def _joined_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -3,27 +3,26 @@
 Every file's header is checked on its own. A file with a wrong one gives no rows and disturbs no other file.
 """
 
-import codecs
+import posixpath
+import re
+import uuid
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate import zones
 from tillgate.functions import csv_text
-from tillgate.functions.names import key_in
-from tillgate.plans.joins import with_key_in
+from tillgate.plans.joins import lookup, with_key_in
 from tillgate.plans.tasks import flat_map, spread
-from tillgate.plans.workspace import stage
-from tillgate.sources.objects import ObjectStore
+from tillgate.plans.workspace import scratch_folder, stage
+from tillgate.sources.objects import SCHEME_AND_HOST, ObjectStore, literal_path, open_store, source_path
 
-RANGE_BYTES = 8 << 20
-_TASK_BYTES = 128 << 20
-
-# A good header is about a hundred bytes, so a first line is wrong long before it has this many.
-_LONGEST_HEADER = 4096
+# Names that Spark neither hides, decompresses nor misreads as a pattern or a URI.
+_PLAIN_PATH = re.compile(r"(?:/[A-Za-z0-9][\w .+-]*)+(?<=\.csv)", re.ASCII | re.IGNORECASE)
 
 
 class Submissions(NamedTuple):
@@ -44,65 +43,89 @@ def files_in(objects: DataFrame, zone: str = zones.LANDING) -> DataFrame:
     return files.withColumn("file_id", F.substr(key, F.lit(len(zone) + 1)))
 
 
+def has_good_header() -> Column:
+    return csv_text.is_good_header(csv_text.header_of("body"))
+
+
 def parse_bodies(files: DataFrame) -> Submissions:
     """Parse files whose whole text is in the column ``body``."""
-    good = files.where(csv_text.is_good_header(csv_text.header_of("body")))
-    texts = good.select("file_id", F.lit(0).alias("offset"), csv_text.after_header("body").alias("text"))
-    return Submissions(good.select("file_id"), _parse(texts))
+    good = files.where(has_good_header())
+    records = F.posexplode(csv_text.records_of(csv_text.after_header("body"))).alias("index", "record")
+    numbered = good.select("file_id", records).withColumn("line_no", F.col("index").cast("bigint") + 1)
+    return Submissions(good.select("file_id"), _parse(numbered))
 
 
-def read_files(store: ObjectStore, files: DataFrame, zone: str, range_bytes: int = RANGE_BYTES) -> Submissions:
-    """Parse the files of a zone that ``files`` names, each once. One that is missing counts as unreadable.
+def read_files(store: ObjectStore, files: DataFrame, zone: str) -> Submissions:
+    """Parse the files of a zone that ``files`` names, each once, as they are now.
 
-    A large file is read by many tasks, in ranges of ``range_bytes``. ``line_no`` counts the records of the first
-    range from 1 and jumps ahead at each further one, so it identifies and orders a file's rows without a second pass.
+    Spark's text source reads them and shares a large one among tasks. ``line_no`` counts the records of the first
+    split from 1 and jumps ahead at each further one, so it identifies and orders a file's rows without a sort.
+    A file that is missing or lastingly fails to be read counts as unreadable.
     """
-    heads = flat_map(
-        spread(files.select("file_id", key_in(zone).alias("key")), "file_id"),
-        partial(_read_head, store),
-        "file_id string, key string, header string, data_start bigint, data_bytes bigint",
-    )
-    good = stage(heads.where(csv_text.is_good_header("header")).drop("header"))
-    offsets = F.sequence(F.lit(0).cast("bigint"), F.col("data_bytes") - 1, F.lit(range_bytes))
-    ranges = good.where("data_bytes > 0").select("file_id", "key", "data_start", F.explode(offsets).alias("offset"))
-    total_bytes = good.agg(F.zeroifnull(F.sum("data_bytes"))).first()[0]
-    texts = flat_map(
-        spread(ranges, "file_id", "offset", min_tasks=total_bytes // _TASK_BYTES),
-        partial(_read_range, store, range_bytes),
-        "file_id string, offset bigint, text string",
-        batch_rows=8,
+    names = spread(files.select("file_id"), "file_id").distinct()
+    try:
+        located = _locate(store, names, zone, copy_all=False)
+        lines = _read_lines(located)
+    except (Py4JJavaError, PySparkException):
+        # A scan fails as a whole. Copying the files one by one shows which of them are to blame.
+        located = _locate(store, names, zone, copy_all=True)
+        lines = _read_lines(located)
+
+    by_file = Window.partitionBy("source").orderBy("split")
+    splits = stage(
+        lines.groupBy("source", "split")
+        .agg(F.min("place").alias("first"), F.min(F.when(F.col("is_header"), F.col("place"))).alias("header"))
+        .withColumns({"good": F.first(F.expr("header = first")).over(by_file), "start": F.first("split").over(by_file)})
+        .where("good")
+        .withColumn("path", source_path("source"))
+        .join(located, "path")
+        .select("file_id", "source", "split", "first", "start")
     )
-    return Submissions(good.select("file_id"), _parse(texts))
+    line_no = F.expr("split - start + place - first + int(split > start)")
+    numbered = lookup(lines, splits, ["source", "split"], "inner").withColumn("line_no", line_no)
+    return Submissions(splits.where("split = start").select("file_id"), _parse(numbered.where("line_no > 0")))
 
 
-def _parse(texts: DataFrame) -> DataFrame:
-    records = texts.select("file_id", "offset", F.posexplode(csv_text.records_of("text")).alias("index", "record"))
-    line_no = F.col("offset").cast("bigint") + F.col("index") + 1
-    split = records.select("file_id", line_no.alias("line_no"), csv_text.fields_of("record").alias("fields"))
-    return split.withColumn("row", csv_text.as_submitted_row("fields")).select("file_id", "line_no", "row.*")
+def _locate(store: ObjectStore, names: DataFrame, zone: str, copy_all: bool) -> DataFrame:
+    """Where Spark can read each file: in place, or else as a copy under a plain name in the shared folder."""
+    copies = open_store(names.sparkSession, scratch_folder(names.sparkSession))
+
+    def locate(file_id: str) -> Iterator[tuple]:
+        uri = store.root + (path := store.relative_path(zone + file_id))
+        if not store.find(zone + file_id):
+            return
+        if copy_all or not _PLAIN_PATH.fullmatch(path):
+            name = uuid.uuid4().hex
+            store.export(zone + file_id, copies, name)
+            uri = f"{copies.root}/{name}"
+        yield file_id, uri, posixpath.normpath(re.sub(SCHEME_AND_HOST, "", uri))
+
+    def try_to_locate(file_id: str) -> list[tuple]:
+        found = []
+        store.lasting_error(lambda: found.extend(locate(file_id)))
+        return found
 
+    return stage(flat_map(names, try_to_locate, "file_id string, uri string, path string"))
 
-def _read_head(store: ObjectStore, file_id: str, key: str) -> Iterator[tuple]:
-    """A file's first non-empty line, with the start and length of what follows it."""
-    found = store.find(key)
-    if found is None:
-        return
-    with store.open(key) as stream:
-        line = stream.readline(_LONGEST_HEADER).removeprefix(codecs.BOM_UTF8)
-        while line in (b"\n", b"\r\n"):
-            line = stream.readline(_LONGEST_HEADER)
-        header = line.removesuffix(b"\r\n").removesuffix(b"\n").decode(errors="replace")
-        yield file_id, key, header, stream.tell(), found.size_bytes - stream.tell()
-
-
-def _read_range(
-    store: ObjectStore, range_bytes: int, file_id: str, key: str, data_start: int, offset: int
-) -> Iterator[tuple]:
-    """The whole lines that begin within one range of a file."""
-    with store.open(key) as stream:
-        stream.seek(data_start + offset - 1)
-        stream.readline()
-        remaining = data_start + offset + range_bytes - stream.tell()
-        if remaining > 0:
-            lines = stream.read(remaining - 1) + stream.readline()
-            yield file_id, offset, lines.decode(errors="replace")
+
+def _read_lines(located: DataFrame) -> DataFrame:
+    """The non-empty lines, with a ``place`` that counts up within each ``split`` of a ``source``.
+
+    The reader is handed one path per file, which is what its own index of the scan holds anyway.
+    """
+    paths = [literal_path(uri) for uri in located.select("uri").toArrow()["uri"].to_pylist()]
+    text = located.sparkSession.read.option("recursiveFileLookup", True).text(paths, lineSep="\n")
+    lines = text.where(~F.col("value").isin("", "\r")).selectExpr(
+        "_metadata.file_path AS source",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS place",
+        "make_valid_utf8(value) AS line",
+    )
+    records = lines.withColumn("record", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
+    is_header = F.left("record", F.lit(3)).ilike("%id%") & csv_text.is_good_header("record")
+    return stage(records.withColumn("is_header", is_header).drop("line"))
+
+
+def _parse(records: DataFrame) -> DataFrame:
+    split = records.select("file_id", "line_no", csv_text.fields_of("record").alias("fields"))
+    return split.withColumn("row", csv_text.as_submitted_row("fields")).select("file_id", "line_no", "row.*")

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 from tillgate.plans.joins import with_key_in
 from tillgate.schemas import STORED_COLUMNS, STORED_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
+from tillgate.sources.objects import open_store
 from tillgate.sources.tables import empty_table
 
 _ROWS_SCHEMA = f"{STORED_SCHEMA}, file_id string, load_id string"
-_LOADS_SCHEMA = "file_id string, loaded boolean, load_id string, accepted_rows bigint, unloadable_rows bigint"
+_LOADS_SCHEMA = (
+    "file_id string, loaded boolean, load_id string, files_in_load bigint, accepted_rows bigint, unloadable_rows bigint"
+)
+_GENERATION = "generation"
 
 
 class TransactionTable:
@@ -23,44 +27,53 @@ class TransactionTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._rows_path = f"{path}/rows"
-        self._loads = KeyedTable(spark, f"{path}/loads", _LOADS_SCHEMA, ["file_id", "loaded"])
+        self._store = open_store(spark, path)
 
     def read(self) -> DataFrame:
         """The thirteen stored columns and ``file_id``.
 
-        A load whose files are all still current is read as it is. Only the others are set against the control table.
+        A load whose files are all still current needs only its id checked. Just the others are joined by file.
         """
-        current = self._loads.read().where("loaded")
-        held = current.groupBy("load_id").agg(F.count("*").alias("held"))
-        written = self._loads.history().where("loaded").groupBy("load_id").agg(F.count("*").alias("written"))
-        # One row per run of a load, whatever its number of files.
-        loads = held.join(written, "load_id").collect()
-        whole = self._scan([load.load_id for load in loads if load.held == load.written])
-        partly_replaced = self._scan([load.load_id for load in loads if load.held < load.written])
-        return whole.unionByName(with_key_in(partly_replaced, current, "file_id", "load_id")).drop("load_id")
+        generation = self._generation()
+        if not self._store.has_folder(f"{generation}/rows"):
+            return empty_table(self.spark, _ROWS_SCHEMA).drop("load_id")
+        rows = self.spark.read.schema(_ROWS_SCHEMA).parquet(f"{self._store.root}/{generation}/rows")
+        current = self._loads(generation).read().where("loaded")
+        loads = current.groupBy("load_id").agg((F.count("*") == F.max("files_in_load")).alias("whole"))
+        whole, mixed = (rows.join(loads.where(state), "load_id", "left_semi") for state in ("whole", "NOT whole"))
+        return whole.unionByName(with_key_in(mixed, current, "file_id", "load_id")).drop("load_id")
 
     def refused_files(self) -> DataFrame:
         """The files whose latest load was refused, with the number of rows that did not convert."""
-        return self._loads.read().where("NOT loaded").select("file_id", "accepted_rows", "unloadable_rows")
+        refused = self._loads(self._generation()).read().where("NOT loaded")
+        return refused.select("file_id", "accepted_rows", "unloadable_rows")
 
     def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
         """Make ``rows`` the content of the ``files`` marked ``loaded``; record the others, whose rows stay."""
-        load_id = uuid.uuid4().hex
-        rows.select(*STORED_COLUMNS, "file_id").write.parquet(self._folder(load_id))
-        lifted_refusals = files.where("loaded").withColumn("loaded", F.lit(False))
-        self._loads.merge(files.withColumn("load_id", F.lit(load_id)), removals=lifted_refusals)
+        self._load(self._generation(), rows, files)
 
     def import_history(self, stored: DataFrame) -> None:
         """Take over rows that were loaded before files were tracked. Their ``file_id`` is null."""
         untracked = {"file_id": F.lit(None).cast("string"), "loaded": F.lit(True)}
         self.replace_files(stored.withColumns(untracked), self.spark.range(1, numPartitions=1).withColumns(untracked))
 
-    def _scan(self, load_ids: list[str]) -> DataFrame:
-        if not load_ids:
-            return empty_table(self.spark, _ROWS_SCHEMA)
-        reader = self.spark.read.schema(_ROWS_SCHEMA).option("basePath", self._rows_path)
-        return reader.parquet(*map(self._folder, load_ids))
+    def merge_loads(self) -> None:
+        """Rewrite the current rows as one load in a new folder, so that readers no longer list the earlier loads."""
+        generation, files = uuid.uuid4().hex, self._loads(self._generation()).read()
+        self._load(generation, self.read(), files)
+        self._store.write(_GENERATION, [generation.encode()])
 
-    def _folder(self, load_id: str) -> str:
-        return f"{self._rows_path}/load_id={load_id}"
+    def _load(self, generation: str, rows: DataFrame, files: DataFrame) -> None:
+        load_id, loaded = uuid.uuid4().hex, files.where("loaded")
+        rows.select(*STORED_COLUMNS, "file_id").write.parquet(f"{self._store.root}/{generation}/rows/load_id={load_id}")
+        entries = files.withColumns({"load_id": F.lit(load_id), "files_in_load": F.lit(loaded.count())})
+        self._loads(generation).merge(entries, removals=loaded.withColumn("loaded", F.lit(False)))
+
+    def _loads(self, generation: str) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self._store.root}/{generation}/loads", _LOADS_SCHEMA, ["file_id", "loaded"])
+
+    def _generation(self) -> str:
+        if not self._store.find(_GENERATION):
+            return "first"
+        with self._store.open(_GENERATION) as name:
+            return name.read().decode()

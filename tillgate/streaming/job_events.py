@@ -1,29 +1,17 @@
 """Live views over the status changes that workers report, which come late, twice and out of order."""
 
-from bisect import bisect_left, bisect_right, insort
-from collections.abc import Iterable, Iterator
-from datetime import datetime, timedelta
-from functools import partial
-from itertools import groupby
-from operator import itemgetter
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillgate import statuses
-from tillgate.functions.times import time_slot
+from tillgate.functions.times import seconds, time_slot
 from tillgate.operators.monitoring import with_file_id
-from tillgate.plans.joins import with_key_in
-from tillgate.plans.tasks import map_tasks, spread
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, merge_once, start_into
+from tillgate.streaming.live import Live, keep_current, start_into
 
 TIMED_OUT = "TIMED OUT"
 
-_STATUS_SCHEMA = (
-    "job_id bigint, file_id string, status string, last_seq bigint, changed_at timestamp_ntz, "
-    "event_count bigint, failures bigint"
-)
+_STATUS_COLUMNS = ("job_id", "file_id", "status", "last_seq", "changed_at", "event_count", "failures")
 _OUTCOMES_SCHEMA = "job_id bigint, seq bigint, started_at timestamp_ntz, outcome string, ended_at timestamp_ntz"
 
 
@@ -31,7 +19,8 @@ def track_job_status(events: DataFrame, ledger: DataFrame, folder: str, every: s
     """Keep a table of each job's latest status, with its numbers of events and failures.
 
     State has one bit per event, in words of 64 ``seq`` values. Setting a bit twice changes nothing, so repeats
-    need no separate deduplication, and even a flood of them is reduced before the shuffle.
+    need no separate deduplication, and even a flood of them is reduced before the shuffle. The table likewise has a row
+    per job and word; reading adds up the few jobs that have several, and looks up their files.
     """
     bit = F.expr("shiftleft(1L, int(seq & 63))")
     words = events.groupBy("job_id", F.shiftright("seq", 6).alias("word")).agg(
@@ -39,16 +28,8 @@ def track_job_status(events: DataFrame, ledger: DataFrame, folder: str, every: s
         F.bit_or(bit).alias("seen"),
         F.bit_or(F.when(F.col("status") == statuses.FAILED, bit).otherwise(0)).alias("failed"),
     )
-    seen = KeyedTable(events.sparkSession, f"{folder}/seen", words.schema, ["job_id", "word"])
-    table = KeyedTable(events.sparkSession, f"{folder}/table", _STATUS_SCHEMA, ["job_id"])
-
-    def apply(batch: DataFrame, number: int) -> None:
-        merge_once(seen, batch, number)
-        if not table.has_batch(number):
-            touched = seen.rows_for(seen.batch(number))
-            table.merge(with_file_id(_per_job(touched), ledger), number=number)
-
-    return start_into(table, words, apply, f"{folder}/checkpoint", every)
+    live = keep_current(words, ["job_id", "word"], folder, every)
+    return live.viewed(lambda written: with_file_id(_per_job(written), ledger).select(*_STATUS_COLUMNS))
 
 
 def _per_job(words: DataFrame) -> DataFrame:
@@ -64,47 +45,44 @@ def track_processing_outcomes(events: DataFrame, folder: str, limit: int = 1800,
     """Keep a table of every start of processing with the outcome that followed within ``limit`` seconds.
 
     A start counts as timed out for as long as no such outcome is known, and is corrected whenever one arrives.
-    A batch revisits only the slots of time that it touches, and each slot of a job can go to another task.
+    State holds a job's events per slot of ``limit`` seconds, and a batch revisits only the slots that it touches.
     """
-    seen = KeyedTable(events.sparkSession, f"{folder}/seen", events.schema, ["job_id", "seq"])
     table = KeyedTable(events.sparkSession, f"{folder}/table", _OUTCOMES_SCHEMA, ["job_id", "seq"])
-    slot = ["job_id", "slot"]
-
-    def apply(batch: DataFrame, number: int) -> None:
-        merge_once(seen, batch.distinct(), number)
-        if not table.has_batch(number):
-            arrived = seen.batch(number)
-            slots = _in_slots(arrived, limit).select(*slot).distinct()
-            touched = with_key_in(_in_slots(seen.rows_for(arrived), limit), slots, *slot)
-            ordered = spread(touched, *slot).sortWithinPartitions(*slot, "seq")
-            match = partial(_match_slots, timedelta(seconds=limit))
-            table.merge(map_tasks(ordered, match, _OUTCOMES_SCHEMA), number=number)
-
     relevant = events.where(F.col("status").isin(statuses.PROCESSING, statuses.PROCESSED, statuses.FAILED))
-    return start_into(table, relevant, apply, f"{folder}/checkpoint", every)
-
+    # An outcome can answer the starts of its own slot and of the one before.
+    own = time_slot("changed_at", limit)
+    first = F.when(F.col("status") == statuses.PROCESSING, own).otherwise(own - 1)
+    placed = relevant.withColumn("slot", F.explode(F.sequence(first, own)))
+    slots = placed.groupBy("job_id", "slot").agg(F.collect_set(F.struct("seq", "status", "changed_at")).alias("events"))
 
-def _in_slots(events: DataFrame, limit: int) -> DataFrame:
-    """Put a start in its slot of ``limit`` seconds, and an outcome in the two slots whose starts it can answer."""
-    slot = time_slot("changed_at", limit)
-    first = F.when(F.col("status") == statuses.PROCESSING, slot).otherwise(slot - 1)
-    return events.select("job_id", F.explode(F.sequence(first, slot)).alias("slot"), "seq", "status", "changed_at")
+    def apply(batch: DataFrame, number: int) -> None:
+        table.merge(_answer_starts(batch.select("job_id", "slot", F.inline("events")), limit), number=number)
 
+    return start_into(table, slots, apply, f"{folder}/checkpoint", every)
 
-def _match_slots(limit: timedelta, events: Iterable[tuple]) -> Iterator[tuple]:
-    """Walk each slot's events by ``seq``; an outcome answers the waiting starts of the ``limit`` before it."""
-    for (job_id, _), slot in groupby(events, itemgetter(0, 1)):
-        waiting: list[tuple[datetime, int]] = []
-        for *_, seq, status, time in slot:
-            if status == statuses.PROCESSING:
-                insort(waiting, (time, seq))
-                continue
-            answered = _started_within(waiting, limit, time)
-            yield from ((job_id, start_seq, started, status, time) for started, start_seq in waiting[answered])
-            del waiting[answered]
-        yield from ((job_id, start_seq, started, TIMED_OUT, None) for started, start_seq in waiting)
 
+def _answer_starts(events: DataFrame, limit: int) -> DataFrame:
+    """Give each start of a slot the first later outcome in time, in n log n rows instead of all pairs.
 
-def _started_within(waiting: list[tuple[datetime, int]], limit: timedelta, time: datetime) -> slice:
-    first = bisect_left(waiting, -limit, key=lambda entry: entry[0] - time)
-    return slice(first, bisect_right(waiting, time, key=itemgetter(0)))
+    An outcome of the same slot is in time if it is not earlier than the start, one of the next slot if it is not
+    later than the start's deadline. On either side that is a matter of ``rank`` in one order. The higher of two
+    ranks has a 1 at the first bit where they differ, so starts and outcomes meet by that bit and the bits above it.
+    """
+    time, is_start = F.col("changed_at"), F.col("status") == statuses.PROCESSING
+    sides = F.when(is_start, F.lit([False, True])).otherwise(F.array(time_slot(time, limit) > F.col("slot")))
+    deadline = F.when(is_start, time + seconds(limit)).otherwise(time)
+    side = Window.partitionBy("job_id", "slot", "next_slot")
+    order = side.orderBy(F.when(F.col("next_slot"), deadline).desc(), F.when(~F.col("next_slot"), time), ~is_start)
+    meeting = Window.partitionBy("job_id", "slot", "next_slot", "bit", F.expr("shiftright(rank, bit + 1)"))
+    outcome = F.when(~is_start, F.struct("seq", "status", "changed_at"))
+    return (
+        events.withColumn("next_slot", F.explode(sides))
+        .withColumns({"rank": F.row_number().over(order), "bits": F.length(F.bin(F.count("*").over(side)))})
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), "bits")))
+        .where((F.getbit("rank", "bit") == 0) == is_start)
+        .withColumn("answer", F.min(outcome).over(meeting.orderBy(F.desc("seq"))))
+        .where(is_start)
+        .groupBy("job_id", "seq", time.alias("started_at"))
+        .agg(F.min("answer").alias("answer"))
+        .selectExpr("*", f"coalesce(answer.status, '{TIMED_OUT}') AS outcome", "answer.changed_at AS ended_at")
+    )

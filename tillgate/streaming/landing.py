@@ -1,30 +1,64 @@
-"""Watching the landing folder of a bucket. Run one of these watchers on a bucket, not both."""
+"""Watching the landing folder of a bucket. Run one of these watchers on a bucket, not both.
+
+Spark's file stream would miss empty files, names starting with ``_`` or ``.``, and every file sent again under a
+name that it has seen. Each trigger therefore has executors list the folder, once, into a table of pending uploads,
+and works that off in polls. The folder and the bucket's tables say how far a watcher has got, so a listing is never
+replayed and cannot be stale after a stop.
+"""
+
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tillgate import statuses, zones
 from tillgate.functions.names import arrival_status, key_in
 from tillgate.jobs.bucket import Bucket
-from tillgate.jobs.flow import finish_uploads, upload_jobs
-from tillgate.jobs.register import UPLOAD, admit, archive, still_landed
-from tillgate.plans.workspace import stage
+from tillgate.jobs.deliver import Mailing
+from tillgate.jobs.flow import finish_backlog, finish_jobs, finish_uploads, own_jobs
+from tillgate.jobs.register import UPLOAD, UPLOAD_SCHEMA, admit, archive, still_landed
+from tillgate.plans.ordered import with_position
+from tillgate.plans.workspace import new_folder, releasing_stages, stage
 from tillgate.schemas import SUBMISSION_SCHEMA
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.sources.landing_stream import stream_arrivals
-from tillgate.sources.submissions import read_files
-from tillgate.streaming.live import Live, start, start_into
+from tillgate.sources.objects import list_objects
+from tillgate.sources.submissions import Submissions, files_in, read_files
+from tillgate.streaming.live import Live
 
 FILES_PER_POLL = 5000
 
-_UPLOAD_SCHEMA = "file_id string, modified_at timestamp_ntz"
+
+def _on_each_trigger(spark: SparkSession, work: Callable[[], None], every: str | None) -> StreamingQuery:
+    """Start a stream that calls ``work`` at intervals of ``every``, or else once."""
+
+    def apply(_batch: DataFrame, _number: int) -> None:
+        with releasing_stages(spark):
+            work()
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = clock.writeStream.foreachBatch(apply).option("checkpointLocation", new_folder(spark, "watch"))
+    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _polls(bucket: Bucket, files_per_poll: int) -> Iterator[DataFrame]:
+    """The uploads now in the landing folder, newest first and at most ``files_per_poll`` at a time."""
+    if files_per_poll < 1:
+        raise ValueError("files_per_poll must be at least 1")
+    pending = files_in(list_objects(bucket.spark, bucket.store, zones.LANDING)).select(*UPLOAD)
+    count = pending.count()
+    if count > files_per_poll:
+        queue = stage(with_position(pending, ["modified_at", "file_id"]))
+        for last in range(count, 0, -files_per_poll):
+            yield queue.where(F.col("position").between(last - files_per_poll + 1, last)).drop("position")
+    elif count:
+        yield pending
 
 
 def ingested_rows(bucket: Bucket) -> KeyedTable:
     """The table to which ``watch_and_ingest`` appends the rows of each upload."""
-    schema = f"{_UPLOAD_SCHEMA}, line_no bigint, {SUBMISSION_SCHEMA}"
-    keys = ["file_id", "modified_at", "line_no"]
-    return KeyedTable(bucket.spark, bucket.table_path("ingested_rows"), schema, keys, snapshot_every=None)
+    schema = f"file_id string, modified_at timestamp_ntz, line_no bigint, {SUBMISSION_SCHEMA}"
+    return KeyedTable(bucket.spark, bucket.table_path("ingested_rows"), schema, ["file_id", "modified_at", "line_no"])
 
 
 def watch_and_ingest(
@@ -32,42 +66,51 @@ def watch_and_ingest(
 ) -> Live:
     """Take in each upload once: check its name, append its rows to a table and archive it.
 
-    The result has one row per upload, with its ``status``, ``ingested_rows`` and ``archive_key``.
+    The result has one row per upload, with its ``status``, ``ingested_rows`` and ``archive_key``. Without ``every``
+    the stream ends when it has worked off the present uploads; with it, it runs until it is stopped.
     """
     bucket = Bucket(spark, root)
     rows = ingested_rows(bucket)
-    schema = f"{_UPLOAD_SCHEMA}, status string, ingested_rows bigint, archive_key string"
-    files = KeyedTable(spark, bucket.table_path("ingested_files"), schema, ["file_id", "modified_at"])
-
-    def apply(batch: DataFrame, number: int) -> None:
-        uploads = stage(batch.select(*UPLOAD, arrival_status().alias("status")))
-        if not rows.has_batch(number):
-            received = still_landed(bucket.store, uploads.where(F.col("status") == statuses.RECEIVED))
-            parsed = read_files(bucket.store, received, zones.LANDING)
-            # A batch has at most files_per_poll uploads.
-            rows.merge(parsed.rows.join(F.broadcast(uploads), "file_id"), number=number)
-        if not files.has_batch(number):
-            counts = rows.batch(number).groupBy("file_id").agg(F.count("*").alias("ingested_rows"))
-            counted = uploads.join(counts, "file_id", "left").fillna(0)
-            files.merge(counted.withColumn("archive_key", key_in(zones.ARCHIVE)), number=number)
-        archive(bucket.store, uploads)
-
-    arrivals = stream_arrivals(spark, bucket.store, files_per_poll)
-    return start_into(files, arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}ingest", every)
+    schema = f"{UPLOAD_SCHEMA}, status string, ingested_rows bigint, archive_key string"
+    files = KeyedTable(spark, bucket.table_path("ingested_files"), schema, UPLOAD)
+
+    def take_in(listed: DataFrame) -> None:
+        parsed = read_files(bucket.store, listed.where(arrival_status() == statuses.RECEIVED), zones.LANDING)
+        uploads = stage(still_landed(bucket.store, listed))
+        # Rows that a stop left without their files are replaced. A poll has at most files_per_poll uploads.
+        written = rows.merge(parsed.rows.join(F.broadcast(uploads), "file_id"), number=files.next_number())
+        counts = written.groupBy("file_id").agg(F.count("*").alias("ingested_rows"))
+        outcome = {"status": arrival_status(), "archive_key": key_in(zones.ARCHIVE)}
+        archive(bucket.store, files.merge(uploads.join(counts, "file_id", "left").fillna(0).withColumns(outcome)))
+
+    def work() -> None:
+        if files.has_batch(0):
+            archive(bucket.store, files.last_batch())
+        for listed in _polls(bucket, files_per_poll):
+            take_in(listed)
+
+    return Live(_on_each_trigger(spark, work, every), lambda: files.read().drop("size_bytes"))
 
 
 def watch_and_report(
-    spark: SparkSession, root: str, directory: DataFrame, files_per_poll: int = FILES_PER_POLL, every: str | None = None
+    spark: SparkSession,
+    root: str,
+    directory: DataFrame,
+    files_per_poll: int = FILES_PER_POLL,
+    every: str | None = None,
+    *,
+    mailing: Mailing | None = None,
+    backlog: bool = False,
+    parsed: Submissions | None = None,
 ) -> Live:
-    """Take each upload through registration, processing and report as it arrives. The result is its job.
-
-    The ledger says how far each upload has got, so a replayed batch only does what is still missing.
-    """
+    """Do at every trigger what ``jobs.flow.ingest`` does, with its options, in polls of ``files_per_poll`` uploads."""
     bucket = Bucket(spark, root)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        admit(bucket, stage(batch))
-        finish_uploads(bucket, directory)
+    def work() -> None:
+        if backlog:
+            finish_backlog(Bucket(spark, root, parsed), directory, mailing)
+        finish_uploads(bucket, directory, mailing)
+        for listed in _polls(bucket, files_per_poll):
+            finish_jobs(bucket, admit(bucket, listed), directory, mailing)
 
-    arrivals = stream_arrivals(spark, bucket.store, files_per_poll)
-    return Live(start(arrivals, apply, f"{bucket.root}/{zones.CHECKPOINTS}report", every), lambda: upload_jobs(bucket))
+    return Live(_on_each_trigger(spark, work, every), lambda: own_jobs(bucket))

@@ -1,7 +1,7 @@
 """Running a stream into a table that it keeps current."""
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,14 @@ from tillgate.sources.objects import open_store
 
 ApplyBatch = Callable[[DataFrame, int], None]
 
+# No stream drops late rows, so state is never evicted and belongs on disk instead of the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class Live(NamedTuple):
     """A started stream, and ``read``, which gives its result as it stands."""
@@ -27,11 +35,9 @@ class Live(NamedTuple):
             self.query.stop()
         return self.read()
 
-
-def start(stream: DataFrame, apply: ApplyBatch, checkpoint: str, every: str | None = None) -> StreamingQuery:
-    """Hand each batch to ``apply``, at intervals of ``every`` (such as ``"1 minute"``) or else without pause."""
-    writer = stream.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=every or "0 seconds").start()
+    def viewed(self, view: Callable[[DataFrame], DataFrame]) -> "Live":
+        """The same stream, with its result passed through ``view``."""
+        return Live(self.query, lambda: view(self.read()))
 
 
 def start_into(
@@ -39,22 +45,33 @@ def start_into(
 ) -> Live:
     """Start a stream whose batches ``apply`` merges into ``table`` under their batch ids.
 
-    Without its checkpoint a stream would count from 0 again, and its new batches would be taken for replays.
+    Batches run at intervals of ``every``, such as ``"1 minute"``, or else without pause. State goes to RocksDB
+    unless the session has chosen a store. Without its checkpoint a stream would have lost its state, and is refused.
     """
     if table.has_batch(0) and not open_store(table.spark, checkpoint).has_folder(""):
         raise RuntimeError(f"The table at {table.path} was written by a stream whose checkpoint {checkpoint} is gone")
-    return Live(start(stream, apply, checkpoint, every), table.read)
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    writer = stream.writeStream.foreachBatch(apply).outputMode("update").option("checkpointLocation", checkpoint)
+    return Live(writer.trigger(processingTime=every or "0 seconds").start(), table.read)
 
 
-def merge_once(table: KeyedTable, batch: DataFrame, number: int) -> None:
-    """Merge a batch unless the table has it already. Even then it is evaluated, for that commits its state."""
-    if table.has_batch(number):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.merge(batch, number=number)
+@contextmanager
+def held(batch: DataFrame) -> Iterator[None]:
+    """Compute a batch once for the writes inside, and release it afterwards."""
+    batch.persist()
+    try:
+        yield
+    finally:
+        batch.unpersist()
 
 
 def keep_current(updates: DataFrame, keys: Sequence[str], folder: str, every: str | None = None) -> Live:
     """Upsert a stream of changed rows into ``folder/table``."""
     table = KeyedTable(updates.sparkSession, f"{folder}/table", updates.schema, keys)
-    return start_into(table, updates, partial(merge_once, table), f"{folder}/checkpoint", every)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        table.merge(batch, number=number)
+
+    return start_into(table, updates, apply, f"{folder}/checkpoint", every)

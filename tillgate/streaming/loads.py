@@ -1,16 +1,16 @@
-"""Continuous loads. The written table is their only state: each batch is compared with it and writes what differs."""
+"""Continuous loads. What a batch is compared with lies in the state store; the written tables are never read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.operators.validation import merge_obstacle, typed, validate
 from tillgate.plans.groups import first_per_key
-from tillgate.plans.joins import with_key_in, without_key_in
-from tillgate.plans.workspace import stage
+from tillgate.plans.joins import with_key_in
 from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, start_into
+from tillgate.streaming.live import Live, held, start_into
 
 _SUBMISSION_ORDER = ("arrived_at", "file_id", "line_no")
+_VERSION = ("file_id", "arrived_at")
 
 
 def load_each_id_once(rows: DataFrame, folder: str, every: str | None = None) -> Live:
@@ -20,40 +20,36 @@ def load_each_id_once(rows: DataFrame, folder: str, every: str | None = None) ->
     """
     spark, tagged = rows.sparkSession, validate(rows)
     judged = tagged.withColumn("obstacle", merge_obstacle())
-    table = KeyedTable(spark, f"{folder}/table", typed(tagged).schema, ["id"], snapshot_every=None)
-    set_aside = KeyedTable(spark, f"{folder}/set_aside", judged.schema, ["file_id", "line_no"], snapshot_every=None)
+    table = KeyedTable(spark, f"{folder}/table", typed(tagged).schema, ["id"])
+    set_aside = KeyedTable(spark, f"{folder}/set_aside", judged.schema, ["file_id", "line_no"])
+    firsts = first_per_key(typed(judged.where("obstacle IS NULL")).drop("obstacle"), ["id"], _SUBMISSION_ORDER)
+    refused = judged.where("obstacle IS NOT NULL").select(F.struct("*").alias("refused"))
+    changes = firsts.select(F.struct("*").alias("stored")).unionByName(refused, allowMissingColumns=True)
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.has_batch(number):
-            return
-        if not set_aside.has_batch(number):
-            set_aside.merge(batch.where("obstacle IS NOT NULL"), number=number)
-        usable = typed(batch.where("obstacle IS NULL")).drop("obstacle")
-        firsts = first_per_key(usable, ["id"], _SUBMISSION_ORDER)
-        held = table.rows_for(usable, *_SUBMISSION_ORDER).select("id", F.struct(*_SUBMISSION_ORDER).alias("held"))
-        earlier = F.isnull("held") | (F.struct(*_SUBMISSION_ORDER) < F.col("held"))
-        table.merge(firsts.join(held, "id", "left").where(earlier), number=number)
+        with held(batch):
+            set_aside.merge(batch.where("refused IS NOT NULL").select("refused.*"), number=number)
+            table.merge(batch.where("stored IS NOT NULL").select("stored.*"), number=number)
 
-    return start_into(table, judged, apply, f"{folder}/checkpoint", every)
+    return start_into(table, changes, apply, f"{folder}/checkpoint", every)
 
 
 def keep_newest_versions(rows: DataFrame, folder: str, every: str | None = None) -> Live:
     """Keep a table of tagged rows that holds each file's newest version and nothing of older ones.
 
     The rows that share ``file_id`` and ``arrived_at`` are one version. It may span batches or come out of order.
+    As in the transactions table, one entry of a control table withdraws all rows of a superseded version at once.
     """
     tagged = validate(rows)
+    newest = rows.groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at"))
     table = KeyedTable(rows.sparkSession, f"{folder}/table", tagged.schema, ["file_id", "line_no"])
-    version = ["file_id", "arrived_at"]
+    versions = KeyedTable(rows.sparkSession, f"{folder}/versions", newest.schema, ["file_id"])
 
     def apply(batch: DataFrame, number: int) -> None:
-        if table.has_batch(number):
-            return
-        arriving = batch.groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at"))
-        held = table.rows_for(batch, "arrived_at")
-        versions = arriving.unionByName(held.select(*version))
-        newest = stage(versions.groupBy("file_id").agg(F.max("arrived_at").alias("arrived_at")))
-        superseded = without_key_in(held, newest, *version)
-        table.merge(with_key_in(batch, newest, *version), removals=superseded, number=number)
-
-    return start_into(table, tagged, apply, f"{folder}/checkpoint", every)
+        with held(batch):
+            current = batch.where("reject_reason IS NULL")
+            table.merge(with_key_in(batch.where("reject_reason IS NOT NULL"), current, *_VERSION), number=number)
+            versions.merge(current, number=number)
+
+    live = start_into(table, tagged.unionByName(newest, allowMissingColumns=True), apply, f"{folder}/checkpoint", every)
+    return live.viewed(lambda written: with_key_in(written, versions.read(), *_VERSION))

@@ -1,7 +1,7 @@
 """Bursts of activity per card over a stream of loaded transactions.
 
 Spark's ``session_window`` needs a watermark, which drops late rows, and takes all rows of a card to one task.
-Merchants' files come months late and one card can be very busy, so sessions are merged in the table instead.
+Merchants' files come months late and one card can be very busy, so state is kept per card and slot of time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -10,29 +10,17 @@ from pyspark.sql import functions as F
 from tillgate.functions.times import seconds, time_slot
 from tillgate.functions.values import positive_part
 from tillgate.operators.cards import with_card
-from tillgate.plans.joins import lookup
-from tillgate.plans.workspace import stage
-from tillgate.sources.keyed_table import KeyedTable
-from tillgate.streaming.live import Live, start_into
-
-_SESSIONS_SCHEMA = (
-    "card_id string, first_date timestamp_ntz, last_date timestamp_ntz, "
-    "uses bigint, error_rows bigint, session_amount double"
-)
+from tillgate.streaming.live import Live, keep_current
 
 
 def track_card_sessions(stored: DataFrame, folder: str, gap: int = 1800, every: str | None = None) -> Live:
-    """Keep a table of sessions: runs of a card's rows with at most ``gap`` seconds between neighbours."""
-    table = KeyedTable(stored.sparkSession, f"{folder}/table", _SESSIONS_SCHEMA, ["card_id", "first_date"])
-
-    def apply(batch: DataFrame, number: int) -> None:
-        if table.has_batch(number):
-            return
-        fragments = stage(_fragments(batch, gap))
-        touched = _within_reach(table.rows_for(fragments), fragments, gap)
-        table.merge(_join_up(fragments.unionByName(touched), gap), removals=touched, number=number)
+    """Keep the sessions current: runs of a card's rows with at most ``gap`` seconds between neighbours.
 
-    return start_into(table, with_card(stored), apply, f"{folder}/checkpoint", every)
+    The table holds a session as one fragment per slot, and reading joins neighbours up. A late row that bridges two
+    sessions therefore writes one fragment, however long they are.
+    """
+    fragments = keep_current(_fragments(with_card(stored), gap), ["card_id", "slot"], folder, every)
+    return fragments.viewed(lambda written: _join_up(written, gap))
 
 
 def _fragments(rows: DataFrame, gap: int) -> DataFrame:
@@ -44,16 +32,7 @@ def _fragments(rows: DataFrame, gap: int) -> DataFrame:
         F.count("*").alias("uses"),
         F.count("errors").alias("error_rows"),
         F.sum(positive_part("amount")).alias("session_amount"),
-    ).drop("slot")
-
-
-def _within_reach(sessions: DataFrame, fragments: DataFrame, gap: int) -> DataFrame:
-    """The stored sessions that the new fragments could extend or join."""
-    reach = fragments.groupBy("card_id").agg(
-        (F.min("first_date") - seconds(gap)).alias("earliest"), (F.max("last_date") + seconds(gap)).alias("latest")
     )
-    near = lookup(sessions, reach, "card_id", "inner").where("last_date >= earliest AND first_date <= latest")
-    return near.drop("earliest", "latest")
 
 
 def _join_up(fragments: DataFrame, gap: int) -> DataFrame:

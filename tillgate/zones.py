@@ -10,7 +10,6 @@ REPORTS = "reportPdfs/"
 EARLIER_UPLOADS = "earlierUploads/"
 OUTBOX = "outbox/"
 TABLES = "tables/"
-CHECKPOINTS = "checkpoints/"
 
 # The three CSV outputs that every readable file gets.
 OUTPUTS = (VALID, REJECT, SUMMARY)
