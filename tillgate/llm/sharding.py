@@ -64,7 +64,7 @@ def communication_matrix(sizes: DataFrame, shards: int, seed: int) -> DataFrame:
     """
     quota = f"transform(sequence(0, {shards - 1}), shard -> (total + {shards - 1} - shard) div {shards})"
     groups = sizes.agg(F.sort_array(F.collect_list(F.struct("source", "size"))).alias("parts"))
-    groups = groups.withColumn("counts", F.expr(let(quota, total=_rows_in("parts"))))
+    groups = groups.where("size(parts) > 0").withColumn("counts", F.expr(let(quota, total=_rows_in("parts"))))
     for level in range(1, max(sizes.count() - 1, 1).bit_length() + 1):
         groups = _halve(groups if level % _LEVELS_PER_STAGE else spread(groups), f"{seed}L, {level}")
     return groups.selectExpr("parts[0].source AS source", "counts")
