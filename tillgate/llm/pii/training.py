@@ -18,15 +18,23 @@ _THRESHOLDS = [step / 20 for step in range(5, 20)]
 
 
 def _labelled_candidates(labelled: DataFrame, max_texts: int) -> DataFrame:
-    """The doubtful proposals with their features, label and fold. Partial hits teach nothing and are left out."""
+    """The doubtful proposals with their features, label and fold.
+
+    Partial hits teach nothing, and a proposal within a certain or a longer true span needs no decision of its
+    own; these are left out.
+    """
     sample = labelled.select("text", "spans").orderBy(F.xxhash64("text")).limit(max_texts)
     same = "exists(spans, span -> span.kind = kind AND span.start = start AND span.end = end)"
     touching = "exists(spans, span -> span.kind = kind AND span.start < end AND start < span.end)"
+    longer = "filter(spans, span -> span.end - span.start > end - start)"
+    within = "span -> span.start <= start AND end <= span.end"
+    settled = f"exists(sure, {within}) OR exists({longer}, {within})"
     return (
         stage(sample)
-        .selectExpr("spans", "pmod(crc32(text), 3) = 0 AS held_back", f"inline({candidates()})")
+        .selectExpr("spans", "pmod(crc32(text), 3) = 0 AS held_back", f"{candidates()} AS proposals")
+        .selectExpr("spans", "held_back", "filter(proposals, span -> span.certain) AS sure", "inline(proposals)")
         .withColumn("label", F.expr(f"int(coalesce({same}, false))"))
-        .where(f"NOT certain AND (label = 1 OR {touching} IS NOT TRUE)")
+        .where(f"({settled}) IS NOT TRUE AND (label = 1 OR {touching} IS NOT TRUE)")
         .selectExpr("held_back", "label", "kind", "features AS f")
     )
 
