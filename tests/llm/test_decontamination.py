@@ -47,9 +47,11 @@ def brute_force(texts: list[str], items: list[str]) -> dict[tuple[int, int], flo
 def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     chance = random.Random(radius)
     stored = [chance.getrandbits(64) for _ in range(60)]
-    queries = [bits ^ sum(1 << bit for bit in chance.sample(range(64), radius + more)) for bits in stored for more in (0, 0, 1)]
+    flips = [sum(1 << bit for bit in chance.sample(range(64), radius + n % 2)) for n in range(180)]
+    queries = [bits ^ flipped for bits, flipped in zip(stored * 3, flips, strict=True)]
     pairs = [((one ^ other).bit_count(), q, s) for q, one in enumerate(queries) for s, other in enumerate(stored)]
-    found = HammingIndex(np.array(stored, np.uint64)).search(np.array(queries, np.uint64), probes_within(radius), radius)
+    index = HammingIndex(np.array(stored, np.uint64))
+    found = index.search(np.array(queries, np.uint64), probes_within(radius), radius)
     assert found == sorted(pair for pair in pairs if pair[0] <= radius)
 
 

@@ -47,7 +47,7 @@ def test_the_keyword_gate_hides_no_match():
         ("Licensed under the Apache License, Version 2.0.", {"apache-2.0"}),
         ("the GNU Lesser General Public License", {"lgpl"}),
         ("GNU Affero General Public License v3.0", {"agpl-3.0"}),
-        ("GNU Lesser General\n * Public License as published by the Free Software Foundation; either version 2.1", {"lgpl-2.1"}),
+        ("Lesser General\n * Public License as published by the Free Software Foundation; version 2.1", {"lgpl-2.1"}),
         ("// SPDX-License-Identifier: MIT-0", {"mit-0"}),
         ("Licensed under CC BY-NC 4.0.", {"cc-by-nc-4.0"}),
         ("https://creativecommons.org/licenses/by-nc-sa/4.0/", {"cc-by-nc-sa"}),

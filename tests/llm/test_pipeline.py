@@ -35,7 +35,8 @@ def folder_of(spark, tmp_path):
 
 
 def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder_of):
-    data_dir = folder_of([(doc_id, text, None, None, len(text) if text else None) for doc_id, text in TEXTS.items()] * 2)
+    rows = [(doc_id, text, None, None, len(text) if text else None) for doc_id, text in TEXTS.items()]
+    data_dir = folder_of(rows * 2)
     outputs = [read_corpus(spark, data_dir, "documents")]
     for _, apply in corpus_pipeline.STAGES:
         outputs.append(stage(apply(spark, outputs[-1], data_dir)))

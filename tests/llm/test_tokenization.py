@@ -48,8 +48,8 @@ def test_chunks_cut_anywhere_give_the_models_own_ids(bpe, lattice, parts, size):
     whole = "▁" + "".join(parts).replace(" ", "▁")
     chunks = [(whole, start, min(start + size, len(whole))) for start in range(0, len(whole), size)]
     states = best_states([lattice.transfer_matrix(*chunk) for chunk in chunks], 0, None)
-    ids = [piece for place, chunk in enumerate(chunks) for piece in lattice.backtrace(*chunk, *states[place : place + 2])]
-    assert ids == lattice.processor.encode(whole)
+    traced = [lattice.backtrace(*chunk, *states[place : place + 2]) for place, chunk in enumerate(chunks)]
+    assert [piece for pieces in traced for piece in pieces] == lattice.processor.encode(whole)
 
 
 def test_odd_rows_through_a_tree_of_several_levels(spark, bpe):
@@ -78,7 +78,8 @@ def test_unigram_paths_are_best_across_chunks(spark, unigram):
 def test_sample_documents_match_the_library_and_decode(spark, sample_dir, bpe):
     texts, processor = dict(table_rows(sample_dir, "documents", "doc_id", "text")), bpe.processor()
     rows = piece_encodings(spark, sample_dir).toArrow().to_pylist()
-    assert {row["doc_id"]: row["piece_ids"] for row in rows} == {doc: processor.encode(text) for doc, text in texts.items()}
+    expected = {doc: processor.encode(text) for doc, text in texts.items()}
+    assert {row["doc_id"]: row["piece_ids"] for row in rows} == expected
     assert all(row["round_trip"] and row["n_pieces"] == len(row["piece_ids"]) for row in rows)
 
 

@@ -46,7 +46,8 @@ def test_hits_are_weighed_against_length():
 
 def test_new_stems_are_learned_and_harmless_terms_unlearned(spark):
     def text(number: int) -> str:
-        return prose(number, 80) + (f" grük{prose(number, 1)} grük{prose(-number - 1, 1)}" if number % 5 == 0 else " trash")
+        slurs = f" grük{prose(number, 1)} grük{prose(-number - 1, 1)}"
+        return prose(number, 80) + (" trash" if number % 5 else slurs)
 
     labels = [(number, int(number % 5 == 0)) for number in range(200)] + [(0, 1), (None, 1), (1, None), (9999, 1)]
     documents = documents_of(spark, [(number, text(number)) for number in range(400)])

@@ -34,7 +34,8 @@ def test_tags_are_resolved_against_the_page(tags, targets):
 
 def test_rules_match_their_sql(spark, sample_dir, tmp_path):
     urls = [None, "", "example.net/en/", "://", "http://net", "http://NET/", "http://planet/", "http://a.net:80/"]
-    urls += ["http://a.net?x=/", "x?y://É.Example.NET/en/\n#/", "http://example.net/EN/", "http://a.org/fr/?u=http://b.net/"]
+    urls += ["http://a.net?x=/", "x?y://É.Example.NET/en/\n#/", "http://example.net/EN/"]
+    urls += ["http://a.org/fr/?u=http://b.net/"]
     rows = table_rows(sample_dir, "pages", "url", "html") + [(url, None) for url in urls]
     pages = pages_of(spark, [(number, *row) for number, row in enumerate(rows)])
     result = url_verdicts(spark, data_folder(tmp_path, pages=pages))
@@ -54,7 +55,7 @@ def test_blocks_spread_over_aliases_but_not_onto_allowed_pages(spark):
         ("http://original.test/", None, "block"),
         ("http://original.test/?other", "", "allow"),
         ("http://friend.test/", canonical("http://bad.test/ok/"), "allow"),
-        ("http://quoting.test/", f"<!-- {canonical('//bad.test')} --><script>{canonical('//bad.test')}</script>", "allow"),
+        ("http://quoting.test/", "<!-- {0} --><script>{0}</script>".format(canonical("//bad.test")), "allow"),
         ("http://long.test/", "<p>text <link " * 100_000 + canonical("//bad.test"), "block"),
         ("http://hop.test/0", None, "block"),
         (None, canonical("http://bad.test/"), "allow"),
