@@ -37,7 +37,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind and bring ``n_chars`` up to date. Every row stays."""
-    return redact(docs).withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+    recounted = {"n_chars": F.coalesce(F.length("text").cast("long"), "n_chars")} if "n_chars" in docs.columns else {}
+    return redact(docs).withColumns(recounted)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
