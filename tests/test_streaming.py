@@ -1,6 +1,7 @@
 """The streams give the same result however their input is ordered, cut into batches or interrupted."""
 
 import os
+from functools import partial
 from itertools import count
 from pathlib import Path
 from random import Random
@@ -165,7 +166,8 @@ def test_an_upload_overwritten_during_a_stop_gets_one_job_and_one_report(spark,
     bucket, directory = Bucket(spark, str(tmp_path)), frame(spark, "merchant_info", [merchant("7")])
     workspace = Path(scratch_folder(spark).removeprefix("file:")).parent
     staged = set(workspace.glob("stage-*"))
-    jobs = overwrite_during_a_stop(tmp_path, monkeypatch, lambda: watch_and_report(spark, bucket.root, directory), "ledger")
+    watch = partial(watch_and_report, spark, bucket.root, directory)
+    jobs = overwrite_during_a_stop(tmp_path, monkeypatch, watch, "ledger")
     assert [(job.status, job.loaded_rows) for job in jobs] == [("INGESTION COMPLETE", 2)]
     assert (bucket.ledger.read().count(), bucket.reports.history().count()) == (1, 1)
     assert set(workspace.glob("stage-*")) == staged

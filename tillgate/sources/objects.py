@@ -73,7 +73,8 @@ class ObjectStore:
         path = f"/{names[0]}"
         for depth, name in enumerate(names[1:], start=2):
             path, wanted = f"{path}/{name}", last if depth == len(names) else fs.FileType.Directory
-            if self._type_at(path) not in (wanted, fs.FileType.NotFound) or self._type_at(path + LITERAL_NAME) == wanted:
+            taken = self._type_at(path) not in (wanted, fs.FileType.NotFound)
+            if taken or self._type_at(path + LITERAL_NAME) == wanted:
                 path += LITERAL_NAME
         return path
 
