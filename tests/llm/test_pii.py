@@ -73,6 +73,7 @@ def test_context_decides_what_is_redacted(spark):
         "pay DE89 3704 0044 0532 0130 00 now": "pay [IBAN] now",
         "from 2001:db8::ff00:42 at 12:30:45": "from [IP] at 12:30:45",
         "4111 1111 1111 1111 04/29": "[CARD] 04/29",
+        "192.0.2.25 4111111111111111 (415) 555-0123 4111111111111111": "[IP] [CARD] [PHONE] [CARD]",
         "\ufeff😀 kim@example.com\ufeff😀 192.0.2.1@example.org!": "\ufeff😀 [EMAIL]\ufeff😀 [EMAIL]!",
         "Licensed under CC BY-NC 4.0, version 3.": "Licensed under CC BY-NC 4.0, version 3.",
         "": "",

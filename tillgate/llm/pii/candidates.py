@@ -63,7 +63,16 @@ GENERATORS = (
         r"(?<![\w:])[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7}(?![\w:])",
         "contains(value, '::') OR size(split(value, ':')) = 8",
     ),
-    Generator("grouped_card", "card", "has_digit", r"(?<!\d)\d{4}([ .-])\d{4}\1\d{4}\1\d{4}(?!\d)", _LUHN),
+    # The strict patterns run on into neighbouring numbers, and then fail their checks. The next two stop in time.
+    Generator(
+        "lone_phone",
+        "phone",
+        "has_digit",
+        r"(?=[+(\d])(?<!\w)(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\w)",
+    ),
+    Generator(
+        "lone_card", "card", "has_digit", r"(?=\d)(?<!\d)(?:\d{14,19}|\d{4}([ .-])\d{4}\1\d{4}\1\d{4})(?!\d)", _LUHN
+    ),
     Generator(
         "national_phone",
         "phone",

@@ -91,8 +91,8 @@ def _with_checksum(chance: random.Random) -> tuple[str, str, str]:
         return "iban", _in_fours(f"{country}{check:02}{account}", chance.choice(["", " "])), ""
     digits = _fill("4" + "#" * 14, chance)
     total = sum(sum(divmod(int(digit) * (2 - place % 2), 10)) for place, digit in enumerate(digits))
-    expiry = _fill(chance.choice(["0%/2#", ""]), chance)
-    return "card", _in_fours(f"{digits}{-total % 10}", chance.choice(" .-")), expiry
+    sequel = _fill(chance.choice(["0%/2#", "###", ""]), chance)
+    return "card", _in_fours(f"{digits}{-total % 10}", chance.choice(["", " ", ".", "-"])), sequel
 
 
 def _case(chance: random.Random) -> tuple[str | None, str, str, str]:
@@ -102,7 +102,10 @@ def _case(chance: random.Random) -> tuple[str | None, str, str, str]:
         kind, bare, led, leads = chance.choice(_PERSONAL)
         layout = chance.choice(bare + led)
         return kind, chance.choice(leads) if layout in led or chance.random() < 0.5 else "", _fill(layout, chance), ""
-    if draw < 0.5:
+    if draw < 0.44:
+        layouts = chance.choice(["+1 (%##) %##-####", "+1 %##-%##-####"]), chance.choice(["%####", "%#.%##.%#"])
+        return "phone", "", *[_fill(layout, chance) for layout in layouts]
+    if draw < 0.52:
         kind, value, sequel = _with_checksum(chance)
         return kind, "", value, sequel
     if draw < 0.62:
