@@ -15,7 +15,7 @@ from tillgate.jobs.bucket import Bucket
 from tillgate.operators.directory import recipients
 from tillgate.plans.joins import lookup, without_key_in
 from tillgate.plans.tasks import flat_map, spread
-from tillgate.plans.workspace import stage
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.sources.objects import ObjectStore
 
 # This default lies in a domain that is reserved for examples.
@@ -65,7 +65,7 @@ def write_documents(store: ObjectStore, reports: DataFrame, sender: str = DEFAUL
     Returns the ``job_id`` of the reports for which this lastingly failed.
     """
     orders = reports.select("job_id", "document_key", "mail_key", "recipient", "report_name", _report_text())
-    return stage(flat_map(spread(orders, "job_id"), partial(_write_report, store, sender), "job_id bigint"))
+    return stage_counted(flat_map(spread(orders, "job_id"), partial(_write_report, store, sender), "job_id bigint"))[0]
 
 
 def _report_text() -> Column:

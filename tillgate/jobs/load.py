@@ -19,10 +19,15 @@ from tillgate.plans.workspace import save, stage
 from tillgate.sources.transactions import TransactionTable
 
 
-def load_files(table: TransactionTable, tagged: DataFrame, counts: DataFrame, only_if: str = "true") -> None:
-    """Store each file's accepted rows, if its ``counts`` meet ``only_if`` and show no row that does not convert."""
-    files = counts.withColumn("loaded", (F.col("unloadable_rows") == 0) & F.expr(only_if))
-    table.replace_files(typed(without_key_in(accepted(tagged), files.where("NOT loaded"), "file_id")), files)
+def load_files(table: TransactionTable, tagged: DataFrame, counts: DataFrame) -> None:
+    """Store each file's accepted rows, unless its ``counts`` show one that does not convert."""
+    table.replace_files(*whole_files(tagged, counts))
+
+
+def whole_files(tagged: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The typed accepted rows of the files in which all convert, and ``counts`` with those files marked ``loaded``."""
+    files = counts.withColumn("loaded", F.col("unloadable_rows") == 0)
+    return typed(without_key_in(accepted(tagged), files.where("NOT loaded"), "file_id")), files
 
 
 def load_rows(tagged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:

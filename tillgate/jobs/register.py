@@ -45,7 +45,7 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
     entries = ledger.limit(0)
     if count:
         failed_step = F.coalesce("failed_step", F.when(~F.col("copied"), "copy"))
-        jobs = new_jobs(admitted, ledger, run_date or date.today())
+        jobs = new_jobs(admitted, ledger, run_date or date.today(), count)
         entries = bucket.record(jobs.withColumn("failed_step", failed_step))
     archive(bucket.store, uploads)
     return entries

@@ -19,10 +19,10 @@ JOB_COUNTERS = (*ROW_COUNTERS, *REASON_COUNTERS)
 REPORT_CONTENT = (*MERCHANT_DETAILS, "report_name", *JOB_COUNTERS)
 
 
-def new_jobs(files: DataFrame, ledger: DataFrame, run_date: date) -> DataFrame:
-    """A ledger entry for each file. Job ids go on from the ledger's highest, in the order of the names."""
+def new_jobs(files: DataFrame, ledger: DataFrame, run_date: date, count: int | None = None) -> DataFrame:
+    """A ledger entry for each of ``count`` files. Job ids go on from the ledger's highest, in the order of names."""
     highest = ledger.agg(F.coalesce(F.max("job_id"), F.lit(0))).scalar()
-    return with_position(files, ["file_id"]).select(
+    return with_position(files, ["file_id"], count).select(
         (highest + F.col("position")).alias("job_id"),
         arrival_status().alias("status"),
         F.lit(run_date).alias("time_updated"),

@@ -14,6 +14,7 @@ from tillgate.functions.times import DAY, seconds, time_slot
 from tillgate.plans.workspace import stage
 
 _BLOCK_BITS = 14
+_ROWS_FOR_ONE_TASK = 100_000
 
 
 def integer_block(number: Column | str) -> Column:
@@ -86,12 +87,14 @@ def with_running_totals(
     return _with_carried(blocked, carried, totals)
 
 
-def with_position(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def with_position(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """Add ``position``, counting all rows from 1 by the ``order`` columns, which must identify a row.
 
     For orders that have no natural block. Each task numbers one sorted range; the ranges are staged because
-    their bounds are sampled and would differ between two evaluations.
+    their bounds are sampled and would differ between two evaluations. A known, small ``count`` needs only one range.
     """
+    if count is not None and count <= _ROWS_FOR_ONE_TASK:
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id() + 1)
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = stage(ranges.withColumns({"_range": F.spark_partition_id(), "_index": F.monotonically_increasing_id()}))
     # The window and the broadcast have one row per shuffle partition, however many rows are numbered.

@@ -53,10 +53,15 @@ def stage(rows: DataFrame) -> DataFrame:
 
 
 def stage_counted(rows: DataFrame, *totals: Column) -> tuple:
-    """Stage ``rows``. Returns them, their number and the aggregates ``totals``, all from the one pass that writes."""
+    """Stage ``rows``. Returns them, their number and the aggregates ``totals``, all from the one pass that writes.
+
+    If there are none, the optimizer is told so, and whatever is done with them afterwards starts no job.
+    """
     observation = Observation()
     metrics = [total.alias(f"total_{place}") for place, total in enumerate([F.count("*"), *totals])]
-    return stage(rows.observe(observation, *metrics)), *observation.get.values()
+    staged = stage(rows.observe(observation, *metrics))
+    count, *others = observation.get.values()
+    return staged if count else staged.limit(0), count, *others
 
 
 def scratch_folder(spark: SparkSession) -> str:

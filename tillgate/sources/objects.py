@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillgate.plans.tasks import flat_map, spread
-from tillgate.plans.workspace import stage
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.schemas import LISTING_SCHEMA
 
 log = logging.getLogger(__name__)
@@ -229,7 +229,7 @@ def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> D
                 yield pa.record_batch({"object_key": [key], "error": [error]})
 
     contents = ordered.select("object_key", F.col("content").cast("binary"))
-    return stage(contents.mapInArrow(write, "object_key string, error string"))
+    return stage_counted(contents.mapInArrow(write, "object_key string, error string"))[0]
 
 
 def require_written(failures: DataFrame) -> None:

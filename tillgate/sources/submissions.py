@@ -122,7 +122,7 @@ def _read_lines(located: DataFrame) -> DataFrame:
         "make_valid_utf8(value) AS line",
     )
     records = lines.withColumn("record", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-    is_header = F.left("record", F.lit(3)).ilike("%id%") & csv_text.is_good_header("record")
+    is_header = F.when(F.lower(F.left("record", F.lit(3))).contains("id"), csv_text.is_good_header("record"))
     return stage(records.withColumn("is_header", is_header).drop("line"))
 
 

@@ -1,6 +1,7 @@
 """The typed transactions table, which changes all or nothing per file."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +51,11 @@ class TransactionTable:
 
     def replace_files(self, rows: DataFrame, files: DataFrame) -> None:
         """Make ``rows`` the content of the ``files`` marked ``loaded``; record the others, whose rows stay."""
-        self._load(self._generation(), rows, files)
+        self.prepare(rows, files)(files)
+
+    def prepare(self, rows: DataFrame, files: DataFrame) -> Callable[[DataFrame], None]:
+        """The first half of ``replace_files``. Returns the second, which may be given fewer ``loaded`` files."""
+        return self._prepare(self._generation(), rows, files)
 
     def import_history(self, stored: DataFrame) -> None:
         """Take over rows that were loaded before files were tracked. Their ``file_id`` is null."""
@@ -60,14 +65,19 @@ class TransactionTable:
     def merge_loads(self) -> None:
         """Rewrite the current rows as one load in a new folder, so that readers no longer list the earlier loads."""
         generation, files = uuid.uuid4().hex, self._loads(self._generation()).read()
-        self._load(generation, self.read(), files)
+        self._prepare(generation, self.read(), files)(files)
         self._store.write(_GENERATION, [generation.encode()])
 
-    def _load(self, generation: str, rows: DataFrame, files: DataFrame) -> None:
-        load_id, loaded = uuid.uuid4().hex, files.where("loaded")
+    def _prepare(self, generation: str, rows: DataFrame, files: DataFrame) -> Callable[[DataFrame], None]:
+        load_id = uuid.uuid4().hex
         rows.select(*STORED_COLUMNS, "file_id").write.parquet(f"{self._store.root}/{generation}/rows/load_id={load_id}")
-        entries = files.withColumns({"load_id": F.lit(load_id), "files_in_load": F.lit(loaded.count())})
-        self._loads(generation).merge(entries, removals=loaded.withColumn("loaded", F.lit(False)))
+        load = {"load_id": F.lit(load_id), "files_in_load": F.lit(files.where("loaded").count())}
+
+        def commit(final: DataFrame) -> None:
+            lifted_refusals = final.where("loaded").withColumn("loaded", F.lit(False))
+            self._loads(generation).merge(final.withColumns(load), removals=lifted_refusals)
+
+        return commit
 
     def _loads(self, generation: str) -> KeyedTable:
         return KeyedTable(self.spark, f"{self._store.root}/{generation}/loads", _LOADS_SCHEMA, ["file_id", "loaded"])
