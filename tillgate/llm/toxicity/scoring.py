@@ -54,6 +54,11 @@ def _fold_character(character: str) -> str:
     return "".join(_LATIN.get(part, part) for part in plain if part.isalnum() or part in SUBSTITUTIONS) or " "
 
 
+def _drop_accents(character: str) -> str:
+    base, *marks = unicodedata.normalize("NFD", character)
+    return base if all(map(unicodedata.combining, marks)) else character
+
+
 def _read_signs(word: str, reading: dict) -> str:
     """Read digits and signs as letters, unless the word has no letter. Exclamation marks around it are punctuation."""
     word = word.strip(" !")
@@ -65,7 +70,7 @@ class Folder:
 
     def __init__(self):
         self._characters = CharacterMap(_fold_character)
-        self._unaccented = CharacterMap(lambda c: unicodedata.normalize("NFD", c)[0] if c < " " else c)
+        self._unaccented = CharacterMap(_drop_accents)
 
     def readings(self, text: str) -> list[str]:
         """The folded words with one space around each: once, or twice if it matters how a 1 is read."""
