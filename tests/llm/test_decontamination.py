@@ -7,14 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents_of, prose, table_rows
-from tillgate.llm.decontamination import (
-    HammingIndex,
-    drop_contaminated,
-    find_leaks,
-    index_items,
-    probes_within,
-    scan_texts,
-)
+from tillgate.llm.decontamination import HammingIndex, drop_contaminated, find_leaks, index_items, scan_texts
 from tillgate.llm.queries import benchmark_leaks
 
 
@@ -50,8 +43,7 @@ def test_the_index_returns_every_fingerprint_within_the_radius(radius):
     flips = [sum(1 << bit for bit in chance.sample(range(64), radius + n % 2)) for n in range(180)]
     queries = [bits ^ flipped for bits, flipped in zip(stored * 3, flips, strict=True)]
     pairs = [((one ^ other).bit_count(), q, s) for q, one in enumerate(queries) for s, other in enumerate(stored)]
-    index = HammingIndex(np.array(stored, np.uint64))
-    found = index.search(np.array(queries, np.uint64), probes_within(radius), radius)
+    found = HammingIndex(np.array(stored, np.uint64), radius).search(np.array(queries, np.uint64))
     assert found == sorted(pair for pair in pairs if pair[0] <= radius)
 
 

@@ -9,7 +9,6 @@ import unicodedata
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -62,39 +61,33 @@ def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
     return np.arange(len(widths)) << max(_BLOCK_BITS) | values
 
 
-def probes_within(radius: int) -> np.ndarray:
-    """The blocks and bit flips to try: within ``radius``, some block differs by no more than its even share."""
-    return np.array(
-        [
-            (block, sum(1 << bit for bit in bits))
-            for block, width in enumerate(_BLOCK_BITS)
-            for flipped in range(radius // len(_BLOCK_BITS) + 1)
-            for bits in combinations(range(width), flipped)
-        ]
-    ).T
+class HammingIndex:
+    """Fingerprints filed under the value of each of their blocks.
 
+    Within ``radius``, some block differs by no more than its even share of it, so trying these flips finds all.
+    """
 
-class HammingIndex:
-    """Fingerprints filed under the value of each of their blocks."""
-
-    def __init__(self, fingerprints: np.ndarray):
-        keys = _block_keys(fingerprints).ravel()
-        self.fingerprints = fingerprints
-        self.entries = np.argsort(keys) // len(_BLOCK_BITS)
-        self.counts = np.bincount(keys, minlength=len(_BLOCK_BITS) << max(_BLOCK_BITS)).astype(np.int32)
-        self.keys = np.sort(keys)
-
-    def search(self, queries: np.ndarray, probes: np.ndarray, radius: int) -> list[tuple[int, int, int]]:
-        """Every ``(distance, query, entry)`` within ``radius``, nearest first."""
-        blocks, flips = probes
-        keys = (_block_keys(queries)[:, blocks] ^ flips).ravel()
+    def __init__(self, fingerprints: np.ndarray, radius: int):
+        keys, values = _block_keys(fingerprints).ravel(), np.arange(1 << max(_BLOCK_BITS))
+        self.fingerprints, self.radius = fingerprints, radius
+        self.flips = values[np.bitwise_count(values) <= radius // len(_BLOCK_BITS)]
+        self.keys, self.entries = np.sort(keys), np.argsort(keys) // len(_BLOCK_BITS)
+        self.counts = np.bincount(keys, minlength=len(_BLOCK_BITS) * len(values)).astype(np.int32)
+        self.worth_probing = np.zeros(len(self.counts), bool)
+        self.worth_probing[np.unique(keys)[:, None] ^ self.flips] = True
+
+    def search(self, queries: np.ndarray) -> list[tuple[int, int, int]]:
+        """Every ``(distance, query, entry)`` within the radius, nearest first."""
+        blocks = _block_keys(queries)
+        probing, block = np.nonzero(self.worth_probing[blocks])
+        keys = (blocks[probing, block][:, None] ^ self.flips).ravel()
         hits = np.flatnonzero(self.counts[keys])
         counts = self.counts[keys[hits]]
         shifts = np.searchsorted(self.keys, keys[hits], "right") - np.cumsum(counts)
         entries = self.entries[np.repeat(shifts, counts) + np.arange(counts.sum())]
-        asking = np.repeat(hits // len(flips), counts)
+        asking = np.repeat(probing[hits // len(self.flips)], counts)
         distances = np.bitwise_count(queries[asking] ^ self.fingerprints[entries])
-        near = distances <= radius
+        near = distances <= self.radius
         return sorted(set(zip(distances[near].tolist(), asking[near].tolist(), entries[near].tolist(), strict=True)))
 
 
@@ -102,7 +95,7 @@ class ItemIndex:
     """Benchmark items that share a shingle width, indexed by their number of shingles and their fingerprint."""
 
     def __init__(self, items: list[tuple[np.ndarray, list]], width: int, threshold: float, radius: int):
-        self.width, self.threshold, self.radius, self.probes = width, threshold, radius, probes_within(radius)
+        self.width, self.threshold = width, threshold
         self.items = defaultdict(list)
         for words, ids in items:
             self.items[len(words) - width + 1].append((_shingles(words, width), ids))
@@ -113,7 +106,7 @@ class ItemIndex:
         self.maybe_known = np.zeros(1 << 64 - self.shift, bool)
         self.maybe_known[self.known >> self.shift] = True
         self.indexes = {
-            size: HammingIndex(_fingerprints(np.array([_votes(s, self._weigh(s)[0])[-1] for s, _ in group])))
+            size: HammingIndex(_fingerprints(np.array([_votes(s, self._weigh(s)[0])[-1] for s, _ in group])), radius)
             for size, group in self.items.items()
         }
         self.shortest, self.longest = min(self.items), max(self.items)
@@ -151,7 +144,7 @@ class ItemIndex:
             if len(starts):
                 votes = _votes(shingles, weights) if votes is None else votes
                 windows = _fingerprints(votes[starts + size] - votes[starts])
-                for distance, window, entry in index.search(windows, self.probes, self.radius):
+                for distance, window, entry in index.search(windows):
                     yield skipped + int(starts[window]), size, entry, distance
 
     def leaks(self, words: np.ndarray) -> Iterator[tuple]:
