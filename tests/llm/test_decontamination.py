@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import unicodedata
 from collections import Counter
 
 import numpy as np
@@ -31,7 +32,7 @@ def brute_force(texts: list[str], items: list[str]) -> dict[tuple[int, int], flo
     for doc, words in enumerate(map(words_of, texts)):
         for item, bag in enumerate(bags):
             size = bag.total() + 4
-            windows = [shingles_of(words[start : start + size]) for start in range(len(words) - size + 1)]
+            windows = [shingles_of(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))]
             best[doc, item] = max((weight(window & bag) / weight(window | bag) for window in windows), default=0)
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
@@ -63,6 +64,24 @@ def test_edited_items_match_brute_force():
     assert len(found) >= 0.98 * len(expected)
 
 
+@pytest.mark.parametrize("words", [30, 60, 3000])
+def test_a_text_shorter_than_an_item_is_compared_whole(words):
+    item = prose(1, words).split()
+    texts = [" ".join(part) for part in (item[:-1], item[2:], item[: words // 2], item[:5], item[:2])]
+    found = list(scan_texts(index_items([(7, " ".join(item))], 5, 0.8, 17), enumerate(texts)))
+    assert [row[:4] for row in found] == [(0, 7, 0, words - 1), (1, 7, 0, words - 2)]
+    assert [row[-1] for row in found] == pytest.approx([(words - 5) / (words - 4), (words - 6) / (words - 4)])
+
+
+@pytest.mark.parametrize("form", ["NFC", "NFD"])
+def test_items_are_found_in_any_unicode_form(form):
+    item = prose(1, 30)
+    texts = [unicodedata.normalize("NFD", item), item, item.replace("fi", "ﬁ").replace("a", "ａ")]
+    texts += [item.replace("o", "o\N{SOFT HYPHEN}").replace("e", "e\N{ZERO WIDTH JOINER}")]
+    indexes = index_items([(7, unicodedata.normalize(form, item))], 5, 0.8, 17)
+    assert list(scan_texts(indexes, enumerate(texts))) == [(doc, 7, 0, 30, 0, 1.0) for doc in range(4)]
+
+
 def test_verbatim_items_in_the_sample_are_found_and_clean_documents_left(spark, sample_dir):
     items = {item: words_of(text) for item, text in table_rows(sample_dir, "benchmark", "item_id", "text")}
     texts = {doc: words_of(text) for doc, text in table_rows(sample_dir, "documents", "doc_id", "text")}

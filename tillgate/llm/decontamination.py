@@ -23,11 +23,19 @@ _BLOCK_BITS = (11, 11, 11, 11, 10, 10)
 # Weights are whole numbers, so that sums are exact. This is the weight of a shingle that at most one item holds.
 _FULL_WEIGHT = 64
 _WINDOWS_AT_ONCE = 2048
+_INSIDE_WORDS = "\N{SOFT HYPHEN}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
 
 
 def word_character(character: str) -> str:
-    """Letters, marks and digits make up words, whatever their case; all else separates them."""
-    return character.casefold() if unicodedata.category(character)[0] in "LMN" else " "
+    """Letters, marks and digits make up words, whatever their case or Unicode form; all else separates them.
+
+    Invisible characters that stand inside words, such as soft hyphens, are left out.
+    """
+    if character in _INSIDE_WORDS:
+        return ""
+    if unicodedata.category(character)[0] not in "LMN":
+        return " "
+    return unicodedata.normalize("NFKD", character).casefold()
 
 
 def _word_hashes(text: str, characters: CharacterMap) -> np.ndarray:
@@ -124,14 +132,16 @@ class ItemIndex:
                 bag[shingle] += weight
         return (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
 
-    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    def _candidates(self, shingles: np.ndarray, text_size: int) -> Iterator[tuple[int, int, int, int]]:
         """The ``(start, size, entry, distance)`` of windows whose fingerprint is near that of an item of their size.
 
+        ``shingles`` are a stretch of the ``text_size`` that the whole text has; no window is longer than that.
+
         A window's similarity is at most the share of its weight that lies in shingles of the benchmark. Where that
         share is below the threshold, no fingerprint is computed; this spares nearly all windows and loses none.
         """
         marked = np.flatnonzero(self.maybe_known[shingles >> self.shift])
-        if len(marked) / self.shortest < self.threshold:
+        if len(marked) / min(self.shortest, text_size) < self.threshold:
             return
         skipped = max(int(marked[0]) - self.longest, 0)
         shingles = shingles[skipped : marked[-1] + self.longest]
@@ -139,11 +149,12 @@ class ItemIndex:
         total, shared = np.r_[0, np.cumsum(weights)], np.r_[0, np.cumsum(weights * known)]
         votes = None
         for size, index in self.indexes.items():
-            shares = (shared[size:] - shared[:-size]) / (total[size:] - total[:-size])
+            span = min(size, text_size)
+            shares = (shared[span:] - shared[:-span]) / (total[span:] - total[:-span])
             starts = np.flatnonzero(shares >= self.threshold)
             if len(starts):
                 votes = _votes(shingles, weights) if votes is None else votes
-                windows = _fingerprints(votes[starts + size] - votes[starts])
+                windows = _fingerprints(votes[starts + span] - votes[starts])
                 for distance, window, entry in index.search(windows):
                     yield skipped + int(starts[window]), size, entry, distance
 
@@ -152,7 +163,7 @@ class ItemIndex:
         shingles, best = _shingles(words, self.width), {}
         for offset in range(0, len(shingles), _WINDOWS_AT_ONCE):
             stretch = shingles[offset : offset + _WINDOWS_AT_ONCE + self.longest - 1]
-            for start, size, entry, distance in self._candidates(stretch):
+            for start, size, entry, distance in self._candidates(stretch, len(shingles)):
                 so_far = best.get((size, entry), (self.threshold, -len(words)))
                 if so_far < (1.0, -offset - start):
                     similarity = self._similarity(stretch[start : start + size], self.items[size][entry][0])
@@ -160,7 +171,7 @@ class ItemIndex:
                         best[size, entry] = similarity, -offset - start, distance
         for (size, entry), (similarity, earliness, distance) in best.items():
             for item_id in self.items[size][entry][1]:
-                yield item_id, -earliness, size + self.width - 1 - earliness, distance, similarity
+                yield item_id, -earliness, min(size + self.width - 1 - earliness, len(words)), distance, similarity
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
@@ -208,8 +219,9 @@ def find_leaks(
 
     The columns are ``doc_id``, ``item_id``, ``start_word``, ``end_word`` (exclusive), ``distance`` in bits and
     ``similarity``. Of equally good windows the first counts. A shingle weighs less the more items hold it, so that
-    a shared prompt counts for little. Verbatim copies are always found, whatever their case and punctuation; with
-    the default radius, so are about 99% of the windows right at the default threshold.
+    a shared prompt counts for little. Verbatim copies are always found, whatever their case, punctuation and Unicode
+    form; with the default radius, so are about 99% of the windows right at the default threshold. A text that is
+    shorter than an item is compared with it whole, so a copy that lacks a few words is found too.
 
     Every task gets the index of at most ``block_chars`` characters of the benchmark. A larger benchmark takes one
     scan of the documents per block, and shingles are weighed within their block.
