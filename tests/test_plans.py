@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same_rows, spark_rows
-from tillgate.plans import components, workspace
+from tillgate.plans import components, tasks, workspace
 from tillgate.plans.joins import lookup
 from tillgate.plans.ordered import with_next, with_position, with_previous, with_running_totals
 from tillgate.plans.parallel import side_by_side
@@ -26,6 +26,13 @@ def numbers(spark):
     return spark.createDataFrame(rows, "key string, place bigint, value bigint")
 
 
+def test_only_a_small_table_is_shuffled_to_use_all_cores(spark):
+    small, large = (spark.range(rows, numPartitions=1) for rows in (1000, 10**9))
+    used = tasks.spread_if_small(small, "id").groupBy(F.spark_partition_id()).count().collect()
+    assert len(used) == spark.sparkContext.defaultParallelism and sum(row["count"] for row in used) == 1000
+    assert tasks.spread_if_small(large, "id") is large
+
+
 def test_neighbours_are_found_across_blocks_and_empty_blocks(numbers):
     block, order = F.shiftright("place", 4), Window.partitionBy("key").orderBy("place")
     for helper, shift, name in [(with_previous, F.lag, "previous"), (with_next, F.lead, "next")]:

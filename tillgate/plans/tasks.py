@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# A Parquet table up to this size may well be a single row group, which only one task can read.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def spread(rows: DataFrame, *keys: str, min_tasks: int = 1) -> DataFrame:
     """Share rows among all cores. Left alone, Spark would size tasks by the rows and not by the work they cause."""
     return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, min_tasks), *keys)
 
 
+def spread_if_small(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share rows among all cores if they are too few for their scan to do so. A larger table is not shuffled."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return spread(rows, *keys) if size <= _ROW_GROUP_BYTES else rows
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         yield from zip(*(values.to_pylist() for values in batch.columns), strict=True)
