@@ -2,9 +2,18 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
+from tillgate.plans.workspace import shared_folder
+
+
+def working_folders(spark: SparkSession) -> set[Path]:
+    """The folders that this session now has on the shared storage."""
+    return set(Path(urlsplit(shared_folder(spark)).path).glob(f"tillgate/{spark.sparkContext.applicationId}/*"))
+
 
 def _settled_context(spark: SparkSession):
     context = spark.sparkContext._jsc.sc()

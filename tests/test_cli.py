@@ -5,6 +5,7 @@ import logging
 import pytest
 
 from tests.builders import contact, csv_file, csv_line, merchant, upload, write_tables
+from tests.measuring import working_folders
 from tillgate.cli import main
 
 
@@ -31,8 +32,10 @@ def test_one_run_with_contacts_leaves_nothing_for_the_audit(spark, tmp_path, cap
     upload(root, {"7_1.csv": csv_file(csv_line())})
     write_tables(tmp_path, {"merchant_info": [merchant("7")], "merchant_contacts": [contact("7", "a@shop.example")]})
     tables = ["--merchants", f"{tmp_path}/merchant_info.parquet", "--contacts", f"{tmp_path}/merchant_contacts.parquet"]
+    before = working_folders(spark)
     main(["ingest", str(root), *tables, "--backlog"])
     main(["audit", str(root)])
+    assert working_folders(spark) == before
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == ["1", "0", "0", "0"]
     assert (root / "outbox" / "1.eml").exists()
 

@@ -16,6 +16,7 @@ from tillgate.jobs.register import register_landed_files
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
 from tillgate.operators.monitoring import forbidden_changes, idle_jobs
+from tillgate.plans.workspace import releasing_stages
 from tillgate.queries.catalog import QUERIES
 from tillgate.schemas import TABLE_SCHEMAS
 from tillgate.session import build_session
@@ -31,7 +32,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillgate").setLevel(logging.INFO)
-    args.run(SparkSession.getActiveSession() or build_session(f"tillgate {args.command}"), args)
+    spark = SparkSession.getActiveSession() or build_session(f"tillgate {args.command}")
+    with releasing_stages(spark):
+        args.run(spark, args)
 
 
 def _parser() -> argparse.ArgumentParser:
