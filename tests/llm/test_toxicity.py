@@ -20,6 +20,7 @@ MATCHER = Matcher(STARTING_LEXICON)
         ("You IDIOT!", {"idiot*": 1}),
         ("1d10t, id!ot, іdіоt, ｉｄｉｏｔ, id\u200biot, ídíót", {"idiot*": 6}),
         ("what a 1o5er, $cum, p@thetic", {"loser": 1, "scum": 1, "pathetic": 1}),
+        ("ΜΟRΟΝ, I ΗΑΤΕ ΥΟU", {"moron": 1, "hate you": 1}),
         ("just shut\n   up", {"shut up": 1}),
         ("an oxymoron about closers in 1053", {}),
         ("Soap scum in the trash can, you trash", {"trash": 1}),

@@ -1,10 +1,11 @@
 """The values that folding and the starting lexicon are made of."""
 
-# Lower-case Cyrillic and Greek letters, small capitals and dotless forms, under the Latin letter that they resemble.
+# Cyrillic and Greek letters, small capitals and dotless forms, under the Latin letter that they resemble.
+# A capital is listed only where it resembles another letter than its lower-case form does.
 HOMOGLYPHS = {
-    "a": "аαɑᴀ", "b": "вβʙ", "c": "сϲᴄ", "d": "ԁᴅ", "e": "еεᴇ", "g": "ɡɢ", "h": "нһʜ", "i": "іιıɪ", "j": "јȷ",
-    "k": "кκᴋ", "l": "ӏʟ", "m": "мᴍ", "n": "ηɴ", "o": "оοᴏ", "p": "рρᴘ", "q": "ԛ", "r": "ʀ", "s": "ѕꜱ",
-    "t": "тτᴛ", "u": "υᴜ", "v": "νᴠ", "w": "ԝωᴡ", "x": "хχ", "y": "уγʏ", "z": "ζᴢ",
+    "a": "аαɑᴀ", "b": "вβʙ", "c": "сϲᴄ", "d": "ԁᴅ", "e": "еεᴇ", "g": "ɡɢ", "h": "нһΗʜ", "i": "іιıɪ", "j": "јȷ",
+    "k": "кκᴋ", "l": "ӏʟ", "m": "мΜᴍ", "n": "ηΝɴ", "o": "оοᴏ", "p": "рρᴘ", "q": "ԛ", "r": "ʀ", "s": "ѕꜱ",
+    "t": "тτᴛ", "u": "υᴜ", "v": "νᴠ", "w": "ԝωᴡ", "x": "хχ", "y": "уγΥʏ", "z": "ζᴢ",
 }
 
 # Digits and signs that stand in for letters. A 1 is read both as i and as l.
