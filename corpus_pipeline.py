@@ -16,7 +16,7 @@ from tillgate.llm.queries import encode_and_verify, trained_lexicon
 from tillgate.llm.simhash import drop_near_duplicates
 from tillgate.llm.tables import read_corpus
 from tillgate.llm.toxicity.scoring import drop_toxic
-from tillgate.plans.workspace import new_folder, save
+from tillgate.plans.workspace import new_folder, releasing_stages, save
 from tillgate.session import build_session
 
 
@@ -56,10 +56,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each is written to shared storage and read by the next."""
+    """Apply the stages to the folder's ``documents``. Each is written to shared storage and read by the next.
+
+    A stage's working tables are released once its result is written.
+    """
     docs, folder = read_corpus(spark, sf_dir, "documents"), new_folder(spark, "corpus")
     for name, apply in STAGES:
-        docs = save(apply(spark, docs, sf_dir), f"{folder}/{name}")
+        with releasing_stages(spark):
+            docs = save(apply(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
 
 

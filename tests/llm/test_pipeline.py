@@ -4,6 +4,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpus import data_folder, prose, with_clashing_columns
+from tests.measuring import working_folders
 from tillgate.llm.tables import CORPUS_SCHEMAS, read_corpus
 from tillgate.llm.tokenization import load_model
 from tillgate.plans.workspace import stage
@@ -50,5 +51,14 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, folder_of):
     assert decoded == {None: TEXTS[None], 1: TEXTS[1], 5: f"{prose(6, 30)} [EMAIL]"}
 
 
+def test_a_run_keeps_only_the_results_of_its_stages(spark, folder_of):
+    data_dir = folder_of([(doc_id, TEXTS[doc_id], None, None, None) for doc_id in (2, 4, 5)])
+    before = working_folders(spark)
+    encoded = corpus_pipeline.run(spark, data_dir)
+    (made,) = working_folders(spark) - before
+    assert {table.name for table in made.iterdir()} == {name for name, _ in corpus_pipeline.STAGES}
+    assert [(row.doc_id, row.round_trip) for row in encoded.collect()] == [(5, True)]
+
+
 def test_no_documents_give_no_tokens(spark, folder_of):
     assert corpus_pipeline.run(spark, folder_of([])).collect() == []
