@@ -25,15 +25,15 @@ def brute_force(texts: list[str], items: list[str]) -> dict[tuple[int, int], flo
     bags = [shingles_of(words_of(item)) for item in items]
     holders = Counter(shingle for bag in bags for shingle in bag)
 
-    def weight(bag: Counter) -> int:
-        return sum(count * math.ceil(64 / (1 + math.log(holders[shingle] or 1))) for shingle, count in bag.items())
+    def weight(shingles: Counter, item: Counter) -> int:
+        return sum(math.ceil(64 / (1 + math.log(holders[one]))) if one in item else 64 for one in shingles.elements())
 
     best = {}
     for doc, words in enumerate(map(words_of, texts)):
         for item, bag in enumerate(bags):
             size = bag.total() + 4
             windows = [shingles_of(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))]
-            best[doc, item] = max((weight(window & bag) / weight(window | bag) for window in windows), default=0)
+            best[doc, item] = max(weight(window & bag, bag) / weight(window | bag, bag) for window in windows)
     return {pair: similarity for pair, similarity in best.items() if similarity >= 0.8}
 
 
@@ -109,6 +109,18 @@ def test_odd_rows_in_one_block_or_several(spark, block_chars):
     assert kept.columns == documents.columns and sorted(row.doc_id for row in kept.collect()) == [1, 2, 4]
 
 
+@pytest.mark.parametrize("block_chars", [1, 1_000_000])
+def test_a_shared_prompt_weighs_the_same_in_one_block_or_several(spark, block_chars):
+    prompt = prose(0, 60)
+    items = [f"{verb} {prompt} {prose(item, 8)}" for item, verb in enumerate(["solve", "solve", "prove", "prove"], 1)]
+    texts = [prompt, items[0], items[1].replace("solve", "prove"), " ".join(items[2].split()[:-1])]
+    benchmark = spark.createDataFrame([*enumerate(items), (0, f"{items[0]}!")], "item_id long, text string")
+    found = find_leaks(documents_of(spark, list(enumerate(texts))), benchmark, block_chars=block_chars).collect()
+    expected = brute_force(texts, items)
+    assert sorted((row.doc_id, row.item_id) for row in found) == sorted(expected) == [(1, 0), (2, 1), (3, 2)]
+    assert {(row.doc_id, row.item_id): row.similarity for row in found} == expected
+
+
 def test_no_documents_or_no_items(spark):
     benchmark = spark.createDataFrame([(1, "some words")], "item_id long, text string")
     assert find_leaks(documents_of(spark, []), benchmark).collect() == []

@@ -7,15 +7,16 @@ weighted Jaccard similarity of the shingles then decides. Documents are only sca
 
 import unicodedata
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tillgate.llm.udfs import CharacterMap, text_or_empty, use_small_batches
-from tillgate.plans.joins import without_key_in
+from tillgate.plans.joins import lookup, without_key_in
 from tillgate.plans.tasks import map_tasks
 from tillgate.plans.workspace import stage
 
@@ -102,13 +103,16 @@ class HammingIndex:
 class ItemIndex:
     """Benchmark items that share a shingle width, indexed by their number of shingles and their fingerprint."""
 
-    def __init__(self, items: list[tuple[np.ndarray, list]], width: int, threshold: float, radius: int):
+    def __init__(
+        self, items: list[tuple[np.ndarray, list]], width: int, threshold: float, radius: int, shared: Mapping[int, int]
+    ):
         self.width, self.threshold = width, threshold
         self.items = defaultdict(list)
         for words, ids in items:
             self.items[len(words) - width + 1].append((_shingles(words, width), ids))
         held = [np.unique(shingles) for group in self.items.values() for shingles, _ in group]
         self.known, holders = np.unique(np.concatenate(held), return_counts=True)
+        holders = np.fromiter(map(shared.get, self.known.view(np.int64), holders), np.int64)
         self.weights = np.ceil(_FULL_WEIGHT / (1 + np.log(holders))).astype(np.uint8)
         self.shift = 64 - max(len(self.known).bit_length() + 3, 20)
         self.maybe_known = np.zeros(1 << 64 - self.shift, bool)
@@ -126,10 +130,12 @@ class ItemIndex:
         return np.where(known, self.weights[places], _FULL_WEIGHT).astype(np.int64), known
 
     def _similarity(self, window: np.ndarray, item: np.ndarray) -> float:
+        """Shingles that the item lacks weigh fully, so it does not matter which other items are in this index."""
+        weights = dict(zip(item.tolist(), self._weigh(item)[0].tolist(), strict=True))
         bags = Counter(), Counter()
         for bag, shingles in zip(bags, (window, item), strict=True):
-            for shingle, weight in zip(shingles.tolist(), self._weigh(shingles)[0].tolist(), strict=True):
-                bag[shingle] += weight
+            for shingle in shingles.tolist():
+                bag[shingle] += weights.get(shingle, _FULL_WEIGHT)
         return (bags[0] & bags[1]).total() / (bags[0] | bags[1]).total()
 
     def _candidates(self, shingles: np.ndarray, text_size: int) -> Iterator[tuple[int, int, int, int]]:
@@ -174,27 +180,54 @@ class ItemIndex:
                 yield item_id, -earliness, min(size + self.width - 1 - earliness, len(words)), distance, similarity
 
 
-def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The items in one block or more, each of at most ``block_chars`` characters or else a single item."""
-    block, chars = [], 0
-    for item_id, text in benchmark.select("item_id", "text").where("text != ''").toLocalIterator():
+def _with_shared_shingles(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """Each item's id and text, and as ``shared`` how many items hold those of its shingles that others hold too.
+
+    Items with the same words count as one, and are listed once if they also have the same id.
+    """
+
+    def shingled(items: Iterable[tuple]) -> Iterator[tuple]:
+        characters = CharacterMap(word_character)
+        for item_id, text in items:
+            if len(words := _word_hashes(text, characters)):
+                yield item_id, text, _shingles(words, min(len(words), shingle_words)).view(np.int64)
+
+    texts = benchmark.select("item_id", text_or_empty())
+    items = map_tasks(texts, shingled, f"item_id {texts.dtypes[0][1]}, text string, shingles array<long>")
+    items = stage(items.withColumn("wording", F.xxhash64("shingles")).dropDuplicates(["item_id", "wording"]))
+    held = items.select("wording", F.explode("shingles").alias("shingle")).distinct()
+    counted = lookup(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "inner")
+    shared = counted.groupBy("wording").agg(F.expr("map_from_entries(collect_list(struct(shingle, count))) AS shared"))
+    return lookup(items, shared, "wording").select("item_id", "text", "shared")
+
+
+def _blocks(items: DataFrame, block_chars: int) -> Iterator[tuple[list[tuple], dict[int, int]]]:
+    """One block or more, each of at most ``block_chars`` characters or else a single item, with its shared shingles."""
+    block, holders, chars = [], {}, 0
+    for item_id, text, shared in items.toLocalIterator():
         if block and chars + len(text) > block_chars:
-            yield block
-            block, chars = [], 0
+            yield block, holders
+            block, holders, chars = [], {}, 0
         block.append((item_id, text))
+        holders.update(shared or {})
         chars += len(text)
-    yield block
+    yield block, holders
 
 
-def index_items(items: Iterable[tuple], shingle_words: int, threshold: float, radius: int) -> list[ItemIndex]:
-    """Index ``(item_id, text)`` pairs. Items with the same words are searched as one."""
+def index_items(
+    items: Iterable[tuple], shingle_words: int, threshold: float, radius: int, shared: Mapping[int, int] | None = None
+) -> list[ItemIndex]:
+    """Index ``(item_id, text)`` pairs. Items with the same words are searched as one.
+
+    If they are only part of a benchmark, ``shared`` says how many items of the whole hold each shared shingle.
+    """
     characters, ids, by_width = CharacterMap(word_character), defaultdict(set), defaultdict(list)
     for item_id, text in items:
         ids[_word_hashes(text, characters).tobytes()].add(item_id)
     for packed, same in ids.items():
         if len(words := np.frombuffer(packed, np.uint64)):
             by_width[min(len(words), shingle_words)].append((words, list(same)))
-    return [ItemIndex(group, width, threshold, radius) for width, group in by_width.items()]
+    return [ItemIndex(group, width, threshold, radius, shared or {}) for width, group in by_width.items()]
 
 
 def scan_texts(indexes: list[ItemIndex], documents: Iterable[tuple]) -> Iterator[tuple]:
@@ -218,13 +251,13 @@ def find_leaks(
     """One row per document and benchmark item that it holds, with the window that matches the item best.
 
     The columns are ``doc_id``, ``item_id``, ``start_word``, ``end_word`` (exclusive), ``distance`` in bits and
-    ``similarity``. Of equally good windows the first counts. A shingle weighs less the more items hold it, so that
-    a shared prompt counts for little. Verbatim copies are always found, whatever their case, punctuation and Unicode
-    form; with the default radius, so are about 99% of the windows right at the default threshold. A text that is
-    shorter than an item is compared with it whole, so a copy that lacks a few words is found too.
+    ``similarity``. Of equally good windows the first counts. An item's shingle weighs less the more items hold it, so
+    that a shared prompt counts for little. Verbatim copies are always found, whatever their case, punctuation and
+    Unicode form; with the default radius, so are about 99% of the windows right at the default threshold. A text
+    that is shorter than an item is compared with it whole, so a copy that lacks a few words is found too.
 
     Every task gets the index of at most ``block_chars`` characters of the benchmark. A larger benchmark takes one
-    scan of the documents per block, and shingles are weighed within their block.
+    scan of the documents per block. Shingles are counted over the whole benchmark, so blocks change no similarity.
 
     An item shorter than a shingle must occur whole. Texts and items that are null or have no words match nothing.
     Null ids are reported as such. Repeated documents give repeated rows, repeated items do not. Other columns are
@@ -236,10 +269,10 @@ def find_leaks(
     texts = documents.select("doc_id", text_or_empty())
     ids = f"doc_id {texts.dtypes[0][1]}, item_id {benchmark.select('item_id').dtypes[0][1]}"
     schema = f"{ids}, start_word long, end_word long, distance int, similarity double"
-    scans = (
-        stage(map_tasks(texts, partial(scan_texts, index_items(block, shingle_words, threshold, radius)), schema))
-        for block in _blocks(benchmark, block_chars)
-    )
+    scans = []
+    for block, shared in _blocks(_with_shared_shingles(benchmark, shingle_words), block_chars):
+        indexes = index_items(block, shingle_words, threshold, radius, shared)
+        scans.append(stage(map_tasks(texts, partial(scan_texts, indexes), schema)))
     return reduce(DataFrame.unionByName, scans)
 
 
