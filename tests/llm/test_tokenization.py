@@ -9,6 +9,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.corpus import documents_of, prose, table_rows
 from tillgate.llm.piece_lattice import Lattice, PieceModel, best_states, max_plus
+from tillgate.llm.piece_spelling import Speller
 from tillgate.llm.queries import piece_encodings
 from tillgate.llm.tokenization import decode, encode, load_model
 
@@ -83,6 +84,20 @@ def test_sample_documents_match_the_library_and_decode(spark, sample_dir, bpe):
     assert all(row["round_trip"] and row["n_pieces"] == len(row["piece_ids"]) for row in rows)
 
 
+@pytest.mark.parametrize("pads", [False, True])
+@pytest.mark.parametrize("trims", [False, True])
+def test_any_ids_spell_what_the_library_decodes(bpe, pads, trims):
+    model, chance = ModelProto.FromString(bpe.serialized), random.Random(0)
+    model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces = pads, trims
+    speller, processor = Speller(model.SerializeToString()), PieceModel(model.SerializeToString()).processor()
+    # Made up for the test: sequences that no encoder would give, with bytes of broken characters.
+    pieces = ["▁", "▁", "▁▁", "▁the", "a", "é", "<unk>", "<0x20>", "<0xE2>", "<0x96>", "<0x81>", "<0xFF>"]
+    for _ in range(2000):
+        opening = chance.choices(["<s>", "▁"], k=chance.randrange(3))
+        ids = [processor.piece_to_id(piece) for piece in [*opening, *chance.choices(pieces, k=chance.randrange(8))]]
+        assert speller.spell(np.array([*ids, processor.eos_id()], np.int32)) == processor.decode(ids)
+
+
 def test_null_ids_decode_to_null_and_no_rows_to_none(spark, bpe):
     assert decode(spark.createDataFrame([(None,)], "piece_ids array<int>"), bpe).first().text is None
     assert encode(documents_of(spark, []), bpe).collect() == []

@@ -8,7 +8,7 @@ its own pieces between its two states. A document of one chunk has no cut to res
 import math
 import os
 from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillgate.llm.piece_lattice import Lattice, PieceModel, best_states, max_plus
+from tillgate.llm.piece_spelling import Speller
 from tillgate.llm.udfs import map_values, text_or_empty
 from tillgate.plans.tasks import flat_map, spread
 from tillgate.plans.workspace import stage
@@ -30,6 +31,14 @@ def load_model(path: str | None = None) -> PieceModel:
     return PieceModel(Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)).read_bytes())
 
 
+def _whole_text_ids(model: PieceModel) -> Column:
+    def prepare():
+        processor = model.processor()
+        return lambda text: np.array(processor.encode(text), np.int32)
+
+    return map_values("text", prepare, "array<int>")
+
+
 def _chunks(model: PieceModel, chunk_chars: int) -> Column:
     """The normalized text in chunks, each with enough of its neighbours to see the pieces that cross its cuts."""
 
@@ -116,8 +125,7 @@ def encode(documents: DataFrame, model: PieceModel, chunk_chars: int = 32_768, f
     texts = documents.drop("piece_ids").withColumn("text", text_or_empty())
     rows = texts.select(F.struct("*").withField("text", F.lit("")).alias("row"), "text")
     is_giant = F.octet_length("text") > chunk_chars
-    ids = map_values("text", lambda: partial(model.processor().encode, out_type=int), "array<int>")
-    encoded = rows.where(~is_giant).select("row", ids.alias("ids"))
+    encoded = rows.where(~is_giant).select("row", _whole_text_ids(model).alias("ids"))
     encoded = encoded.unionByName(_encode_giants(rows.where(is_giant), model, chunk_chars, fan_in))
     return encoded.select("row.*", F.col("ids").alias("piece_ids")).drop("text")
 
@@ -128,9 +136,5 @@ def decode(encoded: DataFrame, model: PieceModel) -> DataFrame:
     A model with byte fallback and no normalization returns every text exactly, except that U+2581, SentencePiece's
     own sign for a space, comes back as a space.
     """
-
-    def prepare():
-        processor = model.processor()
-        return lambda ids: None if ids is None else processor.decode(ids.tolist()) if len(ids) else ""
-
-    return encoded.withColumn("text", map_values("piece_ids", prepare, "string"))
+    speller = Speller(model.serialized)
+    return encoded.withColumn("text", map_values("piece_ids", lambda: speller.spell, "string"))
