@@ -15,6 +15,11 @@ def working_folders(spark: SparkSession) -> set[Path]:
     return set(Path(urlsplit(shared_folder(spark)).path).glob(f"tillgate/{spark.sparkContext.applicationId}/*"))
 
 
+def classes_compiled(spark: SparkSession) -> int:
+    """How many generated classes the session's JVM has compiled so far."""
+    return spark._jvm.org.apache.spark.metrics.source.CodegenMetrics.METRIC_COMPILATION_TIME().getCount()
+
+
 def _settled_context(spark: SparkSession):
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()

@@ -14,6 +14,7 @@ from pyspark import TaskContext
 
 from tests.builders import HEADER, at, contact, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
 from tests.comparison import assert_same_rows, spark_rows
+from tests.measuring import classes_compiled
 from tillgate.jobs import queues, register, resend
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.database import publish_ledger, waiting_jobs
@@ -115,6 +116,15 @@ def assert_finished(spark, root: Path) -> None:
         assert set(files_under(root / zone)) == readable
 
 
+def test_a_second_pass_of_the_flow_reuses_the_compiled_code(spark, tmp_path, directory):
+    compiled = []
+    for root in (tmp_path / "first", tmp_path / "second"):
+        upload(root, {"7_1.csv": UPLOADS["7_1.csv"]})
+        ingest(spark, str(root), directory)
+        compiled.append(classes_compiled(spark))
+    assert compiled[1] - compiled[0] < 30
+
+
 def test_the_stages_one_by_one_leave_nothing_for_a_second_run(spark, tmp_path, directory, caplog):
     caplog.set_level(logging.INFO, "tillgate")
     upload(tmp_path, UPLOADS)

@@ -8,6 +8,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Uploads are many and small; by default Spark would start a task to look up each one.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    # One pass of the flow generates about 200 classes. With room for only 100, every poll would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
