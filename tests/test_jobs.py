@@ -15,6 +15,7 @@ from pyspark import TaskContext
 from tests.builders import HEADER, at, contact, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
 from tests.comparison import assert_same_rows, spark_rows
 from tests.measuring import classes_compiled
+from tillgate.functions.documents import MAIL_TEXT, report_mail
 from tillgate.jobs import queues, register, resend
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.database import publish_ledger, waiting_jobs
@@ -305,6 +306,20 @@ def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory,
     assert ledger_mismatches(bucket.ledger.read(), list_objects(spark, bucket.store)).collect() == []
 
 
+@pytest.mark.parametrize("name", ["7_1.pdf", 'a "b"; c\\d 100%.pdf', "北é" * 50, "x" * 1200, "a\r\nBcc: b.pdf"])
+def test_a_mail_carries_its_document_under_any_name(name):
+    document = bytes(range(256)) * 3
+    text = report_mail("Quality <q@tillgate.example>", "a@shop.example,\nb@shop.example", name, document)
+    mail = email.message_from_string(text.decode(), policy=email.policy.default)
+    assert mail.keys() == ["From", "Subject", "To", "MIME-Version", "Content-Type"]
+    assert (mail["From"], mail["To"]) == ("Quality <q@tillgate.example>", "a@shop.example, b@shop.example")
+    assert mail.get_body().get_content().splitlines() == [MAIL_TEXT]
+    attached = [(part.get_filename(), part.get_content()) for part in mail.iter_attachments()]
+    assert attached == [(" ".join(name.splitlines()), document)]
+    assert not any(part.defects for part in mail.walk())
+    assert max(map(len, text.split(b"\r\n"))) <= 998
+
+
 def test_a_backfill_restores_what_is_missing_and_touches_nothing_else(spark, tmp_path, directory, mailing):
     upload(tmp_path, UPLOADS)
     ingest(spark, str(tmp_path), directory, mailing=mailing)

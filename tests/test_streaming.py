@@ -171,3 +171,15 @@ def test_an_upload_overwritten_during_a_stop_gets_one_job_and_one_report(spark,
     assert [(job.status, job.loaded_rows) for job in jobs] == [("INGESTION COMPLETE", 2)]
     assert (bucket.ledger.read().count(), bucket.reports.history().count()) == (1, 1)
     assert set(workspace.glob("stage-*")) == staged
+
+
+def test_uploads_are_registered_poll_by_poll_and_finished_in_one_pass(spark, tmp_path):
+    upload_in_order(tmp_path, *[f"7_{n}.csv" for n in range(5)])
+    jobs = watch_and_report(spark, str(tmp_path), frame(spark, "merchant_info", [merchant("7")]), 2).drain()
+
+    bucket = Bucket(spark, str(tmp_path))
+    assert [(job.status, job.loaded_rows) for job in jobs.collect()] == [("INGESTION COMPLETE", 1)] * 5
+    received = bucket.ledger.history().where("status = 'RECEIVED'").select("batch_no", "job_id", "file_id")
+    polls = [(0, 1, "7_3.csv"), (0, 2, "7_4.csv"), (1, 3, "7_1.csv"), (1, 4, "7_2.csv"), (2, 5, "7_0.csv")]
+    assert sorted(map(tuple, received.collect())) == polls
+    assert [report.batch_no for report in bucket.reports.history().collect()] == [0] * 5

@@ -54,7 +54,7 @@ def finish_jobs(bucket: Bucket, jobs: DataFrame, directory: DataFrame, mailing:
 
 
 def finish_uploads(bucket: Bucket, directory: DataFrame, mailing: Mailing | None = None) -> None:
-    """Finish the uploads that an earlier run registered or left half done."""
+    """Finish the uploads that are only registered, or that an earlier run left half done."""
     unfinished = F.col("status").isin(*statuses.UNFINISHED) & (F.col("origin") == LANDED)
     jobs, count = stage_counted(bucket.ledger.read().where(unfinished))
     if count:

@@ -32,7 +32,8 @@ class Submissions(NamedTuple):
     rows: DataFrame
 
     def only(self, wanted: DataFrame) -> "Submissions":
-        files = with_key_in(self.files.select("file_id"), wanted, "file_id")
+        """The files named in ``wanted``. Their names are staged, so that Spark sees whether it can broadcast them."""
+        files = stage(with_key_in(self.files.select("file_id"), wanted, "file_id"))
         return Submissions(files, with_key_in(self.rows, files, "file_id"))
 
 

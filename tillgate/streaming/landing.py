@@ -16,7 +16,7 @@ from tillgate import statuses, zones
 from tillgate.functions.names import arrival_status, key_in
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.deliver import Mailing
-from tillgate.jobs.flow import finish_backlog, finish_jobs, finish_uploads, own_jobs
+from tillgate.jobs.flow import finish_backlog, finish_uploads, own_jobs
 from tillgate.jobs.register import UPLOAD, UPLOAD_SCHEMA, admit, archive, still_landed
 from tillgate.plans.ordered import with_position
 from tillgate.plans.workspace import new_folder, releasing_stages, stage
@@ -103,14 +103,21 @@ def watch_and_report(
     backlog: bool = False,
     parsed: Submissions | None = None,
 ) -> Live:
-    """Do at every trigger what ``jobs.flow.ingest`` does, with its options, in polls of ``files_per_poll`` uploads."""
+    """Do at every trigger what ``jobs.flow.ingest`` does, with its options.
+
+    Uploads are registered and archived in polls of ``files_per_poll``. The jobs of all of a trigger's polls then go
+    through the later stages together, so that those start, and read the bucket's tables, once per trigger.
+    """
     bucket = Bucket(spark, root)
 
     def work() -> None:
         if backlog:
             finish_backlog(Bucket(spark, root, parsed), directory, mailing)
         finish_uploads(bucket, directory, mailing)
+        first_batch = bucket.ledger.next_number()
         for listed in _polls(bucket, files_per_poll):
-            finish_jobs(bucket, admit(bucket, listed), directory, mailing)
+            admit(bucket, listed)
+        if bucket.ledger.has_batch(first_batch):
+            finish_uploads(bucket, directory, mailing)
 
     return Live(_on_each_trigger(spark, work, every), lambda: own_jobs(bucket))
