@@ -13,6 +13,7 @@ from pyspark.errors import StreamingQueryException
 from tests.builders import arrow_table, at, csv_file, csv_line, frame, merchant, stored, submitted, upload
 from tests.comparison import assert_same_rows, spark_rows, sql_rows
 from tests.measuring import records_read
+from tillgate.jobs import register
 from tillgate.jobs.bucket import Bucket
 from tillgate.plans.workspace import scratch_folder
 from tillgate.queries import streams
@@ -183,3 +184,26 @@ def test_uploads_are_registered_poll_by_poll_and_finished_in_one_pass(spark, tmp
     polls = [(0, 1, "7_3.csv"), (0, 2, "7_4.csv"), (1, 3, "7_1.csv"), (1, 4, "7_2.csv"), (2, 5, "7_0.csv")]
     assert sorted(map(tuple, received.collect())) == polls
     assert [report.batch_no for report in bucket.reports.history().collect()] == [0] * 5
+
+
+def test_more_polls_do_not_read_the_ledger_more_often(spark, tmp_path):
+    directory, read = frame(spark, "merchant_info", [merchant("7")]), []
+    for files_per_poll in (3, 1):
+        root = tmp_path / str(files_per_poll)
+        upload_in_order(root, "7_1.csv", "7_2.csv", "7_3.csv")
+        Bucket(spark, str(root)).record(spark.range(5000).selectExpr("id AS job_id", "'PENDING' AS status"))
+        with records_read(spark, read):
+            jobs = watch_and_report(spark, str(root), directory, files_per_poll).drain()
+        assert sorted(job.job_id for job in jobs.collect()) == [5000, 5001, 5002]
+    assert read[1] - read[0] < 5000
+
+
+def test_the_watcher_only_archives_an_upload_that_has_a_job(spark, tmp_path, monkeypatch):
+    upload(tmp_path, {"7_1.csv": csv_file(csv_line())})
+    with monkeypatch.context() as patch:
+        patch.setattr(register, "archive", lambda *_: None)
+        register.register_landed_files(spark, str(tmp_path))
+    upload_in_order(tmp_path, "7_2.csv")
+    jobs = watch_and_report(spark, str(tmp_path), frame(spark, "merchant_info", [merchant("7")]), 1).drain()
+    assert sorted((job.job_id, job.file_id) for job in jobs.collect()) == [(1, "7_1.csv"), (2, "7_2.csv")]
+    assert os.listdir(tmp_path / "rawFiles") == []

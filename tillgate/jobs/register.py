@@ -1,6 +1,6 @@
 """The first stage: take uploads out of the landing folder and enter them in the ledger."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date, datetime
 from functools import partial
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from tillgate import zones
 from tillgate.jobs.bucket import Bucket
 from tillgate.operators.ledger import new_jobs
-from tillgate.plans.joins import without_key_in
+from tillgate.plans.joins import lookup, without_key_in
 from tillgate.plans.tasks import flat_map, for_each, spread
-from tillgate.plans.workspace import stage_counted
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.sources.objects import ObjectStore, list_objects
 from tillgate.sources.submissions import files_in
 
@@ -39,18 +39,40 @@ def admit(bucket: Bucket, arrivals: DataFrame, run_date: date | None = None) ->
     """
     uploads = arrivals.select(*UPLOAD)
     ledger = bucket.ledger.read()
-    unknown = spread(without_key_in(uploads, ledger.where(F.col("origin") == LANDED), *UPLOAD), "file_id")
-    copies = flat_map(unknown, partial(_copy_to_input, bucket.store), f"{UPLOAD_SCHEMA}, copied boolean")
-    admitted, count = stage_counted(copies.withColumn("origin", F.lit(LANDED)))
-    entries = ledger.limit(0)
-    if count:
-        failed_step = F.coalesce("failed_step", F.when(~F.col("copied"), "copy"))
-        jobs = new_jobs(admitted, ledger, run_date or date.today(), count)
-        entries = bucket.record(jobs.withColumn("failed_step", failed_step))
+    unknown = without_key_in(uploads, ledger.where(F.col("origin") == LANDED), *UPLOAD)
+    entries, _ = _enter(bucket, unknown, ledger, run_date)
     archive(bucket.store, uploads)
     return entries
 
 
+def admit_in_parts(bucket: Bucket, arrivals: DataFrame, parts_of: Callable[[DataFrame], Iterable[DataFrame]]) -> None:
+    """Like ``admit``, for one after another of the parts into which ``parts_of`` cuts the arrivals.
+
+    The ledger is searched once for all parts, and each part's job ids go on from those of the part before. What a
+    part costs therefore does not depend on the size of the ledger.
+    """
+    if arrivals.isEmpty():
+        return
+    latest = bucket.ledger.read()
+    known = latest.where(F.col("origin") == LANDED).select(*UPLOAD, F.lit(True).alias("has_job")).distinct()
+    for uploads in parts_of(stage(lookup(arrivals.select(*UPLOAD), known, UPLOAD))):
+        entries, count = _enter(bucket, uploads.where(F.isnull("has_job")), latest)
+        archive(bucket.store, uploads)
+        latest = entries if count else latest
+
+
+def _enter(bucket: Bucket, uploads: DataFrame, after: DataFrame, run_date: date | None = None) -> tuple[DataFrame, int]:
+    """Copy uploads to the input zone and record jobs that follow those in ``after``. Returns them and their number."""
+    shared = spread(uploads.select(*UPLOAD), "file_id")
+    copies = flat_map(shared, partial(_copy_to_input, bucket.store), f"{UPLOAD_SCHEMA}, copied boolean")
+    admitted, count = stage_counted(copies.withColumn("origin", F.lit(LANDED)))
+    if not count:
+        return after.limit(0), 0
+    failed_step = F.coalesce("failed_step", F.when(~F.col("copied"), "copy"))
+    jobs = new_jobs(admitted, after, run_date or date.today(), count)
+    return bucket.record(jobs.withColumn("failed_step", failed_step)), count
+
+
 def archive(store: ObjectStore, uploads: DataFrame) -> None:
     """Move uploads from the landing folder to the archive. One that cannot be moved stays for the next run."""
     for_each(uploads.select(*UPLOAD), partial(store.lasting_error, _move_to_archive, store))

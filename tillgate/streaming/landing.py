@@ -17,7 +17,7 @@ from tillgate.functions.names import arrival_status, key_in
 from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.deliver import Mailing
 from tillgate.jobs.flow import finish_backlog, finish_uploads, own_jobs
-from tillgate.jobs.register import UPLOAD, UPLOAD_SCHEMA, admit, archive, still_landed
+from tillgate.jobs.register import UPLOAD, UPLOAD_SCHEMA, admit_in_parts, archive, still_landed
 from tillgate.plans.ordered import with_position
 from tillgate.plans.workspace import new_folder, releasing_stages, stage
 from tillgate.schemas import SUBMISSION_SCHEMA
@@ -41,11 +41,18 @@ def _on_each_trigger(spark: SparkSession, work: Callable[[], None], every: str |
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def _polls(bucket: Bucket, files_per_poll: int) -> Iterator[DataFrame]:
-    """The uploads now in the landing folder, newest first and at most ``files_per_poll`` at a time."""
+def _check_poll_size(files_per_poll: int) -> None:
     if files_per_poll < 1:
         raise ValueError("files_per_poll must be at least 1")
-    pending = files_in(list_objects(bucket.spark, bucket.store, zones.LANDING)).select(*UPLOAD)
+
+
+def _pending(bucket: Bucket) -> DataFrame:
+    """The uploads now in the landing folder."""
+    return files_in(list_objects(bucket.spark, bucket.store, zones.LANDING)).select(*UPLOAD)
+
+
+def _polls(pending: DataFrame, files_per_poll: int) -> Iterator[DataFrame]:
+    """The ``pending`` uploads, newest first and at most ``files_per_poll`` at a time."""
     count = pending.count()
     if count > files_per_poll:
         queue = stage(with_position(pending, ["modified_at", "file_id"]))
@@ -69,6 +76,7 @@ def watch_and_ingest(
     The result has one row per upload, with its ``status``, ``ingested_rows`` and ``archive_key``. Without ``every``
     the stream ends when it has worked off the present uploads; with it, it runs until it is stopped.
     """
+    _check_poll_size(files_per_poll)
     bucket = Bucket(spark, root)
     rows = ingested_rows(bucket)
     schema = f"{UPLOAD_SCHEMA}, status string, ingested_rows bigint, archive_key string"
@@ -86,7 +94,7 @@ def watch_and_ingest(
     def work() -> None:
         if files.has_batch(0):
             archive(bucket.store, files.last_batch())
-        for listed in _polls(bucket, files_per_poll):
+        for listed in _polls(_pending(bucket), files_per_poll):
             take_in(listed)
 
     return Live(_on_each_trigger(spark, work, every), lambda: files.read().drop("size_bytes"))
@@ -108,6 +116,7 @@ def watch_and_report(
     Uploads are registered and archived in polls of ``files_per_poll``. The jobs of all of a trigger's polls then go
     through the later stages together, so that those start, and read the bucket's tables, once per trigger.
     """
+    _check_poll_size(files_per_poll)
     bucket = Bucket(spark, root)
 
     def work() -> None:
@@ -115,8 +124,7 @@ def watch_and_report(
             finish_backlog(Bucket(spark, root, parsed), directory, mailing)
         finish_uploads(bucket, directory, mailing)
         first_batch = bucket.ledger.next_number()
-        for listed in _polls(bucket, files_per_poll):
-            admit(bucket, listed)
+        admit_in_parts(bucket, _pending(bucket), lambda uploads: _polls(uploads, files_per_poll))
         if bucket.ledger.has_batch(first_batch):
             finish_uploads(bucket, directory, mailing)
 
