@@ -29,11 +29,21 @@ def _settled_context(spark: SparkSession):
 @contextmanager
 def records_read(spark: SparkSession, into: list[int]) -> Iterator[None]:
     """Append the number of records that tasks read from files."""
+    stages = []
+    with stages_run(spark, stages):
+        yield
+    into.append(sum(stage.inputRecords() for stage in stages))
+
+
+@contextmanager
+def stages_run(spark: SparkSession, into: list) -> Iterator[None]:
+    """Append Spark's figures for every stage that ran."""
     first = spark.sparkContext._jsc.sc().dagScheduler().nextStageId()
     yield
-    context = _settled_context(spark)
-    stages = range(first, context.dagScheduler().nextStageId())
-    into.append(sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages))
+    context, tracker = _settled_context(spark), spark.sparkContext.statusTracker()
+    # A long session forgets its skipped stages first.
+    stages = filter(tracker.getStageInfo, range(first, context.dagScheduler().nextStageId()))
+    into.extend(context.statusStore().lastStageAttempt(stage) for stage in stages)
 
 
 @contextmanager

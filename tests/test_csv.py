@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.builders import HEADER, csv_cell, csv_file, csv_line, frame, submitted, upload
+from tests.measuring import stages_run
 from tillgate import zones
 from tillgate.operators.validation import validate
 from tillgate.schemas import STORED_COLUMNS
 from tillgate.sources.csv_outputs import read_output, write_row_outputs
-from tillgate.sources.objects import list_objects, open_store
+from tillgate.sources.objects import ObjectStore, list_objects, open_store
 from tillgate.sources.submissions import files_in, parse_bodies, read_files
 
 CELLS = st.text('ab ,"\\\t#;é\uffff\ufeff\U0001f600', max_size=5)
@@ -71,6 +72,45 @@ def test_unreadable_files_do_not_disturb_the_others(spark, tmp_path):
     assert {row.file_id: row.zip for row in rows.collect()} == {"_hidden": "12345.0", "latin": "�"}
 
 
+def test_many_small_files_are_read_by_a_few_tasks(spark, tmp_path):
+    upload(tmp_path, {f"7_{n}.csv": csv_file(csv_line(id=str(n))) for n in range(300)})
+    stages = []
+    with stages_run(spark, stages):
+        rows = landed(spark, tmp_path).rows.collect()
+    assert sorted((int(row.id), row.file_id) for row in rows) == [(n, f"7_{n}.csv") for n in range(300)]
+    assert sum(stage.numCompleteTasks() for stage in stages) < 20
+
+
+def test_fetched_and_scanned_files_give_the_same_rows(spark, tmp_path):
+    line = csv_line(merchant_city='é, "x"')
+    bodies = ["", HEADER, line, f" \n{HEADER}", f"\ufeff\ufeff{HEADER}", f"\ufeff\r\n\n{HEADER.upper()}\r\n{line}\r"]
+    bodies += [csv_file(line, "\r\r", "a\rb", "", line), csv_file(line, "é").encode("latin-1"), csv_file(*[line] * 50)]
+    uploads = {f"_{n} [*].gz": body for n, body in enumerate(bodies)}
+    upload(tmp_path, uploads)
+
+    def read(names: list[str]) -> list[list]:
+        files = spark.createDataFrame([(name,) for name in names], "file_id string")
+        parsed = read_files(open_store(spark, str(tmp_path)), files, zones.LANDING, whole_bytes=2000)
+        return [sorted(part.collect()) for part in parsed]
+
+    scanned = read(list(uploads))
+    assert list(map(len, scanned)) == [5, 57]
+    assert read([*uploads, *uploads, *[f"missing_{n}.csv" for n in range(40)]]) == scanned
+
+
+def test_a_lasting_error_on_one_of_many_small_files_loses_only_that_file(spark, tmp_path, monkeypatch):
+    def read_or_fail(store, key):
+        if key.endswith("7_0.csv"):
+            raise OSError("failing on purpose")
+        return store.open(key).read()
+
+    upload(tmp_path, {f"7_{n}.csv": csv_file(csv_line(id=str(n))) for n in range(40)})
+    monkeypatch.setattr(ObjectStore, "read", read_or_fail)
+    files, rows = landed(spark, tmp_path)
+    assert files.count() == 39
+    assert sorted(int(row.id) for row in rows.collect()) == list(range(1, 40))
+
+
 def test_a_record_with_thousands_of_fields_keeps_its_first_twelve(spark, tmp_path):
     upload(tmp_path, {"7_1.csv": csv_file(csv_line(id="1") + "," * 30_000, csv_line(id="2"))})
     assert sorted((row.id, row.mcc) for row in landed(spark, tmp_path).rows.collect()) == [("1", "5000"), ("2", "5000")]

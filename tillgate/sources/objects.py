@@ -132,6 +132,10 @@ class ObjectStore:
     def open(self, key: str) -> io.BufferedReader:
         return io.BufferedReader(self._files.open_input_file(self._path(key)), _BUFFER_BYTES)
 
+    def read(self, key: str) -> bytes:
+        with self._files.open_input_file(self._path(key)) as stream:
+            return stream.read()
+
     @contextmanager
     def _publishing(self, key: str) -> Iterator[str]:
         """A path to fill, which then takes the key's place at once: a lost task leaves no half object."""

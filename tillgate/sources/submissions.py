@@ -3,10 +3,12 @@
 Every file's header is checked on its own. A file with a wrong one gives no rows and disturbs no other file.
 """
 
+import codecs
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -16,14 +18,21 @@ from pyspark.sql import functions as F
 
 from tillgate import zones
 from tillgate.functions import csv_text
+from tillgate.functions.values import computed_once
 from tillgate.plans.joins import lookup, with_key_in
 from tillgate.plans.tasks import flat_map, spread
-from tillgate.plans.workspace import scratch_folder, stage
+from tillgate.plans.workspace import scratch_folder, stage, stage_counted
 from tillgate.sources.objects import SCHEME_AND_HOST, ObjectStore, literal_path, open_store, source_path
 
 # Names that Spark neither hides, decompresses nor misreads as a pattern or a URI.
 _PLAIN_PATH = re.compile(r"(?:/[A-Za-z0-9][\w .+-]*)+(?<=\.csv)", re.ASCII | re.IGNORECASE)
 
+# By default, Spark looks up this many paths by itself. For more it starts a task per path.
+_FEW_FILES = 32
+# A file up to this size gains nothing from being split.
+WHOLE_FILE_BYTES = 4 << 20
+_FILES_PER_BATCH = 8
+
 
 class Submissions(NamedTuple):
     """``files`` has the ``file_id`` of each readable file; ``rows`` has it with ``line_no`` and the fields."""
@@ -56,14 +65,52 @@ def parse_bodies(files: DataFrame) -> Submissions:
     return Submissions(good.select("file_id"), _parse(numbered))
 
 
-def read_files(store: ObjectStore, files: DataFrame, zone: str) -> Submissions:
+def read_files(store: ObjectStore, files: DataFrame, zone: str, whole_bytes: int = WHOLE_FILE_BYTES) -> Submissions:
     """Parse the files of a zone that ``files`` names, each once, as they are now.
 
-    Spark's text source reads them and shares a large one among tasks. ``line_no`` counts the records of the first
-    split from 1 and jumps ahead at each further one, so it identifies and orders a file's rows without a sort.
-    A file that is missing or lastingly fails to be read counts as unreadable.
+    Spark's text source shares a large file among tasks, but holds every path in one process. Unless there are only a
+    few files, those of up to ``whole_bytes`` are therefore fetched by the tasks that hold their names.
+
+    ``line_no`` counts the records of the first split from 1 and jumps ahead at each further one, so it identifies
+    and orders a file's rows without a sort. A file that is missing or lastingly fails to be read counts as unreadable.
     """
     names = spread(files.select("file_id"), "file_id").distinct()
+    if len(files.select("file_id").take(_FEW_FILES + 1)) <= _FEW_FILES:
+        return _scan(store, names, zone)
+    is_large = F.isnull("line_no")
+    lines, _, large_files = stage_counted(_fetch_lines(store, names, zone, whole_bytes), F.count_if(is_large))
+    small = Submissions(lines.where("line_no = 0").select("file_id"), _parse(lines.where("line_no > 0")))
+    if not large_files:
+        return small
+    large = _scan(store, lines.where(is_large).select("file_id"), zone)
+    return Submissions(small.files.unionByName(large.files), small.rows.unionByName(large.rows))
+
+
+def _fetch_lines(store: ObjectStore, names: DataFrame, zone: str, whole_bytes: int) -> DataFrame:
+    """The records of the small files with a good header, which is line 0. A large file has one row without a number."""
+
+    def fetch(file_id: str) -> Iterator[tuple]:
+        if found := store.find(zone + file_id):
+            is_small = found.size_bytes <= whole_bytes
+            yield file_id, store.read(zone + file_id).removeprefix(codecs.BOM_UTF8) + b"\n" if is_small else None
+
+    bodies = flat_map(names, partial(_if_readable, store, fetch), "file_id string, body binary", _FILES_PER_BATCH)
+    text = F.make_valid_utf8(F.col("body").cast("string"))
+    records = bodies.select("file_id", computed_once(csv_text.records_of(text)).alias("records"))
+    usable = records.where(F.isnull("records") | csv_text.is_good_header(F.get("records", 0)))
+    lines = usable.select("file_id", F.posexplode_outer("records").alias("line_no", "record"))
+    return lines.withColumn("line_no", F.col("line_no").cast("bigint"))
+
+
+def _if_readable(store: ObjectStore, produce: Callable[[str], Iterator[tuple]], file_id: str) -> list[tuple]:
+    """The row that ``produce`` gives for a file, or none if it lastingly fails."""
+    found = []
+    store.lasting_error(lambda: found.extend(produce(file_id)))
+    return found
+
+
+def _scan(store: ObjectStore, names: DataFrame, zone: str) -> Submissions:
+    """Read the named files through Spark's text source."""
     try:
         located = _locate(store, names, zone, copy_all=False)
         lines = _read_lines(located)
@@ -101,12 +148,7 @@ def _locate(store: ObjectStore, names: DataFrame, zone: str, copy_all: bool) ->
             uri = f"{copies.root}/{name}"
         yield file_id, uri, posixpath.normpath(re.sub(SCHEME_AND_HOST, "", uri))
 
-    def try_to_locate(file_id: str) -> list[tuple]:
-        found = []
-        store.lasting_error(lambda: found.extend(locate(file_id)))
-        return found
-
-    return stage(flat_map(names, try_to_locate, "file_id string, uri string, path string"))
+    return stage(flat_map(names, partial(_if_readable, store, locate), "file_id string, uri string, path string"))
 
 
 def _read_lines(located: DataFrame) -> DataFrame:
