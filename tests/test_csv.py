@@ -142,3 +142,12 @@ def test_keys_that_are_no_paths_are_kept_apart_and_inside_the_root(spark, tmp_pa
     listed = files_in(list_objects(spark, store, "in/"), "in/").collect()
     assert sorted(row.object_key for row in listed) == sorted(keys)
     assert [store.open(key).read().decode() for key in keys] == keys
+
+
+def test_clashing_keys_are_kept_apart_in_a_new_zone(spark, tmp_path):
+    store = open_store(spark, str(tmp_path / "root"))
+    keys = ["in/a/x", "in/a/x/x", "in/a/x/y/x", "in/b/x/x", "in/b/x", "in/../../x", "in//x", f"in/{'y' * 300}/x"]
+    for key in keys * 2:
+        store.write(key, [key.encode()], new_zone=True)
+    assert sorted(row.object_key for row in files_in(list_objects(spark, store), "").collect()) == sorted(keys)
+    assert [store.read(key).decode() for key in keys] == keys

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 
 from tests.builders import HEADER, at, contact, csv_file, csv_line, frame, merchant, stored, submitted, upload, version
 from tests.comparison import assert_same_rows, spark_rows
-from tests.measuring import classes_compiled
+from tests.measuring import classes_compiled, stages_run
 from tillgate.functions.documents import MAIL_TEXT, report_mail
 from tillgate.jobs import queues, register, resend
 from tillgate.jobs.bucket import Bucket
@@ -285,6 +285,15 @@ def test_versions_may_be_applied_twice_and_out_of_order(spark, tmp_path):
     assert (tmp_path / "validFiles/b/part-00000.csv").stat().st_mtime_ns == written_at
 
 
+def test_rows_are_not_shuffled_to_pick_their_version(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    rows, stages = frame(spark, "raw_transactions", version("a", at(0), *[{}] * 1000)), []
+    with stages_run(spark, stages):
+        resend.apply_first_submissions(spark, str(tmp_path), rows)
+    assert list(map(tuple, resend.file_standing(spark, str(tmp_path)).collect())) == [("a", 0, 1000, 0, 1000)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2500
+
+
 def test_each_report_gets_one_document_and_one_mail(spark, tmp_path, directory, mailing):
     upload(tmp_path, UPLOADS)
     ingest(spark, str(tmp_path), directory)

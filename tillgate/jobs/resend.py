@@ -11,7 +11,7 @@ from tillgate.operators.validation import validate
 from tillgate.plans.groups import last_per_key
 from tillgate.plans.joins import with_key_in, without_key_in
 from tillgate.plans.parallel import side_by_side
-from tillgate.plans.workspace import stage
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.sources.keyed_table import KeyedTable
 from tillgate.sources.objects import require_written
 
@@ -55,16 +55,21 @@ def _apply(bucket: Bucket, rows: DataFrame) -> None:
     table = _versions(bucket)
     seen = table.read()
     tagged = validate(rows)
-    counts = stage(without_key_in(quality_counts(tagged, _VERSION), seen, *_VERSION))
+    sent = stage(quality_counts(tagged, _VERSION))
+    counts = without_key_in(sent, seen, *_VERSION)
     every = seen.unionByName(counts.select(*seen.columns))
 
-    def unseen_newest(versions: DataFrame) -> DataFrame:
-        return with_key_in(counts, last_per_key(versions.select(*_VERSION), ["file_id"], ["resent_at"]), *_VERSION)
+    def unseen_newest(versions: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows and counts of each file's newest version among ``versions``, unless it was seen before."""
+        newest = last_per_key(versions.select(*_VERSION), ["file_id"], ["resent_at"])
+        chosen = stage(with_key_in(counts, newest, *_VERSION))
+        # Few versions are passed over, so dropping those spares the rows a shuffle however many files there are.
+        passed_over, _ = stage_counted(without_key_in(sent.select(*_VERSION), chosen, *_VERSION))
+        return without_key_in(tagged, passed_over, *_VERSION), chosen
 
-    shown, stored = unseen_newest(every), unseen_newest(every.where("unloadable_rows = 0"))
     side_by_side(
         bucket.spark,
-        lambda: require_written(write_outputs(bucket.store, with_key_in(tagged, shown, *_VERSION), shown)),
-        lambda: load_files(bucket.transactions, with_key_in(tagged, stored, *_VERSION), stored),
+        lambda: require_written(write_outputs(bucket.store, *unseen_newest(every))),
+        lambda: load_files(bucket.transactions, *unseen_newest(every.where("unloadable_rows = 0"))),
     )
     table.merge(counts)

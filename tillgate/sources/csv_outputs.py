@@ -114,11 +114,12 @@ def _overwrite(
     else:
         folders = files.select(F.explode(F.array(*[output_folder(zone) for zone in in_zones])).alias("folder"))
     pieces = folders.select(_piece_key(F.lit(0)))
-    if any(map(store.has_folder, in_zones)):
+    new_zone = not any(map(store.has_folder, in_zones))
+    if not new_zone:
         earlier = objects.list_folders(store, folders).where(F.col("object_key").endswith(".csv"))
         pieces = pieces.unionByName(earlier.select("object_key"))
     parts = lines.select(_piece_key(F.col("piece")), "position", "content")
     parts = parts.unionByName(pieces.withColumn("content", F.lit("")), allowMissingColumns=True)
-    failures = objects.write_objects(store, parts, preamble=",".join(header) + "\n")
+    failures = objects.write_objects(store, parts, preamble=",".join(header) + "\n", new_zone=new_zone)
     zone, file_id = (F.regexp_extract("object_key", "(?s)([^/]*/)(.*)/", group) for group in (1, 2))
     return failures.withColumns({"file_id": file_id, "zone": zone})

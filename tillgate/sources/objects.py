@@ -61,6 +61,7 @@ class ObjectStore:
             self._files, self._base = fs.LocalFileSystem(), "/" + self.root.removeprefix("file:").lstrip("/")
         else:
             self._files, self._base = fs.FileSystem.from_uri(self.root.replace("s3a://", "s3://", 1))
+        self._is_mounted = self._files.type_name == "local"
         self._has_real_folders = self._files.type_name in ("local", "hdfs")
 
     def relative_path(self, key: str) -> str:
@@ -114,7 +115,7 @@ class ObjectStore:
         A mounted folder is streamed, so that no task holds it whole or asks about each of its files.
         """
         path = self._path(folder)
-        if self._files.type_name != "local":
+        if not self._is_mounted:
             for info in self._files.get_file_info(fs.FileSelector(path, allow_not_found=True)):
                 yield info.path, *(self._listed(info) if info.is_file else (None, None, None))
         elif self.has_folder(folder):
@@ -137,17 +138,42 @@ class ObjectStore:
             return stream.read()
 
     @contextmanager
-    def _publishing(self, key: str) -> Iterator[str]:
+    def _publishing(self, key: str, new_zone: bool = False) -> Iterator[str]:
         """A path to fill, which then takes the key's place at once: a lost task leaves no half object."""
-        target = self._path(key)
+        target = (new_zone and self._is_mounted and self._path_in_new_folder(key)) or self._path(key)
         folder = posixpath.dirname(target)
-        self._files.create_dir(folder)
+        self._make_folder(folder)
         draft = f"{folder}/.{uuid.uuid4().hex}.tmp"
         yield draft
         self._files.move(draft, target)
 
-    def write(self, key: str, parts: Iterable[bytes]) -> None:
-        with self._publishing(key) as draft, self._files.open_output_stream(draft, compression=None) as stream:
+    def _path_in_new_folder(self, key: str) -> str | None:
+        """Make a key's folder under its plain name and return the key's path, or None if that cannot be done."""
+        path = "/".join([self._base, *map(self._storable, key.split("/"))])
+        try:
+            os.mkdir(posixpath.dirname(path).encode())
+        except (OSError, ValueError):
+            return None
+        return path
+
+    def _make_folder(self, path: str) -> None:
+        """Making a mounted folder locks the one above it, for all tasks, even if it is there already."""
+        if not self._is_mounted:
+            self._files.create_dir(path)
+        elif not os.path.isdir(path.encode()):
+            os.makedirs(path.encode(), exist_ok=True)
+
+    def _create(self, path: str) -> io.BufferedWriter | pa.NativeFile:
+        return open(path.encode(), "wb") if self._is_mounted else self._files.open_output_stream(path, compression=None)
+
+    def write(self, key: str, parts: Iterable[bytes], new_zone: bool = False) -> None:
+        """Write or overwrite an object.
+
+        ``new_zone`` says that nothing has left the key's top folder yet, so a marked name exists there only beside
+        its plain namesake. The object's folder is then made without first looking up both names, each of which
+        would wait for the other tasks that are making folders.
+        """
+        with self._publishing(key, new_zone) as draft, self._create(draft) as stream:
             for part in parts:
                 stream.write(part)
 
@@ -161,7 +187,7 @@ class ObjectStore:
 
     def move(self, key: str, new_key: str) -> None:
         target = self._path(new_key)
-        self._files.create_dir(posixpath.dirname(target))
+        self._make_folder(posixpath.dirname(target))
         self._files.move(self._path(key), target)
 
     def lasting_error(self, action: Callable[..., None], *arguments) -> str | None:
@@ -170,7 +196,8 @@ class ObjectStore:
         A full or unreachable store is no fault of the object, and raises, so that no job is failed for it.
         """
         for pause in _SECONDS_BEFORE_TRY:
-            time.sleep(pause)
+            if pause:
+                time.sleep(pause)
             try:
                 action(*arguments)
                 return None
@@ -216,11 +243,12 @@ def list_objects(spark: SparkSession, store: ObjectStore, folder: str = "") -> D
     return stage(flat_map(spread(children, "path"), store.walk, LISTING_SCHEMA))
 
 
-def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> DataFrame:
+def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "", new_zone: bool = False) -> DataFrame:
     """Write or overwrite one object per ``object_key``: the preamble, then each ``content`` by ``position``.
 
     ``position`` can be left out when every object has one part. A task holds one object at a time, to try it again.
-    Returns the ``object_key`` and ``error`` of the objects that could not be written.
+    ``new_zone`` is as in ``ObjectStore.write``. Returns the ``object_key`` and ``error`` of the objects that could not
+    be written.
     """
     order = [name for name in ("object_key", "position") if name in parts.columns]
     tasks = int(parts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -229,7 +257,8 @@ def write_objects(store: ObjectStore, parts: DataFrame, preamble: str = "") -> D
 
     def write(batches):
         for key, run in groupby(_joined_parts(batches), itemgetter(0)):
-            if error := store.lasting_error(store.write, key, [preamble.encode(), *map(itemgetter(1), run)]):
+            content = [preamble.encode(), *map(itemgetter(1), run)]
+            if error := store.lasting_error(store.write, key, content, new_zone):
                 yield pa.record_batch({"object_key": [key], "error": [error]})
 
     contents = ordered.select("object_key", F.col("content").cast("binary"))
