@@ -12,7 +12,7 @@ from tests.measuring import stages_run
 from tillgate import zones
 from tillgate.operators.validation import validate
 from tillgate.schemas import STORED_COLUMNS
-from tillgate.sources.csv_outputs import read_output, write_row_outputs
+from tillgate.sources.csv_outputs import read_output, read_outputs, write_row_outputs
 from tillgate.sources.objects import ObjectStore, list_objects, open_store
 from tillgate.sources.submissions import files_in, parse_bodies, read_files
 
@@ -124,6 +124,19 @@ def test_commas_quotes_and_spaces_survive_the_outputs(spark, tmp_path):
     assert [row.merchant_city for row in read_output(spark, str(tmp_path), zones.VALID, name).collect()] == [city]
 
 
+def test_the_outputs_of_many_files_are_read_back_by_a_few_tasks(spark, tmp_path):
+    texts = ["a\nb", "a\r\nb", "\r", '"', '""', 'a"b', " , ", "\\", '\\"', "#", "NULL", "NaN", "\ufeffa", "\uffff", ""]
+    cities = {f"{'_.7'[n % 3]}_{n}.csv": texts[n % len(texts)] for n in range(150)}
+    write(spark, tmp_path, [submitted(name, id=city, merchant_city=city) for name, city in cities.items()])
+    stages = []
+    with stages_run(spark, stages):
+        rows = read_outputs(spark, str(tmp_path), zones.VALID).collect()
+    expected = [(name, city or None, city or None, 5.0) for name, city in cities.items()]
+    assert sorted((row.file_id, row.id, row.merchant_city, row.amount) for row in rows) == sorted(expected)
+    assert sum(stage.numCompleteTasks() for stage in stages) < 20
+    assert read_outputs(spark, str(tmp_path), zones.REJECT).collect() == []
+
+
 def test_a_long_file_is_written_in_pieces_and_a_rewrite_leaves_none_of_their_rows(spark, tmp_path):
     write(spark, tmp_path, [submitted(line_no=n, id=str(n), amount="n/a") for n in range(1, 8)], piece_lines=3)
     rejects = tmp_path / zones.REJECT / "7_1.csv"

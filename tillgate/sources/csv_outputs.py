@@ -5,11 +5,14 @@ follow from line numbers, which makes a rewrite land on the same objects. Every
 without rows, and pieces that an earlier, longer version left are overwritten with a bare header.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillgate import zones
 from tillgate.functions import csv_text
@@ -17,15 +20,15 @@ from tillgate.functions.names import output_folder
 from tillgate.functions.rules import is_accepted
 from tillgate.functions.values import whole_quotient
 from tillgate.plans.joins import with_key_in
-from tillgate.plans.tasks import flat_map
-from tillgate.schemas import STORED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, TAGGED_SCHEMA
+from tillgate.plans.tasks import spread
+from tillgate.schemas import STORED_COLUMNS, SUMMARY_COLUMNS, SUMMARY_SCHEMA, TAGGED_SCHEMA, declare
 from tillgate.sources import objects
 from tillgate.sources.objects import ObjectStore
 
 PIECE_LINES = 100_000
 
-# The last name of a path, if Spark passes over it when it lists the folder above.
-_HIDDEN_NAME = re.compile(r"/(?!_metadata|_common_metadata)(?:_[^/=]*|\.[^/]*|[^/]*\._COPYING_)\Z")
+# Small pieces are handed to Spark together, about this much at a time.
+_BATCH_BYTES = 2 << 20
 
 
 def write_row_outputs(
@@ -71,27 +74,51 @@ def read_output(spark: SparkSession, root: str, zone: str, file_id: str) -> Data
 def read_outputs(spark: SparkSession, root: str, zone: str) -> DataFrame:
     """The outputs of all files in a zone, with the name of each one's folder as ``file_id``.
 
-    Folders that Spark's listing would pass over, such as those starting with ``_`` or ``.``, are named to it.
+    Tasks list and read the pieces. Spark's CSV source would gather every piece's path in one process, and pass over
+    folders whose names start with ``_`` or ``.``.
     """
-    store = objects.open_store(spark, root)
+    store, schema = objects.open_store(spark, root), StructType.fromDDL(_schema(zone))
+    keys = objects.list_objects(spark, store, zone).where(F.col("object_key").rlike(r"/[^/_.][^/]*\.csv\z"))
+    pieces = keys.select(F.regexp_extract("object_key", f"(?s)^{zone}(.*)/", 1).alias("file_id"), "object_key")
+    shared = spread(pieces, "object_key", min_tasks=int(spark.conf.get("spark.sql.shuffle.partitions")))
+    rows = shared.mapInArrow(partial(_read_pieces, store, schema.names), declare(("file_id", *schema.names)))
+    return rows.select("file_id", *[F.col(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+
+
+def _read_pieces(store: ObjectStore, names: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        for file_id, key in zip(batch["file_id"].to_pylist(), batch["object_key"].to_pylist(), strict=True):
+            body = store.read(key)
+            rows = _parse_piece(body, names)
+            held += rows.add_column(0, "file_id", pa.repeat(pa.scalar(file_id, pa.string()), len(rows))).to_batches()
+            size += len(body)
+            if held and size >= _BATCH_BYTES:
+                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+                held, size = [], 0
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _parse_piece(body: bytes, names: list[str]) -> pa.Table:
+    """The records under a piece's header, as text. Empty fields are null."""
+    types = dict.fromkeys(names, pa.string())
+    if not body.partition(b"\n")[2]:
+        return pa.Table.from_batches([], pa.schema(types))
+    return csv.read_csv(
+        pa.BufferReader(body),
+        csv.ReadOptions(column_names=names, skip_rows=1, block_size=len(body), use_threads=False),
+        csv.ParseOptions(newlines_in_values=True),
+        csv.ConvertOptions(column_types=types, null_values=[""], strings_can_be_null=True),
+    )
 
-    def hidden_folders(key: str) -> Iterator[tuple]:
-        path = store.relative_path(key)
-        folders = (path[: slash.start()] for slash in re.finditer("/", path))
-        return ((folder,) for folder in folders if _HIDDEN_NAME.search(folder))
 
-    keys = objects.list_objects(spark, store, zone).select("object_key").where(F.col("object_key").endswith(".csv"))
-    folders = [row.folder for row in flat_map(keys, hidden_folders, "folder string").distinct().collect()]
-    folders += [f"/{zone}"] if store.has_folder(zone) else []
-    paths = [objects.literal_path(store.root + folder) for folder in folders]
-    pieces = _reader(spark, zone).option("recursiveFileLookup", True).csv(paths)
-    key = F.regexp_replace(objects.source_path(), f"{objects.NAME_GOES_ON}|{objects.LITERAL_NAME}", "")
-    return pieces.select(F.regexp_extract(key, f"(?s)/{zone}(.*)/", 1).alias("file_id"), "*")
+def _schema(zone: str) -> str:
+    return SUMMARY_SCHEMA if zone == zones.SUMMARY else TAGGED_SCHEMA
 
 
 def _reader(spark: SparkSession, zone: str):
-    schema = SUMMARY_SCHEMA if zone == zones.SUMMARY else TAGGED_SCHEMA
-    return spark.read.schema(schema).options(header=True, multiLine=True, lineSep="\n", **csv_text.DIALECT)
+    return spark.read.schema(_schema(zone)).options(header=True, multiLine=True, lineSep="\n", **csv_text.DIALECT)
 
 
 def _piece_key(piece: Column) -> Column:
