@@ -21,8 +21,8 @@ from tillgate.jobs.bucket import Bucket
 from tillgate.jobs.database import publish_ledger, waiting_jobs
 from tillgate.jobs.deliver import Mailing, deliver_reports
 from tillgate.jobs.flow import ingest, resume
-from tillgate.jobs.load import load_rows, upsert
-from tillgate.jobs.process import process_received
+from tillgate.jobs.load import load_rows, upsert, whole_files
+from tillgate.jobs.process import count_files, process_received
 from tillgate.jobs.rebuild import rebuild_outputs
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
@@ -374,6 +374,16 @@ def test_the_database_filters_by_status_itself(spark, directory, capsys):
     assert "*In(status, [PROCESSED,RECEIVED])" in capsys.readouterr().out
 
 
+def test_rows_are_not_shuffled_to_keep_out_a_few_refused_files_among_many(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "2000"})
+    files = [submitted(f"{n * 7919}_{n}.csv", id=str(n) if n else "TX-1") for n in range(5000)]
+    tagged, stages = validate(frame(spark, "raw_transactions", files)), []
+    rows, _ = whole_files(tagged, count_files(tagged))
+    with stages_run(spark, stages):
+        assert sorted(row.id for row in rows.collect()) == list(range(1, 5000))
+    assert sum(stage.shuffleWriteRecords() for stage in stages) == 0
+
+
 def test_quarantine_keeps_the_text_that_did_not_convert(spark, tmp_path):
     rows = version("a", at(0), {"id": "1"}, {"id": "1.0"}, {"id": "3", "date": "2024-02-30 09:15:00"})
     loaded, quarantined = load_rows(validate(frame(spark, "raw_transactions", rows)), str(tmp_path))

@@ -15,7 +15,7 @@ from tillgate.operators.validation import (
 )
 from tillgate.plans.joins import without_key_in
 from tillgate.plans.parallel import side_by_side
-from tillgate.plans.workspace import save, stage
+from tillgate.plans.workspace import save, stage, stage_counted
 from tillgate.sources.transactions import TransactionTable
 
 
@@ -27,7 +27,9 @@ def load_files(table: TransactionTable, tagged: DataFrame, counts: DataFrame) ->
 def whole_files(tagged: DataFrame, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The typed accepted rows of the files in which all convert, and ``counts`` with those files marked ``loaded``."""
     files = counts.withColumn("loaded", F.col("unloadable_rows") == 0)
-    return typed(without_key_in(accepted(tagged), files.where("NOT loaded"), "file_id")), files
+    # Unless they are staged, Spark takes the few refused files to be as many as all, and shuffles the rows to them.
+    refused, _ = stage_counted(files.where("NOT loaded").select("file_id"))
+    return typed(without_key_in(accepted(tagged), refused, "file_id")), files
 
 
 def load_rows(tagged: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
