@@ -8,6 +8,7 @@ from datetime import date
 from functools import partial
 from itertools import count
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark import TaskContext
@@ -26,6 +27,7 @@ from tillgate.jobs.process import count_files, process_received
 from tillgate.jobs.rebuild import rebuild_outputs
 from tillgate.jobs.report import report_processed
 from tillgate.operators.files import ledger_mismatches
+from tillgate.operators.merging import latest_submissions, submissions_per_id
 from tillgate.operators.validation import validate
 from tillgate.plans.parallel import side_by_side
 from tillgate.sources.database import embedded_database
@@ -401,3 +403,24 @@ def test_merging_the_same_submissions_again_changes_no_row(spark, tmp_path):
     assert_same_rows(spark_rows(twice), spark_rows(once))
     set_aside = spark.read.parquet(str(tmp_path / "once" / "set_aside")).collect()
     assert sorted(row.obstacle for row in set_aside) == ["No id", "Unloadable id"]
+
+
+def test_a_merge_shuffles_and_writes_the_submitted_rows_once(spark, configure, tmp_path):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    # Random, made-up text, which compression does not shrink: a megabyte in all.
+    changes = [{"id": str(n), "errors": Random(n).randbytes(1000).hex()} for n in range(500)]
+    first, stages = frame(spark, "raw_transactions", version("a", at(0), *changes)), []
+    history = frame(spark, "stored_transactions", [stored(id=1), stored(id=-1)])
+    with stages_run(spark, stages):
+        merged = upsert(history, first, first.limit(0), str(tmp_path))
+    assert dict(merged.groupBy("action").count().collect()) == {"inserted": 499, "updated": 1, "kept": 1}
+    assert sum(stage.shuffleWriteBytes() + stage.outputBytes() for stage in stages) < 2_500_000
+
+
+def test_the_rows_of_a_crowded_id_are_thinned_out_before_the_shuffle(spark):
+    lines = frame(spark, "raw_transactions", version("a", at(0), *[{"id": "1"}] * 1000, *[{"id": "2"}] * 2))
+    rows, stages = lines.coalesce(2).selectExpr("*", "false AS resent"), []
+    with stages_run(spark, stages):
+        winners = latest_submissions(rows, submissions_per_id(rows), crowd_rows=10).collect()
+    assert sorted((row.id, row.line_no) for row in winners) == [("1", 1000), ("2", 1002)]
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50

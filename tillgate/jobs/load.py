@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillgate.operators.merging import latest_submissions, merged_by_id, without_copies
+from tillgate.operators.merging import latest_submissions, merged_by_id, submissions_per_id, without_copies
 from tillgate.operators.validation import (
     accepted,
     merge_obstacle,
@@ -59,12 +59,13 @@ def upsert(stored: DataFrame, first: DataFrame, resent: DataFrame, folder: str)
     """
     submitted = first.withColumn("resent", F.lit(False)).unionByName(resent.withColumn("resent", F.lit(True)))
     rows = accepted(validate(submitted)).withColumn("obstacle", merge_obstacle())
-    winners, _ = side_by_side(
+    incoming = typed(rows.where("obstacle IS NULL")).drop("obstacle")
+    counts, _ = side_by_side(
         stored.sparkSession,
-        lambda: stage(latest_submissions(typed(rows.where("obstacle IS NULL")).drop("obstacle"))),
+        lambda: stage(submissions_per_id(incoming)),
         lambda: save(rows.where("obstacle IS NOT NULL"), f"{folder}/set_aside"),
     )
-    return save(merged_by_id(stored, winners), f"{folder}/transactions")
+    return save(merged_by_id(stored, latest_submissions(incoming, counts), ids=counts), f"{folder}/transactions")
 
 
 def compact(stored: DataFrame, path: str) -> DataFrame:

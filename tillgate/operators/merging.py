@@ -9,12 +9,16 @@ from tillgate.functions.values import fingerprint, has_text
 from tillgate.operators.validation import accepted, loadable, rejected, validate
 from tillgate.plans.groups import first_per_key, last_per_key
 from tillgate.plans.joins import lookup, with_key_in, without_key_in
-from tillgate.plans.workspace import stage
+from tillgate.plans.workspace import stage, stage_counted
 from tillgate.schemas import FIELDS, STORED_COLUMNS
 
 # A submitted row and a stored one with the same id are the same transaction if these agree too.
 _ESSENTIALS = ("date", "client_id", "card_id", "amount")
 
+_SUBMISSION_ORDER = ("arrived_at", "resent", "file_id", "line_no")
+# More rows of one id than this are not sent to one task.
+CROWD_ROWS = 100_000
+
 
 def version_differences(first: DataFrame, resent: DataFrame) -> DataFrame:
     """The ids that the newest version of each resent file added, removed or changed against the first."""
@@ -82,17 +86,34 @@ def novelty_by_file(tagged: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merged_by_id(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The stored rows after each winner has replaced all rows with its id, with the ``action`` taken."""
-    kept = without_key_in(stored, winners, "id").withColumn("action", F.lit("kept"))
+def merged_by_id(stored: DataFrame, winners: DataFrame, ids: DataFrame | None = None) -> DataFrame:
+    """The stored rows after each winner has replaced all rows with its id, with the ``action`` taken.
+
+    Given a table of the winners' ``ids``, the winners themselves are computed only once.
+    """
+    kept = without_key_in(stored, winners if ids is None else ids, "id").withColumn("action", F.lit("kept"))
     stored_ids = stored.select("id", F.lit("updated").alias("action")).distinct()
     incoming = winners.select(*STORED_COLUMNS).join(stored_ids, "id", "left").fillna({"action": "inserted"})
     return kept.unionByName(incoming)
 
 
-def latest_submissions(typed: DataFrame) -> DataFrame:
-    """Each id's last submitted row. At equal times a row marked ``resent`` beats one that is not."""
-    return last_per_key(typed, ["id"], ["arrived_at", "resent", "file_id", "line_no"])
+def submissions_per_id(typed: DataFrame) -> DataFrame:
+    """Each id with the ``count`` of its submitted rows."""
+    return typed.groupBy("id").count()
+
+
+def latest_submissions(typed: DataFrame, counts: DataFrame | None = None, crowd_rows: int = CROWD_ROWS) -> DataFrame:
+    """Each id's last submitted row. At equal times a row marked ``resent`` beats one that is not.
+
+    Most ids come once, so picking ahead of the shuffle would sort and spill whole input splits and drop next to
+    nothing. That is done only for the ids with more than ``crowd_rows`` in ``counts``, the ``submissions_per_id``.
+    The result is partitioned by id, and joins on it without another shuffle.
+    """
+    counts = submissions_per_id(typed) if counts is None else counts
+    crowded, _ = stage_counted(counts.where(F.col("count") > crowd_rows))
+    thinned = last_per_key(with_key_in(typed, crowded, "id"), ["id"], _SUBMISSION_ORDER)
+    rows = without_key_in(typed, crowded, "id").unionByName(thinned)
+    return last_per_key(rows.repartition("id"), ["id"], _SUBMISSION_ORDER)
 
 
 def without_copies(stored: DataFrame) -> DataFrame:
